@@ -1,0 +1,497 @@
+"""Load, stream, serve and maintain hotel bookings.
+
+A table is given as database.table, or as a location with a slash in it. A stream works off what is
+there and stops, unless --every-ms tells it to keep running.
+"""
+
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylake.jobs import loading, reading, upkeep
+from staylake.jobs.chain import RevenueChain
+from staylake.operators.bookings import collapse_copies, in_places
+from staylake.operators.deliveries import delivery_shapes
+from staylake.operators.quality import reconcile
+from staylake.plans.index import all_plans
+from staylake.schemas import BOOKING_SCHEMA, SERVED_PLACES
+from staylake.serving.current_revenue import CurrentRevenue
+from staylake.serving.database import Database
+from staylake.serving.days import RETENTION_HOURS
+from staylake.serving.snapshot_database import SERVING_SCHEMA, SnapshotDatabase
+from staylake.serving.snapshot_table import SnapshotTable
+from staylake.sources.csv_files import CsvDialect, csv_scan
+from staylake.sources.csv_lines import read_lines
+from staylake.sources.scans import sql_over_view
+from staylake.streaming import Subscription, feeds, finish, ingest, revenue, routing, watching
+from staylake.streaming.progress import ProgressLog
+from staylake.streaming.revenue import MONTH
+from staylake.tables import (
+    CatalogTable,
+    FolderTable,
+    Table,
+    ensure_database,
+    manifest,
+    register_external,
+    rewrites,
+)
+
+COMMANDS: list[Callable] = []
+
+# Connection property -> the environment variable that holds it, so that it shows in no process list.
+CREDENTIALS = {"user": "STAYLAKE_DB_USER", "password": "STAYLAKE_DB_PASSWORD"}
+
+
+def command(job: Callable) -> Callable:
+    COMMANDS.append(job)
+    return job
+
+
+def _table(spark: SparkSession, address: str, partition_column: str | None = "day_key") -> Table:
+    kind = FolderTable if "/" in address else CatalogTable
+    return kind(spark, address, partition_column)
+
+
+def _named(spark: SparkSession, name: str, partition_column: str | None = "day_key") -> CatalogTable:
+    if "/" in name:
+        raise ValueError(f"this job needs a catalog table, not the location {name}")
+    return CatalogTable(spark, name, partition_column)
+
+
+def _in_database(spark: SparkSession, address: str, database_location: str | None) -> str:
+    """``address``, after creating the database that it names if that is missing."""
+    if "/" not in address and "." in address:
+        ensure_database(spark, address.rpartition(".")[0], database_location)
+    return address
+
+
+def _database(spark: SparkSession, url: str) -> Database:
+    given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    return Database(spark, url, given)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(50, truncate=40)
+
+
+@command
+def load_append(
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    database_location: str | None = None,
+    new_columns: Sequence[str] = (),
+    separator: str = ",",
+    multi_line: bool = False,
+) -> None:
+    """Append CSV deliveries to the booking table."""
+    target = _table(spark, _in_database(spark, table, database_location))
+    loading.append_csv(csv, target, CsvDialect(separator, multi_line), new_columns)
+
+
+@command
+def load_overwrite(
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    database_location: str | None = None,
+    delivered_days_only: bool = False,
+    separator: str = ",",
+    multi_line: bool = False,
+) -> None:
+    """Replace the booking table, or only the days that the files hold, with a CSV export."""
+    job = loading.reload_delivered_days if delivered_days_only else loading.overwrite_from_csv
+    target = _table(spark, _in_database(spark, table, database_location))
+    job(csv, target, CsvDialect(separator, multi_line))
+
+
+@command
+def load_publish(
+    spark: SparkSession,
+    csv: str,
+    folder: str,
+    table: str,
+    database_location: str | None = None,
+    separator: str = ",",
+    multi_line: bool = False,
+) -> None:
+    """Load a CSV export into a folder and publish it as an external table with a manifest."""
+    name, dialect = _in_database(spark, table, database_location), CsvDialect(separator, multi_line)
+    loading.publish_external(csv, FolderTable(spark, folder), name, dialect)
+
+
+@command
+def load_readable(
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    quarantine: str,
+    separator: str = ",",
+    multi_line: bool = False,
+) -> None:
+    """Append the fully readable bookings and quarantine the others with their reasons."""
+    raw = csv_scan(spark, csv, dialect=CsvDialect(separator, multi_line))
+    loading.load_readable(raw, _table(spark, table), _table(spark, quarantine, None))
+
+
+@command
+def load_once(spark: SparkSession, csv: str, table: str, ledger: str) -> None:
+    """Append the files that the ledger knows neither by name nor by content."""
+    loading.load_once(read_lines(spark, csv), _table(spark, table), _table(spark, ledger, None))
+
+
+@command
+def load_new_codes(spark: SparkSession, csv: str, table: str) -> None:
+    """Append only the bookings whose travel code the table lacks."""
+    loading.append_new_codes(read_lines(spark, csv), _table(spark, table))
+
+
+@command
+def check_deliveries(spark: SparkSession, csv: str, output: str | None = None) -> None:
+    """Report each CSV file's header and the lines that do not fit it."""
+    _emit(delivery_shapes(read_lines(spark, csv)), output)
+
+
+@command
+def export(spark: SparkSession, table: str, csv: str) -> None:
+    """Write the booking table to a new folder as CSV files."""
+    loading.export_csv(_table(spark, table).read(), csv)
+
+
+@command
+def show(spark: SparkSession, table: str, after_day: int, history: bool = False) -> None:
+    """Print the first bookings after a day, given as yyyyMMdd, and the table's latest writes."""
+    reading.show_after_day(_table(spark, table), after_day, history)
+
+
+@command
+def show_stored(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> None:
+    """Print the first rows of any table below a storage root."""
+    reading.show_stored(spark, root, name, file_format)
+
+
+@command
+def sql(
+    spark: SparkSession, table: str, query: str, view: str = "bookings", output: str | None = None
+) -> None:
+    """Run SQL over a table, which the query knows by the view's name."""
+    _emit(sql_over_view(_table(spark, table).read(), view, query), output)
+
+
+@command
+def copy(spark: SparkSession, source: str, target: str, after_day: int) -> None:
+    """Replace a table with the bookings of another that lie after a day."""
+    reading.copy_after_day(_table(spark, source), _table(spark, target), after_day)
+
+
+@command
+def register(
+    spark: SparkSession, folder: str, table: str, database_location: str | None = None
+) -> None:
+    """Expose a folder of bookings as an external table."""
+    register_external(spark, _in_database(spark, table, database_location), BOOKING_SCHEMA, folder)
+
+
+@command
+def refresh(spark: SparkSession, table: str) -> None:
+    """Make the catalog aware of days that were added to a table's folder by other means."""
+    _named(spark, table).refresh()
+
+
+@command
+def write_manifest(spark: SparkSession, table: str, keep_current: bool = False) -> None:
+    """List a table's data files for other engines, once or after every write from now on."""
+    if keep_current:
+        _named(spark, table).set_auto_manifest(True)
+    manifest.write_manifest(_table(spark, table))
+
+
+@command
+def merge(spark: SparkSession, table: str, changes: str) -> None:
+    """Apply corrections, new bookings and cancellations."""
+    upkeep.merge_changes(_named(spark, table), _table(spark, changes).read())
+
+
+@command
+def erase(spark: SparkSession, table: str, changes: str) -> None:
+    """Remove all bookings of the guests who asked to be forgotten."""
+    upkeep.erase_forgotten(_named(spark, table), _table(spark, changes).read())
+
+
+@command
+def roll_back(spark: SparkSession, table: str, load: str, column: str = "load_no") -> None:
+    """Remove the rows that one load brought."""
+    upkeep.roll_back(_named(spark, table), load, column)
+
+
+@command
+def dedupe(spark: SparkSession, source: str, target: str) -> None:
+    """Replace a table with the distinct bookings of another, each with its number of copies."""
+    _table(spark, target).overwrite(collapse_copies(_table(spark, source).read()))
+
+
+@command
+def compact(spark: SparkSession, table: str, file_megabytes: int = 128) -> None:
+    """Rewrite each day's small files into few large ones."""
+    rewrites.compact(_table(spark, table), file_megabytes * 2**20)
+
+
+@command
+def archive(spark: SparkSession, table: str, target: str, through_day: int) -> None:
+    """Move old days to an archive that is partitioned by month."""
+    upkeep.archive_days(_named(spark, table), _table(spark, target, MONTH), through_day)
+
+
+@command
+def refresh_revenue(spark: SparkSession, source: str, target: str, load: int) -> None:
+    """Recompute the days of the revenue table that one load has touched."""
+    bookings = _table(spark, source).read()
+    upkeep.refresh_revenue(bookings, _table(spark, target), bookings.where(bookings.load_no == load))
+
+
+@command
+def check_stages(
+    spark: SparkSession,
+    bookings: str,
+    served_bookings: str,
+    daily_revenue: str,
+    places: Sequence[str] = SERVED_PLACES,
+    output: str | None = None,
+) -> None:
+    """Report, day by day, whether the filtered table and the revenue table have caught up."""
+    source, *stages = (_table(spark, t).read() for t in (bookings, served_bookings, daily_revenue))
+    _emit(reconcile(in_places(source, places), *stages), output)
+
+
+@command
+def stream_csv(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+    separator: str = ",",
+    multi_line: bool = False,
+) -> None:
+    """Load each CSV file that lands in a folder, exactly once."""
+    files = Subscription(ingest.LandingFolder(spark, landing), checkpoint, every_ms)
+    finish(ingest.start_csv_ingest(files, _table(spark, target), CsvDialect(separator, multi_line)))
+
+
+@command
+def stream_filter(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    places: Sequence[str] = SERVED_PLACES,
+    every_ms: int | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Append the bookings of some places to a second table."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms, files_per_batch)
+    finish(routing.start_place_filter(bookings, _named(spark, target), places))
+
+
+@command
+def stream_areas(
+    spark: SparkSession,
+    source: str,
+    places: str,
+    target: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Append each booking to the folder of its sales area, by a table of places."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms, files_per_batch)
+    outputs = _table(spark, target, routing.AREA_PARTITION)
+    finish(routing.start_area_routing(bookings, _table(spark, places).read(), outputs))
+
+
+@command
+def stream_revenue(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Keep a table of revenue per hotel and day."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms, files_per_batch)
+    finish(revenue.start_daily_revenue(bookings, _table(spark, target)))
+
+
+@command
+def stream_weeks(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    late: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+) -> None:
+    """Keep revenue per place and week, and copy late bookings to a side table."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    tables = _named(spark, target, MONTH), _named(spark, late, None)
+    finish(*revenue.start_weekly_revenue(bookings, *tables))
+
+
+@command
+def stream_distinct(
+    spark: SparkSession,
+    source: str,
+    seen: str,
+    target: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+) -> None:
+    """Keep revenue in which re-sent bookings count once."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    tables = _table(spark, seen, MONTH), _table(spark, target, MONTH)
+    finish(revenue.start_distinct_revenue(bookings, *tables))
+
+
+@command
+def stream_changes(
+    spark: SparkSession,
+    source: str,
+    bookings: str,
+    change_log: str,
+    target: str,
+    checkpoint: str,
+    every_ms: int | None = None,
+) -> None:
+    """Keep the revenue of a booking table right while a table of changes grows."""
+    changes = Subscription(_table(spark, source, None), checkpoint, every_ms)
+    tables = _table(spark, change_log, None), _named(spark, target, MONTH)
+    finish(revenue.start_net_revenue(changes, _table(spark, bookings).read(), *tables))
+
+
+@command
+def stream_backfilled(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    through_load: int | None = None,
+    every_ms: int | None = None,
+) -> None:
+    """Sum the loads so far as a batch, then add later ones as a stream."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    finish(revenue.start_after_backfill(bookings, _table(spark, target, MONTH), through_load))
+
+
+@command
+def stream_milestones(
+    spark: SparkSession,
+    source: str,
+    outbox: str,
+    checkpoint: str,
+    cents: Sequence[int] = watching.MILESTONES_CENTS,
+) -> None:
+    """Add a notification for each hotel that has reached a milestone. Run it between loads."""
+    bookings = Subscription(_table(spark, source), checkpoint)
+    finish(watching.start_milestones(bookings, _table(spark, outbox, None), cents))
+
+
+@command
+def stream_heavy_hotels(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    share: float = 0.01,
+    every_ms: int | None = None,
+) -> None:
+    """Keep a report of the hotels that have at least a given share of all bookings."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    finish(watching.start_heavy_hotels(bookings, _table(spark, target, None), share, share / 10))
+
+
+@command
+def serve_snapshots(
+    spark: SparkSession,
+    source: str,
+    jdbc_url: str,
+    rejects: str,
+    checkpoint: str,
+    schema: str = SERVING_SCHEMA,
+    retention_hours: int = RETENTION_HOURS,
+    every_ms: int | None = None,
+    start_ms: int | None = None,
+) -> None:
+    """Publish running revenue to a database as stamped snapshots, with daily partitions."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    set_aside = SnapshotTable(spark, rejects, retention_hours)
+    database = _database(spark, jdbc_url)
+    store = SnapshotDatabase(database, set_aside, schema, retention_hours=retention_hours)
+    finish(feeds.start_snapshot_feed(bookings, store, start_ms))
+
+
+@command
+def serve_current(
+    spark: SparkSession,
+    source: str,
+    jdbc_url: str,
+    rejects: str,
+    checkpoint: str,
+    schema: str = SERVING_SCHEMA,
+    every_ms: int | None = None,
+) -> None:
+    """Keep one database row per hotel and date by upserting what each batch changes."""
+    bookings = Subscription(_table(spark, source), checkpoint, every_ms)
+    target = CurrentRevenue(_database(spark, jdbc_url), schema)
+    finish(*feeds.start_revenue_upserts(bookings, target, _named(spark, rejects, None)))
+
+
+@command
+def archive_snapshots(
+    spark: SparkSession, jdbc_url: str, target: str, schema: str = SERVING_SCHEMA
+) -> None:
+    """Copy each day's closing snapshot from the database before retention drops it."""
+    store = SnapshotDatabase(_database(spark, jdbc_url), schema=schema)
+    store.archive_to(_table(spark, target, "update_day"))
+
+
+@command
+def chain(
+    spark: SparkSession,
+    database: str,
+    jdbc_url: str,
+    checkpoints: str,
+    csv: Sequence[str] = (),
+    database_location: str | None = None,
+    schema: str = SERVING_SCHEMA,
+    places: Sequence[str] = SERVED_PLACES,
+    files_per_batch: int | None = None,
+    progress: str | None = None,
+) -> None:
+    """Load CSV deliveries and take them all the way to the revenue table and the serving database."""
+    ensure_database(spark, database, database_location)
+    rejects = SnapshotTable(spark, f"{database}.rejected_revenue")
+    stages = RevenueChain(
+        bookings=CatalogTable(spark, f"{database}.bookings"),
+        served_bookings=CatalogTable(spark, f"{database}.served_bookings"),
+        daily_revenue=CatalogTable(spark, f"{database}.daily_revenue"),
+        snapshots=SnapshotDatabase(_database(spark, jdbc_url), rejects, schema),
+        checkpoints=checkpoints,
+        places=tuple(places),
+    )
+    for delivery in csv:
+        stages.load(delivery)
+    stages.catch_up(files_per_batch, ProgressLog(_table(spark, progress, None)) if progress else None)
+
+
+@command
+def plan(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+    """Run a report, or rehearse a job, on a folder of Parquet extracts."""
+    plans = all_plans()
+    if name not in plans:
+        raise ValueError(f"no plan {name!r}; there are: {', '.join(plans)}")
+    _emit(plans[name](spark, data_dir), output)

@@ -4,7 +4,7 @@ A snapshot is all rows with one ``update_ms``. A figure that a replay has repeat
 with its greatest total. Snapshots are compared figure by figure, never in one piece.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import day_key
@@ -13,6 +13,7 @@ from staylake.functions.text import is_overlong
 from staylake.operators.bookings import with_values
 from staylake.schemas import REVENUE_KEY
 from staylake.scratch import materialize
+from staylake.sources.scans import local_rows
 
 SERVED_COLUMNS = ["update_time", "hotel_name", "booking_date", "total"]
 
@@ -23,6 +24,11 @@ def stamp_snapshot(revenue: DataFrame, update_ms: Column | int) -> DataFrame:
     return stamped.select(SERVED_COLUMNS)
 
 
+def no_snapshots(spark: SparkSession) -> DataFrame:
+    """The served columns without any rows."""
+    return stamp_snapshot(local_rows(spark, [], "hotel_name string, booking_date date, total double"), 0)
+
+
 def with_update_day(served: DataFrame) -> DataFrame:
     """Served rows with ``update_day``, the UTC day of their snapshot, by which they are stored."""
     return served.withColumn("update_day", day_key(utc_date("update_time")))

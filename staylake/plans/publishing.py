@@ -97,8 +97,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bookings load by load and return the table's history, newest first."""
     with Workspace(spark, data_dir) as work:
         table = work.folder("bookings")
-        first, *later = loads_in_order(work.extract("bookings"))
-        table.overwrite(first.select(BOOKING_COLUMNS))
-        for load in later:
-            table.append(load.select(BOOKING_COLUMNS))
+        for load in loads_in_order(work.extract("bookings")):
+            write = table.append if table.exists() else table.overwrite
+            write(load.select(BOOKING_COLUMNS))
         return table.history.read()

@@ -60,6 +60,11 @@ def erase_guests(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read()
 
 
+def _append_each_load(bookings: DataFrame, table: Table) -> None:
+    for load in loads_in_order(bookings) or [bookings]:
+        table.append(load.select(*BOOKING_COLUMNS, "load_no"))
+
+
 def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append load by load, then compact; return each day's files before and after, and its totals."""
     with Workspace(spark, data_dir) as work:
@@ -68,8 +73,7 @@ def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         def file_counts(name: str) -> DataFrame:
             return work.keep(data_files(table).groupBy("day_key").agg(F.count("*").alias(name)))
 
-        for load in loads_in_order(work.extract("bookings")):
-            table.append(load.select(BOOKING_COLUMNS))
+        _append_each_load(work.extract("bookings"), table)
         before = file_counts("files_before")
         compact(table)
         counts = left_join(before, file_counts("files_after"), ["day_key"])
@@ -83,8 +87,7 @@ def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append load by load, take one of them back and return the table."""
     with Workspace(spark, data_dir) as work:
         table = work.table("bookings")
-        for load in loads_in_order(work.extract("bookings")):
-            table.append(load.select(*BOOKING_COLUMNS, "load_no"))
+        _append_each_load(work.extract("bookings"), table)
         upkeep.roll_back(table, BAD_LOAD)
         return table.read().select(BOOKING_COLUMNS)
 

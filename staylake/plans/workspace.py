@@ -36,9 +36,9 @@ def earlier_and_later(rows: DataFrame, column: str) -> tuple[DataFrame, DataFram
 
 
 def loads_in_order(bookings: DataFrame) -> list[DataFrame]:
-    """All bookings, one part per load. An empty table counts as one empty load."""
+    """All bookings, one part per load."""
     numbers = sorted(row.load_no for row in bookings.select("load_no").distinct().collect())
-    return [bookings.where(F.col("load_no") == number) for number in numbers] or [bookings]
+    return [bookings.where(F.col("load_no") == number) for number in numbers]
 
 
 class Workspace:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.operators.snapshots import stamp_snapshot, with_update_day
+from staylake.operators.snapshots import no_snapshots, stamp_snapshot, with_update_day
 from staylake.schemas import REVENUE_KEY
 from staylake.serving.days import RETENTION_HOURS, last_expired_day
 from staylake.tables import CatalogTable
+from staylake.tables.base import LOAD_ID
 
 
 class SnapshotTable:
@@ -34,4 +35,6 @@ class SnapshotTable:
             self.table.drop_partitions(expired, "EXPIRE")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("load_id")
+        if not self.table.exists():
+            return with_update_day(no_snapshots(self.table.spark))
+        return self.table.read().drop(LOAD_ID)

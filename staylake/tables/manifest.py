@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from staylake import files
 from staylake.session import parallelism
-from staylake.sources.scans import FILE_LISTING_COLUMNS
+from staylake.sources.scans import FILE_LISTING_COLUMNS, local_rows
 from staylake.tables.base import Table
 from staylake.tables.partitions import Key, in_keys
 
@@ -27,9 +27,12 @@ def has_manifest(table: Table) -> bool:
 
 def data_files(table: Table) -> DataFrame:
     """One row per data file: its partition, ``path`` and size in ``bytes``. No file is opened."""
-    key = table.schema()[table.partition_column]
+    key, location = table.schema()[table.partition_column], table.location
     schema = T.StructType.fromDDL(FILE_LISTING_COLUMNS).add(key)
-    listing = table.spark.read.format("binaryFile").schema(schema).load(files.literal(table.location))
+    if files.last_match(table.spark, location, f"{key.name}=*"):
+        listing = table.spark.read.load(files.literal(location), "binaryFile", schema)
+    else:
+        listing = local_rows(table.spark, [], schema.toDDL())
     return listing.select(key.name, "path", F.col("length").alias("bytes"))
 
 
