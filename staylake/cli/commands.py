@@ -26,7 +26,7 @@ from staylake.sources.csv_lines import read_lines
 from staylake.sources.scans import sql_over_view
 from staylake.streaming import Subscription, feeds, finish, ingest, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
-from staylake.streaming.revenue import MONTH
+from staylake.streaming.revenue import DATE, MONTH
 from staylake.tables import (
     CatalogTable,
     FolderTable,
@@ -207,7 +207,8 @@ def write_manifest(spark: SparkSession, table: str, keep_current: bool = False)
     """List a table's data files for other engines, once or after every write from now on."""
     if keep_current:
         _named(spark, table).set_auto_manifest(True)
-    manifest.write_manifest(_table(spark, table))
+    else:
+        manifest.write_manifest(_table(spark, table))
 
 
 @command
@@ -353,7 +354,7 @@ def stream_distinct(
 ) -> None:
     """Keep revenue in which re-sent bookings count once."""
     bookings = Subscription(_table(spark, source), checkpoint, every_ms)
-    tables = _table(spark, seen, MONTH), _table(spark, target, MONTH)
+    tables = _table(spark, seen, DATE), _named(spark, target, MONTH)
     finish(revenue.start_distinct_revenue(bookings, *tables))
 
 

@@ -39,6 +39,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, path = hadoop_path(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The entry of ``folder`` that matches ``pattern`` and sorts last, if there is any."""
     system, path = hadoop_path(spark, join(literal(folder), pattern))

@@ -31,3 +31,8 @@ def week_start(date: Column | str) -> Column:
 def month_number(date: Column | str) -> Column:
     """Months since the start of year 0; differences of it are calendar months."""
     return F.year(date) * 12 + F.month(date) - 1
+
+
+def first_day_of(number: Column) -> Column:
+    """The first day of the month with the given :func:`month_number`."""
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number)

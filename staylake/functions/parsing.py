@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from staylake.functions.money import is_finite
 from staylake.schemas import CSV_DATE_PATTERN
 
-_WHOLE_PART = r"\A *+([+-]?[0-9]++)(?:\.[0-9]*+)? *+\z"
+_WITH_WHOLE_PART = r"\A *+[+-]?[0-9]++(?:\.[0-9]*+)? *+\z"
 _BARE_FRACTION = r"\A *+[+-]?\.[0-9]++ *+\z"
 _REAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -24,8 +24,8 @@ def empty_as_null(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: T.DataType | str = "bigint") -> Column:
     """A signed decimal number without its fraction; null if it does not fit ``data_type``."""
-    whole = empty_as_null(F.regexp_extract(text, _WHOLE_PART, 1)).try_cast(data_type)
-    return F.coalesce(whole, F.when(text.rlike(_BARE_FRACTION), F.lit(0).cast(data_type)))
+    whole = F.when(text.rlike(_WITH_WHOLE_PART), F.substring_index(text, ".", 1))
+    return whole.when(text.rlike(_BARE_FRACTION), "0").try_cast(data_type)
 
 
 def parse_real(text: Column, data_type: T.DataType | str = "float") -> Column:

@@ -44,7 +44,8 @@ def split_record(line: Column, separator: str = ",") -> Column:
     """The fields of one CSV record, however many, each still in its quotes."""
     mark = re.escape(separator)
     field = rf'{mark}((?:"[^"]*+")*+[^{mark}]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, mark))
 
 
 def unquote(field: Column) -> Column:

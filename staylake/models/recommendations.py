@@ -35,14 +35,18 @@ def recommend(bookings: DataFrame, size: int = 5) -> DataFrame:
     circle_visits = visits.join(guests, "user_code").withColumn("circle", F.explode(circles))
     rankings = scratch.keep(_rankings(circle_visits))
 
-    # However a ranking is ordered, its first places hold enough new hotels once they outnumber the
-    # guest's known ones by `size`. So looking no further loses nothing.
-    wanted = guests.select(
-        "user_code", "hotels", F.posexplode(circles).alias("fallback", "circle")
-    ).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("hotels") + size)))
-    preference = F.col("fallback") * (F.col("hotels") + size) + F.col("rank")
+    # A ranking's first places hold enough new hotels once they outnumber the guest's known ones by
+    # `size`, so looking no further loses nothing. Only if it is shorter does everyone's help out.
+    lengths = scratch.keep(rankings.groupBy("circle").agg(F.max("rank").alias("length")))
+    depth = F.col("hotels") + size
+    consulted = F.when(F.col("length") >= depth, F.array("circle")).otherwise(circles)
+    wanted = (
+        guests.join(lengths, "circle")
+        .select("user_code", "hotels", F.posexplode(consulted).alias("fallback", "circle"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
+    )
     offers = wanted.join(rankings, ["circle", "rank"]).select(
-        "user_code", "hotel_name", preference.alias("preference")
+        "user_code", "hotel_name", (F.col("fallback") * depth + F.col("rank")).alias("preference")
     )
     known = visits.select("user_code", "hotel_name", F.lit(0).alias("preference"))
     position = F.row_number().over(Window.partitionBy("user_code").orderBy("preference"))

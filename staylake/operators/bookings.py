@@ -93,20 +93,9 @@ def preview(rows: DataFrame, size: int = PREVIEW_ROWS, width: int = PREVIEW_WIDT
 
 def collapse_copies(bookings: DataFrame) -> DataFrame:
     """One row per set of identical bookings, with its first arrival and its number of ``copies``."""
-    # Arrival time and load as one decimal keep this a hash aggregation; a struct would force every
-    # task to sort its rows by all nine columns.
-    loads = 2**32
-    micros = F.unix_micros("received_at").cast("decimal(20,0)")
-    arrival = micros * loads + (F.col("load_no").cast("bigint") + loads // 2)
-    sets = bookings.groupBy(BOOKING_COLUMNS).agg(
-        F.min(arrival).alias("arrival"), F.count("*").alias("copies")
-    )
-    load = F.pmod("arrival", F.lit(loads))
-    return sets.select(
-        *BOOKING_COLUMNS,
-        (load - loads // 2).cast("int").alias("load_no"),
-        F.timestamp_micros(F.call_function("div", F.col("arrival") - load, F.lit(loads))).alias(
-            "received_at"
-        ),
-        "copies",
+    first = F.min(F.struct("received_at", "load_no"))
+    return bookings.groupBy(BOOKING_COLUMNS).agg(
+        first["load_no"].alias("load_no"),
+        first["received_at"].alias("received_at"),
+        F.count("*").alias("copies"),
     )

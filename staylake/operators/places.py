@@ -4,29 +4,35 @@ No broadcast is forced. Spark broadcasts the places while their files are small,
 shuffles and splits the places that hold many rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.instants import day_bounds, is_iana_zone, wall_clock
+from staylake.functions.text import folder_name
 
 DEFAULT_ZONE = "UTC"
 UNROUTED = "unrouted"
 
 
-def _look_up(rows: DataFrame, places: DataFrame, column: str, default: str) -> DataFrame:
-    found = rows.join(places.select("place", column), "place", "left")
-    return found.select(*rows.columns, F.coalesce(column, F.lit(default)).alias(column))
+def _look_up(rows: DataFrame, places: DataFrame, **defaults: Column) -> DataFrame:
+    found = rows.join(places.select("place", *defaults), "place", "left")
+    filled = [F.coalesce(column, default).alias(column) for column, default in defaults.items()]
+    return found.select(*rows.columns, *filled)
 
 
 def with_time_zone(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Rows with the ``time_zone`` of their place; UTC if that is unknown or has no valid zone."""
     valid = places.where(is_iana_zone(places.sparkSession, F.col("time_zone")))
-    return _look_up(rows, valid, "time_zone", DEFAULT_ZONE)
+    return _look_up(rows, valid, time_zone=F.lit(DEFAULT_ZONE))
 
 
 def with_area(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Rows with the ``area_name`` of their place; "unrouted" if that is unknown or has no area."""
-    return _look_up(rows, places, "area_name", UNROUTED)
+    """Rows with the ``area_name`` of their place, and as ``area`` a folder name for it.
+
+    The area is "unrouted" if the place is unknown or has none.
+    """
+    areas, unrouted = places.withColumn("area", folder_name(F.col("area_name"))), F.lit(UNROUTED)
+    return _look_up(rows, areas, area_name=unrouted, area=folder_name(unrouted))
 
 
 def arrivals_per_local_day(bookings: DataFrame, places: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Nightly prices: their spread per place and their level over time."""
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.dates import month_start
+from staylake.functions.dates import first_day_of, month_number
 from staylake.functions.money import is_finite
 from staylake.operators.bookings import with_values
+from staylake.scratch import Scratch
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 PROPERTY = ["hotel_name", "place"]
@@ -32,34 +35,47 @@ def price_index(bookings: DataFrame, sweeps: int = 10) -> DataFrame:
     """A monthly price index that a shift towards dearer or cheaper hotels does not move.
 
     The logarithm of the price is split into an effect of the property, a hotel in a place, and one
-    of the month, by estimating each in turn from what the other leaves. The sweeps work on one row
-    per property and month, and share a single shuffle of these by property.
+    of the month, by estimating each in turn from what the other leaves. The bookings are reduced
+    once to a row per property with its monthly sums. A sweep reads only these, and all that it
+    shuffles or hands to the next is one number per calendar month.
     """
-    cells = (
+    properties, found = Scratch(bookings.sparkSession).keep_measured(
         with_values(with_usable_price(bookings), *PROPERTY, "booking_date")
-        .groupBy(*PROPERTY, month_start("booking_date").alias("month_start"))
+        .groupBy(*PROPERTY, month_number("booking_date").alias("month"))
         .agg(F.count("*").alias("rows"), F.sum(F.log("price")).alias("log_sum"))
-        .where(F.col("month_start").isNotNull())
-        .repartition(*PROPERTY)
+        .groupBy(PROPERTY)
+        .agg(
+            F.collect_list(F.struct("month", "rows", "log_sum")).alias("months"),
+            F.sum("rows").alias("all_rows"),
+        )
+        .drop(*PROPERTY),
+        first_month=F.zeroifnull(F.min(F.array_min("months.month"))),
     )
-    rows, of_property = F.col("rows"), Window.partitionBy(PROPERTY)
+    first_month = found["first_month"]
+
+    def sweep(month_effects: dict[int, float]) -> DataFrame:
+        span = range(first_month, max(month_effects, default=0) + 1)
+        listed = json.dumps([month_effects.get(month) for month in span])
+        effects = F.from_json(F.lit(listed), "array<double>")
+
+        def add_remainder(so_far: Column, cell: Column) -> Column:
+            effect = F.zeroifnull(F.get(effects, cell["month"] - first_month))
+            return so_far + cell["log_sum"] - cell["rows"] * effect
 
-    def sweep(known: DataFrame) -> DataFrame:
-        left_by_month = F.sum(F.col("log_sum") - rows * F.col("month_effect")).over(of_property)
-        left_by_property = F.sum(F.col("log_sum") - rows * F.col("property_effect"))
+        own = F.aggregate("months", F.lit(0.0), add_remainder) / F.col("all_rows")
+        remainder = F.sum(F.col("log_sum") - F.col("rows") * F.col("property_effect"))
         return (
-            known.withColumn("property_effect", left_by_month / F.sum(rows).over(of_property))
-            .groupBy("month_start")
-            .agg(
-                (left_by_property / F.sum(rows)).alias("month_effect"),
-                F.sum(rows).alias("row_count"),
-            )
+            properties.withColumn("property_effect", own)
+            .select("property_effect", F.inline("months"))
+            .groupBy("month")
+            .agg(F.sum("rows").alias("row_count"), (remainder / F.sum("rows")).alias("effect"))
         )
 
-    months = sweep(cells.withColumn("month_effect", F.lit(0.0)))
+    months = sweep({})
     for _ in range(sweeps - 1):
-        # One row per calendar month, however many bookings there are.
-        months = sweep(cells.join(F.broadcast(months.drop("row_count")), "month_start"))
+        months = sweep({row.month: row.effect for row in months.collect()})
     return months.select(
-        "month_start", "row_count", (100 * F.exp("month_effect")).alias("price_index")
+        first_day_of(F.col("month")).alias("month_start"),
+        "row_count",
+        (100 * F.exp("effect")).alias("price_index"),
     )

@@ -8,18 +8,27 @@ from staylake.functions.instants import utc_date
 from staylake.functions.money import is_finite, sum_or_zero
 from staylake.functions.parsing import empty_as_null
 from staylake.functions.text import is_overlong
-from staylake.operators.bookings import typed_field, with_values
-from staylake.schemas import RAW_COLUMNS
+from staylake.operators.bookings import type_bookings, typed_field, with_values
+from staylake.schemas import BOOKING_COLUMNS, RAW_COLUMNS
 
 _PARSED_COLUMNS = [name for name in RAW_COLUMNS if name not in ("hotel_name", "place")]
 
 
-def with_failed_columns(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``failed_columns``: the fields that are empty or unreadable, or "" if none is."""
-    fails = {name: typed_field(name).isNull() for name in RAW_COLUMNS}
+def check_fields(raw: DataFrame) -> DataFrame:
+    """Sort raw rows into the fully readable and the rest, reading each field once.
+
+    A readable row comes back as the struct ``booking``. Any other comes back as the struct
+    ``rejected``: its fields as they were, and the names of the bad ones in ``failed_columns``.
+    """
+    typed = type_bookings(raw.withColumn("raw", F.struct(raw.columns)), keep=["raw"])
+    fails = {name: F.col(name).isNull() for name in RAW_COLUMNS}
     fails["hotel_name"] |= is_overlong("hotel_name")
-    names = [F.when(failed, name) for name, failed in fails.items()]
-    return raw.withColumn("failed_columns", F.concat_ws(",", *names))
+    failed = F.concat_ws(",", *[F.when(condition, name) for name, condition in fails.items()])
+    passed = F.col("failed") == ""
+    return typed.withColumn("failed", failed).select(
+        F.when(passed, F.struct(BOOKING_COLUMNS)).alias("booking"),
+        F.when(~passed, F.col("raw").withField("failed_columns", F.col("failed"))).alias("rejected"),
+    )
 
 
 def column_profile(raw: DataFrame) -> DataFrame:

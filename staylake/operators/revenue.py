@@ -77,7 +77,7 @@ def rollup(bookings: DataFrame) -> DataFrame:
     levels = ["place", "hotel_name", "month_start"]
     grain_of = {0: "month", 1: "hotel", 3: "place", 7: "all"}
     grain = F.create_map([F.lit(item) for pair in grain_of.items() for item in pair])
-    return (
+    groups = (
         bookings.withColumn("month_start", month_start("booking_date"))
         .rollup(levels)
         .agg(
@@ -88,6 +88,10 @@ def rollup(bookings: DataFrame) -> DataFrame:
         )
         .select("grain", *levels, "row_count", "guests", "total")
     )
+    # Spark's rollup leaves out the grand total of an empty table.
+    nothing = bookings.limit(1).agg(F.count("*").alias("row_count")).where("row_count = 0")
+    zeros = nothing.withColumns({"grain": F.lit("all"), "guests": F.col("row_count")})
+    return groups.unionByName(zeros, allowMissingColumns=True)
 
 
 def _billed(bookings: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ def auto_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         def coverage(name: str, automatic: bool) -> DataFrame:
             table = work.table(name)
             table.append(past)
-            write_manifest(table)
             table.set_auto_manifest(automatic)
+            if not automatic:
+                write_manifest(table)
             table.append(new)
             listed = _rows_per_day(read_through_manifest(table), "manifest_rows")
             days = left_join(_rows_per_day(table.read(), "table_rows"), listed, ["day_key"])

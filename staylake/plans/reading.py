@@ -57,7 +57,7 @@ DIMENSION_SQL = "SELECT * FROM part"
 def read_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ``part`` dimension, knowing only the storage root and its name."""
     with redirect_stdout(sys.stderr):
-        return reading.show_stored(spark, data_dir, "part.parquet")
+        return reading.show_stored(spark, data_dir, scans.extract_entry("part"))
 
 
 def _shortened(text: str) -> str:

@@ -18,7 +18,7 @@ from staylake.plans.shared_sql import (
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, earlier_and_later, past_and_new
 from staylake.schemas import BOOKING_COLUMNS, REVENUE_KEY
 from staylake.streaming import finish, revenue, routing, watching
-from staylake.streaming.revenue import MONTH
+from staylake.streaming.revenue import DATE, MONTH
 
 SERVED_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE {IS_SERVED}"
 
@@ -57,7 +57,7 @@ FROM (SELECT DISTINCT {BOOKING_FIELDS} FROM bookings) GROUP BY ALL
 def stream_dedupe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue in which re-sent bookings count once and return it."""
     with Workspace(spark, data_dir) as work:
-        seen, target = work.folder("seen", MONTH), work.folder("revenue", MONTH)
+        seen, target = work.folder("seen", DATE), work.table("revenue", MONTH)
         for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
             finish(revenue.start_distinct_revenue(bookings, seen, target))
         return target.read().drop(MONTH)

@@ -1,6 +1,7 @@
 """The private folder, catalog database and serving database in which a plan runs."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import cached_property
 from typing import Self
 
@@ -11,8 +12,8 @@ from staylake import files
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.scratch import Scratch
 from staylake.serving.database import Database
-from staylake.session import tuned
-from staylake.sources.scans import read_extract
+from staylake.session import job_defaults, settings, split_sizes
+from staylake.sources.scans import extract_entry, read_extract
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table, ensure_database
 
@@ -44,25 +45,32 @@ def loads_in_order(bookings: DataFrame) -> list[DataFrame]:
 class Workspace:
     """Lies below the cluster's checkpoint folder and stays until the application ends.
 
-    Inside its ``with`` block the session has the settings of ``session.job_defaults``.
+    Inside its ``with`` block the session has the library's default settings, and splits its work in
+    proportion to the first table that is taken from the extract.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
         self._scratch = Scratch(spark)
-        self._settings = tuned(spark)
+        self._settings = ExitStack()
+        self._sized = False
         self.name = self._scratch.name
 
     def __enter__(self) -> Self:
-        self._settings.__enter__()
+        self._settings.enter_context(settings(self.spark, job_defaults(self.spark)))
         return self
 
-    def __exit__(self, *failure) -> None:
-        self._settings.__exit__(*failure)
+    def __exit__(self, *_) -> None:
+        self._settings.close()
 
     def extract(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self._data_dir, name)
+        rows = read_extract(self.spark, self._data_dir, name)
+        if not self._sized:
+            size = files.size(self.spark, files.join(self._data_dir, extract_entry(name)))
+            self._settings.enter_context(settings(self.spark, split_sizes(self.spark, size)))
+            self._sized = True
+        return rows
 
     def path(self, *names: str) -> str:
         return files.join(self._scratch.location, *names)

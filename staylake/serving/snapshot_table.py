@@ -7,6 +7,7 @@ from staylake.schemas import REVENUE_KEY
 from staylake.serving.days import RETENTION_HOURS, last_expired_day
 from staylake.tables import CatalogTable
 from staylake.tables.base import LOAD_ID
+from staylake.tables.partitions import regrouped
 
 
 class SnapshotTable:
@@ -25,7 +26,7 @@ class SnapshotTable:
     def load(self, snapshots: DataFrame) -> int:
         """Add recorded snapshots, which carry their own ``update_ms``."""
         served = with_update_day(stamp_snapshot(snapshots, snapshots["update_ms"]))
-        return self.table.append(served.hint("rebalance", "update_day")).rows
+        return self.table.append(regrouped(served, "update_day")).rows
 
     def expire(self, now_ms: int) -> None:
         """Drop the days that retention no longer covers. The others are not touched."""

@@ -1,11 +1,13 @@
 """Session settings. The caller owns the session, so whatever is changed here is put back."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MIN_PARALLELISM = 8
+MIN_TASK_BYTES = 2**20
+DEFAULT_TASK_BYTES = 64 * 2**20
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -22,12 +24,31 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.hive.gatherFastStats": "false",
         # A small load that touches hundreds of days is bound by opening files, not by bytes.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Many small day files must not make a few large ones look like a fair share for one task.
+        "spark.sql.files.openCostInBytes": "256k",
         # Split a hot join key even where that costs another shuffle.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
     return unset_only(spark, defaults)
 
 
+def split_sizes(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings that spread a hot day or key over the cores although the input is not large.
+
+    Spark splits nothing below fixed sizes. That suits an input of many tasks per core, which needs
+    no setting, but leaves most cores idle while one task works through a third of a smaller one.
+    """
+    share = max(input_bytes // parallelism(spark), MIN_TASK_BYTES)
+    if share >= DEFAULT_TASK_BYTES:
+        return {}
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * share),
+    }
+    return unset_only(spark, sizes)
+
+
 def unset_only(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
     """The entries of ``values`` for which the session has no setting of its own."""
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
@@ -49,11 +70,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def tuned(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply :func:`job_defaults` for the duration of a block."""
-    return settings(spark, job_defaults(spark))
-
-
 def build_session(app_name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for a process that runs only these jobs.
 

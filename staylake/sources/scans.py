@@ -21,9 +21,14 @@ def store_scan(spark: SparkSession, root: str, table: str, file_format: str = "p
     return spark.read.format(file_format).load(files.join(root, table))
 
 
+def extract_entry(name: str) -> str:
+    """The file or folder that holds a table within an extract."""
+    return f"{name}.parquet"
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of an extract, which is a folder with a ``<name>.parquet`` for each table."""
-    return store_scan(spark, data_dir, f"{name}.parquet")
+    return store_scan(spark, data_dir, extract_entry(name))
 
 
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from staylake import files
 from staylake.session import parallelism, settings, unset_only
 from staylake.tables import CatalogTable
+from staylake.tables.partitions import regrouped
 
 ROWS_IN = "rows_in"
 ROWS_OUT = "rows_out"
@@ -82,7 +83,7 @@ class Subscription:
         The target then belongs to this stream: Spark reads only the files that the sink has logged.
         """
         column = target.partition_column
-        rows = self._count(rows.hint("rebalance", column) if column else rows, ROWS_OUT)
+        rows = self._count(regrouped(rows, column) if column else rows, ROWS_OUT)
         writer = self._writer(rows, "append")
         return writer.toTable(target.sql_name, format="parquet", partitionBy=column)
 

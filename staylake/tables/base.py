@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from staylake import files
 from staylake.operators.joins import except_by_key
 from staylake.tables.history import History
-from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set
+from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set, regrouped
 
 LOAD_ID = "load_id"
 
@@ -40,8 +40,11 @@ class Table(ABC):
 
     location: str
 
-    def __init__(self, spark: SparkSession, partition_column: str | None, regroup: bool):
+    def __init__(
+        self, spark: SparkSession, address: str, partition_column: str | None, regroup: bool
+    ):
         self.spark = spark
+        self.address = address
         self.partition_column = partition_column
         self.regroup = regroup
 
@@ -154,12 +157,12 @@ class Table(ABC):
         self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool = True
     ) -> Written:
         if self.exists() and files.exists(self.spark, files.join(self.location, "_spark_metadata")):
-            raise ValueError(f"{self.location} belongs to a stream; other writes would go unseen")
+            raise ValueError(f"{self.address} belongs to a stream; other writes would go unseen")
         measures = [F.count("*").alias("rows")]
         if self.partition_column:
             measures.append(key_set(self.partition_column).alias("keys"))
             if regroup and self.regroup:
-                rows = rows.hint("rebalance", self.partition_column)
+                rows = regrouped(rows, self.partition_column)
         # Measured after the last shuffle, where a task that ran twice still counts once.
         seen = Observation()
         self._store(rows.observe(seen, *measures), mode, options)
@@ -175,7 +178,7 @@ class Table(ABC):
         if not self.exists():
             return rows
         if unknown := [field.name for field in self._new_fields(rows.schema)]:
-            raise ValueError(f"the table at {self.location} has no columns {unknown}; widen it")
+            raise ValueError(f"{self.address} has no columns {unknown}; widen it first")
         return rows.to(self.schema().toNullable())
 
     def _recorded_size(self) -> int | None:

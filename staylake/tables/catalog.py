@@ -25,7 +25,7 @@ class CatalogTable(Table):
         partition_column: str | None = "day_key",
         regroup: bool = True,
     ):
-        super().__init__(spark, partition_column, regroup)
+        super().__init__(spark, name, partition_column, regroup)
         self.name = name
         self.sql_name = sql_name(name)
 
@@ -49,6 +49,8 @@ class CatalogTable(Table):
         if self.partition_column:
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.sql_name)
+        if self.auto_manifest():
+            write_manifest(self)
 
     def create(self, schema: T.StructType, location: str | None = None) -> None:
         """Create the table if it is missing; with a ``location`` it is an external one."""
@@ -69,11 +71,24 @@ class CatalogTable(Table):
             self._alter(f"ADD COLUMNS ({T.StructType(added).toDDL()})")
             self.history.record("ADD COLUMNS", "alter", 0, self._recorded_size(), self.schema())
 
+    def is_managed(self) -> bool:
+        return self._describe()["type"] == "MANAGED"
+
+    def require_managed(self) -> None:
+        """Spark keeps the files of a dropped external partition, and their rows would come back."""
+        if not self.is_managed():
+            raise ValueError(f"{self.name} is external; only a managed table can lose partitions")
+
     def auto_manifest(self) -> bool:
         return self._describe().get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"
 
     def set_auto_manifest(self, enabled: bool) -> None:
-        """Store with the table whether each write, from any session, refreshes its manifest."""
+        """Store with the table whether each write, from any session, refreshes its manifest.
+
+        A write lists only the days that it changed, so switching this on lists all of them first.
+        """
+        if enabled:
+            write_manifest(self)
         self._alter(f"SET TBLPROPERTIES ('{AUTO_MANIFEST_PROPERTY}' = '{str(enabled).lower()}')")
 
     def partition_keys(self) -> set[Key]:
@@ -86,6 +101,7 @@ class CatalogTable(Table):
 
     def drop_partitions(self, keys: Iterable[Key], operation: str = "DROP PARTITIONS") -> None:
         """Remove whole partitions from the catalog and from storage."""
+        self.require_managed()
         if keys := set(keys):
             self._drop_partitions(keys)
             nothing = Written(0, set(), self.schema())
@@ -98,6 +114,7 @@ class CatalogTable(Table):
 
         A caller that knows by how many rows the table grows or shrinks says so for the history.
         """
+        self.require_managed()
         size = self._recorded_size()
         written = self._write(self._conform(rows), "overwrite", DYNAMIC)
         emptied = set(keys) - written.keys
@@ -134,17 +151,9 @@ class CatalogTable(Table):
         self.spark.catalog.refreshTable(self.sql_name)
 
     def _drop_partitions(self, keys: set[Key]) -> None:
-        if not keys:
-            return
         column = sql_name(self.partition_column)
-        specs = [f"PARTITION ({column} = {sql_literal(key)})" for key in keys]
-        if not self.is_managed():
-            # Dropping an external partition keeps its files, so it is emptied first.
-            nothing = self.spark.read.schema(self.schema()).parquet().drop(self.partition_column)
-            for spec in specs:
-                emptying = f"INSERT OVERWRITE {self.sql_name} {spec} SELECT * FROM {{rows}}"
-                self.spark.sql(emptying, rows=nothing)
-        self._alter(f"DROP IF EXISTS {', '.join(specs)} PURGE")
+        if specs := [f"PARTITION ({column} = {sql_literal(key)})" for key in keys]:
+            self._alter(f"DROP IF EXISTS {', '.join(specs)} PURGE")
 
     def _finish(
         self,
@@ -165,9 +174,6 @@ class CatalogTable(Table):
         [row] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()
         return json.loads(row[0])
 
-    def is_managed(self) -> bool:
-        return self._describe()["type"] == "MANAGED"
-
     def _partitioned_as_declared(self) -> bool:
         return self._describe().get("partition_columns", [None]) == [self.partition_column]
 

@@ -23,8 +23,8 @@ class FolderTable(Table):
         partition_column: str | None = "day_key",
         regroup: bool = True,
     ):
-        super().__init__(spark, partition_column, regroup)
         self.location = files.qualified(spark, location)
+        super().__init__(spark, self.location, partition_column, regroup)
 
     def exists(self) -> bool:
         return bool(self.history.latest() or files.last_match(self.spark, self.location, "[^_.]*"))

@@ -14,6 +14,10 @@ Key = int | str | None
 # The folder name under which Spark stores rows without a partition key.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark merges small groups and splits large ones. With many more groups than days, a small day
+# rarely shares the group of a huge one, with which it would be split into many tiny files.
+_SHUFFLE_GROUPS = 2000
+
 
 def sql_literal(value: Key) -> str:
     if value is None:
@@ -38,6 +42,11 @@ def in_keys(column: str, keys: Iterable[Key]) -> Column:
     return F.expr(" OR ".join(terms) or "false")
 
 
+def regrouped(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` shuffled so that each partition is written by as few tasks as its size allows."""
+    return rows.hint("rebalance", _SHUFFLE_GROUPS, column)
+
+
 def key_set(column: str) -> Column:
     """An aggregate that gathers a column's distinct keys; :func:`parse_key_set` reads it."""
     return F.to_json(F.flatten(F.collect_set(F.array(column))))
