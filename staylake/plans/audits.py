@@ -1,15 +1,11 @@
 """Plans that look for what is wrong with deliveries, bookings and the tables built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.operators import quality
-from staylake.operators.bookings import in_places
 from staylake.operators.deliveries import delivery_shapes
 from staylake.operators.hotel_names import name_clusters
-from staylake.operators.revenue import daily_revenue
-from staylake.plans.shared_sql import IS_SERVED, RECEIVED_UTC, SPLIT_LINES, TOTAL, TYPED, day_key_of
-from staylake.plans.workspace import SETTLED_LOAD
+from staylake.plans.shared_sql import RECEIVED_UTC, SPLIT_LINES, TOTAL, TYPED, day_key_of
 from staylake.schemas import CSV_HEADER
 from staylake.sources.scans import read_extract
 
@@ -98,26 +94,6 @@ def total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.total_mismatches(read_extract(spark, data_dir, "bookings"))
 
 
-STAGE_LAG_SQL = f"""
-SELECT day_key, count(*) AS source_rows,
-       count(*) FILTER (load_no <= {SETTLED_LOAD + 1}) AS filtered_rows,
-       coalesce({TOTAL}, 0) AS source_total,
-       coalesce({TOTAL} FILTER (load_no <= {SETTLED_LOAD}), 0) AS revenue_total,
-       CASE WHEN source_rows <> filtered_rows THEN 'filter_behind'
-            WHEN source_total <> revenue_total AND abs(source_total - revenue_total) > 0.005
-            THEN 'revenue_behind' ELSE 'ok' END AS status
-FROM bookings WHERE {IS_SERVED} GROUP BY day_key
-"""
-
-
-def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the served bookings with a filtered stage and a revenue stage that lag behind them."""
-    source = in_places(read_extract(spark, data_dir, "bookings"))
-    filtered = source.where(F.col("load_no") <= SETTLED_LOAD + 1)
-    revenue = daily_revenue(source.where(F.col("load_no") <= SETTLED_LOAD))
-    return quality.reconcile(source, filtered, revenue)
-
-
 def hotel_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every spelling of a hotel's name in a place the spelling that is booked most."""
     return name_clusters(read_extract(spark, data_dir, "bookings"))

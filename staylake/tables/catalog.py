@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ class CatalogTable(Table):
 
     @property
     def location(self) -> str:
-        return self._describe()["location"]
+        return self._details["location"]
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.sql_name)
@@ -54,6 +55,9 @@ class CatalogTable(Table):
 
     def create(self, schema: T.StructType, location: str | None = None) -> None:
         """Create the table if it is missing; with a ``location`` it is an external one."""
+        if self.exists():
+            return
+        self._forget_details()
         clauses = [f"({schema.toNullable().toDDL()})", "USING parquet"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({sql_name(self.partition_column)})")
@@ -64,6 +68,7 @@ class CatalogTable(Table):
     def drop(self) -> None:
         """Remove the catalog entry. The files of an external table stay where they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        self._forget_details()
 
     def widen(self, schema: T.StructType) -> None:
         self.create(schema)
@@ -72,7 +77,7 @@ class CatalogTable(Table):
             self.history.record("ADD COLUMNS", "alter", 0, self._recorded_size(), self.schema())
 
     def is_managed(self) -> bool:
-        return self._describe()["type"] == "MANAGED"
+        return self._details["type"] == "MANAGED"
 
     def require_managed(self) -> None:
         """Spark keeps the files of a dropped external partition, and their rows would come back."""
@@ -80,7 +85,7 @@ class CatalogTable(Table):
             raise ValueError(f"{self.name} is external; only a managed table can lose partitions")
 
     def auto_manifest(self) -> bool:
-        return self._describe().get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"
+        return self._details.get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"
 
     def set_auto_manifest(self, enabled: bool) -> None:
         """Store with the table whether each write, from any session, refreshes its manifest.
@@ -141,6 +146,7 @@ class CatalogTable(Table):
 
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)
+        self._forget_details()
         if not self._partitioned_as_declared():
             raise ValueError(f"{self.name} is not partitioned by {self.partition_column}")
         verb = "INTO" if mode == "append" else "OVERWRITE"
@@ -169,13 +175,19 @@ class CatalogTable(Table):
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
+        self._forget_details()
 
-    def _describe(self) -> dict:
+    def _forget_details(self) -> None:
+        vars(self).pop("_details", None)
+
+    @cached_property
+    def _details(self) -> dict:
+        """The catalog entry. It is fetched anew for each write and after each change."""
         [row] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()
         return json.loads(row[0])
 
     def _partitioned_as_declared(self) -> bool:
-        return self._describe().get("partition_columns", [None]) == [self.partition_column]
+        return self._details.get("partition_columns", [None]) == [self.partition_column]
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:

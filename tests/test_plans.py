@@ -46,7 +46,6 @@ WHOLE_RESULT = {
     upkeep.merge_booking_changes: upkeep.CORRECTED_BOOKINGS_SQL,
     upkeep.erase_guests: upkeep.BOOKINGS_AFTER_ERASURE_SQL,
     upkeep.roll_back_load: upkeep.BOOKINGS_WITHOUT_BAD_LOAD_SQL,
-    upkeep.refresh_revenue_touched_days: upkeep.REFRESHED_REVENUE_SQL,
     upkeep.archive_old_days: upkeep.TIER_TOTALS_SQL,
     streams.stream_filter_places: streams.SERVED_BOOKINGS_SQL,
     streams.stream_daily_revenue: streams.SERVED_DAILY_REVENUE_SQL,
@@ -71,7 +70,6 @@ WHOLE_RESULT = {
     audits.missing_day_ranges: audits.DAY_GAPS_SQL,
     audits.arrival_lag_profile: audits.ARRIVAL_LAGS_SQL,
     audits.total_mismatch_audit: audits.MISMATCHED_TOTALS_SQL,
-    audits.reconcile_stages: audits.STAGE_LAG_SQL,
     revenue.csv_revenue_four_places: revenue.SERVED_EXPORT_REVENUE_SQL,
     revenue.daily_revenue: revenue.DAILY_REVENUE_SQL,
     revenue.serving_revenue: revenue.SERVING_REVENUE_SQL,
