@@ -21,21 +21,13 @@ from staylake.serving.database import Database
 from staylake.serving.days import RETENTION_HOURS
 from staylake.serving.snapshot_database import SERVING_SCHEMA, SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
-from staylake.sources.csv_files import CsvDialect, csv_scan
+from staylake.sources.csv_files import COMMA_SEPARATED, CsvDialect, csv_scan
 from staylake.sources.csv_lines import read_lines
-from staylake.sources.scans import sql_over_view
+from staylake.sources.scans import sql_over_view, store_scan
 from staylake.streaming import Subscription, feeds, finish, ingest, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
-from staylake.tables import (
-    CatalogTable,
-    FolderTable,
-    Table,
-    ensure_database,
-    manifest,
-    register_external,
-    rewrites,
-)
+from staylake.tables import CatalogTable, FolderTable, Table, ensure_database, manifest, rewrites
 
 COMMANDS: list[Callable] = []
 
@@ -48,22 +40,21 @@ def command(job: Callable) -> Callable:
     return job
 
 
-def _table(spark: SparkSession, address: str, partition_column: str | None = "day_key") -> Table:
-    kind = FolderTable if "/" in address else CatalogTable
-    return kind(spark, address, partition_column)
+def _table(
+    spark: SparkSession,
+    address: str,
+    partition_column: str | None = "day_key",
+    database_location: str | None = None,
+) -> Table:
+    if "/" in address:
+        return FolderTable(spark, address, partition_column)
+    return CatalogTable(spark, address, partition_column, database_location=database_location)
 
 
-def _named(spark: SparkSession, name: str, partition_column: str | None = "day_key") -> CatalogTable:
+def _named(spark: SparkSession, name: str, *args, **options) -> CatalogTable:
     if "/" in name:
         raise ValueError(f"this job needs a catalog table, not the location {name}")
-    return CatalogTable(spark, name, partition_column)
-
-
-def _in_database(spark: SparkSession, address: str, database_location: str | None) -> str:
-    """``address``, after creating the database that it names if that is missing."""
-    if "/" not in address and "." in address:
-        ensure_database(spark, address.rpartition(".")[0], database_location)
-    return address
+    return _table(spark, name, *args, **options)
 
 
 def _database(spark: SparkSession, url: str) -> Database:
@@ -85,12 +76,11 @@ def load_append(
     table: str,
     database_location: str | None = None,
     new_columns: Sequence[str] = (),
-    separator: str = ",",
-    multi_line: bool = False,
+    dialect: CsvDialect = COMMA_SEPARATED,
 ) -> None:
     """Append CSV deliveries to the booking table."""
-    target = _table(spark, _in_database(spark, table, database_location))
-    loading.append_csv(csv, target, CsvDialect(separator, multi_line), new_columns)
+    target = _table(spark, table, database_location=database_location)
+    loading.append_csv(csv, target, dialect, new_columns)
 
 
 @command
@@ -100,13 +90,12 @@ def load_overwrite(
     table: str,
     database_location: str | None = None,
     delivered_days_only: bool = False,
-    separator: str = ",",
-    multi_line: bool = False,
+    dialect: CsvDialect = COMMA_SEPARATED,
 ) -> None:
     """Replace the booking table, or only the days that the files hold, with a CSV export."""
     job = loading.reload_delivered_days if delivered_days_only else loading.overwrite_from_csv
-    target = _table(spark, _in_database(spark, table, database_location))
-    job(csv, target, CsvDialect(separator, multi_line))
+    target = _table(spark, table, database_location=database_location)
+    job(csv, target, dialect)
 
 
 @command
@@ -116,12 +105,25 @@ def load_publish(
     folder: str,
     table: str,
     database_location: str | None = None,
-    separator: str = ",",
-    multi_line: bool = False,
+    dialect: CsvDialect = COMMA_SEPARATED,
 ) -> None:
     """Load a CSV export into a folder and publish it as an external table with a manifest."""
-    name, dialect = _in_database(spark, table, database_location), CsvDialect(separator, multi_line)
-    loading.publish_external(csv, FolderTable(spark, folder), name, dialect)
+    published = _named(spark, table, database_location=database_location)
+    loading.publish_external(csv, FolderTable(spark, folder), published, dialect)
+
+
+@command
+def load_stored(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    table: str,
+    file_format: str = "parquet",
+    rename: Sequence[str] = (),
+) -> None:
+    """Replace the booking table with one stored in any format, renaming columns as OLD=NEW."""
+    new_names = dict(pair.split("=") for pair in rename)
+    loading.adopt(store_scan(spark, root, name, file_format), _table(spark, table), new_names)
 
 
 @command
@@ -130,11 +132,10 @@ def load_readable(
     csv: str,
     table: str,
     quarantine: str,
-    separator: str = ",",
-    multi_line: bool = False,
+    dialect: CsvDialect = COMMA_SEPARATED,
 ) -> None:
     """Append the fully readable bookings and quarantine the others with their reasons."""
-    raw = csv_scan(spark, csv, dialect=CsvDialect(separator, multi_line))
+    raw = csv_scan(spark, csv, dialect=dialect)
     loading.load_readable(raw, _table(spark, table), _table(spark, quarantine, None))
 
 
@@ -193,7 +194,8 @@ def register(
     spark: SparkSession, folder: str, table: str, database_location: str | None = None
 ) -> None:
     """Expose a folder of bookings as an external table."""
-    register_external(spark, _in_database(spark, table, database_location), BOOKING_SCHEMA, folder)
+    external = _named(spark, table, database_location=database_location)
+    external.register_external(BOOKING_SCHEMA, folder)
 
 
 @command
@@ -275,12 +277,11 @@ def stream_csv(
     target: str,
     checkpoint: str,
     every_ms: int | None = None,
-    separator: str = ",",
-    multi_line: bool = False,
+    dialect: CsvDialect = COMMA_SEPARATED,
 ) -> None:
     """Load each CSV file that lands in a folder, exactly once."""
     files = Subscription(ingest.LandingFolder(spark, landing), checkpoint, every_ms)
-    finish(ingest.start_csv_ingest(files, _table(spark, target), CsvDialect(separator, multi_line)))
+    finish(ingest.start_csv_ingest(files, _table(spark, target), dialect))
 
 
 @command

@@ -6,6 +6,8 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import is_dataclass
 
 from pyspark.sql import SparkSession
 
@@ -17,18 +19,16 @@ _log = logging.getLogger("staylake")
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0 if it succeeded and 1 if it failed; wrong usage exits with 2."""
-    options = vars(_parser().parse_args(argv))
-    name, job, config = options.pop("command"), options.pop("job"), dict(options.pop("conf"))
+    options = _parser().parse_args(argv)
+    name, job = options.command, options.job
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     # Tables have to outlive the process, except for the throw-away ones of a plan.
-    catalog = {} if job is commands.plan else {"spark.sql.catalogImplementation": "hive"}
+    config = {} if job is commands.plan else {"spark.sql.catalogImplementation": "hive"}
+    config.update(options.conf)
     try:
-        if spark:
-            job(spark, **options)
-        else:
-            with build_session(f"staylake {name}", catalog | config) as session:
-                job(session, **options)
+        with nullcontext(spark) if spark else build_session(f"staylake {name}", config) as session:
+            _call(job, vars(options) | {"spark": session})
     except Exception:
         _log.exception("%s failed", name)
         return 1
@@ -51,22 +51,37 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """One option for each parameter after the session; those without a default are required."""
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    """One option per parameter, or per field of one that is a dataclass. No default means required."""
+    for parameter in inspect.signature(job).parameters.values():
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         if isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
-        if kind is bool:
-            how = {"action": "store_true"}
-        elif typing.get_origin(kind) is Sequence:
-            how = {"nargs": "+", "type": typing.get_args(kind)[0]}
-        else:
-            how = {"type": kind}
-        if parameter.default is parameter.empty:
-            command.add_argument(flag, required=True, **how)
-        else:
-            hint = "default: %(default)s" if parameter.default else None
-            command.add_argument(flag, default=parameter.default, help=hint, **how)
+        if is_dataclass(kind):
+            _add_options(command, kind)
+        elif kind is not SparkSession:
+            required = parameter.default is parameter.empty
+            hint = "default: %(default)s" if parameter.default and not required else None
+            command.add_argument(
+                flag, required=required, default=parameter.default, help=hint, **_reading(kind)
+            )
+
+
+def _reading(kind: type) -> dict:
+    if kind is bool:
+        return {"action": "store_true"}
+    if typing.get_origin(kind) is Sequence:
+        return {"nargs": "+", "type": typing.get_args(kind)[0]}
+    return {"type": kind}
+
+
+def _call(job: Callable, values: dict) -> object:
+    """Call ``job`` with the values that its parameters name."""
+
+    def argument(parameter: inspect.Parameter) -> object:
+        kind = parameter.annotation
+        return _call(kind, values) if is_dataclass(kind) else values[parameter.name]
+
+    return job(*map(argument, inspect.signature(job).parameters.values()))
 
 
 def _setting(text: str) -> tuple[str, str]:

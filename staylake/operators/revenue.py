@@ -88,9 +88,10 @@ def rollup(bookings: DataFrame) -> DataFrame:
         )
         .select("grain", *levels, "row_count", "guests", "total")
     )
+    if not bookings.isEmpty():
+        return groups
     # Spark's rollup leaves out the grand total of an empty table.
-    nothing = bookings.limit(1).agg(F.count("*").alias("row_count")).where("row_count = 0")
-    zeros = nothing.withColumns({"grain": F.lit("all"), "guests": F.col("row_count")})
+    zeros = bookings.sparkSession.sql("SELECT 'all' AS grain, 0L AS row_count, 0L AS guests")
     return groups.unionByName(zeros, allowMissingColumns=True)
 
 

@@ -67,9 +67,10 @@ def load_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_external_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full export into a folder, publish it and return it as read by name."""
     with Workspace(spark, data_dir) as work:
-        export, name = work.path("export"), work.table_name("bookings")
+        export, table = work.path("export"), work.table("bookings")
         dialect = write_csv(work.extract("bookings_raw"), export)
-        return loading.publish_external(export, work.folder("published"), name, dialect).read()
+        loading.publish_external(export, work.folder("published"), table, dialect)
+        return table.read()
 
 
 RELOADED_DAYS_SQL = f"""

@@ -8,7 +8,6 @@ from staylake.operators.revenue import partition_totals
 from staylake.plans.shared_sql import TOTAL
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, loads_in_order, past_and_new
 from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA
-from staylake.tables import register_external
 from staylake.tables.manifest import read_manifest, read_through_manifest, write_manifest
 
 
@@ -27,21 +26,21 @@ GROUP BY stage, day_key
 def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day of an external table: when registered, refreshed, and registered anew."""
     with Workspace(spark, data_dir) as work:
-        folder, name = work.folder("bookings"), work.table_name("bookings")
+        folder, table = work.folder("bookings"), work.table("bookings")
         past, new = (part.select(BOOKING_COLUMNS) for part in past_and_new(work.extract("bookings")))
 
         def visible(stage: str) -> DataFrame:
-            counts = work.keep(_rows_per_day(spark.table(name), "row_count"))
+            counts = work.keep(_rows_per_day(table.read(), "row_count"))
             return counts.select(F.lit(stage).alias("stage"), "*")
 
         folder.append(past)
-        table = register_external(spark, name, BOOKING_SCHEMA, folder.location)
+        table.register_external(BOOKING_SCHEMA, folder.location)
         registered = visible("registered")
         folder.append(new)
         table.refresh()
         refreshed = visible("refreshed")
         table.drop()
-        register_external(spark, name, BOOKING_SCHEMA, folder.location)
+        table.register_external(BOOKING_SCHEMA, folder.location)
         return registered.union(refreshed).union(visible("reregistered"))
 
 

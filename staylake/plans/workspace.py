@@ -12,6 +12,7 @@ from staylake import files
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.scratch import Scratch
 from staylake.serving.database import Database
+from staylake.serving.snapshot_table import SnapshotTable
 from staylake.session import job_defaults, settings, split_sizes
 from staylake.sources.scans import extract_entry, read_extract
 from staylake.streaming.subscription import Source, Subscription
@@ -79,12 +80,13 @@ class Workspace:
         """The rows as they are now, whatever happens to their sources afterwards."""
         return self._scratch.keep(rows)
 
-    def table_name(self, name: str) -> str:
-        ensure_database(self.spark, self.name, self.path("warehouse.db"))
-        return f"{self.name}.{name}"
-
     def table(self, name: str, partition_column: str | None = "day_key") -> CatalogTable:
-        return CatalogTable(self.spark, self.table_name(name), partition_column)
+        name, location = f"{self.name}.{name}", self.path("warehouse.db")
+        return CatalogTable(self.spark, name, partition_column, database_location=location)
+
+    def snapshot_table(self, name: str) -> SnapshotTable:
+        ensure_database(self.spark, self.name, self.path("warehouse.db"))
+        return SnapshotTable(self.spark, f"{self.name}.{name}")
 
     def folder(self, name: str, partition_column: str | None = "day_key") -> FolderTable:
         return FolderTable(self.spark, self.path(name), partition_column)

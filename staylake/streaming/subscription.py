@@ -1,5 +1,6 @@
 """How a stream reads its source, when it runs and where it keeps its place."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -66,16 +67,17 @@ class Subscription:
         """The same subscription for one of a job's several targets."""
         return replace(self, checkpoint=files.join(self.checkpoint, name))
 
-    def remember(self, name: str, first_value: Callable[[], object]) -> str:
-        """A value that is fixed on the first start and kept with the checkpoint from then on."""
+    def remember[T](self, name: str, first_value: Callable[[], T]) -> T:
+        """A value that is fixed on the first start and kept, as JSON, with the checkpoint."""
         location = files.join(self.checkpoint, "remembered", name)
         if not files.exists(self.spark, location):
-            files.create_text(self.spark, location, str(first_value()))
-        return files.read_text(self.spark, location)
+            files.create_text(self.spark, location, json.dumps(first_value()))
+        return json.loads(files.read_text(self.spark, location))
 
     def load_id(self, batch_id: int) -> str:
         """An id for a batch's write that a replay repeats and that no other stream uses."""
-        return f"{self.remember('stream_id', uuid.uuid4)}-{batch_id}"
+        stream_id = self.remember("stream_id", lambda: uuid.uuid4().hex)
+        return f"{stream_id}-{batch_id}"
 
     def append_to(self, rows: DataFrame, target: CatalogTable) -> StreamingQuery:
         """Append through Spark's file sink, which commits each batch at once.
@@ -83,6 +85,7 @@ class Subscription:
         The target then belongs to this stream: Spark reads only the files that the sink has logged.
         """
         column = target.partition_column
+        target.create(rows.schema)
         rows = self._count(regrouped(rows, column) if column else rows, ROWS_OUT)
         writer = self._writer(rows, "append")
         return writer.toTable(target.sql_name, format="parquet", partitionBy=column)
@@ -117,7 +120,7 @@ class Subscription:
 
     def _check_source(self) -> None:
         rewrites = self.source.rewrites()
-        if int(self.remember("source_rewrites", lambda: rewrites)) != rewrites:
+        if self.remember("source_rewrites", lambda: rewrites) != rewrites:
             raise SourceRewritten(
                 f"the source was rewritten after the stream at {self.checkpoint} began; "
                 "rebuild its target with a new checkpoint"

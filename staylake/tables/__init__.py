@@ -5,7 +5,7 @@ A table has one writer at a time. Data files are only ever written and removed b
 """
 
 from staylake.tables.base import Table
-from staylake.tables.catalog import CatalogTable, ensure_database, register_external
+from staylake.tables.catalog import CatalogTable, ensure_database
 from staylake.tables.folder import FolderTable
 
-__all__ = ["CatalogTable", "FolderTable", "Table", "ensure_database", "register_external"]
+__all__ = ["CatalogTable", "FolderTable", "Table", "ensure_database"]

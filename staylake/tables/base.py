@@ -47,6 +47,7 @@ class Table(ABC):
         self.address = address
         self.partition_column = partition_column
         self.regroup = regroup
+        self._history: History | None = None
 
     @abstractmethod
     def exists(self) -> bool:
@@ -78,7 +79,9 @@ class Table(ABC):
 
     @property
     def history(self) -> History:
-        return History(self.spark, self.location)
+        if self._history is None or self._history.table_location != self.location:
+            self._history = History(self.spark, self.location)
+        return self._history
 
     def read_partitions(self, keys: Iterable[Key]) -> DataFrame:
         return self.read().where(in_keys(self.partition_column, keys))

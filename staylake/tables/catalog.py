@@ -17,7 +17,11 @@ AUTO_MANIFEST_PROPERTY = "staylake.manifest.auto_refresh"
 
 
 class CatalogTable(Table):
-    """The table ``database.table``. The first write creates it as a managed table."""
+    """The table ``database.table``.
+
+    The first write creates it as a managed table, and its database too if that is missing: at
+    ``database_location``, or else in the warehouse.
+    """
 
     def __init__(
         self,
@@ -25,10 +29,12 @@ class CatalogTable(Table):
         name: str,
         partition_column: str | None = "day_key",
         regroup: bool = True,
+        database_location: str | None = None,
     ):
         super().__init__(spark, name, partition_column, regroup)
         self.name = name
         self.sql_name = sql_name(name)
+        self.database_location = database_location
 
     @property
     def location(self) -> str:
@@ -58,6 +64,8 @@ class CatalogTable(Table):
         if self.exists():
             return
         self._forget_details()
+        if database := self.name.rpartition(".")[0]:
+            ensure_database(self.spark, database, self.database_location)
         clauses = [f"({schema.toNullable().toDDL()})", "USING parquet"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({sql_name(self.partition_column)})")
@@ -65,6 +73,19 @@ class CatalogTable(Table):
             clauses.append(f"LOCATION {sql_literal(files.qualified(self.spark, location))}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name} {' '.join(clauses)}")
 
+    def register_external(self, schema: T.StructType, location: str) -> None:
+        """Expose the files at ``location`` under this name, in place of any earlier table.
+
+        No data file at ``location`` is copied or removed.
+        """
+        self._forget_details()
+        if self.exists() and self.is_managed():
+            if f"{files.qualified(self.spark, location)}/".startswith(f"{self.location}/"):
+                raise ValueError(f"{location} would go with the managed table {self.name}")
+        self.drop()
+        self.create(schema, location)
+        self.refresh()
+
     def drop(self) -> None:
         """Remove the catalog entry. The files of an external table stay where they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
@@ -194,24 +215,3 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     """Create the database if it is missing. One that exists keeps its location."""
     where = f" LOCATION {sql_literal(files.qualified(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)}{where}")
-
-
-def register_external(
-    spark: SparkSession,
-    name: str,
-    schema: T.StructType,
-    location: str,
-    partition_column: str | None = "day_key",
-) -> CatalogTable:
-    """Expose the files at ``location`` as a table, in place of any earlier entry of that name.
-
-    No data file at ``location`` is copied or removed.
-    """
-    table = CatalogTable(spark, name, partition_column)
-    if table.exists() and table.is_managed():
-        if f"{files.qualified(spark, location)}/".startswith(f"{table.location}/"):
-            raise ValueError(f"{location} belongs to the managed table {name} and would go with it")
-    table.drop()
-    table.create(schema, location)
-    table.refresh()
-    return table

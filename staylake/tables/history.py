@@ -50,7 +50,9 @@ class History:
 
     def __init__(self, spark: SparkSession, table_location: str):
         self.spark = spark
+        self.table_location = table_location
         self.folder = files.join(table_location, "_history")
+        self._seen_version: int | None = None
 
     def read(self) -> DataFrame:
         """One row per write, newest first; see :class:`Entry`."""
@@ -59,8 +61,14 @@ class History:
         return entries.select(columns).orderBy(F.desc("version"))
 
     def latest(self) -> Entry | None:
-        newest = files.last_match(self.spark, self.folder, _NUMBERED_ENTRY)
-        return Entry(**json.loads(files.read_text(self.spark, newest))) if newest else None
+        """The newest entry. A long history is listed only if someone else has added to it."""
+        if self._is_newest(self._seen_version):
+            newest = self._file(self._seen_version)
+        else:
+            newest = files.last_match(self.spark, self.folder, _NUMBERED_ENTRY)
+        entry = Entry(**json.loads(files.read_text(self.spark, newest))) if newest else None
+        self._seen_version = entry.version if entry else None
+        return entry
 
     def record(
         self,
@@ -100,9 +108,19 @@ class History:
                     earlier.write.mode("append").json(self.folder)
                     self._save(last)
 
+    def _file(self, version: int) -> str:
+        return files.join(self.folder, f"{version:012d}.json")
+
+    def _is_newest(self, version: int | None) -> bool:
+        return (
+            version is not None
+            and files.exists(self.spark, self._file(version))
+            and not files.exists(self.spark, self._file(version + 1))
+        )
+
     def _save(self, entry: Entry) -> None:
-        location = files.join(self.folder, f"{entry.version:012d}.json")
-        files.create_text(self.spark, location, json.dumps(asdict(entry)) + "\n")
+        files.create_text(self.spark, self._file(entry.version), json.dumps(asdict(entry)) + "\n")
+        self._seen_version = entry.version
 
     def _entries(self) -> DataFrame:
         paths = [files.join(files.literal(self.folder), "*.json")] if self.latest() else []

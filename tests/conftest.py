@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",

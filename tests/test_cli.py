@@ -10,6 +10,7 @@ import pytest
 
 import staylake
 from staylake.cli.main import main
+from staylake.schemas import BOOKING_SCHEMA
 from staylake.serving.current_revenue import CurrentRevenue
 from staylake.serving.snapshot_database import SnapshotDatabase
 from tests.extracts import HEADER, booking, change
@@ -41,7 +42,7 @@ def test_loading_and_reading(run, csv, named, folder, capsys):
         f"load-overwrite --csv {csv} --table db.bookings --delivered-days-only",
         f"load-new-codes --csv {csv} --table db.bookings",
         "export --table db.bookings --csv ~/export",
-        "load-publish --csv ~/export --folder ~/published --table db.published",
+        "load-publish --csv ~/export --folder ~/published --table db.published --same-header",
         "stream-csv --landing ~/export --target ~/published --checkpoint ~/checkpoint",
         "register --folder ~/published --table db.again",
         "refresh --table db.published",
@@ -59,6 +60,14 @@ def test_loading_and_reading(run, csv, named, folder, capsys):
     assert "13332" in capsys.readouterr().out
 
 
+def test_adopting_a_table_of_another_format(run, named, tmp_path):
+    stored = bookings(booking(1)).withColumnsRenamed({"travel_code": "code", "day_key": "day"})
+    stored.withColumn("code", stored.code.cast("int")).write.orc(str(tmp_path / "old"))
+    renamed = "--rename code=travel_code day=day_key"
+    run(f"load-stored --root ~ --name old --file-format orc --table db.new {renamed}")
+    assert (named("new").schema(), codes(named("new").read())) == (BOOKING_SCHEMA, [1])
+
+
 def test_upkeep(run, named, folder):
     table = named("bookings")
     table.append(bookings(booking(1), booking(2, user_code=9), booking(3, 20200101), booking(4)))

@@ -30,6 +30,16 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_a_promise_of_equal_headers_is_checked(spark, tmp_path):
+    alike = CsvDialect(same_header=True)
+    (tmp_path / "a.csv").write_text("name,no. 1,travelCode\nAurora,x,1\n")
+    found = bag(csv_scan(spark, str(tmp_path), dialect=alike), "travel_code", "total")
+    assert found == Counter([("1", None)])
+    (tmp_path / "b.csv").write_text("travelCode,no. 1,name\n2,x,Aurora\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_scan(spark, str(tmp_path), dialect=alike).collect()
+
+
 def test_other_separators_and_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id|rate\n1|120,50\n")
     rows = csv_scan(spark, str(tmp_path), {"price": "rate"}, CsvDialect(separator="|"))

@@ -112,5 +112,5 @@ def test_plan_agrees_with_its_sql(spark, request, plan, extract):
 
 @pytest.mark.parametrize("name", all_plans())
 def test_plan_copes_with_empty_tables(spark, empty_extract, name):
-    rows_without_data = {"raw_column_profile": 6, "revenue_rollup": 1, "live_snapshot_feed": 1}
+    rows_without_data = {"raw_column_profile": 6, "revenue_rollup": 1}
     assert all_plans()[name](spark, empty_extract).count() == rows_without_data.get(name, 0)

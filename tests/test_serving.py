@@ -73,6 +73,15 @@ def test_a_replay_keeps_its_stamp_and_adds_nothing(request, database, store, sou
     assert stamps(everything) == Counter([(0, 100), (200, 200)])
 
 
+def test_a_replay_keeps_its_wall_clock_stamp(lake, source, subscription):
+    source.append(bookings(booking()))
+    with outage(lake, "publish"):
+        finish(start_snapshot_feed(subscription, lake))
+    first_try = stamps(lake.read())
+    finish(start_snapshot_feed(subscription, lake))
+    assert stamps(lake.read()) == first_try and first_try.total() == 1
+
+
 def test_retention_drops_whole_days_also_across_a_gap(database, served, lake):
     for offset in (-3 * DAY, -1, 0):
         served.publish(figures({"fits": 1.0, "x" * 101: 2.0}), NEW_YEAR + offset)
@@ -153,8 +162,8 @@ def test_the_live_feed_is_stamped_from_the_clock_and_catches_up(spark, odd_extra
     began = time.time()
     batches = serving.live_snapshot_feed(spark, odd_extract).orderBy("batch_id").collect()
     times = [round(batch.update_time.timestamp() * 1000) for batch in batches]
-    assert began * 1000 <= times[0] <= time.time() * 1000
-    assert times == [times[0] + 200 * number for number in range(len(batches))]
+    assert began * 1000 <= times[0] and times[-1] <= time.time() * 1000
+    assert times == sorted(set(times))
     assert batches[-1].snapshot_rows == run_sql(odd_extract, SERVING_REVENUE_SQL).num_rows
     assert batches[-1].stored_rows == run_sql(odd_extract, serving.NEWEST_SNAPSHOT_SQL).num_rows
     assert batches[-1].write_ms > 0 and not spark.streams.active

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylake.jobs.reading import copy_after_day, show_after_day
 from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA
 from staylake.session import settings
-from staylake.tables import CatalogTable, FolderTable, ensure_database, register_external
+from staylake.tables import CatalogTable, FolderTable, ensure_database
 from staylake.tables.manifest import manifest_folder, read_through_manifest, write_manifest
 from staylake.tables.partitions import NULL_PARTITION
 from staylake.tables.rewrites import compact, delete_where
@@ -101,6 +101,19 @@ def test_another_session_continues_the_history_even_if_its_clock_is_behind(spark
     assert (newer.version, newer.table_rows, newer.written_at) == (1, 4, older.written_at)
 
 
+def test_writers_that_take_turns_share_one_history(folder):
+    one, other = folder("bookings"), folder("bookings")
+    for write in (one.append, other.append, one.append, other.overwrite, one.append):
+        write(tuesday(1))
+    assert [(version, size) for version, _, _, size in writes(other)] == [
+        (4, 2),
+        (3, 1),
+        (2, 3),
+        (1, 2),
+        (0, 1),
+    ]
+
+
 def test_a_folder_written_by_others_is_adopted(folder):
     table = folder("foreign")
     three_days().write.partitionBy("day_key").parquet(table.location)
@@ -205,29 +218,31 @@ def test_the_table_property_keeps_the_manifest_current_through_every_kind_of_wri
         assert listed_files(table) == sorted(stored_files(table))
 
 
-def test_registering_and_dropping_touch_no_data(spark, folder, namespace):
+def test_registering_and_dropping_touch_no_data(folder, named):
     stored = folder("bookings")
     stored.append(three_days())
     before = stored_files(stored)
     for _ in range(2):
-        table = register_external(spark, f"{namespace}.external", BOOKING_SCHEMA, stored.location)
+        table = named("external")
+        table.register_external(BOOKING_SCHEMA, stored.location)
         assert (table.schema(), codes(table.read())) == (BOOKING_SCHEMA, [1, 2, 3])
     table.drop()
     assert stored_files(stored) == before
 
 
-def test_a_managed_folder_is_not_registered_under_its_own_name(spark, named):
+def test_a_managed_folder_is_not_registered_under_its_own_name(named):
     table = named("bookings")
     table.append(three_days())
     with pytest.raises(ValueError, match="managed table"):
-        register_external(spark, table.name, BOOKING_SCHEMA, table.location)
+        table.register_external(BOOKING_SCHEMA, table.location)
     assert codes(table.read()) == [1, 2, 3]
 
 
-def test_an_external_table_refuses_changes_that_could_leave_rows_behind(spark, folder, namespace):
+def test_an_external_table_refuses_changes_that_could_leave_rows_behind(folder, named):
     stored = folder("bookings")
     stored.append(three_days())
-    table = register_external(spark, f"{namespace}.external", BOOKING_SCHEMA, stored.location)
+    table = named("external")
+    table.register_external(BOOKING_SCHEMA, stored.location)
     with pytest.raises(ValueError, match="external"):
         delete_where(table, F.col("travel_code") != 2)
     with pytest.raises(ValueError, match="external"):
@@ -235,10 +250,11 @@ def test_an_external_table_refuses_changes_that_could_leave_rows_behind(spark, f
     assert codes(table.read()) == codes(stored.read()) == [1, 2, 3]
 
 
-def test_overwriting_an_external_table_keeps_it_external(spark, folder, namespace):
+def test_overwriting_an_external_table_keeps_it_external(folder, named):
     stored = folder("bookings")
     stored.append(three_days())
-    table = register_external(spark, f"{namespace}.external", BOOKING_SCHEMA, stored.location)
+    table = named("external")
+    table.register_external(BOOKING_SCHEMA, stored.location)
     table.overwrite(tuesday(4))
     assert codes(table.read()) == codes(stored.read()) == [4]
     assert not table.is_managed() and len(writes(table)) == 2
