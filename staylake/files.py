@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -45,11 +46,20 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def all_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries of ``folder`` that match ``pattern``."""
+    return [entry.getPath().toString() for entry in _matches(spark, folder, pattern)]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The entry of ``folder`` that matches ``pattern`` and sorts last, if there is any."""
+    entries = _matches(spark, folder, pattern)
+    return entries[-1].getPath().toString() if entries else None
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, path = hadoop_path(spark, join(literal(folder), pattern))
-    matches = system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return system.globStatus(path) or []
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -78,6 +78,8 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
     own = {
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One batch of a stream generates more classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     spark = SparkSession.builder.appName(app_name).config(map=own | dict(config or {})).getOrCreate()
     for key, value in job_defaults(spark).items():

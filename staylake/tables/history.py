@@ -123,5 +123,5 @@ class History:
         self._seen_version = entry.version
 
     def _entries(self) -> DataFrame:
-        paths = [files.join(files.literal(self.folder), "*.json")] if self.latest() else []
-        return self.spark.read.schema(_ENTRY_SCHEMA).json(paths)
+        paths = map(files.literal, files.all_matches(self.spark, self.folder, "*.json"))
+        return self.spark.read.schema(_ENTRY_SCHEMA).json(list(paths))

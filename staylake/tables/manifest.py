@@ -54,12 +54,9 @@ def write_manifest(table: Table, keys: Iterable[Key] | None = None) -> None:
 def read_manifest(table: Table) -> DataFrame:
     """One row per listed file: its partition and ``path``."""
     key, folder = table.schema()[table.partition_column], manifest_folder(table)
-    pattern = f"{key.name}=*"
-    listed = files.last_match(table.spark, folder, pattern)
+    lists = map(files.literal, files.all_matches(table.spark, folder, f"{key.name}=*"))
     reader = table.spark.read.schema(T.StructType().add("value", "string").add(key))
-    entries = reader.option("basePath", folder).text(
-        [files.join(files.literal(folder), pattern)] if listed else []
-    )
+    entries = reader.option("basePath", folder).text(list(lists))
     return entries.select(key.name, F.col("value").alias("path"))
 
 
