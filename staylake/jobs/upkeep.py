@@ -10,6 +10,7 @@ from staylake.operators.changes import (
     latest_changes,
     upserted_bookings,
 )
+from staylake.operators.joins import look_up
 from staylake.operators.revenue import daily_revenue
 from staylake.scratch import Scratch
 from staylake.tables import CatalogTable, Table
@@ -24,7 +25,8 @@ def merge_changes(table: CatalogTable, changes: DataFrame) -> None:
     """Apply the latest correction or cancellation of each booking."""
     with Scratch(table.spark) as scratch:
         latest = scratch.keep(latest_changes(changes))
-        left_days = table.read().join(latest, "travel_code", "left_semi").select("day_key")
+        changed = look_up(table.read(), latest.select("travel_code"), ["travel_code"], "left_semi")
+        left_days = changed.select("day_key")
         entered_days = upserted_bookings(latest).select("day_key")
         if days := distinct_keys(left_days.union(entered_days), "day_key"):
             merged = apply_changes(table.read_partitions(days), latest)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import left_join
+from staylake.operators.joins import look_up
 from staylake.scratch import Scratch
 
 Factor = Sequence[str]
@@ -54,8 +54,9 @@ class RatingModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the prediction as column ``name``. An unseen level counts as average."""
-        rows = rows.withColumn(name, F.lit(self.base))
+        rated = rows.withColumn(name, F.lit(self.base))
+        scaled = F.col(name) * F.coalesce("relativity", F.lit(1.0))
         for factor, levels in self.relativities:
-            scaled = F.col(name) * F.coalesce("relativity", F.lit(1.0))
-            rows = left_join(rows, levels, factor).withColumn(name, scaled).drop("relativity")
-        return rows
+            rated = look_up(rated, levels, factor, "left", nulls_match=True, distributed_like=rows)
+            rated = rated.withColumn(name, scaled).drop("relativity")
+        return rated

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.bookings import with_values
+from staylake.operators.joins import look_up
 from staylake.operators.ranking import number_rows
 from staylake.scratch import Scratch
 
@@ -32,7 +33,7 @@ def recommend(bookings: DataFrame, size: int = 5) -> DataFrame:
     )
     guests = scratch.keep(_circles(visits, found["bookings"] or 1, scratch))
     circles = F.array("circle", F.lit(_EVERYONE))
-    circle_visits = visits.join(guests, "user_code").withColumn("circle", F.explode(circles))
+    circle_visits = look_up(visits, guests, ["user_code"]).withColumn("circle", F.explode(circles))
     rankings = scratch.keep(_rankings(circle_visits))
 
     # A ranking's first places hold enough new hotels once they outnumber the guest's known ones by
@@ -41,11 +42,11 @@ def recommend(bookings: DataFrame, size: int = 5) -> DataFrame:
     depth = F.col("hotels") + size
     consulted = F.when(F.col("length") >= depth, F.array("circle")).otherwise(circles)
     wanted = (
-        guests.join(lengths, "circle")
+        look_up(guests, lengths, ["circle"])
         .select("user_code", "hotels", F.posexplode(consulted).alias("fallback", "circle"))
         .withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
     )
-    offers = wanted.join(rankings, ["circle", "rank"]).select(
+    offers = look_up(wanted, rankings, ["circle", "rank"]).select(
         "user_code", "hotel_name", (F.col("fallback") * depth + F.col("rank")).alias("preference")
     )
     known = visits.select("user_code", "hotel_name", F.lit(0).alias("preference"))
@@ -66,9 +67,9 @@ def _circles(visits: DataFrame, all_bookings: int, scratch: Scratch) -> DataFram
     activity = visits.groupBy("user_code").agg(F.sum("bookings").alias("activity"))
     excess = F.col("bookings") - SURPRISE * F.col("activity") * F.col("share")
     circle = F.xxhash64("hotel_name").alias("circle")
+    with_share = look_up(visits, scratch.keep(shares), ["hotel_name"])
     return (
-        visits.join(scratch.keep(shares), "hotel_name")
-        .join(scratch.keep(activity), "user_code")
+        look_up(with_share, scratch.keep(activity), ["user_code"], distributed_like=visits)
         .groupBy("user_code")
         .agg(F.max(F.struct(excess, circle))["circle"].alias("circle"), F.count("*").alias("hotels"))
     )

@@ -10,6 +10,7 @@ from staylake.functions.dates import day_key
 from staylake.functions.instants import epoch_millis
 from staylake.operators.bookings import with_values
 from staylake.operators.graphs import follow_to_roots
+from staylake.operators.joins import look_up
 from staylake.schemas import BOOKING_COLUMNS, RAW_COLUMNS
 
 UPSERT = "upsert"
@@ -45,8 +46,8 @@ def upserted_bookings(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(bookings: DataFrame, latest: DataFrame) -> DataFrame:
-    """``bookings`` after the result of :func:`latest_changes`. Other rows stay as they are."""
-    unchanged = bookings.join(latest, "travel_code", "left_anti")
+    """``bookings`` after the stored result of :func:`latest_changes`. Other rows stay as they are."""
+    unchanged = look_up(bookings, latest.select("travel_code"), ["travel_code"], "left_anti")
     return unchanged.unionByName(upserted_bookings(latest), allowMissingColumns=True)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.text import split_record
 from staylake.operators.bookings import type_bookings
+from staylake.operators.joins import look_up
 from staylake.operators.ranking import number_rows
 from staylake.schemas import BOOKING_COLUMNS, CSV_HEADER
 from staylake.scratch import Scratch, materialize
@@ -28,7 +29,7 @@ def delivery_shapes(lines: DataFrame) -> DataFrame:
         F.size("names").alias("header_fields"),
         reduce(and_, map(named_once, CSV_HEADER.values())).alias("header_ok"),
     )
-    checked = lines.join(materialize(headers), "file_id", "left").fillna(
+    checked = look_up(lines, materialize(headers), ["file_id"], "left").fillna(
         {"header_fields": 0, "header_ok": False}
     )
     surplus = F.size(split_record(F.col("line_text"))) - F.col("header_fields")
@@ -53,7 +54,7 @@ def fingerprints(lines: DataFrame, scratch: Scratch) -> DataFrame:
         _fold_lines(lines, F.col("line_no")), with_gaps=F.count_if(~F.col("gapless"))
     )
     if measured["with_gaps"]:
-        gappy = lines.join(found.where(~F.col("gapless")), "file_id", "left_semi")
+        gappy = look_up(lines, found.where(~F.col("gapless")), ["file_id"], "left_semi")
         blocks = gappy.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
         numbered = number_rows(blocks, "file_id", ["block"], "line_no")
         renumbered = _fold_lines(numbered, F.col("position"))

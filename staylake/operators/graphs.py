@@ -1,7 +1,7 @@
 """Graph walks of any depth, in a number of passes that grows only with its logarithm.
 
-Each pass is stored in the shared checkpoint folder: a lost executor costs one pass, and as both
-sides of every join come from storage, Spark can split a node that most others point to.
+Each pass is stored in the shared checkpoint folder, so a lost executor costs at most one. A node's
+neighbours are never gathered: most of the graph may point to one node.
 """
 
 from functools import reduce
@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import look_up
 from staylake.scratch import Scratch, materialize
 
 
@@ -28,7 +29,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             ahead = reduce(DataFrame.union, done, open_nodes).toDF(
                 "parent", "next_parent", "next_hops", "next_settled"
             )
-            jumped = open_nodes.join(ahead, "parent", "left").select(
+            jumped = look_up(open_nodes, ahead, ["parent"], "left").select(
                 "node",
                 F.coalesce("next_parent", "parent").alias("parent"),
                 (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
@@ -65,12 +66,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if stars:
                 return materialize(edges.toDF("node", "component"))
             # Large star: every node hands its higher neighbours to its lowest one.
-            lifted = edges.join(lowest.toDF("low", "lowest"), "low", "left")
+            lifted = look_up(edges, lowest.toDF("low", "lowest"), ["low"], "left")
             edges = scratch.keep(lifted.select("high", F.coalesce("lowest", "low").alias("low")))
             # Small star: every node hands itself and its lower neighbours to the lowest of them.
             lowest = scratch.keep(edges.groupBy("high").agg(F.min("low").alias("lowest")))
             member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-            gathered = edges.join(lowest, "high").select(member, "lowest").toDF("high", "low")
+            gathered = look_up(edges, lowest, ["high"]).select(member, "lowest").toDF("high", "low")
             edges = scratch.keep(gathered.distinct())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staylake.functions.text import plain_form
 from staylake.operators.bookings import with_values
 from staylake.operators.graphs import connected_components
+from staylake.operators.joins import look_up
 from staylake.scratch import Scratch
 
 # Shorter names are too easily one letter away from another hotel's.
@@ -31,7 +32,7 @@ def name_clusters(bookings: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Dat
     forms = names.where(F.length("form") >= min_length).select("form_id", "place", "form")
     components = connected_components(one_edit_links(forms, scratch)).toDF("form_id", "component")
     members = scratch.keep(
-        names.join(components, "form_id", "left").select(
+        look_up(names, components, ["form_id"], "left").select(
             "place", "hotel_name", "bookings", F.coalesce("component", "form_id").alias("cluster")
         )
     )
@@ -39,7 +40,7 @@ def name_clusters(bookings: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Dat
         F.min(F.struct(-F.col("bookings"), "hotel_name"))["hotel_name"].alias("canonical_name"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(scratch.keep(clusters), "cluster").select(
+    return look_up(members, scratch.keep(clusters), ["cluster"]).select(
         "place", "hotel_name", "canonical_name", "cluster_size"
     )
 

@@ -1,30 +1,55 @@
-"""Joins on grouping keys, where null is a value like any other."""
+"""Joins: looking raw rows up in a table of any size, and matching groups whose keys may be null."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.session import parallelism
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    renamed = {column: f"_other_{column}" for column in key}
-    matches = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+# A key with more than about a thousandth of the rows is among this many most frequent ones.
+HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
 
 
-def left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``left`` with the other columns of the matching ``right`` rows."""
-    return _join(left, right, key, "left")
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    distributed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a stored ``table`` with a row per key.
 
+    A table within the session's broadcast limit is broadcast. For a larger one, the rows of the
+    most frequent keys are salted, and these keys' table rows repeated for each salt. Spark's own
+    skew handling is not enough here: it goes by compressed bytes, and a billion copies of one
+    booking compress to little.
 
-def semi_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``left`` whose key occurs in ``right``."""
-    return _join(left, right.select(*key), key, "left_semi")
+    The frequent keys are estimated in a pass over the key columns of ``rows``, or of
+    ``distributed_like`` if that is cheaper to read. The estimate cannot change the result.
+    """
+    if _fits_broadcast(table):
+        return _join(rows, F.broadcast(table), key, how, nulls_match)
+    is_hot = _hot_key_test(rows if distributed_like is None else distributed_like, key)
+    salts = parallelism(rows.sparkSession)
+    # The task's number tells identical rows apart, and is the same when the task is run again.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(every_salt))
+    return _join(salted, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
+
+
+def left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups ``left`` with the other columns of the same groups in ``right``."""
+    return _join(left, right, key, "left", nulls_match=True)
 
 
 def anti_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``left`` whose key does not occur in ``right``."""
-    return _join(left, right.select(*key), key, "left_anti")
+    """The groups of ``left`` that ``right`` lacks."""
+    return _join(left, right.select(*key), key, "left_anti", nulls_match=True)
 
 
 def except_by_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,3 +58,25 @@ def except_by_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     nth = F.row_number().over(Window.partitionBy(*key).orderBy(left.columns))
     numbered = left_join(left.withColumn("_nth", nth), taken, key)
     return numbered.where(F.col("_nth") > F.zeroifnull("_taken")).select(left.columns)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    renamed = {column: f"_other_{column}" for column in key}
+    pairs = [(F.col(column), F.col(other)) for column, other in renamed.items()]
+    matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size of the table's files is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
+    digest = F.xxhash64(*key)
+    counts = rows.select(digest.alias("digest")).sample(_SAMPLED_SHARE, 0).groupBy("digest").count()
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    return digest.isin([row.digest for row in frequent.take(HOT_KEYS)])

@@ -1,21 +1,18 @@
-"""What the table of places adds to a row: its time zone and its sales area.
-
-No broadcast is forced. Spark broadcasts the places while their files are small, and otherwise
-shuffles and splits the places that hold many rows.
-"""
+"""What the table of places adds to a row: its time zone and its sales area."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.instants import day_bounds, is_iana_zone, wall_clock
 from staylake.functions.text import folder_name
+from staylake.operators.joins import look_up
 
 DEFAULT_ZONE = "UTC"
 UNROUTED = "unrouted"
 
 
-def _look_up(rows: DataFrame, places: DataFrame, **defaults: Column) -> DataFrame:
-    found = rows.join(places.select("place", *defaults), "place", "left")
+def _with_details(rows: DataFrame, places: DataFrame, **defaults: Column) -> DataFrame:
+    found = look_up(rows, places.select("place", *defaults), ["place"], "left")
     filled = [F.coalesce(column, default).alias(column) for column, default in defaults.items()]
     return found.select(*rows.columns, *filled)
 
@@ -23,7 +20,7 @@ def _look_up(rows: DataFrame, places: DataFrame, **defaults: Column) -> DataFram
 def with_time_zone(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Rows with the ``time_zone`` of their place; UTC if that is unknown or has no valid zone."""
     valid = places.where(is_iana_zone(places.sparkSession, F.col("time_zone")))
-    return _look_up(rows, valid, time_zone=F.lit(DEFAULT_ZONE))
+    return _with_details(rows, valid, time_zone=F.lit(DEFAULT_ZONE))
 
 
 def with_area(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def with_area(rows: DataFrame, places: DataFrame) -> DataFrame:
     The area is "unrouted" if the place is unknown or has none.
     """
     areas, unrouted = places.withColumn("area", folder_name(F.col("area_name"))), F.lit(UNROUTED)
-    return _look_up(rows, areas, area_name=unrouted, area=folder_name(unrouted))
+    return _with_details(rows, areas, area_name=unrouted, area=folder_name(unrouted))
 
 
 def arrivals_per_local_day(bookings: DataFrame, places: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from staylake.functions.dates import day_key
 from staylake.functions.instants import DAY_MS, utc_date
 from staylake.functions.text import is_overlong
 from staylake.operators.bookings import with_values
+from staylake.operators.joins import look_up
 from staylake.schemas import REVENUE_KEY
 from staylake.scratch import materialize
 from staylake.sources.scans import local_rows
@@ -74,7 +75,7 @@ def _traced_figures(snapshots: DataFrame, times: DataFrame) -> DataFrame:
     )
     over_time = Window.partitionBy(REVENUE_KEY).orderBy("update_ms")
     was_there = F.lag("position").over(over_time).eqNullSafe(F.col("position") - 1)
-    return figures.join(times, "update_ms").withColumns(
+    return look_up(figures, times, ["update_ms"], distributed_like=snapshots).withColumns(
         {
             "was_there": was_there,
             "old_total": F.when(was_there, F.lag("total").over(over_time)),

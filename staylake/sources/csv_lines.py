@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.text import header_names, is_blank, split_record, unquote
+from staylake.operators.joins import look_up
 from staylake.schemas import CSV_HEADER
 from staylake.scratch import materialize
 from staylake.session import parallelism
@@ -45,7 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     last_line = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = blocks.select("file_id", "block", (last_line - F.col("last_read")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_id", "block"]).select(
+    return look_up(lines, materialize(shifts), ["file_id", "block"]).select(
         "file_id", (F.col("reading_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -62,7 +63,7 @@ def fields_by_header(lines: DataFrame, columns: Mapping[str, str] = CSV_HEADER)
     layouts = file_headers(lines).select(
         "file_id", header_positions(F.col("names"), columns).alias("positions")
     )
-    records = lines.where(is_data_line()).join(materialize(layouts), "file_id", "left")
+    records = look_up(lines.where(is_data_line()), materialize(layouts), ["file_id"], "left")
     picked = records.withColumn("fields", split_record(F.col("line_text"))).select(
         "file_id",
         "line_no",
