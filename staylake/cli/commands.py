@@ -321,12 +321,16 @@ def stream_revenue(
     source: str,
     target: str,
     checkpoint: str,
+    changed_days_only: bool = False,
     every_ms: int | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a table of revenue per hotel and day."""
+    """Keep a table of revenue per hotel and day, replacing all of it or only the changed days."""
     bookings = Subscription(_table(spark, source), checkpoint, every_ms, files_per_batch)
-    finish(revenue.start_daily_revenue(bookings, _table(spark, target)))
+    if changed_days_only:
+        finish(revenue.start_daily_revenue_updates(bookings, _named(spark, target)))
+    else:
+        finish(revenue.start_daily_revenue(bookings, _table(spark, target)))
 
 
 @command

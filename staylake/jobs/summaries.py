@@ -1,15 +1,28 @@
 """Stored summaries that answer questions without going back to the bookings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staylake.operators.sketches import SKETCH_KEY, guest_sketches
+from staylake.functions.dates import month_key
+from staylake.operators.joins import left_join
+from staylake.operators.sketches import SKETCH_KEY, guest_sketches, merge_guest_sketches
+from staylake.scratch import Scratch
 from staylake.tables import Table
-from staylake.tables.base import Written
+from staylake.tables.partitions import distinct_keys
 
 
-def extend_guest_sketches(sketches: Table, load: DataFrame, load_id: str) -> Written:
-    """Add a load's sketch for each place and day that it touches; adding it again changes nothing.
+def extend_guest_sketches(table: Table, loads: DataFrame) -> None:
+    """Merge whole loads into a table of one sketch per place and day, partitioned by ``month_key``.
 
-    Sketches of the same day are merged when they are read, so no stored one is rewritten.
+    Each sketch notes the last load that it covers, so a load that is offered again changes nothing.
     """
-    return sketches.append_once(guest_sketches(load), load_id, key=SKETCH_KEY)
+    arrived = guest_sketches(loads).withColumn("month_key", month_key("booking_date"))
+    with Scratch(table.spark) as scratch:
+        if table.exists():
+            arrived = scratch.keep(arrived)
+            stored = table.read_partitions(distinct_keys(arrived, "month_key"))
+            covered = stored.select(*SKETCH_KEY, F.col("load_no").alias("covered"))
+            is_new = F.col("covered").isNull() | (F.col("load_no") > F.col("covered"))
+            new = left_join(arrived, covered, SKETCH_KEY).where(is_new).drop("covered")
+            arrived = stored.unionByName(new)
+        table.replace_partitions(merge_guest_sketches(arrived, *SKETCH_KEY, "month_key"))

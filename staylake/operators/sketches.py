@@ -13,10 +13,10 @@ SKETCH_BITS = 14
 
 
 def guest_sketches(bookings: DataFrame) -> DataFrame:
-    """Per place and day: the number of rows, and a HyperLogLog ``sketch`` of the guests."""
+    """Per place, day and load: the number of rows, and a HyperLogLog ``sketch`` of the guests."""
     return (
         with_values(bookings, "user_code", "booking_date")
-        .groupBy(SKETCH_KEY)
+        .groupBy(*SKETCH_KEY, "load_no")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("user_code", SKETCH_BITS).alias("sketch"),
@@ -27,7 +27,9 @@ def guest_sketches(bookings: DataFrame) -> DataFrame:
 def merge_guest_sketches(sketches: DataFrame, *key: str) -> DataFrame:
     """One sketch per ``key``, in which a guest of several merged ones counts once."""
     return sketches.groupBy(*key).agg(
-        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+        F.max("load_no").alias("load_no"),
+        F.sum("row_count").alias("row_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
 
 
@@ -36,7 +38,7 @@ def monthly_guests(sketches: DataFrame) -> DataFrame:
     days = sketches.withColumn("month_start", month_start("booking_date"))
     months = merge_guest_sketches(days, "place", "month_start")
     guests = F.least(F.hll_sketch_estimate("sketch"), "row_count")
-    return months.withColumn("guests", guests).drop("sketch")
+    return months.withColumn("guests", guests).drop("load_no", "sketch")
 
 
 def frequent_values(weighted: DataFrame, column: str, counters: int) -> DataFrame:

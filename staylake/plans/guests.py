@@ -50,9 +50,9 @@ def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, extend them with the new loads, and estimate guests per month."""
     with Workspace(spark, data_dir) as work:
-        sketches = work.table("guest_sketches", partition_column=None)
-        for name, part in zip(("past", "new"), past_and_new(work.extract("bookings"))):
-            extend_guest_sketches(sketches, part, load_id=name)
+        sketches = work.table("guest_sketches", "month_key")
+        for loads in past_and_new(work.extract("bookings")):
+            extend_guest_sketches(sketches, loads)
         return monthly_guests(sketches.read())
 
 

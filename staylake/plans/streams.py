@@ -146,9 +146,11 @@ def stream_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the past as a batch, let a stream add the new loads, and return the result."""
     with Workspace(spark, data_dir) as work:
         target = work.folder("revenue", MONTH)
-        arrivals = work.arrivals(past_and_new(work.extract("bookings")))
+        past, new = past_and_new(work.extract("bookings"))
+        arrivals = work.arrivals([past, *earlier_and_later(new, "load_no")])
         revenue.backfill_revenue(next(arrivals), target)
-        finish(revenue.start_after_backfill(next(arrivals), target))
+        for bookings in arrivals:
+            finish(revenue.start_after_backfill(bookings, target))
         return target.read().select(*REVENUE_KEY, "backfilled_rows", "streamed_rows", "total")
 
 

@@ -23,7 +23,7 @@ def start_milestones(
 ) -> StreamingQuery:
     """Append one notification when a hotel's running revenue first reaches each milestone.
 
-    Revenue is judged after each load, so loads have to come whole and in order; a batch may hold
+    Revenue is checked after each load, so loads have to come whole and in order; a batch may hold
     any number of them.
     """
     if bookings.files_per_batch:

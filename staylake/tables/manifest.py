@@ -5,6 +5,7 @@ in ``_symlink_format_manifest/<partition>/``.
 """
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from staylake import files
 from staylake.session import parallelism
 from staylake.sources.scans import FILE_LISTING_COLUMNS, local_rows
 from staylake.tables.base import Table
-from staylake.tables.partitions import Key, in_keys
+from staylake.tables.partitions import NULL_PARTITION, Key
 
 
 def manifest_folder(table: Table) -> str:
@@ -25,23 +26,16 @@ def has_manifest(table: Table) -> bool:
     return files.exists(table.spark, manifest_folder(table))
 
 
-def data_files(table: Table) -> DataFrame:
+def data_files(table: Table, keys: Iterable[Key] | None = None) -> DataFrame:
     """One row per data file: its partition, ``path`` and size in ``bytes``. No file is opened."""
-    key, location = table.schema()[table.partition_column], table.location
-    schema = T.StructType.fromDDL(FILE_LISTING_COLUMNS).add(key)
-    if files.last_match(table.spark, location, f"{key.name}=*"):
-        listing = table.spark.read.load(files.literal(location), "binaryFile", schema)
-    else:
-        listing = local_rows(table.spark, [], schema.toDDL())
-    return listing.select(key.name, "path", F.col("length").alias("bytes"))
+    listing = _read_partition_folders(table, table.location, "binaryFile", FILE_LISTING_COLUMNS, keys)
+    return listing.select(table.partition_column, "path", F.col("length").alias("bytes"))
 
 
 def write_manifest(table: Table, keys: Iterable[Key] | None = None) -> None:
     """List the table's current files, replacing the whole manifest or only that of ``keys``."""
     column = table.partition_column
-    entries = data_files(table).select(column, "path")
-    if keys is not None:
-        entries = entries.where(in_keys(column, keys))
+    entries = data_files(table, keys).select(column, "path")
     (
         entries.repartition(parallelism(table.spark), column)
         .write.mode("overwrite")
@@ -53,11 +47,8 @@ def write_manifest(table: Table, keys: Iterable[Key] | None = None) -> None:
 
 def read_manifest(table: Table) -> DataFrame:
     """One row per listed file: its partition and ``path``."""
-    key, folder = table.schema()[table.partition_column], manifest_folder(table)
-    lists = map(files.literal, files.all_matches(table.spark, folder, f"{key.name}=*"))
-    reader = table.spark.read.schema(T.StructType().add("value", "string").add(key))
-    entries = reader.option("basePath", folder).text(list(lists))
-    return entries.select(key.name, F.col("value").alias("path"))
+    entries = _read_partition_folders(table, manifest_folder(table), "text", "path string")
+    return entries.select(table.partition_column, "path")
 
 
 def read_through_manifest(table: Table) -> DataFrame:
@@ -66,3 +57,18 @@ def read_through_manifest(table: Table) -> DataFrame:
     paths = [files.literal(entry.path) for entry in read_manifest(table).select("path").collect()]
     reader = table.spark.read.schema(table.schema()).option("basePath", table.location)
     return reader.parquet(*paths)
+
+
+def _read_partition_folders(
+    table: Table, root: str, file_format: str, columns: str, keys: Iterable[Key] | None = None
+) -> DataFrame:
+    """Read all partition folders below ``root``, or those of ``keys`` without listing the others."""
+    key = table.schema()[table.partition_column]
+    schema = T.StructType.fromDDL(columns).add(key)
+    folders = files.all_matches(table.spark, root, f"{key.name}=*")
+    if keys is not None:
+        wanted = {NULL_PARTITION if value is None else str(value) for value in keys}
+        folders = [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
+    if not folders:
+        return local_rows(table.spark, [], schema.toDDL())
+    return table.spark.read.load(list(map(files.literal, folders)), file_format, schema, basePath=root)

@@ -43,14 +43,15 @@ def test_guest_estimates_are_close(spark, data_dir):
 
 
 def test_sketches_stay_small_and_count_returning_guests_once(spark, folder):
-    sketches = folder("sketches", None)
-    for load, first_guest in (("a", 0), ("b", 50_000), ("b", 50_000)):
+    sketches = folder("sketches", "month_key")
+    for load, first_guest in ((0, 0), (1, 50_000), (1, 50_000)):
         visitors = spark.range(first_guest, first_guest + 100_000).toDF("user_code")
         stays = visitors.withColumns({"place": F.lit("Ilha"), "booking_date": F.lit(date(2021, 1, 5))})
-        extend_guest_sketches(sketches, stays, load)
+        extend_guest_sketches(sketches, stays.withColumn("load_no", F.lit(load)))
     [month] = monthly_guests(sketches.read()).collect()
     assert (month.row_count, month.guests) == (200_000, pytest.approx(150_000, rel=0.03))
-    assert all(len(row.sketch) < 17_000 for row in sketches.read().collect())
+    [day] = sketches.read().collect()
+    assert len(day.sketch) < 17_000
 
 
 def test_price_quantiles_lie_within_their_rank_error(spark, data_dir):

@@ -1,5 +1,7 @@
 """Every plan against the SQL beside it, on ordinary data, on awkward data and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staylake.plans import (
@@ -96,21 +98,42 @@ FIXED_COLUMNS = {
 STATED = WHOLE_RESULT | FIXED_COLUMNS
 
 
+def run_alone(spark, plan, data_dir):
+    """The plan's result in a session of its own, which it has to leave as it found it."""
+    session = spark.newSession()
+    settings = session.conf.getAll
+    result = plan(session, data_dir)
+    assert session.conf.getAll == settings and not session.streams.active
+    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert unscalable not in physical_plan(result)
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Runs the selected plans a few at a time, as on so little data each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["plan"], case["extract"]): pool.submit(
+            run_alone, spark, case["plan"], request.getfixturevalue(case["extract"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATED, ids=lambda plan: plan.__name__)
 @pytest.mark.parametrize("extract", ["odd_extract", "small_extract"])
-def test_plan_agrees_with_its_sql(spark, request, plan, extract):
-    data_dir, settings = request.getfixturevalue(extract), spark.conf.getAll
-    result, expected = plan(spark, data_dir), run_sql(data_dir, STATED[plan])
-    actual = result.toArrow()
-    assert expected.num_rows or plan is revenue.revenue_anomalies
+def test_plan_agrees_with_its_sql(request, runs, plan, extract):
+    actual = runs[plan, extract].result()
+    expected = run_sql(request.getfixturevalue(extract), STATED[plan])
+    assert expected.num_rows or (plan, extract) == (revenue.revenue_anomalies, "odd_extract")
     assert_same_rows(actual if plan in WHOLE_RESULT else actual.select(expected.column_names), expected)
-    assert spark.conf.getAll == settings
-    assert not spark.streams.active
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert unscalable not in physical_plan(result)
 
 
-@pytest.mark.parametrize("name", all_plans())
-def test_plan_copes_with_empty_tables(spark, empty_extract, name):
-    rows_without_data = {"raw_column_profile": 6, "revenue_rollup": 1}
-    assert all_plans()[name](spark, empty_extract).count() == rows_without_data.get(name, 0)
+@pytest.mark.parametrize("plan", list(all_plans().values()), ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("extract", ["empty_extract"])
+def test_plan_copes_with_empty_tables(runs, plan, extract):
+    rows_without_data = {audits.raw_column_profile: 6, revenue.revenue_rollup: 1}
+    assert runs[plan, extract].result().num_rows == rows_without_data.get(plan, 0)

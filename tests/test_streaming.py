@@ -17,7 +17,7 @@ from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
 from staylake.tables.rewrites import compact
 from tests.extracts import INFINITY, booking, change
-from tests.helpers import bag, bookings, changes, codes, local_path, outage
+from tests.helpers import bag, bookings, changes, codes, local_path, outage, stored_files
 
 JANUARY, FEBRUARY = 20210105, 20210205
 
@@ -51,15 +51,19 @@ def test_a_stream_refuses_a_source_whose_files_were_rewritten(table, named, tmp_
         revenue.start_daily_revenue(subscription, target)
 
 
-def test_running_sums_survive_a_failure_and_take_old_dates(source, subscription, named):
+@pytest.mark.parametrize("start", [revenue.start_daily_revenue, revenue.start_daily_revenue_updates])
+def test_running_sums_survive_a_failure_and_take_old_dates(source, subscription, named, start):
     target = named("revenue")
+    target.append(bookings(booking(day=JANUARY)))
     source.append(bookings(booking(day=19700101), booking(day=FEBRUARY, total=None)))
-    finish(revenue.start_daily_revenue(subscription, target))
+    finish(start(subscription, target))
+    february = stored_files(target, FEBRUARY)
     source.append(bookings(booking(day=19700101, total=0.5)))
-    with outage(target, "overwrite"):
-        finish(revenue.start_daily_revenue(subscription, target))
-    finish(revenue.start_daily_revenue(subscription, target))
+    with outage(target, "_store"):
+        finish(start(subscription, target))
+    finish(start(subscription, target))
     assert bag(target.read(), "day_key", "total") == Counter([(19700101, 100.5), (FEBRUARY, None)])
+    assert (stored_files(target, FEBRUARY) == february) == (start is revenue.start_daily_revenue_updates)
 
 
 def test_each_landed_file_is_loaded_once(spark, table, tmp_path):
@@ -95,7 +99,8 @@ def test_a_week_closes_exactly_at_midnight(source, subscription, named):
     for load in ([booking(1, received_at=closing)], [booking(2, received_at=just_before), booking(3, None)]):
         source.append(bookings(*load))
         finish(*revenue.start_weekly_revenue(subscription, target, late))
-    assert bag(target.read(), "week_start", "on_time_rows", "late_rows") == Counter([(date(2021, 1, 4), 1, 1)])
+    weeks = bag(target.read(), "week_start", "on_time_rows", "late_rows")
+    assert weeks == Counter([(date(2021, 1, 4), 1, 1)])
     assert codes(late.read()) == [1]
 
 
