@@ -1,4 +1,4 @@
-"""Turns the functions of ``commands`` into a command line, and their outcome into an exit status."""
+"""Turns the command functions into a command line, and their outcome into an exit status."""
 
 import argparse
 import inspect
@@ -11,9 +11,14 @@ from dataclasses import is_dataclass
 
 from pyspark.sql import SparkSession
 
-from staylake.cli import commands
+from staylake.cli import loading, streams, tables
+from staylake.cli.options import HELP
 from staylake.session import build_session
 
+DESCRIPTION = """Load, stream, serve and maintain hotel bookings. A table is given as database.table,
+or as a location with a slash in it. A stream works off what is there and stops, unless --every-ms
+tells it to keep running."""
+
 _log = logging.getLogger("staylake")
 
 
@@ -24,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     # Tables have to outlive the process, except for the throw-away ones of a plan.
-    config = {} if job is commands.plan else {"spark.sql.catalogImplementation": "hive"}
+    config = {} if job is tables.plan else {"spark.sql.catalogImplementation": "hive"}
     config.update(options.conf)
     try:
         with nullcontext(spark) if spark else build_session(f"staylake {name}", config) as session:
@@ -36,10 +41,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _commands() -> list[Callable]:
+    """The functions that the command modules define, in the order in which they stand there."""
+    return [
+        member
+        for module in (loading, tables, streams)
+        for member in vars(module).values()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+    ]
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staylake", description=commands.__doc__)
+    parser = argparse.ArgumentParser(prog="staylake", description=DESCRIPTION)
     choices = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for job in commands.COMMANDS:
+    for job in _commands():
         name, text = job.__name__.replace("_", "-"), inspect.getdoc(job)
         command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -60,7 +75,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             _add_options(command, kind)
         elif kind is not SparkSession:
             required = parameter.default is parameter.empty
-            hint = "default: %(default)s" if parameter.default and not required else None
+            hint = HELP.get(parameter.name, "")
+            if parameter.default and not required:
+                hint += " (default: %(default)s)"
             command.add_argument(
                 flag, required=required, default=parameter.default, help=hint, **_reading(kind)
             )

@@ -26,6 +26,5 @@ def show_stored(spark: SparkSession, root: str, name: str, file_format: str = "p
 
 def copy_after_day(source: Table, target: Table, day: int) -> Written:
     """Make ``target`` hold exactly the rows of ``source`` after ``day``."""
-    if target.exists() and target.location == source.location:
-        raise ValueError("source and target are the same table")
+    target.require_other_than(source)
     return target.overwrite(after_day(source.read(), day))

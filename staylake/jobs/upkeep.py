@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_of_day_key
+from staylake.operators.bookings import collapse_copies
 from staylake.operators.changes import (
     apply_changes,
     forgotten_guests,
@@ -14,6 +15,7 @@ from staylake.operators.joins import look_up
 from staylake.operators.revenue import daily_revenue
 from staylake.scratch import Scratch
 from staylake.tables import CatalogTable, Table
+from staylake.tables.base import Written
 from staylake.tables.manifest import has_manifest, write_manifest
 from staylake.tables.partitions import Key, distinct_keys, in_keys
 from staylake.tables.rewrites import delete_matching, delete_where
@@ -45,6 +47,12 @@ def erase_forgotten(table: CatalogTable, changes: DataFrame) -> int:
     return erased
 
 
+def write_distinct(source: Table, target: Table) -> Written:
+    """Make ``target`` hold each booking of ``source`` once, with its number of copies."""
+    target.require_other_than(source)
+    return target.overwrite(collapse_copies(source.read()))
+
+
 def roll_back(table: CatalogTable, load: int | str, column: str = "load_no") -> int:
     """Take out the rows that one load brought, and return how many there were."""
     return delete_where(table, F.col(column) == load, "ROLLBACK")

@@ -92,8 +92,9 @@ class Database:
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database inside the session's JVM. Executors in other processes cannot reach it."""
         location = files.qualified(spark, folder)
-        if not location.startswith("file:"):
-            raise ValueError("an embedded database needs a local folder; name a JDBC URL instead")
+        one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if not (one_process and location.startswith("file:")):
+            raise ValueError("an embedded database needs a local session and folder; name a JDBC URL")
         path = location.removeprefix("file:")
         jvm_properties = files.java_class(spark, "java.lang.System").getProperties()
         jvm_properties.putIfAbsent("derby.stream.error.file", f"{path}.log")

@@ -100,6 +100,11 @@ class Table(ABC):
         latest = self.history.latest()
         return latest.rewrites if latest else 0
 
+    def require_other_than(self, source: "Table") -> None:
+        """Overwriting a folder empties it first, so it must not be the source of the new rows."""
+        if self.exists() and self.location == source.location:
+            raise ValueError(f"{source.address} and {self.address} are the same table")
+
     def append(self, rows: DataFrame) -> Written:
         """Add rows. Doing so twice adds them twice."""
         return self._append(rows, "WRITE", self._recorded_size() if self.exists() else 0)

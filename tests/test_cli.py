@@ -41,7 +41,7 @@ def test_loading_and_reading(run, csv, named, folder, capsys):
         f"load-append --csv {csv} --table db.bookings",
         f"load-overwrite --csv {csv} --table db.bookings --delivered-days-only",
         f"load-new-codes --csv {csv} --table db.bookings",
-        "export --table db.bookings --csv ~/export",
+        "export --table db.bookings --folder ~/export",
         "load-publish --csv ~/export --folder ~/published --table db.published --same-header",
         "stream-csv --landing ~/export --target ~/published --checkpoint ~/checkpoint",
         "register --folder ~/published --table db.again",
@@ -51,6 +51,7 @@ def test_loading_and_reading(run, csv, named, folder, capsys):
         f"load-readable --csv {csv} --table db.readable --quarantine ~/quarantine",
         f"load-once --csv {csv} --table db.once --ledger db.ledger",
         f"check-deliveries --csv {csv}",
+        f"check-values --csv {csv}",
         "show --table ~/published --after-day 20210104 --history",
         "show-stored --root ~ --name published",
         "sql --table db.again --query 'SELECT sum(travel_code) * 1111 FROM bookings'",
@@ -68,6 +69,13 @@ def test_adopting_a_table_of_another_format(run, named, tmp_path):
     assert (named("new").schema(), codes(named("new").read())) == (BOOKING_SCHEMA, [1])
 
 
+def test_a_numbered_load_can_be_taken_back(run, csv, named):
+    load = f"load-append --csv {csv} --table db.bookings"
+    run(load, f"{load} --load-no 1", f"{load} --load-no 2", "roll-back --table db.bookings --load 1")
+    rows = named("bookings").read()
+    assert bag(rows, "load_no", rows.received_at.isNotNull()) == Counter({(None, False): 3, (2, True): 3})
+
+
 def test_upkeep(run, named, folder):
     table = named("bookings")
     table.append(bookings(booking(1), booking(2, user_code=9), booking(3, 20200101), booking(4)))
@@ -81,6 +89,7 @@ def test_upkeep(run, named, folder):
         "archive --table db.bookings --target db.archive --through-day 20201231",
         "dedupe --source db.bookings --target db.distinct",
         "refresh-revenue --source db.bookings --target db.revenue --load 1",
+        "count-guests --source db.bookings --target db.sketches --from-load 0",
     )
     assert bag(named("distinct").read(), "travel_code", "copies") == Counter([(4, 2)])
     assert bag(named("revenue").read(), "total") == Counter([(200,)])
@@ -96,7 +105,7 @@ def test_streams(run, source, named, folder):
         "stream-revenue --source db.served --target db.days --checkpoint ~/3",
         "stream-weeks --source db.source --target db.weeks --late db.late --checkpoint ~/4",
         "stream-distinct --source db.source --seen ~/seen --target db.once --checkpoint ~/5",
-        "stream-changes --source ~/changes --bookings db.source --change-log ~/log --target db.net"
+        "stream-changes --changes ~/changes --bookings db.source --change-log ~/log --target db.net"
         " --checkpoint ~/6",
         "stream-backfilled --source db.source --target db.backfilled --checkpoint ~/7",
         "stream-milestones --source db.source --outbox db.outbox --checkpoint ~/8 --cents 5 99999",
