@@ -77,6 +77,7 @@ def _signatures(forms: DataFrame) -> DataFrame:
     letters = (
         forms.repartition("form_id")
         .distinct()
+        .withColumn("place", F.md5("place"))
         .select("form_id", "place", F.posexplode(letters_and_end).alias("position", "letter"))
     )
     position, is_letter = F.col("position"), F.col("letter").isNotNull()

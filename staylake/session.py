@@ -22,6 +22,8 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
         # Registering partitions needs no second listing to measure them.
         "spark.sql.hive.gatherFastStats": "false",
+        # Spark's default timestamp type has no statistics, so no time filter could skip a file.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A small load that touches hundreds of days is bound by opening files, not by bytes.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Split a hot join key even where that costs another shuffle.
@@ -31,6 +33,20 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
     return unset_only(spark, defaults)
 
 
+def state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream's state, which its first start fixes for good."""
+    defaults = {
+        # Spark's 200 state partitions are too many for one machine and too few for a large cluster.
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        # Running sums never expire, so they are kept on disk, and a batch saves only its changes.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return unset_only(spark, defaults)
+
+
 def split_sizes(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Settings that spread a hot day or key over the cores although the input is not large.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylake import files
-from staylake.session import parallelism, settings, unset_only
+from staylake.session import settings, state_defaults
 from staylake.tables import CatalogTable
 from staylake.tables.partitions import regrouped
 
@@ -74,6 +74,15 @@ class Subscription:
             files.create_text(self.spark, location, json.dumps(first_value()))
         return json.loads(files.read_text(self.spark, location))
 
+    def once(self, name: str, step: Callable[[], object]) -> None:
+        """Run ``step`` unless it has finished before for this checkpoint."""
+
+        def run() -> str:
+            step()
+            return "done"
+
+        self.remember(name, run)
+
     def load_id(self, batch_id: int) -> str:
         """An id for a batch's write that a replay repeats and that no other stream uses."""
         stream_id = self.remember("stream_id", lambda: uuid.uuid4().hex)
@@ -102,10 +111,7 @@ class Subscription:
             with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handle(batch, batch_id)
 
-        # The first start fixes the number of state partitions for good. Spark's 200 are too many
-        # for one machine and too few for a large cluster.
-        state = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with settings(self.spark, unset_only(self.spark, state)):
+        with settings(self.spark, state_defaults(self.spark)):
             return self._writer(self._count(rows, ROWS_OUT), output_mode).foreachBatch(run).start()
 
     def _writer(self, rows: DataFrame, output_mode: str) -> DataStreamWriter:
@@ -123,7 +129,7 @@ class Subscription:
         if self.remember("source_rewrites", lambda: rewrites) != rewrites:
             raise SourceRewritten(
                 f"the source was rewritten after the stream at {self.checkpoint} began; "
-                "rebuild its target with a new checkpoint"
+                "start again with a new checkpoint and an empty target"
             )
 
 

@@ -164,8 +164,7 @@ class Table(ABC):
     def _write(
         self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool = True
     ) -> Written:
-        if self.exists() and files.exists(self.spark, files.join(self.location, "_spark_metadata")):
-            raise ValueError(f"{self.address} belongs to a stream; other writes would go unseen")
+        self._require_no_sink_log()
         measures = [F.count("*").alias("rows")]
         if self.partition_column:
             measures.append(key_set(self.partition_column).alias("keys"))
@@ -177,6 +176,10 @@ class Table(ABC):
         measured = seen.get
         return Written(measured["rows"], parse_key_set(measured.get("keys", "[]")), rows.schema)
 
+    def _require_no_sink_log(self) -> None:
+        if self.exists() and files.exists(self.spark, files.join(self.location, "_spark_metadata")):
+            raise ValueError(f"{self.address} belongs to a stream; other changes would go unseen")
+
     def _new_fields(self, schema: T.StructType) -> list[T.StructField]:
         known = self.schema().fieldNames()
         return [field for field in schema.toNullable() if field.name not in known]

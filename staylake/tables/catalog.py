@@ -104,6 +104,7 @@ class CatalogTable(Table):
         """Spark keeps the files of a dropped external partition, and their rows would come back."""
         if not self.is_managed():
             raise ValueError(f"{self.name} is external; only a managed table can lose partitions")
+        self._require_no_sink_log()
 
     def auto_manifest(self) -> bool:
         return self._details.get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"

@@ -31,6 +31,8 @@ def test_the_filter_follows_a_partitioned_table_across_restarts(table, named, tm
     assert bag(target.read(), "travel_code", "day_key") == Counter({(1, None): 1, (1, JANUARY): 2})
     with pytest.raises(ValueError, match="belongs to a stream"):
         target.append(bookings(booking(9)))
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        target.drop_partitions([JANUARY])
 
 
 def test_a_stream_target_shows_new_rows_after_it_has_been_read(source, subscription, named):
@@ -147,6 +149,9 @@ def test_the_handover_point_holds_although_loads_arrive_during_the_backfill(sour
         [(2, 2, 300), (0, 1, None)]
     )
 
+    finish(revenue.start_after_backfill(subscription.branch("anew"), target))
+    assert bag(target.read(), "backfilled_rows", "streamed_rows") == Counter([(4, 0), (1, 0)])
+
 
 def test_a_milestone_is_announced_once(source, subscription, named):
     outbox = named("outbox", None)
