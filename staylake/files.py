@@ -4,19 +4,16 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-def java_class(spark: SparkSession, name: str) -> JavaClass:
-    """A class of the session's JVM, by its full name."""
-    return getattr(spark._jvm, name)
+from staylake.jvm import hadoop_configuration, java_class
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``location``, and the location as a path in it."""
     path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    return path.getFileSystem(hadoop_configuration(spark)), path
 
 
 def join(root: str, *names: str) -> str:
@@ -40,12 +37,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, path = hadoop_path(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def all_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The entries of ``folder`` that match ``pattern``."""
     return [entry.getPath().toString() for entry in _matches(spark, folder, pattern)]

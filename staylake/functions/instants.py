@@ -7,7 +7,7 @@ machine's affects a result.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.files import java_class
+from staylake.jvm import java_class
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS

@@ -25,6 +25,10 @@ def show_stored(spark: SparkSession, root: str, name: str, file_format: str = "p
 
 
 def copy_after_day(source: Table, target: Table, day: int) -> Written:
-    """Make ``target`` hold exactly the rows of ``source`` after ``day``."""
+    """Make ``target`` hold exactly the rows of ``source`` after ``day``.
+
+    Between tables that are partitioned alike, the rows go from file to file without a shuffle.
+    """
     target.require_other_than(source)
-    return target.overwrite(after_day(source.read(), day))
+    grouped = source.is_partitioned_by(target.partition_column)
+    return target.overwrite(after_day(source.read(), day), regroup=not grouped)

@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_of_day_key
 from staylake.operators.bookings import collapse_copies
-from staylake.operators.changes import (
-    apply_changes,
-    forgotten_guests,
-    latest_changes,
-    upserted_bookings,
-)
-from staylake.operators.joins import look_up
+from staylake.operators.changes import forgotten_guests, latest_changes, upserted_bookings
 from staylake.operators.revenue import daily_revenue
 from staylake.scratch import Scratch
 from staylake.tables import CatalogTable, Table
 from staylake.tables.base import Written
 from staylake.tables.manifest import has_manifest, write_manifest
-from staylake.tables.partitions import Key, distinct_keys, in_keys
-from staylake.tables.rewrites import delete_matching, delete_where
+from staylake.tables.partitions import Key, distinct_keys, in_keys, regrouped
+from staylake.tables.rewrites import delete_codes, delete_where, replace_codes
 
 _ORIGIN = ["day_key", "source_file", "source_row"]
 
@@ -27,12 +21,7 @@ def merge_changes(table: CatalogTable, changes: DataFrame) -> None:
     """Apply the latest correction or cancellation of each booking."""
     with Scratch(table.spark) as scratch:
         latest = scratch.keep(latest_changes(changes))
-        changed = look_up(table.read(), latest.select("travel_code"), ["travel_code"], "left_semi")
-        left_days = changed.select("day_key")
-        entered_days = upserted_bookings(latest).select("day_key")
-        if days := distinct_keys(left_days.union(entered_days), "day_key"):
-            merged = apply_changes(table.read_partitions(days), latest)
-            table.rewrite_partitions(days, merged, "MERGE")
+        replace_codes(table, latest.select("travel_code"), upserted_bookings(latest), "MERGE")
 
 
 def erase_forgotten(table: CatalogTable, changes: DataFrame) -> int:
@@ -41,7 +30,7 @@ def erase_forgotten(table: CatalogTable, changes: DataFrame) -> int:
     A manifest is brought up to date even if the table does not ask for that after each write.
     """
     with Scratch(table.spark) as scratch:
-        erased = delete_matching(table, scratch.keep(forgotten_guests(changes)), "ERASE")
+        erased = delete_codes(table, scratch.keep(forgotten_guests(changes)), "ERASE")
     if has_manifest(table) and not table.auto_manifest():
         write_manifest(table)
     return erased
@@ -87,6 +76,8 @@ def archive_days(live: CatalogTable, archive: Table, through_day: int) -> None:
         archive.refresh()
         months = {int(day / 100) for day in days}
         copied = archive.read_partitions(months).where(in_keys("day_key", days))
-        moving = moving.join(copied, _ORIGIN, "left_anti")
-    archive.append(moving)
+        if not copied.isEmpty():
+            moving = regrouped(moving.join(copied, _ORIGIN, "left_anti"), "month_key")
+    # Each file lies in one day and hence in one month.
+    archive.append(moving, regroup=False)
     live.drop_partitions(days, "ARCHIVE")

@@ -13,6 +13,7 @@ from staylake.operators.bookings import with_values
 from staylake.operators.joins import look_up
 from staylake.operators.ranking import number_rows
 from staylake.scratch import Scratch
+from staylake.session import parallelism
 
 # How many times its expected bookings a hotel must get from a guest to say something about them.
 SURPRISE = 4
@@ -20,6 +21,7 @@ SURPRISE = 4
 # The circle of all guests, which fills up where a guest's own circle knows too few hotels.
 _EVERYONE = 0
 _TIE_BLOCKS = 64
+_RANKS_PER_BLOCK = 1000
 
 
 def recommend(bookings: DataFrame, size: int = 5) -> DataFrame:
@@ -41,10 +43,14 @@ def recommend(bookings: DataFrame, size: int = 5) -> DataFrame:
     lengths = scratch.keep(rankings.groupBy("circle").agg(F.max("rank").alias("length")))
     depth = F.col("hotels") + size
     consulted = F.when(F.col("length") >= depth, F.array("circle")).otherwise(circles)
+    # An agency may know most hotels, so the ranks that it needs are dealt out in blocks.
+    last_in_block = F.least(F.col("first_rank") + _RANKS_PER_BLOCK - 1, depth)
     wanted = (
         look_up(guests, lengths, ["circle"])
         .select("user_code", "hotels", F.posexplode(consulted).alias("fallback", "circle"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
+        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
+        .repartition(parallelism(bookings.sparkSession), "user_code", "first_rank")
+        .withColumn("rank", F.explode(F.sequence("first_rank", last_in_block)))
     )
     offers = look_up(wanted, rankings, ["circle", "rank"]).select(
         "user_code", "hotel_name", (F.col("fallback") * depth + F.col("rank")).alias("preference")

@@ -10,7 +10,6 @@ from staylake.functions.dates import day_key
 from staylake.functions.instants import epoch_millis
 from staylake.operators.bookings import with_values
 from staylake.operators.graphs import follow_to_roots
-from staylake.operators.joins import look_up
 from staylake.schemas import BOOKING_COLUMNS, RAW_COLUMNS
 
 UPSERT = "upsert"
@@ -45,12 +44,6 @@ def upserted_bookings(changes: DataFrame) -> DataFrame:
     return upserts.select(BOOKING_COLUMNS)
 
 
-def apply_changes(bookings: DataFrame, latest: DataFrame) -> DataFrame:
-    """``bookings`` after the stored result of :func:`latest_changes`. Other rows stay as they are."""
-    unchanged = look_up(bookings, latest.select("travel_code"), ["travel_code"], "left_anti")
-    return unchanged.unionByName(upserted_bookings(latest), allowMissingColumns=True)
-
-
 def forgotten_guests(changes: DataFrame) -> DataFrame:
     """The guests who asked to be erased."""
     return with_values(of_type(changes, FORGET), "user_code").select("user_code").distinct()

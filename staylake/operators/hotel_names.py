@@ -8,6 +8,7 @@ from staylake.operators.bookings import with_values
 from staylake.operators.graphs import connected_components
 from staylake.operators.joins import look_up
 from staylake.scratch import Scratch
+from staylake.session import parallelism
 
 # Shorter names are too easily one letter away from another hotel's.
 MIN_TYPO_LENGTH = 8
@@ -74,8 +75,9 @@ def _signatures(forms: DataFrame) -> DataFrame:
     work is linear in its length even for names of thousands of letters.
     """
     letters_and_end = F.array_append(F.split("form", ""), F.lit(None).cast("string"))
+    # With a number of tasks, or Spark would size them for the forms and not for their letters.
     letters = (
-        forms.repartition("form_id")
+        forms.repartition(parallelism(forms.sparkSession), "form_id")
         .distinct()
         .withColumn("place", F.md5("place"))
         .select("form_id", "place", F.posexplode(letters_and_end).alias("position", "letter"))

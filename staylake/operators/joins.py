@@ -1,10 +1,13 @@
 """Joins: looking raw rows up in a table of any size, and matching groups whose keys may be null."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake import jvm
 from staylake.session import parallelism
 
 # A key with more than about a thousandth of the rows is among this many most frequent ones.
@@ -12,6 +15,12 @@ HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 
+# A broadcast table may take this many times the session's limit once it is unpacked.
+_MAX_UNPACKING = 4
+_TINY_BYTES = 256 * 2**10
+_ROW_BYTES = 16
+_FIELD_BYTES = 8
+
 
 def look_up(
     rows: DataFrame,
@@ -31,22 +40,66 @@ def look_up(
     The frequent keys are estimated in a pass over the key columns of ``rows``, or of
     ``distributed_like`` if that is cheaper to read. The estimate cannot change the result.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how, nulls_match)
     is_hot = _hot_key_test(rows if distributed_like is None else distributed_like, key)
     salts = parallelism(rows.sparkSession)
     # The task's number tells identical rows apart, and is the same when the task is run again.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(every_salt))
+    repeated = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
     return _join(salted, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
 
 
+def having_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the stored, distinct ``codes``, a single column of integers."""
+    return look_up(rows.where(in_range_of(codes)), codes, codes.columns, "left_semi")
+
+
+def in_range_of(codes: DataFrame) -> Column:
+    """A filter that all of the stored ``codes`` pass, by which a scan skips files that hold none.
+
+    Codes tend to rise with time, so those of one batch lie close together. Each number of digits
+    gets a range of its own, which keeps a few strays from widening the filter to the whole table.
+    """
+    [code] = map(F.col, codes.columns)
+    ranges = codes.groupBy(F.length(code.cast("string"))).agg(F.min(code), F.max(code)).collect()
+    return reduce(or_, [code.between(low, high) for _, low, high in ranges], F.lit(False))
+
+
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_size: int) -> DataFrame:
+    """At least the ``rows`` that share their ``key`` with one of the ``batch_size`` rows of ``batch``.
+
+    This thins out a large table ahead of a shuffle, by broadcasting a digest of each of the batch's
+    keys. If the batch is too large for that, all rows stay. Rows with equal keys stay or go together.
+    """
+    if batch_size * _FIELD_BYTES > jvm.broadcast_limit(rows.sparkSession):
+        return rows
+    digest = F.xxhash64(*key)
+    digests = F.broadcast(batch.select(digest.alias("_digest")))
+    return rows.join(digests, digest == F.col("_digest"), "left_semi")
+
+
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``known`` lacks.
+
+    Unlike ``subtract``, this takes one shuffle, before which each task merges its own copies.
+    """
+    marked = rows.withColumn("_known", F.lit(False)).union(known.select(*rows.columns, F.lit(True)))
+    merged = marked.groupBy(rows.columns).agg(F.bool_or("_known").alias("_known"))
+    return merged.where(~F.col("_known")).drop("_known")
+
+
 def left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The groups ``left`` with the other columns of the same groups in ``right``."""
     return _join(left, right, key, "left", nulls_match=True)
 
 
+def semi_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups of ``left`` that ``right`` has too."""
+    return _join(left, right.select(*key), key, "left_semi", nulls_match=True)
+
+
 def anti_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The groups of ``left`` that ``right`` lacks."""
     return _join(left, right.select(*key), key, "left_anti", nulls_match=True)
@@ -60,6 +113,23 @@ def except_by_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return numbered.where(F.col("_nth") > F.zeroifnull("_taken")).select(left.columns)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough to send to every executor.
+
+    Its files have to be within ``spark.sql.autoBroadcastJoinThreshold``. Repeated text can pack a
+    hundredfold, so a table with text is also measured as it would lie in memory, unless it is tiny.
+    """
+    limit, packed = jvm.broadcast_limit(table.sparkSession), jvm.planned_bytes(table)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    if packed > limit:
+        return False
+    if packed <= _TINY_BYTES or not texts:
+        return True
+    row_bytes = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)))
+    [unpacked] = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return unpacked <= _MAX_UNPACKING * limit
+
+
 def _join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -69,12 +139,6 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of the table's files is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
     digest = F.xxhash64(*key)
     counts = rows.select(digest.alias("digest")).sample(_SAMPLED_SHARE, 0).groupBy("digest").count()

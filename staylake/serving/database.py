@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import files
+from staylake.jvm import java_class
 from staylake.serving.dialects import column_list, dialect_of
 
 STAGING_ATTEMPTS = 3
@@ -96,17 +97,17 @@ class Database:
         if not (one_process and location.startswith("file:")):
             raise ValueError("an embedded database needs a local session and folder; name a JDBC URL")
         path = location.removeprefix("file:")
-        jvm_properties = files.java_class(spark, "java.lang.System").getProperties()
+        jvm_properties = java_class(spark, "java.lang.System").getProperties()
         jvm_properties.putIfAbsent("derby.stream.error.file", f"{path}.log")
         return cls(spark, f"jdbc:derby:{path};create=true")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commits at the end of the block. After an error it rolls back and raises."""
-        properties = files.java_class(self.spark, "java.util.Properties")()
+        properties = java_class(self.spark, "java.util.Properties")()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        connections = files.java_class(self.spark, "java.sql.DriverManager")
+        connections = java_class(self.spark, "java.sql.DriverManager")
         connection = connections.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)

@@ -7,26 +7,25 @@ from staylake.schemas import REVENUE_KEY
 from staylake.serving.days import RETENTION_HOURS, last_expired_day
 from staylake.tables import CatalogTable
 from staylake.tables.base import LOAD_ID
-from staylake.tables.partitions import regrouped
 
 
 class SnapshotTable:
     """Takes names of any length and snapshots of any size."""
 
     def __init__(self, spark: SparkSession, name: str, retention_hours: int = RETENTION_HOURS):
-        # A snapshot lies in a single day, so regrouping by day could only narrow its write.
-        self.table = CatalogTable(spark, name, "update_day", regroup=False)
+        self.table = CatalogTable(spark, name, "update_day")
         self.retention_hours = retention_hours
 
     def publish(self, revenue: DataFrame, update_ms: int) -> int:
         """Add one snapshot, or what is missing of it, and return the number of rows added."""
         served = with_update_day(stamp_snapshot(revenue, update_ms))
-        return self.table.append_once(served, str(update_ms), key=REVENUE_KEY).rows
+        # A snapshot lies in a single day, so regrouping by day could only narrow its write.
+        return self.table.append_once(served, str(update_ms), key=REVENUE_KEY, regroup=False).rows
 
     def load(self, snapshots: DataFrame) -> int:
         """Add recorded snapshots, which carry their own ``update_ms``."""
         served = with_update_day(stamp_snapshot(snapshots, snapshots["update_ms"]))
-        return self.table.append(regrouped(served, "update_day")).rows
+        return self.table.append(served).rows
 
     def expire(self, now_ms: int) -> None:
         """Drop the days that retention no longer covers. The others are not touched."""

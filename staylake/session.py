@@ -7,19 +7,29 @@ from pyspark.sql import SparkSession
 
 MIN_PARALLELISM = 8
 MIN_TASK_BYTES = 2**20
+MIN_SCAN_BYTES = 4 * 2**20
 DEFAULT_TASK_BYTES = 64 * 2**20
 
+# Shuffles start with this many partitions per core, and Spark merges those that turn out small.
+PARTITIONS_PER_CORE = 16
+DEFAULT_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks run at once, with a floor for clusters whose executors are still starting."""
-    return max(spark.sparkContext.defaultParallelism, MIN_PARALLELISM)
+    """How many tasks run at once when all the executors that were asked for have started."""
+    asked_for = ("spark.executor.instances", "spark.dynamicAllocation.initialExecutors")
+    executors = max(int(spark.conf.get(key, "0")) for key in asked_for)
+    cores = executors * int(spark.conf.get("spark.executor.cores", "1"))
+    return max(spark.sparkContext.defaultParallelism, cores, MIN_PARALLELISM)
 
 
 def job_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that suit tables with many day folders, without those the session already sets."""
+    cores = parallelism(spark)
     defaults = {
         # List folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Registering partitions needs no second listing to measure them.
         "spark.sql.hive.gatherFastStats": "false",
         # Spark's default timestamp type has no statistics, so no time filter could skip a file.
@@ -30,6 +40,9 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
+    partitions = min(PARTITIONS_PER_CORE * cores, MAX_SHUFFLE_PARTITIONS)
+    if partitions > DEFAULT_SHUFFLE_PARTITIONS and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
     return unset_only(spark, defaults)
 
 
@@ -60,7 +73,8 @@ def split_sizes(spark: SparkSession, input_bytes: int) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * share),
         # Many small day files must not make a few large ones look like a fair share for one task.
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.maxPartitionBytes": str(max(share, MIN_SCAN_BYTES)),
     }
     return unset_only(spark, sizes)
 
@@ -90,8 +104,10 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
     """A session for a process that runs only these jobs.
 
     The master, the catalog and storage credentials come from ``config`` or from ``spark-submit``.
+    Spark's web page stays off unless ``config`` asks for it.
     """
     own = {
+        "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One batch of a stream generates more classes than Spark keeps by default.

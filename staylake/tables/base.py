@@ -34,19 +34,17 @@ class Table(ABC):
     """Parquet files, partitioned by ``partition_column`` unless that is ``None``.
 
     Before a write, rows are regrouped by partition, so a load leaves a few files per day and not
-    one per task and day; Spark splits a day that is too large for one task. Switch ``regroup`` off
-    for a table whose writes each fall into only a few partitions.
+    one per task and day; Spark splits a day that is too large for one task. A write with
+    ``regroup=False`` saves that shuffle. It suits rows of which each task holds only a few
+    partitions, like those that come straight from the files of a partitioned table.
     """
 
     location: str
 
-    def __init__(
-        self, spark: SparkSession, address: str, partition_column: str | None, regroup: bool
-    ):
+    def __init__(self, spark: SparkSession, address: str, partition_column: str | None):
         self.spark = spark
         self.address = address
         self.partition_column = partition_column
-        self.regroup = regroup
         self._history: History | None = None
 
     @abstractmethod
@@ -57,6 +55,10 @@ class Table(ABC):
     def schema(self) -> T.StructType:
         """The stored columns, found without listing the data where that is possible."""
 
+    @abstractmethod
+    def is_partitioned_by(self, column: str | None) -> bool:
+        """Whether the stored files are laid out by ``column``, or with ``None`` by no column."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
@@ -105,12 +107,12 @@ class Table(ABC):
         if self.exists() and self.location == source.location:
             raise ValueError(f"{source.address} and {self.address} are the same table")
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, regroup: bool = True) -> Written:
         """Add rows. Doing so twice adds them twice."""
-        return self._append(rows, "WRITE", self._recorded_size() if self.exists() else 0)
+        return self._append(rows, "WRITE", self._recorded_size() if self.exists() else 0, regroup)
 
     def append_once(
-        self, rows: DataFrame, load_id: str, key: Sequence[str] | None = None
+        self, rows: DataFrame, load_id: str, key: Sequence[str] | None = None, regroup: bool = True
     ) -> Written:
         """Add rows with a ``load_id`` column, so that trying again adds only what is still missing.
 
@@ -126,12 +128,12 @@ class Table(ABC):
             self.refresh()
             stored = self.read().where(F.col(LOAD_ID) == load_id).select(rows.columns)
             missing = except_by_key(rows, stored, key) if key else rows.exceptAll(stored)
-            return self._append(missing, "RETRY", size_before=None)
-        return self.append(rows)
+            return self._append(missing, "RETRY", size_before=None, regroup=True)
+        return self.append(rows, regroup)
 
-    def overwrite(self, rows: DataFrame) -> Written:
+    def overwrite(self, rows: DataFrame, regroup: bool = True) -> Written:
         """Replace all rows, and the columns if they differ. The history goes on."""
-        written = self._replace_all(rows)
+        written = self._replace_all(rows, regroup)
         self._finish("WRITE", "overwrite", written, table_rows=written.rows, changed=None)
         return written
 
@@ -146,29 +148,27 @@ class Table(ABC):
         self._finish(operation, "replace", written, table_rows=None, changed=written.keys)
         return written
 
-    def _append(self, rows: DataFrame, operation: str, size_before: int | None) -> Written:
+    def _append(self, rows: DataFrame, operation: str, size_before: int | None, regroup: bool) -> Written:
         # A writer that was killed leaves finished tasks under its attempt number, and the next job
         # with that number would publish them along with its own.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
-        written = self._write(self._conform(rows), "append", attempt)
+        written = self._write(self._conform(rows), "append", attempt, regroup)
         if size_before is None:
             self._finish(operation, "append", written, self.read().count(), changed=None)
         else:
             self._finish(operation, "append", written, size_before + written.rows, written.keys)
         return written
 
-    def _replace_all(self, rows: DataFrame) -> Written:
+    def _replace_all(self, rows: DataFrame, regroup: bool) -> Written:
         with self.history.preserved():
-            return self._write(rows, "overwrite", STATIC)
+            return self._write(rows, "overwrite", STATIC, regroup)
 
-    def _write(
-        self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool = True
-    ) -> Written:
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool) -> Written:
         self._require_no_sink_log()
         measures = [F.count("*").alias("rows")]
         if self.partition_column:
             measures.append(key_set(self.partition_column).alias("keys"))
-            if regroup and self.regroup:
+            if regroup:
                 rows = regrouped(rows, self.partition_column)
         # Measured after the last shuffle, where a task that ran twice still counts once.
         seen = Observation()

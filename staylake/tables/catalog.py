@@ -28,10 +28,9 @@ class CatalogTable(Table):
         spark: SparkSession,
         name: str,
         partition_column: str | None = "day_key",
-        regroup: bool = True,
         database_location: str | None = None,
     ):
-        super().__init__(spark, name, partition_column, regroup)
+        super().__init__(spark, name, partition_column)
         self.name = name
         self.sql_name = sql_name(name)
         self.database_location = database_location
@@ -46,6 +45,9 @@ class CatalogTable(Table):
     def schema(self) -> T.StructType:
         return self.read().schema
 
+    def is_partitioned_by(self, column: str | None) -> bool:
+        return self._details.get("partition_columns", [None]) == [column]
+
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
 
@@ -139,37 +141,39 @@ class CatalogTable(Table):
     ) -> Written:
         """Make ``rows`` the whole content of the partitions ``keys``; those left empty disappear.
 
+        The rows are written by the tasks that hold them, so the caller regroups those that need it.
         A caller that knows by how many rows the table grows or shrinks says so for the history.
         """
         self.require_managed()
         size = self._recorded_size()
-        written = self._write(self._conform(rows), "overwrite", DYNAMIC)
+        written = self._write(self._conform(rows), "overwrite", DYNAMIC, regroup=False)
         emptied = set(keys) - written.keys
         self._drop_partitions(emptied)
         size = None if size is None or row_change is None else size + row_change
         self._finish(operation, "replace", written, size, None if emptied else written.keys)
         return written
 
-    def _replace_all(self, rows: DataFrame) -> Written:
+    def _replace_all(self, rows: DataFrame, regroup: bool) -> Written:
         self.create(rows.schema)
         if not self.is_managed():
-            return super()._replace_all(self._conform(rows))
-        if not self._partitioned_as_declared() or dict(rows.dtypes) != dict(self.read().dtypes):
+            return super()._replace_all(self._conform(rows), regroup)
+        same_columns = dict(rows.dtypes) == dict(self.read().dtypes)
+        if not (same_columns and self.is_partitioned_by(self.partition_column)):
             with self.history.preserved():
                 self.drop()
                 self.create(rows.schema)
         if not self.partition_column:
-            return super()._replace_all(rows)
+            return super()._replace_all(rows, regroup)
         # Swapping partitions keeps the old rows readable meanwhile, and for good if the job fails.
         before = self.partition_keys()
-        written = self._write(rows, "overwrite", DYNAMIC)
+        written = self._write(rows, "overwrite", DYNAMIC, regroup)
         self._drop_partitions(before - written.keys)
         return written
 
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)
         self._forget_details()
-        if not self._partitioned_as_declared():
+        if not self.is_partitioned_by(self.partition_column):
             raise ValueError(f"{self.name} is not partitioned by {self.partition_column}")
         verb = "INTO" if mode == "append" else "OVERWRITE"
         pairs = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
@@ -208,9 +212,6 @@ class CatalogTable(Table):
         [row] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()
         return json.loads(row[0])
 
-    def _partitioned_as_declared(self) -> bool:
-        return self._details.get("partition_columns", [None]) == [self.partition_column]
-
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database if it is missing. One that exists keeps its location."""

@@ -16,15 +16,9 @@ class FolderTable(Table):
     A folder written by others is read with the schema of its files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        partition_column: str | None = "day_key",
-        regroup: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, location: str, partition_column: str | None = "day_key"):
         self.location = files.qualified(spark, location)
-        super().__init__(spark, self.location, partition_column, regroup)
+        super().__init__(spark, self.location, partition_column)
 
     def exists(self) -> bool:
         return bool(self.history.latest() or files.last_match(self.spark, self.location, "[^_.]*"))
@@ -33,6 +27,10 @@ class FolderTable(Table):
         latest = self.history.latest()
         return latest.schema if latest else self.read().schema
 
+    def is_partitioned_by(self, column: str | None) -> bool:
+        folder = files.last_match(self.spark, self.location, "*=*")
+        return column == (folder and folder.rpartition("/")[2].partition("=")[0])
+
     def read(self) -> DataFrame:
         latest = self.history.latest()
         reader = self.spark.read.schema(latest.schema) if latest else self.spark.read

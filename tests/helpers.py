@@ -53,6 +53,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffles_into(table: Table):
+    """Yield a list that gains, for each write to ``table``, the number of shuffles in its plan."""
+    counts, store = [], table._store
+
+    def counting(rows, *args):
+        counts.append(physical_plan(rows).count("- Exchange "))
+        store(rows, *args)
+
+    with mock.patch.object(table, "_store", counting):
+        yield counts
+
+
 class Outage(Exception):
     """A failure that a test brings about."""
 

@@ -4,8 +4,9 @@ from unittest import mock
 
 import pytest
 
+from staylake.plans.workspace import Workspace
 from staylake.scratch import Scratch, shared_root
-from staylake.session import settings, split_sizes
+from staylake.session import job_defaults, settings, split_sizes, state_defaults
 from tests.helpers import local_path
 
 
@@ -40,3 +41,25 @@ def test_split_sizes_leave_large_inputs_and_own_choices_alone(spark):
     assert advisory in split_sizes(spark, 10**6)
     with settings(spark, {advisory: "1g"}):
         assert advisory not in split_sizes(spark, 10**6)
+
+
+def test_a_small_table_does_not_size_the_tasks_for_a_large_one(spark, odd_extract):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    sizes = mock.patch("staylake.plans.workspace.planned_bytes", side_effect=[10**3, 10**14, 10**3])
+    with sizes, Workspace(spark, odd_extract) as work:
+        work.extract("places")
+        assert spark.conf.get(advisory, None)
+        work.extract("bookings")
+        work.extract("places")
+        assert not spark.conf.get(advisory, None)
+
+
+def test_shuffles_and_state_are_sized_for_executors_that_are_still_starting():
+    configured = {"spark.executor.instances": "1000", "spark.executor.cores": "4"}
+    cluster = mock.Mock(conf=configured)
+    cluster.sparkContext.defaultParallelism = 2
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert job_defaults(cluster)[initial] == "64000"
+    assert state_defaults(cluster)["spark.sql.shuffle.partitions"] == "4000"
+    configured["spark.sql.shuffle.partitions"] = "500"
+    assert initial not in job_defaults(cluster)
