@@ -68,11 +68,11 @@ def load_stored(
 
 
 def load_readable(
-    spark: SparkSession, csv: str, table: str, quarantine: str, dialect: CsvDialect
+    spark: SparkSession, csv: str, table: str, quarantine: str, dialect: CsvDialect, repair: bool = False
 ) -> None:
     """Append the fully readable bookings and quarantine the others with their reasons."""
     raw = csv_scan(spark, csv, dialect=dialect)
-    loading.load_readable(raw, any_table(spark, table), any_table(spark, quarantine, None))
+    loading.load_readable(raw, any_table(spark, table), any_table(spark, quarantine, None), repair)
 
 
 def load_once(spark: SparkSession, csv: str, table: str, ledger: str) -> None:

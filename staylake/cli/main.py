@@ -8,10 +8,11 @@ import typing
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import is_dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from staylake.cli import loading, streams, tables
+from staylake.cli import loading, reports, streams, tables
 from staylake.cli.options import HELP
 from staylake.session import build_session
 
@@ -45,7 +46,7 @@ def _commands() -> list[Callable]:
     """The functions that the command modules define, in the order in which they stand there."""
     return [
         member
-        for module in (loading, tables, streams)
+        for module in (loading, tables, streams, reports)
         for member in vars(module).values()
         if inspect.isfunction(member) and member.__module__ == module.__name__
     ]
@@ -86,6 +87,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _reading(kind: type) -> dict:
     if kind is bool:
         return {"action": "store_true"}
+    if kind is date:
+        return {"type": date.fromisoformat}
     if typing.get_origin(kind) is Sequence:
         return {"nargs": "+", "type": typing.get_args(kind)[0]}
     return {"type": kind}

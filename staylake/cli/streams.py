@@ -12,7 +12,7 @@ from staylake.serving.days import RETENTION_HOURS
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.sources.csv_files import CsvDialect
-from staylake.streaming import feeds, finish, ingest, revenue, routing, watching
+from staylake.streaming import feeds, finish, ingest, merging, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.tables import ensure_database
@@ -76,6 +76,13 @@ def stream_changes(
     finish(revenue.start_net_revenue(arriving, known, *tables))
 
 
+def stream_merge(spark: SparkSession, changes: str, change_log: str, table: str, schedule: Schedule) -> None:
+    """Merge corrections and cancellations into the booking table as they come, in any order."""
+    arriving = schedule.follow(any_table(spark, changes, None))
+    tables = any_table(spark, change_log, None), named_table(spark, table)
+    finish(merging.start_change_merge(arriving, *tables))
+
+
 def stream_backfilled(
     spark: SparkSession, source: str, target: str, schedule: Schedule, through_load: int | None = None
 ) -> None:
@@ -147,6 +154,7 @@ def chain(
     csv: Sequence[str] = (),
     database_location: str | None = None,
     places: Sequence[str] = SERVED_PLACES,
+    every_ms: int | None = None,
     files_per_batch: int | None = None,
     progress: str | None = None,
 ) -> None:
@@ -163,4 +171,8 @@ def chain(
     )
     for delivery in csv:
         stages.load(delivery, dialect)
-    stages.catch_up(files_per_batch, ProgressLog(any_table(spark, progress, None)) if progress else None)
+    log = ProgressLog(any_table(spark, progress, None)) if progress else None
+    if every_ms is None:
+        stages.catch_up(files_per_batch, log)
+    else:
+        stages.keep_up(every_ms, files_per_batch, log)

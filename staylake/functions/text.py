@@ -1,6 +1,8 @@
 """Text: display, name matching and the fields of a CSV record."""
 
 import re
+import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ _ELLIPSIS = "..."
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPACES = " \N{NO-BREAK SPACE}"
 
+# The letters of Latin-1 beyond ASCII, and each without its accent.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x100)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def shorten(text: Column, width: int) -> Column:
     """Text of at most ``width`` code points, ending in dots where it was cut."""
@@ -29,6 +35,16 @@ def plain_form(name: Column | str) -> Column:
     return F.translate(name, _UPPER_CASE + _SPACES, _UPPER_CASE.lower())
 
 
+def unaccented_form(name: Column | str) -> Column:
+    """The :func:`plain_form` of the name without its accents."""
+    return plain_form(F.translate(name, _ACCENTED, _UNACCENTED))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, in order and joined by commas; empty if there are none."""
+    return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
+
+
 def folder_name(label: Column) -> Column:
     """A name that any storage accepts: the label's ASCII words and a digest of the exact label."""
     words = F.substring(F.lower(F.regexp_replace(label, "[^A-Za-z0-9]+", "-")), 1, 60)

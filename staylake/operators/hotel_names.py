@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.functions.dates import month_start
+from staylake.functions.money import sum_or_zero
 from staylake.functions.text import plain_form
 from staylake.operators.bookings import with_values
 from staylake.operators.graphs import connected_components
 from staylake.operators.joins import look_up
-from staylake.scratch import Scratch
+from staylake.scratch import Scratch, materialize
 from staylake.session import parallelism
 
 # Shorter names are too easily one letter away from another hotel's.
@@ -22,11 +24,38 @@ def name_clusters(bookings: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Dat
     Two names of a place are linked if their plain forms are equal, or are at least ``min_length``
     long and one edit apart. A cluster is everything that links connect.
     """
-    scratch = Scratch(bookings.sparkSession)
-    names = scratch.keep(
+    return _weighted_clusters(bookings, F.lit(1), min_length)
+
+
+def canonical_revenue(bookings: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """Rows and revenue per place, month and cluster of names (see :func:`name_clusters`).
+
+    ``misspelt_total`` is the part that a report by exact name shows under other spellings.
+    """
+    months = materialize(
         with_values(bookings, "place", "hotel_name")
+        .groupBy("place", "hotel_name", month_start("booking_date").alias("month_start"))
+        .agg(F.count("*").alias("row_count"), F.sum("total").alias("total"))
+    )
+    clusters = materialize(_weighted_clusters(months, F.col("row_count"), min_length))
+    is_misspelt = F.col("hotel_name") != F.col("canonical_name")
+    return (
+        look_up(months, clusters, ["place", "hotel_name"])
+        .groupBy("place", "canonical_name", "month_start")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("total").alias("total"),
+            sum_or_zero(F.when(is_misspelt, F.col("total"))).alias("misspelt_total"),
+        )
+    )
+
+
+def _weighted_clusters(rows: DataFrame, bookings_per_row: Column, min_length: int) -> DataFrame:
+    scratch = Scratch(rows.sparkSession)
+    names = scratch.keep(
+        with_values(rows, "place", "hotel_name")
         .groupBy("place", "hotel_name")
-        .agg(F.count("*").alias("bookings"))
+        .agg(F.sum(bookings_per_row).alias("bookings"))
         .withColumn("form", plain_form("hotel_name"))
         .withColumn("form_id", F.md5(F.concat_ws(":", F.length("place"), "place", "form")))
     )

@@ -1,11 +1,16 @@
-"""What the table of places adds to a row: its time zone and its sales area."""
+"""What the table of places tells about a row: its time zone, its sales area and its proper spelling."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.instants import day_bounds, is_iana_zone, wall_clock
-from staylake.functions.text import folder_name
+from staylake.functions.text import folder_name, unaccented_form
+from staylake.operators.bookings import with_values
 from staylake.operators.joins import look_up
+from staylake.operators.revenue import partition_totals
+from staylake.schemas import SERVED_PLACES
 
 DEFAULT_ZONE = "UTC"
 UNROUTED = "unrouted"
@@ -45,3 +50,26 @@ def arrivals_per_local_day(bookings: DataFrame, places: DataFrame) -> DataFrame:
         next_start.alias("next_day_start"),
         F.col("count").alias("row_count"),
     )
+
+
+def unknown_spellings(
+    bookings: DataFrame, places: DataFrame, served: Iterable[str] = SERVED_PLACES
+) -> DataFrame:
+    """Each spelling that ``places`` lacks, with its rows, its revenue and the place it likely means.
+
+    That is the one known place from which it differs only in case, accents, spaces or a missing
+    state. ``served`` says whether the filter for the served places should have passed these rows.
+    """
+    town = F.substring_index("place", "(", 1)
+    meanings = (
+        places.select("place", F.explode(F.array("place", town)).alias("spelling"))
+        .groupBy(unaccented_form("spelling").alias("form"))
+        .agg(F.when(F.min("place") == F.max("place"), F.min("place")).alias("likely_place"))
+    )
+    is_served = F.coalesce(F.col("likely_place").isin(*served), F.lit(False))
+    return (
+        partition_totals(with_values(bookings, "place"), "place")
+        .join(places, "place", "left_anti")
+        .join(meanings, unaccented_form("place") == F.col("form"), "left")
+        .select("place", "likely_place", is_served.alias("served"), "row_count", "total")
+    )

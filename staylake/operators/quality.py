@@ -7,26 +7,33 @@ from staylake.functions.dates import day_key
 from staylake.functions.instants import utc_date
 from staylake.functions.money import is_finite, sum_or_zero
 from staylake.functions.parsing import empty_as_null
-from staylake.functions.text import is_overlong
+from staylake.functions.repairs import repair_as
+from staylake.functions.text import is_overlong, names_where
 from staylake.operators.bookings import type_bookings, typed_field, with_values
-from staylake.schemas import BOOKING_COLUMNS, RAW_COLUMNS
+from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA, RAW_COLUMNS
 
 _PARSED_COLUMNS = [name for name in RAW_COLUMNS if name not in ("hotel_name", "place")]
 
 
-def check_fields(raw: DataFrame) -> DataFrame:
+def check_fields(raw: DataFrame, repair: bool = False) -> DataFrame:
     """Sort raw rows into the fully readable and the rest, reading each field once.
 
     A readable row comes back as the struct ``booking``. Any other comes back as the struct
     ``rejected``: its fields as they were, and the names of the bad ones in ``failed_columns``.
+    With ``repair``, values in other unmistakable formats are read too, and a booking names those
+    in ``repaired_columns``.
     """
-    typed = type_bookings(raw.withColumn("raw", F.struct(raw.columns)), keep=["raw"])
+    fields, booking = raw.withColumn("raw", F.struct(raw.columns)), F.struct(BOOKING_COLUMNS)
+    if repair:
+        fields = fields.withColumns({n: repair_as(F.col(n), BOOKING_SCHEMA[n].dataType) for n in RAW_COLUMNS})
+        booking = booking.withField("repaired_columns", empty_as_null(F.col("changed")))
+    changed = names_where({name: F.col(name) != F.col("raw")[name] for name in _PARSED_COLUMNS})
+    typed = type_bookings(fields.withColumn("changed", changed), keep=["raw", "changed"])
     fails = {name: F.col(name).isNull() for name in RAW_COLUMNS}
     fails["hotel_name"] |= is_overlong("hotel_name")
-    failed = F.concat_ws(",", *[F.when(condition, name) for name, condition in fails.items()])
     passed = F.col("failed") == ""
-    return typed.withColumn("failed", failed).select(
-        F.when(passed, F.struct(BOOKING_COLUMNS)).alias("booking"),
+    return typed.withColumn("failed", names_where(fails)).select(
+        F.when(passed, booking).alias("booking"),
         F.when(~passed, F.col("raw").withField("failed_columns", F.col("failed"))).alias("rejected"),
     )
 

@@ -35,6 +35,13 @@ def with_update_day(served: DataFrame) -> DataFrame:
     return served.withColumn("update_day", day_key(utc_date("update_time")))
 
 
+def as_records(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with their ``update_ms``, also those that were stored as they are served."""
+    if "update_ms" in snapshots.columns:
+        return snapshots
+    return snapshots.withColumn("update_ms", F.unix_millis("update_time"))
+
+
 def timeline(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot: its ``position`` from 1, ``previous_ms`` and ``next_ms``.
 

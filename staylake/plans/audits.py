@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.operators import quality
+from staylake.operators import comparison, quality
 from staylake.operators.deliveries import delivery_shapes
 from staylake.operators.hotel_names import name_clusters
-from staylake.plans.shared_sql import RECEIVED_UTC, SPLIT_LINES, TOTAL, TYPED, day_key_of
-from staylake.schemas import CSV_HEADER
+from staylake.operators.places import unknown_spellings
+from staylake.plans.shared_sql import (
+    NAME_FITS,
+    RECEIVED_UTC,
+    SPLIT_LINES,
+    TOTAL,
+    TYPED,
+    day_key_of,
+    names_where,
+)
+from staylake.schemas import CSV_HEADER, RAW_COLUMNS, SERVED_PLACES
 from staylake.sources.scans import read_extract
 
 _AS_NUMBER = {name: read for name, read in TYPED.items() if name not in ("hotel_name", "place")}
@@ -97,3 +106,74 @@ def total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every spelling of a hotel's name in a place the spelling that is booked most."""
     return name_clusters(read_extract(spark, data_dir, "bookings"))
+
+
+def _unaccented(text: str) -> str:
+    return f"translate(lower(strip_accents({text})), ' ' || chr(160), '')"
+
+
+UNKNOWN_SPELLINGS_SQL = f"""
+WITH spellings AS (
+    SELECT place, count(*) AS row_count, {TOTAL} AS total
+    FROM bookings ANTI JOIN places USING (place) WHERE place IS NOT NULL GROUP BY place),
+meanings AS (
+    SELECT s.place, CASE WHEN count(*) = 1 THEN min(p.place) END AS likely_place
+    FROM spellings s JOIN places p ON {_unaccented("s.place")}
+        IN ({_unaccented("p.place")}, {_unaccented("split_part(p.place, '(', 1)")})
+    GROUP BY s.place)
+SELECT place, likely_place, coalesce(likely_place IN {SERVED_PLACES}, false) AS served, row_count, total
+FROM spellings LEFT JOIN meanings USING (place)
+"""
+
+
+def misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the revenue that place filters and area routing miss because a place is misspelt.
+
+    Both match exactly, so such bookings drop out without an error. Returns one row per unknown
+    spelling: the ``likely_place``, whether that is ``served``, and its rows and revenue.
+    """
+    bookings, places = (read_extract(spark, data_dir, name) for name in ("bookings", "places"))
+    return unknown_spellings(bookings, places)
+
+
+_VARYING = {name: f"count(DISTINCT [{name}]) > 1" for name in RAW_COLUMNS}
+CODE_CONFLICTS_SQL = f"""
+SELECT travel_code, count(*) AS row_count, {names_where(_VARYING)} AS differing_columns
+FROM bookings WHERE travel_code IS NOT NULL GROUP BY travel_code HAVING differing_columns <> ''
+"""
+
+
+def conflicting_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the travel codes that stand on different bookings.
+
+    Removing copies keeps all of these, and one correction or cancellation replaces them all. Returns
+    one row per such code, with its number of rows and the ``differing_columns``.
+    """
+    return comparison.conflicting_codes(read_extract(spark, data_dir, "bookings"))
+
+
+FLAWS_PER_LOAD_SQL = f"""
+WITH loads AS (
+    SELECT load_no, count(*) AS row_count,
+           count(*) FILTER ({" OR ".join(f"{name} IS NULL" for name in RAW_COLUMNS)}) AS missing_value,
+           count(*) FILTER (NOT {NAME_FITS}) AS overlong_name,
+           count(*) FILTER (staying_days < 1 OR staying_days > 365) AS impossible_nights,
+           count(*) FILTER (total <= 0) AS total_not_positive,
+           count(*) FILTER ({RECEIVED_UTC}::DATE - booking_date > 7) AS late_arrival
+    FROM bookings GROUP BY load_no)
+SELECT *, flawed_rows / row_count AS share,
+       sum(flawed_rows) OVER earlier / sum(row_count) OVER earlier AS earlier_share,
+       coalesce(flawed_rows > 2 * earlier_share * row_count + 4 * sqrt(earlier_share * row_count + 1), false)
+           AS drifted
+FROM (UNPIVOT loads ON * EXCLUDE (load_no, row_count) INTO NAME flaw VALUE flawed_rows)
+WINDOW earlier AS (PARTITION BY flaw ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the loads that are markedly dirtier than those before, as candidates for a rollback.
+
+    Loaders keep bad rows, so a broken sender shows only in the numbers. Returns one row per load and
+    kind of ``flaw``: its share of the rows, that in all earlier loads, and whether it has ``drifted``.
+    """
+    return comparison.load_drift(read_extract(spark, data_dir, "bookings"))

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,18 @@ from staylake import plans
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
+def plans_of(module: ModuleType) -> dict[str, Plan]:
+    """The functions of ``module`` that take ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
 def all_plans() -> dict[str, Plan]:
-    """Every function of this package that takes ``(spark, data_dir)``, in order of name."""
+    """Every plan of this package, in order of name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                found[name] = function
+        found |= plans_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.jobs import loading
-from staylake.operators.bookings import type_bookings
+from staylake.operators.bookings import type_bookings, with_values
+from staylake.operators.comparison import compare_days
 from staylake.plans.shared_sql import (
     BOOKING_FIELDS,
     DELIVERED_BOOKINGS,
@@ -13,6 +14,7 @@ from staylake.plans.shared_sql import (
     RAW_FIELDS,
     TYPED,
     delivered_fields,
+    names_where,
     typed_bookings,
 )
 from staylake.plans.workspace import Workspace, earlier_and_later
@@ -93,9 +95,7 @@ def overwrite_delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
 _FAILS = {name: f"({read}) IS NULL" for name, read in TYPED.items()}
 _FAILS["hotel_name"] += f" OR NOT {NAME_FITS}"
 QUARANTINED_ROWS_SQL = f"""
-SELECT *, concat_ws(',', {", ".join(f"CASE WHEN {c} THEN '{n}' END" for n, c in _FAILS.items())})
-          AS failed_columns
-FROM bookings_raw WHERE failed_columns <> ''
+SELECT *, {names_where(_FAILS)} AS failed_columns FROM bookings_raw WHERE failed_columns <> ''
 """
 
 
@@ -107,6 +107,51 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return quarantine.read()
 
 
+def _repaired_amount(field: str) -> str:
+    number = rf"regexp_replace({field}, '^ *R\$', '')"
+    with_comma = r" *[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{1,2} *"
+    with_point = f"replace(replace({number}, '.', ''), ',', '.')"
+    return f"CASE WHEN regexp_full_match({number}, '{with_comma}') THEN {with_point} ELSE {number} END"
+
+
+def _repaired_integer(field: str) -> str:
+    return f"translate({field}, '０１２３４５６７８９', '0123456789')"
+
+
+_REPAIRED = {
+    "travel_code": _repaired_integer("travel_code"),
+    "user_code": _repaired_integer("user_code"),
+    "staying_days": _repaired_integer("staying_days"),
+    "price": _repaired_amount("price"),
+    "total": _repaired_amount("total"),
+    "booking_date": r"""trim(booking_date, ' ')
+        .regexp_replace('[ T][0-9]?[0-9](:[0-9]{2}){1,2}$', '')
+        .regexp_replace('^([0-9]{4})-([0-9]{2})-([0-9]{2})$', '\2/\3/\1')
+        .regexp_replace('\b([0-9]/)', '0\1', 'g')""",
+}
+_REPAIRED_EXPORT = f"""(
+    SELECT * REPLACE ({", ".join(f"{text} AS {name}" for name, text in _REPAIRED.items())}),
+           {names_where({name: f"{text} <> {name}" for name, text in _REPAIRED.items()})} AS repaired_columns
+    FROM bookings_raw)
+"""
+REPAIRED_BOOKINGS_SQL = f"""
+SELECT {BOOKING_FIELDS}, repaired_columns FROM ({typed_bookings(_REPAIRED_EXPORT, "repaired_columns")})
+WHERE COLUMNS(*) IS NOT NULL AND {NAME_FITS} AND repaired_columns <> ''
+"""
+
+
+def load_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, rescuing rows whose values are merely written another way.
+
+    A decimal comma or an ISO date would otherwise send a sound booking to the quarantine. Returns
+    the rescued bookings as stored, each with its ``repaired_columns``.
+    """
+    with Workspace(spark, data_dir) as work:
+        table, quarantine = work.folder("bookings"), work.folder("quarantine", partition_column=None)
+        loading.load_readable(work.extract("bookings_raw"), table, quarantine, repair=True)
+        return with_values(table.read(), "repaired_columns").select(*BOOKING_COLUMNS, "repaired_columns")
+
+
 DELIVERY_LEDGER_SQL = """
 WITH files AS (
     SELECT file_id, list(line_text ORDER BY line_no) AS content,
@@ -192,3 +237,29 @@ def export_bookings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         export = work.path("export")
         dialect = loading.export_csv(work.extract("bookings"), export)
         return csv_scan(spark, export, dialect=dialect).select(RAW_COLUMNS)
+
+
+def _sides_differ(value: str) -> str:
+    return f"list_sort(list({value}) FILTER (own)) IS DISTINCT FROM list_sort(list({value}) FILTER (NOT own))"
+
+
+ROUND_TRIP_DIFFERENCES_SQL = f"""
+SELECT day_key, count(*) FILTER (own) AS source_rows, count(*) FILTER (NOT own) AS copy_rows,
+       NOT ({_sides_differ(f"({RAW_FIELDS})")}) AS identical,
+       {names_where({name: _sides_differ(name) for name in RAW_COLUMNS})} AS differing_columns
+FROM (SELECT {BOOKING_FIELDS}, true AS own FROM bookings
+      UNION ALL SELECT *, false FROM ({typed_bookings(f"({EXPORTED_TEXT_SQL})")}))
+GROUP BY day_key
+"""
+
+
+def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether a CSV export would restore the booking table, before it is trusted as a backup.
+
+    CSV cannot tell an empty name from none, and keeps amounts only to the cent. Returns one row per
+    day: its rows on both sides, whether they are ``identical``, and the ``differing_columns``.
+    """
+    with Workspace(spark, data_dir) as work:
+        bookings, export = work.extract("bookings"), work.path("export")
+        dialect = loading.export_csv(bookings, export)
+        return compare_days(bookings, loading.read_bookings(spark, export, dialect))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators import prices, revenue
 from staylake.operators.bookings import in_places, type_bookings
+from staylake.operators.hotel_names import canonical_revenue
 from staylake.plans.shared_sql import CENTS, EXPORTED_BOOKINGS, IS_SERVED, MONTH_START, TOTAL
 from staylake.plans.workspace import SETTLED_LOAD
 from staylake.sources.scans import read_extract
@@ -70,6 +71,15 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rollup(read_extract(spark, data_dir, "bookings"))
 
 
+def canonical_hotel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each hotel's monthly revenue with the misspelt variants of its name counted in.
+
+    Returns one row per place, ``canonical_name`` and month. ``misspelt_total`` is the part of its
+    revenue that the reports by exact name show elsewhere.
+    """
+    return canonical_revenue(read_extract(spark, data_dir, "bookings"))
+
+
 TOP_HOTELS_SQL = f"""
 WITH hotels AS (
     SELECT place, {MONTH_START} AS month_start, hotel_name, sum({CENTS})::BIGINT AS revenue_cents

@@ -17,6 +17,12 @@ def day_key_of(date: str) -> str:
     return f"strftime({date}, '%Y%m%d')::INTEGER"
 
 
+def names_where(conditions: dict[str, str]) -> str:
+    """The names whose condition is true, joined by commas."""
+    cases = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
+    return f"concat_ws(',', {cases})"
+
+
 def _integer(field: str, sql_type: str) -> str:
     digits = f"regexp_replace(split_part(trim({field}, ' '), '.', 1), '^([+-]?)', '\\10')"
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *"

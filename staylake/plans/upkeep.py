@@ -8,8 +8,10 @@ from staylake.operators.bookings import collapse_copies
 from staylake.operators.joins import left_join
 from staylake.operators.revenue import partition_totals
 from staylake.plans.shared_sql import BOOKING_FIELDS, CORRECTED_BOOKINGS, RECEIVED_UTC, TOTAL
-from staylake.plans.workspace import Workspace, loads_in_order
+from staylake.plans.workspace import Workspace, earlier_and_later, loads_in_order
 from staylake.schemas import BOOKING_COLUMNS
+from staylake.streaming import finish
+from staylake.streaming.merging import start_change_merge
 from staylake.tables import Table
 from staylake.tables.manifest import data_files
 from staylake.tables.rewrites import compact
@@ -43,6 +45,19 @@ def merge_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read()
 
 
+def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the booking table corrected while changes stream in, without waiting for a nightly merge.
+
+    The changes arrive in two parts with a restart between. Returns the table, which ends up as if
+    all of them had been merged at once.
+    """
+    with Workspace(spark, data_dir) as work:
+        table, change_log = work.holding_bookings(work.table("bookings")), work.folder("change_log", None)
+        for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
+            finish(start_change_merge(changes, change_log, table))
+        return table.read()
+
+
 BOOKINGS_AFTER_ERASURE_SQL = f"""
 SELECT {BOOKING_FIELDS} FROM bookings
 ANTI JOIN (SELECT user_code FROM booking_changes WHERE change_type = 'forget') USING (user_code)

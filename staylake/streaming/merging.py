@@ -1,0 +1,27 @@
+"""Keeping the booking table itself corrected while changes stream in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from staylake.jobs.upkeep import merge_changes
+from staylake.operators.changes import latest_changes
+from staylake.operators.joins import having_codes
+from staylake.scratch import Scratch
+from staylake.streaming.subscription import Subscription
+from staylake.tables import CatalogTable, Table
+
+
+def start_change_merge(changes: Subscription, change_log: Table, bookings: CatalogTable) -> StreamingQuery:
+    """Merge each batch of corrections and cancellations into ``bookings``, rewriting only their days.
+
+    A batch is merged together with what ``change_log`` holds for its travel codes. An old correction
+    that arrives late can thus neither undo a newer one nor bring back a cancelled booking.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with Scratch(changes.spark) as scratch:
+            arrived = scratch.keep(latest_changes(batch))
+            change_log.append(arrived)
+            merge_changes(bookings, having_codes(change_log.read(), arrived.select("travel_code")))
+
+    return changes.for_each_batch(changes.rows(), merge)

@@ -51,6 +51,29 @@ def read_manifest(table: Table) -> DataFrame:
     return entries.select(table.partition_column, "path")
 
 
+def check_manifest(table: Table) -> DataFrame:
+    """Per partition: its files and bytes, and how the manifest differs from them. No data is read.
+
+    Other engines silently miss the rows of ``unlisted_files``, and fail on ``vanished_files``.
+    """
+    column = table.partition_column
+    listed = read_manifest(table).withColumn("listed", F.lit(True))
+    return (
+        data_files(table)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(column, "path")
+        .agg(F.max("bytes").alias("bytes"), F.max("listed").alias("listed"))
+        .groupBy(column)
+        .agg(
+            F.count("bytes").alias("files"),
+            F.zeroifnull(F.sum("bytes")).alias("bytes"),
+            F.count_if(F.isnull("listed")).alias("unlisted_files"),
+            F.count_if(F.isnull("bytes")).alias("vanished_files"),
+        )
+        .withColumn("up_to_date", F.col("unlisted_files") + F.col("vanished_files") == 0)
+    )
+
+
 def read_through_manifest(table: Table) -> DataFrame:
     """The rows that another engine would see: those in the listed files, and no others."""
     # Spark plans a scan from the names of its files, so these have to be fetched.

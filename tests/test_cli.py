@@ -1,5 +1,6 @@
 """Every command once, and the exit status."""
 
+import re
 import shlex
 import subprocess
 import sys
@@ -47,6 +48,7 @@ def test_loading_and_reading(run, csv, named, folder, capsys):
         "register --folder ~/published --table db.again",
         "refresh --table db.published",
         "write-manifest --table db.again --keep-current",
+        "check-files --table db.again",
         "copy --source db.published --target db.copied --after-day 20210104",
         f"load-readable --csv {csv} --table db.readable --quarantine ~/quarantine",
         f"load-once --csv {csv} --table db.once --ledger db.ledger",
@@ -123,6 +125,7 @@ def test_serving(spark, run, csv, database, namespace, named, tmp_path):
         f"serve-snapshots --source db.served_bookings {served} --rejects db.long --checkpoint ~/2",
         f"serve-current --source db.served_bookings {served} --rejects db.bad --checkpoint ~/3",
         f"archive-snapshots {served} --target db.closing",
+        "report-latest --table db.closing --output ~/latest",
         "check-stages --bookings db.bookings --served-bookings db.served_bookings"
         " --daily-revenue db.daily_revenue --output ~/stages",
     )
@@ -130,11 +133,51 @@ def test_serving(spark, run, csv, database, namespace, named, tmp_path):
         SnapshotDatabase(database, schema=f"{namespace}_1").newest(),
         CurrentRevenue(database, namespace).read(),
         named("closing").read(),
+        spark.read.parquet(str(tmp_path / "latest")),
     ):
         assert bag(result, "hotel_name", "total") == Counter([("Aurora", 20)])
     assert bag(spark.read.parquet(str(tmp_path / "stages")), "status") == Counter([("ok",)])
 
 
+REPORTS = {
+    "bookings": [
+        "check-totals --tolerance 1",
+        "check-days --places @places",
+        "check-arrivals",
+        "check-loads",
+        "check-codes",
+        "check-places --places @places",
+        "check-names",
+        "check-copy --copy @bookings --columns travel_code total",
+        "report-rollup",
+        "report-hotels",
+        "report-top-hotels --top 1",
+        "report-rolling",
+        "report-occupancy",
+        "report-anomalies --spreads 2",
+        "report-restatements --through-load 3",
+        "report-prices",
+        "report-price-index",
+        "report-cohorts",
+        "report-trips",
+        "report-local-days --places @places",
+        "predict-revenue --learn-from 2020-10-01 --learn-to 2021-10-31 --days 7",
+        "predict-price --learn-to 2021-06-30",
+        "predict-cancellations --changes @booking_changes --through-load 3",
+        "predict-segments --count 3",
+        "predict-hotels --count 2",
+    ],
+    "booking_changes": ["report-rebookings"],
+    "revenue_snapshots": ["check-snapshots", "report-latest", "report-snapshot-changes --as-intervals"],
+}
+
+
+@pytest.mark.parametrize("line", [f"{line} --table @{name}" for name in REPORTS for line in REPORTS[name]])
+def test_reports_run_on_stored_tables(spark, run, small_extract, tmp_path, line):
+    run(re.sub(r"@(\w+)", rf"{small_extract}/\1.parquet", line) + " --output ~/result")
+    assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
 def test_plans_run_by_name(run, odd_extract, capsys):
     run(f"plan --name preview_bookings --data-dir {odd_extract}")
     assert "travel_code" in capsys.readouterr().out

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.functions import dates, instants, money, parsing, text
+from staylake.functions import dates, instants, money, parsing, repairs, text
 from staylake.operators.bookings import type_bookings
 from staylake.operators.revenue import daily_revenue
 from tests.extracts import INFINITY, NAN
@@ -46,6 +46,19 @@ def test_dates_must_be_real_and_written_in_full(check):
     check(parsing.parse_date, readable | dict.fromkeys(unreadable))
 
 
+def test_amounts_are_repaired_unless_they_could_mean_two_things(check):
+    repaired = {"R$ 120.50": 120.5, "120,5": 120.5, "R$-1.205,50": -1205.5, "1.205e2": 120.5}
+    ambiguous = ["1,205", "1,205.50", "12.05,50", "US$ 5"]
+    check(lambda c: parsing.parse_real(repairs.repair_amount(c)), repaired | dict.fromkeys(ambiguous))
+
+
+def test_dates_are_repaired_unless_they_could_mean_two_things(check):
+    spellings = ["09/06/2021", " 9/6/2021", "2021-09-06", "2021-09-06T23:59:59", "09/6/2021 7:05"]
+    cases = dict.fromkeys(spellings, date(2021, 9, 6))
+    ambiguous = ["09/06/21", "2021-09-06T23:59:59Z", "06.09.2021", "2/30/2021"]
+    check(lambda c: parsing.parse_date(repairs.repair_date(c)), cases | dict.fromkeys(ambiguous))
+
+
 def test_dates_in_another_pattern(check):
     cases = {"06.09.2021": date(2021, 9, 6), "06x09x2021": None}
     check(lambda c: parsing.parse_date(c, "dd.MM.yyyy"), cases)

@@ -10,8 +10,9 @@ import pytest
 from staylake.operators.graphs import connected_components, follow_to_roots
 from staylake.operators.hotel_names import name_clusters
 from staylake.plans.audits import hotel_name_clusters
+from staylake.plans.revenue import canonical_hotel_revenue
 from tests.extracts import booking
-from tests.helpers import bag, bookings, run_sql
+from tests.helpers import assert_same_rows, bag, bookings, run_sql
 
 
 def groups_of(nodes, edges):
@@ -86,3 +87,17 @@ def test_clusters_of_an_extract(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
     rows = run_sql(data_dir, "SELECT place, hotel_name FROM bookings").to_pylist()
     assert bag(hotel_name_clusters(spark, data_dir)) == expected_clusters(rows)
+
+
+@pytest.mark.parametrize("extract", ["odd_extract", "small_extract"])
+def test_revenue_is_gathered_under_the_canonical_names(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    rows = run_sql(data_dir, "SELECT place, hotel_name FROM bookings").to_pylist()
+    clusters = pa.table(dict(zip(["place", "hotel_name", "canonical_name"], zip(*expected_clusters(rows)))))
+    sql = """
+        SELECT place, canonical_name, date_trunc('month', booking_date)::DATE AS month_start,
+               count(*) AS row_count, sum(total::DOUBLE) AS total,
+               coalesce(sum(total::DOUBLE) FILTER (hotel_name <> canonical_name), 0) AS misspelt_total
+        FROM bookings JOIN clusters USING (place, hotel_name) GROUP BY ALL"""
+    expected = run_sql(data_dir, sql, clusters=clusters)
+    assert_same_rows(canonical_hotel_revenue(spark, data_dir).toArrow(), expected)

@@ -28,11 +28,13 @@ WHOLE_RESULT = {
     loading.type_raw_bookings: loading.TYPED_EXPORT_SQL,
     loading.overwrite_delivered_days: loading.RELOADED_DAYS_SQL,
     loading.load_with_quarantine: loading.QUARANTINED_ROWS_SQL,
+    loading.load_with_repairs: loading.REPAIRED_BOOKINGS_SQL,
     loading.load_deliveries_once: loading.DELIVERY_LEDGER_SQL,
     loading.append_new_bookings_only: loading.NEW_BOOKINGS_SQL,
     loading.append_with_new_column: loading.ROWS_PER_CHANNEL_SQL,
     loading.stream_csv_ingest: loading.TYPED_DELIVERIES_SQL,
     loading.export_bookings_csv: loading.EXPORTED_TEXT_SQL,
+    loading.export_round_trip: loading.ROUND_TRIP_DIFFERENCES_SQL,
     reading.read_path_with_history: reading.RECENT_BOOKINGS_SQL,
     reading.read_catalog_after_day: reading.CATALOG_BOOKINGS_SQL,
     reading.copy_bookings_after_day: reading.COPIED_BOOKINGS_SQL,
@@ -46,6 +48,7 @@ WHOLE_RESULT = {
     publishing.auto_manifest_refresh: publishing.MANIFEST_COVERAGE_SQL,
     upkeep.dedupe_bookings: upkeep.DISTINCT_BOOKINGS_SQL,
     upkeep.merge_booking_changes: upkeep.CORRECTED_BOOKINGS_SQL,
+    upkeep.stream_merge_changes: upkeep.CORRECTED_BOOKINGS_SQL,
     upkeep.erase_guests: upkeep.BOOKINGS_AFTER_ERASURE_SQL,
     upkeep.roll_back_load: upkeep.BOOKINGS_WITHOUT_BAD_LOAD_SQL,
     upkeep.archive_old_days: upkeep.TIER_TOTALS_SQL,
@@ -72,6 +75,9 @@ WHOLE_RESULT = {
     audits.missing_day_ranges: audits.DAY_GAPS_SQL,
     audits.arrival_lag_profile: audits.ARRIVAL_LAGS_SQL,
     audits.total_mismatch_audit: audits.MISMATCHED_TOTALS_SQL,
+    audits.misspelt_places: audits.UNKNOWN_SPELLINGS_SQL,
+    audits.conflicting_codes: audits.CODE_CONFLICTS_SQL,
+    audits.load_drift: audits.FLAWS_PER_LOAD_SQL,
     revenue.csv_revenue_four_places: revenue.SERVED_EXPORT_REVENUE_SQL,
     revenue.daily_revenue: revenue.DAILY_REVENUE_SQL,
     revenue.serving_revenue: revenue.SERVING_REVENUE_SQL,

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
@@ -12,6 +13,7 @@ from staylake.schemas import BOOKING_COLUMNS
 from staylake.streaming import Subscription, finish, revenue, routing, watching
 from staylake.streaming.carried import CarriedState
 from staylake.streaming.ingest import LandingFolder, start_csv_ingest
+from staylake.streaming.merging import start_change_merge
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
@@ -135,6 +137,19 @@ def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named)
     assert target.partition_keys() == {202101}
 
 
+def test_an_old_correction_that_comes_late_revives_no_booking(source, subscription, named):
+    change_log, table = named("log", None), named("bookings")
+    table.append(bookings(booking(1), booking(2), booking(3, FEBRUARY)))
+    february = stored_files(table, FEBRUARY)
+    source.append(changes(change(1, "delete", 1, sent=20), change(2, "upsert", 2, sent=20, total=5)))
+    with outage(table, "rewrite_partitions"):
+        finish(start_change_merge(subscription, change_log, table))
+    source.append(changes(*(change(2 + code, "upsert", code, sent=10) for code in (1, 2, 4))))
+    finish(start_change_merge(subscription, change_log, table))
+    assert bag(table.read(), "travel_code", "total") == Counter([(2, 5), (3, 100), (4, 100)])
+    assert stored_files(table, FEBRUARY) == february
+
+
 def test_the_handover_point_holds_although_loads_arrive_during_the_backfill(source, subscription, named):
     target = named("revenue", MONTH)
     source.append(bookings(booking(load_no=3), booking(load_no=4, total=None)))
@@ -195,7 +210,8 @@ def test_progress_shows_the_backlog_shrink_across_restarts(table, named, folder,
     log, target = ProgressLog(folder("progress", None)), named("revenue")
     for days in ([JANUARY, FEBRUARY], [JANUARY]):
         table.append(bookings(*(booking(day=day) for day in days * 3)).select(BOOKING_COLUMNS))
-        log.follow(table, sums=revenue.start_daily_revenue(subscription, target))
+        query = revenue.start_daily_revenue(subscription, target)
+        finish(query, meanwhile=partial(log.record, "sums", query, table))
     assert bag(log.read(), "batch_id", "rows_in", "rows_out", "state_rows", "backlog_rows") == Counter(
         [(0, 3, 1, 1, 3), (1, 3, 2, 2, 0), (2, 3, 2, 2, 0)]
     )
