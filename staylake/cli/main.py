@@ -26,22 +26,25 @@ _log = logging.getLogger("staylake")
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0 if it succeeded and 1 if it failed; wrong usage exits with 2."""
     options = _parser().parse_args(argv)
-    name, job = options.command, options.job
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
-    # Tables have to outlive the process, except for the throw-away ones of a plan.
-    config = {} if job is tables.plan else {"spark.sql.catalogImplementation": "hive"}
-    config.update(options.conf)
+    needs_session = spark is None and "spark" in inspect.signature(options.job).parameters
     try:
-        with nullcontext(spark) if spark else build_session(f"staylake {name}", config) as session:
-            _call(job, vars(options) | {"spark": session})
+        with _own_session(options) if needs_session else nullcontext(spark) as session:
+            _call(options.job, vars(options) | {"spark": session})
     except Exception:
-        _log.exception("%s failed", name)
+        _log.exception("%s failed", options.command)
         return 1
-    _log.info("%s finished", name)
+    _log.info("%s finished", options.command)
     return 0
 
 
+def _own_session(options: argparse.Namespace) -> SparkSession:
+    # Tables have to outlive the process, except for the throw-away ones of a plan.
+    catalog = {} if options.job is tables.plan else {"spark.sql.catalogImplementation": "hive"}
+    return build_session(f"staylake {options.command}", catalog | dict(options.conf))
+
+
 def _commands() -> list[Callable]:
     """The functions that the command modules define, in the order in which they stand there."""
     return [

@@ -27,6 +27,7 @@ HELP = {
     "database_location": "where to create the catalog database if it is missing",
     "every_ms": "keep running and look for new rows at this interval",
     "files_per_batch": "work off a backlog in batches of at most this many files",
+    "first_load_no": "stamp each batch as a load, numbered from this on, with its time of arrival",
     "jdbc_url": f"the serving database; credentials come from {' and '.join(CREDENTIALS.values())}",
     "learn_from": "the first date to learn from; yyyy-MM-dd",
     "learn_to": "the last date to learn from; yyyy-MM-dd",
@@ -107,6 +108,7 @@ def named_table(
     partition_column: str | None = "day_key",
     database_location: str | None = None,
 ) -> CatalogTable:
+    """The catalog table of that name, for a job that cannot work on a bare folder."""
     if "/" in name:
         raise ValueError(f"this job needs a catalog table, not the location {name}")
     return CatalogTable(spark, name, partition_column, database_location=database_location)

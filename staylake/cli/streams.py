@@ -19,11 +19,16 @@ from staylake.tables import ensure_database
 
 
 def stream_csv(
-    spark: SparkSession, landing: str, target: str, schedule: Schedule, dialect: CsvDialect
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    schedule: Schedule,
+    dialect: CsvDialect,
+    first_load_no: int | None = None,
 ) -> None:
     """Load each CSV file that lands in a folder, exactly once."""
     new_files = schedule.follow(ingest.LandingFolder(spark, landing))
-    finish(ingest.start_csv_ingest(new_files, any_table(spark, target), dialect))
+    finish(ingest.start_csv_ingest(new_files, any_table(spark, target), dialect, first_load_no))
 
 
 def stream_filter(

@@ -1,5 +1,6 @@
 """Commands that read, publish and maintain stored tables."""
 
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from staylake.jobs import reading, summaries, upkeep
 from staylake.operators.bookings import in_places
 from staylake.operators.quality import reconcile
 from staylake.operators.sketches import monthly_guests
-from staylake.plans.index import all_plans
+from staylake.plans.index import all_plans, find_plan
 from staylake.schemas import BOOKING_SCHEMA, SERVED_PLACES
 from staylake.sources.scans import sql_over_view
 from staylake.tables import manifest, rewrites
@@ -32,12 +33,18 @@ def sql(
     emit(sql_over_view(any_table(spark, table).read(), view, query), output)
 
 
+def plans(name: str | None = None) -> None:
+    """List the plans with what each does, or explain one in full."""
+    if name:
+        print(inspect.getdoc(find_plan(name)))
+    else:
+        for known, function in all_plans().items():
+            print(f"{known:30}{inspect.getdoc(function).splitlines()[0]}")
+
+
 def plan(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a report, or rehearse a job, on an extract."""
-    plans = all_plans()
-    if name not in plans:
-        raise ValueError(f"no plan {name!r}; there are: {', '.join(plans)}")
-    emit(plans[name](spark, data_dir), output)
+    emit(find_plan(name)(spark, data_dir), output)
 
 
 def copy(spark: SparkSession, source: str, target: str, after_day: int) -> None:

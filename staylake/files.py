@@ -33,6 +33,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
     system, path = hadoop_path(spark, location)
     return system.exists(path)
 
@@ -54,6 +55,7 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObj
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, path = hadoop_path(spark, location)
     stream = system.open(path)
     try:

@@ -20,6 +20,7 @@ def month_of_day_key(key: Column) -> Column:
 
 
 def month_start(date: Column | str) -> Column:
+    """The first day of the date's month."""
     return F.trunc(date, "month")
 
 

@@ -41,6 +41,7 @@ def normalize_epoch(epoch: Column) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar date of the instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_millis(instant) / DAY_MS).cast("int"))
 
 

@@ -19,6 +19,7 @@ _REAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]+
 
 
 def empty_as_null(text: Column) -> Column:
+    """Null for empty text. Text of only spaces stays."""
     return F.nullif(text, F.lit(""))
 
 

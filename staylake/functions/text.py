@@ -32,7 +32,10 @@ def is_overlong(name: Column | str) -> Column:
 
 def plain_form(name: Column | str) -> Column:
     """The name with A to Z in lower case and without spaces. Accents stay."""
-    return F.translate(name, _UPPER_CASE + _SPACES, _UPPER_CASE.lower())
+    any_text = F.translate(name, _UPPER_CASE + _SPACES, _UPPER_CASE.lower())
+    # Translating is slow, and most names can do without.
+    ascii_text = F.replace(F.lower(name), F.lit(" "), F.lit(""))
+    return F.when(F.octet_length(name) == F.length(name), ascii_text).otherwise(any_text)
 
 
 def unaccented_form(name: Column | str) -> Column:

@@ -47,6 +47,11 @@ def type_bookings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return typed.select(*BOOKING_COLUMNS, *keep)
 
 
+def as_load(bookings: DataFrame, load_no: int, received_at: Column) -> DataFrame:
+    """Bookings with the two columns by which rollbacks and the jobs about lateness go."""
+    return bookings.withColumns({"load_no": F.lit(load_no), "received_at": received_at})
+
+
 def format_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings as the text fields that :func:`type_bookings` reads, amounts to the cent."""
     special = {

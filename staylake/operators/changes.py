@@ -18,6 +18,7 @@ FORGET = "forget"
 
 
 def of_type(changes: DataFrame, *change_types: str) -> DataFrame:
+    """The changes of exactly these types; another spelling is an unknown type."""
     return changes.where(F.col("change_type").isin(*change_types))
 
 

@@ -15,6 +15,7 @@ PROPERTY = ["hotel_name", "place"]
 
 
 def with_usable_price(bookings: DataFrame) -> DataFrame:
+    """The bookings with a finite price above zero."""
     return bookings.where(is_finite(F.col("price")) & (F.col("price") > 0))
 
 

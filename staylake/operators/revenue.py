@@ -12,6 +12,7 @@ from staylake.functions.instants import utc_date
 from staylake.functions.money import cents, is_finite, sum_or_zero
 from staylake.operators.bookings import plausible_stays, with_values
 from staylake.schemas import REVENUE_KEY
+from staylake.sources.scans import has_rows
 
 WEEK_CLOSES_AFTER_DAYS = 14
 
@@ -88,7 +89,7 @@ def rollup(bookings: DataFrame) -> DataFrame:
         )
         .select("grain", *levels, "row_count", "guests", "total")
     )
-    if not bookings.isEmpty():
+    if has_rows(bookings):
         return groups
     # Spark's rollup leaves out the grand total of an empty table.
     zeros = bookings.sparkSession.sql("SELECT 'all' AS grain, 0L AS row_count, 0L AS guests")

@@ -32,7 +32,11 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the export, how many values a load would turn into null."""
+    """Measure, before a load, how many values of the export it would silently turn into null.
+
+    Returns one row per number or date column: its missing, unreadable and readable values, and the
+    range of the readable ones.
+    """
     return quality.column_profile(read_extract(spark, data_dir, "bookings_raw"))
 
 
@@ -55,7 +59,11 @@ FROM checked GROUP BY file_id, header_fields, header_ok
 
 
 def delivery_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file's header and count the lines that do not fit it."""
+    """Check the shape of each delivered file before it is loaded.
+
+    A loader would fill in a missing column or field with nulls and say nothing. Returns one row per
+    file: whether its header is complete, and its blank, short, long and repeated header lines.
+    """
     return delivery_shapes(read_extract(spark, data_dir, "booking_lines"))
 
 
@@ -69,7 +77,10 @@ WHERE booking_date - previous > 1
 
 
 def missing_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a known place has no bookings, as after a lost delivery."""
+    """Find the stretches of days on which a known place has no bookings.
+
+    A gap usually means a lost delivery. Returns one row per place and gap, with its first and last day.
+    """
     bookings, places = (read_extract(spark, data_dir, name) for name in ("bookings", "places"))
     return quality.missing_day_ranges(bookings, places)
 
@@ -85,7 +96,11 @@ GROUP BY load_no, lag_band
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each load's bookings came, and how many day partitions they touch."""
+    """Show how late each load's bookings came, and how many day partitions they touch.
+
+    That tells how long a grace period has to be, and why loads leave small files. Returns one row per
+    load and band of days.
+    """
     return quality.arrival_lags(read_extract(spark, data_dir, "bookings"))
 
 
@@ -99,12 +114,20 @@ FROM bookings WHERE isfinite(price) AND isfinite(total) AND abs(difference) > 0.
 
 
 def total_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings whose total is not price times nights."""
+    """List the bookings whose total is not price times nights, before they distort revenue.
+
+    Returns each with the expected total, the difference, and a ``finding``: impossible nights, a
+    refund, or billed under or over.
+    """
     return quality.total_mismatches(read_extract(spark, data_dir, "bookings"))
 
 
 def hotel_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every spelling of a hotel's name in a place the spelling that is booked most."""
+    """Group the spellings of each hotel's name, which otherwise split its revenue.
+
+    Names of one place belong together if they differ in case, in spaces or by a chain of single typos.
+    Returns every place and name with its cluster's most booked spelling and size.
+    """
     return name_clusters(read_extract(spark, data_dir, "bookings"))
 
 

@@ -22,7 +22,11 @@ FROM dated JOIN sizes USING (cohort_month) GROUP BY ALL
 
 
 def guest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new guests book again in later months, and what they spend."""
+    """Follow each month's new guests, to see how many come back and what they spend.
+
+    Returns one row per cohort and month since its start: the active guests, the cohort's size and the
+    revenue.
+    """
     return guests.cohorts(read_extract(spark, data_dir, "bookings"))
 
 
@@ -43,12 +47,20 @@ GROUP BY ALL
 
 
 def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each guest's overlapping and back-to-back stays as trips, with length, places and spend."""
+    """Join each guest's overlapping and back-to-back stays into trips.
+
+    A tour through three towns is three bookings but one journey. Returns one row per trip, with its
+    dates, stays, places and spend.
+    """
     return guests.trips(read_extract(spark, data_dir, "bookings"))
 
 
 def approx_monthly_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches, extend them with the new loads, and estimate guests per month."""
+    """Estimate the distinct guests per place and month from small daily sketches.
+
+    A new load only extends the sketches, so old bookings are never read again. Returns per place and
+    month the exact number of rows and the estimated guests.
+    """
     with Workspace(spark, data_dir) as work:
         sketches = work.table("guest_sketches", "month_key")
         for loads in past_and_new(work.extract("bookings")):
@@ -72,5 +84,9 @@ FROM links LEFT JOIN traced USING (travel_code)
 
 
 def rebooking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every rebooking back to the original booking."""
+    """Trace every rebooking back to the original booking, so that a stay is not counted as several.
+
+    Returns one row per rebooking: its ``root_code`` and the number of links to it, or that the links
+    run into a loop.
+    """
     return rebooking_roots(read_extract(spark, data_dir, "booking_changes"))

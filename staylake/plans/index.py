@@ -28,3 +28,11 @@ def all_plans() -> dict[str, Plan]:
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         found |= plans_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
+
+
+def find_plan(name: str) -> Plan:
+    """The plan of that name; an error that lists the others if there is none."""
+    known = all_plans()
+    if name not in known:
+        raise ValueError(f"no plan {name!r}; there are: {', '.join(known)}")
+    return known[name]

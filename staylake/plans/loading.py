@@ -29,7 +29,11 @@ DELIVERED_TEXT_SQL = f"SELECT file_id, {RAW_FIELDS} FROM ({delivered_fields(CSV_
 
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered files as text columns, each file by its own header."""
+    """Read the delivered files as text columns, each file by its own header.
+
+    Senders order their columns differently, and guessing types would lose leading zeros. Returns one
+    row per data line, with its ``file_id``; empty and missing fields are null.
+    """
     with Workspace(spark, data_dir) as work:
         delivered = work.path("delivered")
         dialect = restore_files(work.extract("booking_lines"), delivered)
@@ -41,7 +45,11 @@ TYPED_EXPORT_SQL = EXPORTED_BOOKINGS
 
 
 def type_raw_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show an export as the loaders would type it, without writing anything."""
+    """Show an export as the loaders would type it, without writing anything.
+
+    This is the dry run before a load. Returns one booking per row of the export, with null for each
+    value that cannot be read.
+    """
     return type_bookings(read_extract(spark, data_dir, "bookings_raw"))
 
 
@@ -49,30 +57,42 @@ BOOKINGS_AND_DELIVERIES_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings UNION ALL
 
 
 def load_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the delivered files to the booking table and return that table."""
+    """Type the delivered CSV files and append them to the booking table.
+
+    This is the everyday load. It drops no line for a bad value, and loading a file twice adds it twice.
+    Returns the table: the earlier bookings and the delivered ones.
+    """
     with Workspace(spark, data_dir) as work:
         delivered, table = work.path("delivered"), work.holding_bookings(work.table("bookings"))
         dialect = restore_files(work.extract("booking_lines"), delivered)
         loading.append_csv(delivered, table, dialect)
-        return table.read()
+        return work.result(table)
 
 
 def load_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the booking table with the full export and return that table."""
+    """Replace the managed booking table with a full CSV export.
+
+    This starts the table afresh from its source system: days that the export lacks go too. Returns the
+    table, with one booking per row of the export.
+    """
     with Workspace(spark, data_dir) as work:
         export, table = work.path("export"), work.holding_bookings(work.table("bookings"))
         dialect = write_csv(work.extract("bookings_raw"), export)
         loading.overwrite_from_csv(export, table, dialect)
-        return table.read()
+        return work.result(table)
 
 
 def load_csv_external_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the full export into a folder, publish it and return it as read by name."""
+    """Load a full CSV export into a folder and publish that for other engines.
+
+    The folder is registered as an external table and gets a file manifest, which later writes keep
+    current. Returns the bookings as read by the table's name.
+    """
     with Workspace(spark, data_dir) as work:
         export, table = work.path("export"), work.table("bookings")
         dialect = write_csv(work.extract("bookings_raw"), export)
         loading.publish_external(export, work.folder("published"), table, dialect)
-        return table.read()
+        return work.result(table)
 
 
 RELOADED_DAYS_SQL = f"""
@@ -84,7 +104,11 @@ UNION ALL SELECT * FROM delivered
 
 
 def overwrite_delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the days that the deliveries hold and return the whole folder."""
+    """Reload only the days that the deliveries hold.
+
+    A sender can thus restate a few days without the cost of a full load; the files of all other days
+    stay untouched. Returns all bookings of the folder.
+    """
     with Workspace(spark, data_dir) as work:
         delivered, folder = work.path("delivered"), work.holding_bookings(work.folder("bookings"))
         dialect = restore_files(work.extract("booking_lines"), delivered)
@@ -100,7 +124,11 @@ SELECT *, {names_where(_FAILS)} AS failed_columns FROM bookings_raw WHERE failed
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export's fully readable rows and return the others, with their failing fields."""
+    """Load the export's fully readable rows and set the others aside.
+
+    Use this where a silent null would do more harm than a missing booking. Returns the quarantine: each
+    rejected row as it came, with the names of its ``failed_columns``.
+    """
     with Workspace(spark, data_dir) as work:
         quarantine = work.folder("quarantine", partition_column=None)
         loading.load_readable(work.extract("bookings_raw"), work.table("bookings"), quarantine)
@@ -164,7 +192,11 @@ FROM files
 
 
 def load_deliveries_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries, skipping files that were sent again, and return the ledger."""
+    """Load the deliveries, skipping files whose content was delivered before.
+
+    A ledger of handled files makes it safe to run this again, also after a failure. Returns the ledger:
+    per file, the earlier file that it repeats or the number of rows loaded from it.
+    """
     with Workspace(spark, data_dir) as work:
         ledger = work.folder("ledger", partition_column=None)
         loading.load_once(work.extract("booking_lines"), work.table("bookings"), ledger)
@@ -181,7 +213,11 @@ QUALIFY row_number() OVER (PARTITION BY travel_code ORDER BY file_id, line_no) =
 
 
 def append_new_bookings_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered bookings whose code is new to the table, and return them."""
+    """Add only those delivered bookings whose travel code the table lacks.
+
+    This suits deliveries that overlap earlier ones. Of several lines with one code the first counts,
+    and a line without a readable code is skipped. Returns the added bookings.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.holding_bookings(work.table("bookings"))
         return loading.append_new_codes(work.extract("booking_lines"), table)
@@ -196,25 +232,33 @@ GROUP BY channel
 
 
 def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append deliveries that have gained a ``channel`` and count the table's rows by it."""
+    """Append deliveries that have gained a ``channel`` column, widening the table.
+
+    No old file is rewritten; its rows read as null in the new column. Returns the table's number of
+    rows per channel.
+    """
     with Workspace(spark, data_dir) as work:
         delivered, table = work.path("delivered"), work.holding_bookings(work.table("bookings"))
         dialect = restore_files(work.extract("booking_lines"), delivered)
         loading.append_csv(delivered, table, dialect, new_columns=["channel"])
-        return table.read().groupBy("channel").agg(F.count("*").alias("row_count"))
+        return work.result(table).groupBy("channel").agg(F.count("*").alias("row_count"))
 
 
 TYPED_DELIVERIES_SQL = DELIVERED_BOOKINGS
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the deliveries land in two waves, with the stream stopped between; return the table."""
+    """Watch a landing folder and load each CSV file exactly once.
+
+    Bookings then reach the table without anyone starting a load. Here the files land in two waves, the
+    second while the stream is stopped. Returns the table.
+    """
     with Workspace(spark, data_dir) as work:
         landing, table = LandingFolder(spark, work.path("landing")), work.table("bookings")
         for wave in earlier_and_later(work.extract("booking_lines"), "file_id"):
             dialect = restore_files(wave, landing.location)
             finish(start_csv_ingest(work.subscribe(landing, "bookings"), table, dialect))
-        return table.read().select(BOOKING_COLUMNS)
+        return work.result(table).select(BOOKING_COLUMNS)
 
 
 def _two_decimals(amount: str) -> str:
@@ -232,7 +276,11 @@ FROM bookings
 
 
 def export_bookings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the bookings as CSV files and return the fields that those hold."""
+    """Export the bookings as CSV files in the layout that the loaders read.
+
+    This hands the table to systems that know only CSV. Amounts are written to the cent. Returns the
+    fields of the files, as text.
+    """
     with Workspace(spark, data_dir) as work:
         export = work.path("export")
         dialect = loading.export_csv(work.extract("bookings"), export)

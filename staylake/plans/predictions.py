@@ -20,13 +20,20 @@ HELD_OUT_FROM = date(2021, 9, 1)
 
 
 def forecast_hotel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each established hotel's daily revenue for the four weeks after the learning period."""
+    """Forecast each established hotel's daily revenue for the four weeks after the learning period.
+
+    Later bookings play no part, so they can be used to judge the forecast. Returns one row per hotel
+    and date.
+    """
     bookings = read_extract(spark, data_dir, "bookings")
     return forecast_revenue(bookings, FORECAST_LEARNS_FROM, FORECAST_LEARNS_TO)
 
 
 def predict_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out bookings, each with the price that the earlier ones suggest."""
+    """Learn the usual nightly price from hotel, place and date, to fill in and check new prices.
+
+    Returns the bookings from ``HELD_OUT_FROM`` on, each with the price that the earlier ones suggest.
+    """
     bookings, day = read_extract(spark, data_dir, "bookings"), F.col("booking_date")
     bookings = bookings.select("travel_code", "hotel_name", "place", "booking_date", "price")
     model = fit_price_model(bookings.where(day < HELD_OUT_FROM))
@@ -34,18 +41,30 @@ def predict_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings of the new loads, with their risk of being cancelled and whether they were."""
+    """Learn from past cancellations how much of the newly booked revenue may not come.
+
+    Returns one row per booking of the new loads: its ``risk``, a probability, and whether it was in
+    fact cancelled.
+    """
     bookings, changes = (read_extract(spark, data_dir, n) for n in ("bookings", "booking_changes"))
     past, new = past_and_new(materialize(labelled_bookings(bookings, changes)))
     return predict_risk(fit_risk_model(past), new).select("travel_code", "cancelled", "risk")
 
 
 def guest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of guests, by how often, how long and at what price they stay."""
+    """Group the guests into five segments by how often, how long and at what price they stay.
+
+    Offers can then be made per segment. Returns one row per guest, with these three habits and the
+    segment's number.
+    """
     return segment_guests(read_extract(spark, data_dir, "bookings"))
 
 
 def recommend_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hotels for each guest, learned from the bookings before the held-out period."""
+    """Recommend to each guest five hotels that are new to them and that similar guests booked.
+
+    Only bookings before ``HELD_OUT_FROM`` are used, so the later ones can judge the advice. Returns one
+    row per guest and position.
+    """
     bookings = read_extract(spark, data_dir, "bookings")
     return recommend(bookings.where(F.col("booking_date") < HELD_OUT_FROM))

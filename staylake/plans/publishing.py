@@ -24,7 +24,11 @@ GROUP BY stage, day_key
 
 
 def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per day of an external table: when registered, refreshed, and registered anew."""
+    """Expose an existing folder of bookings by name, without copying or deleting a file.
+
+    The catalog does not see days that others add until it is refreshed. Returns the rows per day that
+    the name shows at each ``stage``: registered, refreshed after more loads, and registered anew.
+    """
     with Workspace(spark, data_dir) as work:
         folder, table = work.folder("bookings"), work.table("bookings")
         past, new = (part.select(BOOKING_COLUMNS) for part in past_and_new(work.extract("bookings")))
@@ -49,7 +53,10 @@ DAY_TOTALS_SQL = f"SELECT day_key, count(*) AS row_count, {TOTAL} AS total FROM
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the booking table's manifest; return per day its files and what these hold."""
+    """List each day's data files, so that engines like Trino can read the table without Spark.
+
+    Returns per day the number of listed files, and the rows and revenue found by reading only those.
+    """
     with Workspace(spark, data_dir) as work:
         folder = work.holding_bookings(work.folder("bookings"))
         write_manifest(folder)
@@ -66,7 +73,11 @@ GROUP BY auto_refresh, day_key
 
 
 def auto_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day a manifest covers after an append, with automatic refresh on and off."""
+    """Show what the table property for automatic manifest refresh does.
+
+    Two tables get the same append, one with the property and one without, whose manifest then misses
+    the new rows. Returns per table and day the rows in the table and those that its manifest covers.
+    """
     with Workspace(spark, data_dir) as work:
         past, new = (part.select(BOOKING_COLUMNS) for part in past_and_new(work.extract("bookings")))
 
@@ -94,7 +105,11 @@ FROM (SELECT load_no, count(*) AS num_rows FROM bookings GROUP BY load_no)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bookings load by load and return the table's history, newest first."""
+    """Write the bookings load by load and list the table's writes, newest first.
+
+    The history lies with the table and tells when it changed and by how much. Returns one row per
+    write: its version, time and mode, the rows written and the table's size afterwards.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.folder("bookings")
         for load in loads_in_order(work.extract("bookings")):

@@ -24,7 +24,11 @@ RECENT_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE day_key > {P
 
 
 def read_path_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the booking folder by location, show its writes and return the recent days."""
+    """Open the booking folder by its location, without any catalog.
+
+    Prints the latest writes, which show how fresh the data is, and a preview. Returns the bookings
+    after ``PATH_READ_AFTER``; no file of an earlier day is opened.
+    """
     with Workspace(spark, data_dir) as work, redirect_stdout(sys.stderr):
         folder = work.holding_bookings(work.folder("bookings"))
         return reading.show_after_day(folder, PATH_READ_AFTER, with_history=True)
@@ -34,7 +38,11 @@ CATALOG_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE day_key > {
 
 
 def read_catalog_after_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the booking table by name and return the days after the standing bound."""
+    """Open the booking table by name, leaving its schema and location to the catalog.
+
+    Prints a preview. Returns the bookings after ``CATALOG_READ_AFTER``; no file of an earlier day is
+    opened.
+    """
     with Workspace(spark, data_dir) as work, redirect_stdout(sys.stderr):
         table = work.holding_bookings(work.table("bookings"))
         return reading.show_after_day(table, CATALOG_READ_AFTER)
@@ -44,18 +52,26 @@ COPIED_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE day_key > {C
 
 
 def copy_bookings_after_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the days after the standing bound to a second table and return that."""
+    """Copy the days after ``COPY_AFTER`` to a managed table of their own.
+
+    This gives a team a fixed slice to work on while the source goes on changing. The copy replaces
+    whatever its table held. Returns the copied bookings.
+    """
     with Workspace(spark, data_dir) as work:
         source, target = work.table("bookings"), work.table(f"bookings_after_{COPY_AFTER}")
         reading.copy_after_day(work.holding_bookings(source), target, COPY_AFTER)
-        return target.read()
+        return work.result(target)
 
 
 DIMENSION_SQL = "SELECT * FROM part"
 
 
 def read_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ``part`` dimension, knowing only the storage root and its name."""
+    """Read the ``part`` dimension, knowing only the storage root and its name.
+
+    Names and types come from the files, so any table that another team publishes can be read this way.
+    Prints a preview and returns all rows.
+    """
     with redirect_stdout(sys.stderr):
         return reading.show_stored(spark, data_dir, scans.extract_entry("part"))
 
@@ -71,7 +87,11 @@ FROM (SELECT {BOOKING_FIELDS} FROM bookings ORDER BY ALL NULLS LAST LIMIT 10)
 
 
 def preview_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ten bookings on every run, with long text cut short."""
+    """Show the same ten bookings on every run, with long text cut short.
+
+    Unlike Spark's ``show``, the result does not depend on file order, so two previews can be compared.
+    Returns the first rows by all columns.
+    """
     return preview(scans.read_extract(spark, data_dir, "bookings").select(BOOKING_COLUMNS))
 
 
@@ -89,7 +109,11 @@ SELECT unnest(['batch', 'stream']) AS source_kind, * FROM ({_place_summary("book
 
 
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one SQL text, a summary per place, over the bookings as a table and as a stream."""
+    """Run one SQL text over the bookings as a table and as a stream.
+
+    A query can thus be tried on the table before it runs for good. This one counts rows, nights and
+    revenue per place. Returns both results, told apart by ``source_kind``.
+    """
     with Workspace(spark, data_dir) as work:
         view, sql = work.name, _place_summary(work.name)
         source, result = work.folder("bookings", None), work.folder("summary", None)

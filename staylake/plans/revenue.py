@@ -18,7 +18,11 @@ FROM ({EXPORTED_BOOKINGS}) WHERE {IS_SERVED} GROUP BY ALL
 
 
 def csv_revenue_four_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw fields of an export to revenue per hotel and day in the served places."""
+    """Go from the raw fields of an export to revenue per hotel and day in the served places.
+
+    This is the whole chain as one batch, with no table in between: for a one-off answer, or to check
+    the streams against. Returns one row per hotel and date.
+    """
     raw = read_extract(spark, data_dir, "bookings_raw")
     return revenue.daily_revenue(type_bookings(in_places(raw)))
 
@@ -29,7 +33,11 @@ SELECT hotel_name, booking_date, day_key, {TOTAL} AS total FROM bookings GROUP B
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per hotel and day over all places."""
+    """Sum the revenue per hotel and day over all places.
+
+    It is the same sum that the streams keep, so it can rebuild or check their table. A chain's places
+    fall together, and null keys form groups.
+    """
     return revenue.daily_revenue(read_extract(spark, data_dir, "bookings"))
 
 
@@ -40,7 +48,10 @@ FROM bookings WHERE {IS_SERVED} GROUP BY hotel_name, booking_date, day_key
 
 
 def serving_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the snapshot feed has to publish once it has caught up, computed as a batch."""
+    """Compute as a batch what the snapshot feed has to publish once it has caught up.
+
+    Returns the revenue per hotel and date in the served places, to check a snapshot against.
+    """
     return revenue.serving_revenue(in_places(read_extract(spark, data_dir, "bookings")))
 
 
@@ -52,7 +63,11 @@ FROM bookings GROUP BY hotel_name, booking_date HAVING late_rows BETWEEN 1 AND c
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue figures of the settled loads that later loads have added to."""
+    """List the revenue figures that late bookings have touched since load ``SETTLED_LOAD``.
+
+    These are the ones that an earlier report may have wrong. Returns per hotel and date the number of
+    late rows and the total before and after.
+    """
     return revenue.restatements(read_extract(spark, data_dir, "bookings"), SETTLED_LOAD)
 
 
@@ -67,7 +82,11 @@ GROUP BY ROLLUP (place, hotel_name, month_start)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by place, hotel and month, with subtotals and a grand total."""
+    """Report revenue by place, hotel and month, with subtotals and a grand total.
+
+    Distinct guests cannot be added up, so each level counts its own. Returns the rows of all four
+    levels, told apart by ``grain``.
+    """
     return revenue.rollup(read_extract(spark, data_dir, "bookings"))
 
 
@@ -93,7 +112,11 @@ FROM hotels WINDOW market AS (PARTITION BY place, month_start) QUALIFY position
 
 
 def top_hotels_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three hotels with the most revenue in each place and month, with their market share."""
+    """Rank the three hotels with the most revenue in each place and month.
+
+    Revenue is summed in whole cents, so that rounding cannot decide a rank. Returns each with its
+    position and its share of that market.
+    """
     return revenue.top_hotels(read_extract(spark, data_dir, "bookings"))
 
 
@@ -112,7 +135,11 @@ FROM days WINDOW hotel AS (PARTITION BY hotel_name ORDER BY booking_date)
 
 
 def rolling_hotel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hotel's daily revenue with its trailing week, the week before and the month so far."""
+    """Give each hotel's daily revenue with its trailing week, the week before and the month so far.
+
+    Whole weeks even out the weekday rhythm that hides a trend. Returns one row per hotel and date with
+    bookings; the periods go by the calendar, not by rows.
+    """
     return revenue.rolling_revenue(read_extract(spark, data_dir, "bookings"))
 
 
@@ -131,7 +158,11 @@ FROM nights GROUP BY hotel_name, night
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rooms occupied and revenue earned per hotel and night."""
+    """Spread each stay over its nights.
+
+    Daily revenue books a whole stay on its first night, whereas a hotel earns it night by night.
+    Returns per hotel and night the rooms taken, the arrivals and the cents earned.
+    """
     return revenue.nightly_occupancy(read_extract(spark, data_dir, "bookings"))
 
 
@@ -148,12 +179,20 @@ FROM centred QUALIFY spread_cents > 0 AND abs(revenue_cents - median_cents) > 6
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a hotel's revenue lies far from its usual level."""
+    """Flag the days on which a hotel's revenue lies far from its usual level.
+
+    Level and spread are medians, which the outliers themselves cannot move. Returns each such day with
+    its revenue and the hotel's median and spread, in cents.
+    """
     return revenue.anomalies(read_extract(spark, data_dir, "bookings"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper quantiles of the nightly price in each place."""
+    """Estimate the median and upper quantiles of the nightly price in each place.
+
+    Exact ones would need all of a place's prices in one task. Returns per place its number of rows and
+    the prices at 50, 90 and 99%.
+    """
     return prices.price_quantiles(read_extract(spark, data_dir, "bookings"))
 
 
@@ -177,5 +216,9 @@ SELECT month_start, row_count, 100 * exp(effect) AS price_index FROM sweep_10
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly price index that is not moved by which hotels happen to be booked."""
+    """Compute a monthly price index that is not moved by which hotels happen to be booked.
+
+    The mean price also rises when guests merely choose dearer hotels. Returns one row per month, where
+    100 is the hotels' usual level.
+    """
     return prices.price_index(read_extract(spark, data_dir, "bookings"))

@@ -14,6 +14,7 @@ SENT_MS = "CASE WHEN length(sent_epoch::VARCHAR) > 10 THEN sent_epoch ELSE sent_
 
 
 def day_key_of(date: str) -> str:
+    """The date as the number yyyyMMdd."""
     return f"strftime({date}, '%Y%m%d')::INTEGER"
 
 

@@ -28,7 +28,10 @@ GROUP BY hotel_name, booking_date, update_ms QUALIFY recency <= 7
 
 
 def latest_served_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard shows: each hotel's seven most recent dates in the newest snapshot."""
+    """Read what the dashboard shows: each hotel's seven most recent dates in the newest snapshot.
+
+    Returns one row per hotel and date, with ``recency`` 1 for the latest.
+    """
     return snapshots.latest_revenue(read_extract(spark, data_dir, "revenue_snapshots"))
 
 
@@ -48,7 +51,11 @@ WHERE change_kind <> 'changed' OR o.total IS DISTINCT FROM n.total
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each snapshot added, changed or removed."""
+    """Turn the series of whole snapshots into a feed of changes.
+
+    Consumers then need to handle only the few figures that moved. Returns one row per snapshot and
+    figure that was added, changed or removed, with its old and new total.
+    """
     return snapshots.change_feed(read_extract(spark, data_dir, "revenue_snapshots"))
 
 
@@ -64,7 +71,11 @@ GROUP BY hotel_name, booking_date, total, run
 
 
 def snapshot_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From when to when each revenue figure was served with the same total."""
+    """Compress the snapshots into intervals that tell what was being served at any moment.
+
+    Returns one row per figure and unbroken run of snapshots with the same total. ``valid_to_ms`` is
+    exclusive, and null while the run lasts.
+    """
     return snapshots.validity_intervals(read_extract(spark, data_dir, "revenue_snapshots"))
 
 
@@ -81,5 +92,9 @@ FROM revenue_snapshots LEFT JOIN lost USING (update_ms) GROUP BY update_ms
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot: the pause before it, replayed rows, lost figures and over-long names."""
+    """Audit the snapshots for the traces that a faulty feed leaves.
+
+    Returns one row per snapshot: the pause before it, its replayed rows, the figures that it lost, and
+    its names that are too long for the database.
+    """
     return snapshots.health(read_extract(spark, data_dir, "revenue_snapshots"))

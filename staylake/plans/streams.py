@@ -16,7 +16,7 @@ from staylake.plans.shared_sql import (
     TOTAL,
 )
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, earlier_and_later, past_and_new
-from staylake.schemas import BOOKING_COLUMNS, REVENUE_KEY
+from staylake.schemas import BOOKING_COLUMNS, REVENUE_COLUMNS, REVENUE_KEY
 from staylake.streaming import finish, revenue, routing, watching
 from staylake.streaming.revenue import DATE, MONTH
 
@@ -24,11 +24,13 @@ SERVED_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE {IS_SERVED}"
 
 
 def stream_filter_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the bookings of the served places to a second table and return that."""
+    """Follow the booking table and append the bookings of the served places to a second table.
+
+    The revenue streams read that table, and so never see the other places. Returns the second table.
+    """
     with Workspace(spark, data_dir) as work:
         target = work.table("served_bookings")
-        parts = (part.select(BOOKING_COLUMNS) for part in past_and_new(work.extract("bookings")))
-        for bookings in work.arrivals(parts):
+        for bookings in work.two_arrivals(work.extract("bookings"), BOOKING_COLUMNS):
             finish(routing.start_place_filter(bookings, target))
         return target.read()
 
@@ -40,12 +42,16 @@ FROM bookings WHERE {IS_SERVED} GROUP BY ALL
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of revenue per hotel and day from the served bookings and return it."""
+    """Keep a table of revenue per hotel and day up to date from the served bookings.
+
+    Each batch replaces the table with the whole running result, in which a late booking counts however
+    old its date. Returns that table.
+    """
     with Workspace(spark, data_dir) as work:
         target = work.table("daily_revenue")
-        for bookings in work.arrivals(past_and_new(in_places(work.extract("bookings")))):
+        for bookings in work.two_arrivals(in_places(work.extract("bookings")), REVENUE_COLUMNS):
             finish(revenue.start_daily_revenue(bookings, target))
-        return target.read().select(*REVENUE_KEY, "day_key", "total")
+        return work.result(target).select(REVENUE_COLUMNS)
 
 
 DISTINCT_REVENUE_SQL = f"""
@@ -55,10 +61,14 @@ FROM (SELECT DISTINCT {BOOKING_FIELDS} FROM bookings) GROUP BY ALL
 
 
 def stream_dedupe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue in which re-sent bookings count once and return it."""
+    """Keep running revenue in which a re-sent booking counts once.
+
+    Senders repeat rows, sometimes weeks later, which would inflate the plain sums. Returns the number
+    of distinct bookings and their revenue per hotel and date.
+    """
     with Workspace(spark, data_dir) as work:
         seen, target = work.folder("seen", DATE), work.table("revenue", MONTH)
-        for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
+        for bookings in work.two_arrivals(work.extract("bookings"), BOOKING_COLUMNS):
             finish(revenue.start_distinct_revenue(bookings, seen, target))
         return target.read().drop(MONTH)
 
@@ -70,7 +80,11 @@ FROM ({CORRECTED_BOOKINGS}) GROUP BY ALL
 
 
 def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue right while the changes stream in and return it."""
+    """Keep revenue right while corrections and cancellations stream in, in any order.
+
+    The booking table itself stays as it is, so other streams can go on following it. Returns the rows
+    and revenue of each hotel and date that still has bookings.
+    """
     with Workspace(spark, data_dir) as work:
         bookings, change_log = work.extract("bookings"), work.folder("change_log", None)
         target = work.table("net_revenue", MONTH)
@@ -92,7 +106,11 @@ GROUP BY place, week_start
 
 
 def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue per place and week, diverting late bookings, and return it."""
+    """Keep revenue per place and week, closing each week after a grace period.
+
+    Late bookings leave a closed week's figure as it was reported and are copied to a side table.
+    Returns per place and week the rows and revenue that were on time and late.
+    """
     with Workspace(spark, data_dir) as work:
         target, late = work.table("weekly_revenue", MONTH), work.table("late_bookings", None)
         for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
@@ -107,10 +125,14 @@ FROM bookings LEFT JOIN places USING (place)
 
 
 def stream_route_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the bookings into one output per sales area and return all outputs."""
+    """Split the booking stream into one output per sales area.
+
+    The table of places decides, so a new place needs no new code; unknown places go to "unrouted".
+    Returns the bookings of all outputs, each with its ``area_name``.
+    """
     with Workspace(spark, data_dir) as work:
         places, outputs = work.extract("places"), work.folder("areas", routing.AREA_PARTITION)
-        for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
+        for bookings in work.two_arrivals(work.extract("bookings"), BOOKING_COLUMNS):
             finish(routing.start_area_routing(bookings, places, outputs))
         return outputs.read().select("area_name", *BOOKING_COLUMNS)
 
@@ -127,10 +149,14 @@ WHERE cents >= milestone_cents GROUP BY hotel_name, milestone_cents
 
 
 def stream_revenue_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notify when a hotel first reaches each revenue milestone and return the outbox."""
+    """Notify once when a hotel's running revenue first reaches each milestone.
+
+    Notifications go to an outbox table from which a queue or mailer can take them; neither a refund nor
+    a restart repeats one. Returns the outbox.
+    """
     with Workspace(spark, data_dir) as work:
         outbox = work.table("outbox", None)
-        for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
+        for bookings in work.two_arrivals(work.extract("bookings"), ["hotel_name", "total", "load_no"]):
             finish(watching.start_milestones(bookings, outbox))
         return outbox.read().select("hotel_name", "milestone_cents", "load_no", "running_cents")
 
@@ -143,10 +169,14 @@ FROM bookings GROUP BY ALL
 
 
 def stream_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the past as a batch, let a stream add the new loads, and return the result."""
+    """Sum the past as a batch, then let a stream add the later loads.
+
+    A new stream thus need not work through years of history or keep it in its state. Returns per hotel
+    and date the rows from each phase and the revenue of both.
+    """
     with Workspace(spark, data_dir) as work:
         target = work.folder("revenue", MONTH)
-        past, new = past_and_new(work.extract("bookings"))
+        past, new = past_and_new(work.extract("bookings").select(*REVENUE_KEY, "total", "load_no"))
         arrivals = work.arrivals([past, *earlier_and_later(new, "load_no")])
         revenue.backfill_revenue(next(arrivals), target)
         for bookings in arrivals:
@@ -155,9 +185,13 @@ def stream_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the hotels with at least 1% of the bookings and return the final report."""
+    """Track the hotels with at least 1% of the bookings, in memory of a fixed size.
+
+    These are the keys that unbalance other jobs, and a sudden one points to a faulty sender. Returns
+    each with its estimated rows and the exact number of all rows.
+    """
     with Workspace(spark, data_dir) as work:
         report = work.folder("heavy_hotels", None)
-        for bookings in work.arrivals(past_and_new(work.extract("bookings"))):
+        for bookings in work.two_arrivals(work.extract("bookings"), ["hotel_name"]):
             finish(watching.start_heavy_hotels(bookings, report))
         return report.read()

@@ -25,7 +25,11 @@ FROM booking_changes
 
 
 def normalize_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each change was sent, from a number that may be in seconds or milliseconds."""
+    """Turn the send times of changes, some in seconds and some in milliseconds, into instants.
+
+    Compared as plain numbers, they would put the changes in the wrong order. Returns each change with
+    the detected unit and ``sent_at``, which is null outside the years 1 to 9999.
+    """
     epoch = F.col("sent_epoch")
     return read_extract(spark, data_dir, "booking_changes").select(
         "change_id",
@@ -50,7 +54,11 @@ FROM clocks
 
 
 def format_epoch_iso(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each change was sent, as ISO text in UTC and in its place's zone, and as a local day."""
+    """Write the send times of changes as ISO text, for logs and for other systems.
+
+    Returns each change with its time in UTC and in the zone of its place, and the local day as
+    yyyyMMdd. An unknown place counts as UTC.
+    """
     changes = read_extract(spark, data_dir, "booking_changes")
     sent_at, zone = F.col("sent_at"), F.col("time_zone")
     return (
@@ -78,6 +86,10 @@ GROUP BY time_zone, local_date
 
 
 def local_day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The local days on which bookings came in, with their bounds and numbers of bookings."""
+    """Count the bookings that came in on each local day of each place's time zone.
+
+    A local day need not last 24 hours or start at midnight. Returns one row per zone and date, with the
+    instants at which that day and the next began.
+    """
     bookings, places = (read_extract(spark, data_dir, name) for name in ("bookings", "places"))
     return arrivals_per_local_day(bookings, places)

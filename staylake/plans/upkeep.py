@@ -27,7 +27,11 @@ FROM bookings GROUP BY {BOOKING_FIELDS}
 
 
 def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each booking once, with its first arrival and its number of copies; return that table."""
+    """Store each booking once, removing the copies that repeated loads have left.
+
+    Only rows that agree in all booking columns are copies; a shared travel code is not enough. Returns
+    the stored bookings, each with its first arrival and its number of ``copies``.
+    """
     with Workspace(spark, data_dir) as work:
         table, distinct = work.folder("bookings"), collapse_copies(work.extract("bookings"))
         table.overwrite(distinct)
@@ -38,11 +42,15 @@ CORRECTED_BOOKINGS_SQL = CORRECTED_BOOKINGS
 
 
 def merge_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge corrections and cancellations into the booking table and return it."""
+    """Merge corrections, new bookings and cancellations into the booking table.
+
+    For each travel code the change that was sent last wins, so changes may come twice or out of order.
+    Only the affected days are rewritten. Returns the table.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.holding_bookings(work.table("bookings"))
         upkeep.merge_changes(table, work.extract("booking_changes"))
-        return table.read()
+        return work.result(table)
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         table, change_log = work.holding_bookings(work.table("bookings")), work.folder("change_log", None)
         for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
             finish(start_change_merge(changes, change_log, table))
-        return table.read()
+        return work.result(table)
 
 
 BOOKINGS_AFTER_ERASURE_SQL = f"""
@@ -65,12 +73,16 @@ ANTI JOIN (SELECT user_code FROM booking_changes WHERE change_type = 'forget') U
 
 
 def erase_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the guests who asked for it from a published booking table and return it."""
+    """Erase the guests who asked to be forgotten from a published booking table.
+
+    Their rows must be gone from the files, not just hidden, so the affected days are rewritten and the
+    manifest with them. Returns the table.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.holding_bookings(work.table("bookings"))
         table.set_auto_manifest(True)
         upkeep.erase_forgotten(table, work.extract("booking_changes"))
-        return table.read()
+        return work.result(table)
 
 
 def _append_each_load(bookings: DataFrame, table: Table) -> None:
@@ -79,7 +91,11 @@ def _append_each_load(bookings: DataFrame, table: Table) -> None:
 
 
 def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append load by load, then compact; return each day's files before and after, and its totals."""
+    """Merge the small files that appends leave in each day, which slow down every read.
+
+    The table is built load by load and then compacted. Returns per day the number of files before and
+    after, and the rows and revenue, which must not have changed.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.folder("bookings")
 
@@ -97,12 +113,16 @@ BOOKINGS_WITHOUT_BAD_LOAD_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE lo
 
 
 def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append load by load, take one of them back and return the table."""
+    """Take load ``BAD_LOAD`` back out of the table, keeping the loads before and after it.
+
+    Only the days that it touched are rewritten, and the history records the rollback. Returns the
+    table.
+    """
     with Workspace(spark, data_dir) as work:
         table = work.table("bookings")
         _append_each_load(work.extract("bookings"), table)
         upkeep.roll_back(table, BAD_LOAD)
-        return table.read().select(BOOKING_COLUMNS)
+        return work.result(table).select(BOOKING_COLUMNS)
 
 
 TIER_TOTALS_SQL = f"""
@@ -114,7 +134,11 @@ FROM bookings GROUP BY tier, partition_key
 
 
 def archive_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move old days to a monthly archive and return the totals of every partition of both tiers."""
+    """Move the days through ``ARCHIVE_THROUGH`` to an archive that is partitioned by month.
+
+    That keeps the live table small. An interrupted move can simply be run again. Returns the rows and
+    revenue of every partition of both tiers.
+    """
 
     def tier(name: str, table: Table) -> DataFrame:
         totals = partition_totals(table.read(), table.partition_column)

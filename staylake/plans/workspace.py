@@ -1,6 +1,6 @@
 """The private folder, catalog database and serving database in which a plan runs."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import cached_property
 from typing import Self
@@ -15,7 +15,7 @@ from staylake.scratch import Scratch
 from staylake.serving.database import Database
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.session import job_defaults, settings, split_sizes
-from staylake.sources.scans import read_extract
+from staylake.sources.scans import has_rows, read_extract
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table, ensure_database
 
@@ -78,21 +78,35 @@ class Workspace:
         return rows
 
     def path(self, *names: str) -> str:
+        """A location inside the workspace."""
         return files.join(self._scratch.location, *names)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows as they are now, whatever happens to their sources afterwards."""
         return self._scratch.keep(rows)
 
+    def result(self, table: CatalogTable) -> DataFrame:
+        """The table's rows, to be read after the ``with`` block.
+
+        Spark remembers the files of a catalog table, so they are listed now: under its own defaults
+        that takes a task for every day.
+        """
+        rows = table.read()
+        has_rows(rows)
+        return rows
+
     def table(self, name: str, partition_column: str | None = "day_key") -> CatalogTable:
+        """A managed table in the workspace's catalog database. Its first write creates it."""
         name, location = f"{self.name}.{name}", self.path("warehouse.db")
         return CatalogTable(self.spark, name, partition_column, database_location=location)
 
     def snapshot_table(self, name: str) -> SnapshotTable:
+        """A table of snapshots in the workspace's catalog database."""
         ensure_database(self.spark, self.name, self.path("warehouse.db"))
         return SnapshotTable(self.spark, f"{self.name}.{name}")
 
     def folder(self, name: str, partition_column: str | None = "day_key") -> FolderTable:
+        """A table in the workspace that no catalog knows."""
         return FolderTable(self.spark, self.path(name), partition_column)
 
     def holding_bookings[T: Table](self, table: T) -> T:
@@ -101,6 +115,7 @@ class Workspace:
         return table
 
     def subscribe(self, source: Source, name: str, **options) -> Subscription:
+        """A subscription with the checkpoint ``name``; asking again resumes from that."""
         return Subscription(source, self.path("checkpoints", name), **options)
 
     def arrivals(self, parts: Iterable[DataFrame]) -> Iterator[Subscription]:
@@ -110,6 +125,10 @@ class Workspace:
             source.append(part)
             yield self.subscribe(source, "arrivals")
 
+    def two_arrivals(self, bookings: DataFrame, columns: Sequence[str]) -> Iterator[Subscription]:
+        """The :meth:`arrivals` of the past and the new bookings, with the columns that a job reads."""
+        return self.arrivals(part.select(*columns) for part in past_and_new(bookings))
+
     @cached_property
     def database(self) -> Database:
         """The database named in ``spark.staylake.jdbc.url``, or else an embedded one."""

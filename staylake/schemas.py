@@ -34,6 +34,9 @@ BOOKING_COLUMNS = BOOKING_SCHEMA.fieldNames()
 # What identifies one revenue figure.
 REVENUE_KEY = ["hotel_name", "booking_date"]
 
+# The columns of daily revenue, and those of the bookings from which it is summed.
+REVENUE_COLUMNS = [*REVENUE_KEY, "day_key", "total"]
+
 # The places whose revenue is served, as they are spelt in clean bookings.
 SERVED_PLACES = ("Natal (RN)", "Sao Paulo (SP)", "Rio de Janeiro (RJ)", "Florianopolis (SC)")
 

@@ -38,6 +38,7 @@ class Transaction:
         self._statement = connection.createStatement()
 
     def execute(self, *statements: str) -> None:
+        """Run statements whose results do not matter."""
         for statement in statements:
             self._statement.execute(statement)
 
@@ -47,6 +48,7 @@ class Transaction:
         return [int(value) for value in values if value is not None]
 
     def ensure_schema(self, schema: str) -> None:
+        """Create the schema if it is missing."""
         if self._stored_name(schema) is None:
             self.execute(f"CREATE SCHEMA {schema}")
 
@@ -86,7 +88,7 @@ class Database:
         self.spark = spark
         self.url = url
         self.dialect = dialect_of(url)
-        self.properties = dict(properties or {})
+        self.properties = {**self.dialect.connection_properties, **(properties or {})}
         self.connections = connections
 
     @classmethod

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.instants import HOUR_MS, day_bounds, format_iso, utc_date
 
+# The table that dashboards read, and how long it keeps a snapshot.
 SERVING_TABLE = "total_revenue_per_hotel"
 RETENTION_HOURS = 24
 
@@ -21,18 +22,22 @@ class DayPartition:
 
     @classmethod
     def holding(cls, table: str, epoch_ms: int) -> "DayPartition":
+        """The partition to which an instant belongs."""
         return cls(table, utc_day(epoch_ms))
 
     @property
     def name(self) -> str:
+        """The table's name, followed by the day."""
         return f"{self.table}_{self.day:08d}"
 
     @property
     def start(self) -> datetime:
+        """The day's midnight, which belongs to it."""
         return datetime.strptime(f"{self.day:08d}", "%Y%m%d").replace(tzinfo=UTC)
 
     @property
     def end(self) -> datetime:
+        """The next midnight, which does not belong to the day."""
         return self.start + timedelta(days=1)
 
 

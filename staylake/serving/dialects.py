@@ -14,6 +14,7 @@ _DASHBOARD_INDEX = "(hotel_name, booking_date DESC)"
 
 
 def column_list(columns: Mapping[str, str]) -> str:
+    """Columns and their SQL types as they stand in ``CREATE TABLE``."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
@@ -25,18 +26,22 @@ class Dialect(ABC):
     text_type: str
     staging_table: str
     day_of_month: str
+    connection_properties: Mapping[str, str] = {}
 
     def revenue_columns(self) -> dict[str, str]:
         """The columns that :meth:`encode` gives a revenue figure."""
         return {"hotel_name": self.name_type, "booking_date": "DATE", "total": "DOUBLE PRECISION"}
 
     def snapshot_columns(self) -> dict[str, str]:
+        """The columns of the table of snapshots."""
         return {"update_time": f"{self.instant_type} NOT NULL"} | self.revenue_columns()
 
     def encode(self, revenue: DataFrame) -> DataFrame:
+        """Revenue figures in the form in which the database can store them."""
         return revenue
 
     def decode(self, stored: DataFrame) -> DataFrame:
+        """The reverse of :meth:`encode`."""
         return stored
 
     @abstractmethod
@@ -60,6 +65,8 @@ class PostgreSql(Dialect):
     text_type = "TEXT"
     staging_table = "UNLOGGED TABLE"
     day_of_month = "CAST(EXTRACT(DAY FROM {}) AS INTEGER)"
+    # Sends a batch of rows as one statement and not as one each.
+    connection_properties = {"reWriteBatchedInserts": "true"}
 
     def create_snapshot_table(self, table: str) -> list[str]:
         index = f"idx_{table.partition('.')[2]}"
@@ -145,6 +152,7 @@ class Derby(Dialect):
 
 
 def dialect_of(url: str) -> Dialect:
+    """The dialect of the database at a JDBC URL."""
     if url.startswith("jdbc:postgresql:"):
         return PostgreSql()
     if url.startswith("jdbc:derby:"):

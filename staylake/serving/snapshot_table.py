@@ -35,6 +35,7 @@ class SnapshotTable:
             self.table.drop_partitions(expired, "EXPIRE")
 
     def read(self) -> DataFrame:
+        """The rows of all snapshots that are kept, with their ``update_day``."""
         if not self.table.exists():
             return with_update_day(no_snapshots(self.table.spark))
         return self.table.read().drop(LOAD_ID)

@@ -21,10 +21,12 @@ LINES_PER_PIECE = 100_000
 
 
 def is_header_line() -> Column:
+    """Whether a line is its file's first. A header that is repeated further down is data."""
     return F.col("line_no") == 1
 
 
 def is_data_line() -> Column:
+    """Whether a line is neither the header nor blank."""
     return ~is_header_line() & ~is_blank(F.col("line_text"))
 
 

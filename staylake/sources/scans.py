@@ -31,6 +31,11 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return store_scan(spark, data_dir, extract_entry(name))
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike ``isEmpty``, this does not start a task for every file."""
+    return bool(rows.select(F.lit(True)).take(1))
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of bookkeeping, of numbers and text, as a DataFrame that needs no Python worker."""
     columns = T.StructType.fromDDL(schema)

@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake import files
-from staylake.operators.bookings import type_bookings
+from staylake.operators.bookings import as_load, type_bookings
 from staylake.schemas import BOOKING_SCHEMA
 from staylake.scratch import Scratch
 from staylake.sources.csv_files import COMMA_SEPARATED, CsvDialect, csv_scan
 from staylake.sources.scans import FILE_LISTING_COLUMNS
-from staylake.streaming.subscription import Subscription
+from staylake.streaming.subscription import Subscription, with_batch_time
 from staylake.tables import Table
 
 FILES_PER_BATCH = 10_000
@@ -29,6 +30,7 @@ class LandingFolder:
     location: str
 
     def stream(self, **options: str | int) -> DataFrame:
+        """The ``path`` of each file that is there, and then of each that lands."""
         defaults = {
             "maxFilesPerTrigger": FILES_PER_BATCH,
             "recursiveFileLookup": "true",
@@ -40,20 +42,33 @@ class LandingFolder:
         return landed.select("path")
 
     def rewrites(self) -> int:
+        """Always 0: a file that is replaced keeps its name and is not loaded again."""
         return 0
 
 
 def start_csv_ingest(
-    landing: Subscription, target: Table, dialect: CsvDialect = COMMA_SEPARATED
+    landing: Subscription,
+    target: Table,
+    dialect: CsvDialect = COMMA_SEPARATED,
+    first_load_no: int | None = None,
 ) -> StreamingQuery:
-    """Append the bookings of every file of a :class:`LandingFolder` to ``target``, exactly once."""
+    """Append the bookings of every file of a :class:`LandingFolder` to ``target``, exactly once.
+
+    With ``first_load_no``, each batch is a load with the next ``load_no`` and its own ``received_at``.
+    The first start's choice stays with the checkpoint, so a replayed batch gets the same values.
+    """
+    first_load_no = landing.remember("first_load_no", lambda: first_load_no)
 
     def load(new_files: DataFrame, batch_id: int) -> None:
         # At most one batch's worth of names; the contents are read by the executors.
-        if paths := [files.literal(file.path) for file in new_files.collect()]:
+        if landed := new_files.collect():
             with Scratch(landing.spark) as scratch:
-                raw = csv_scan(landing.spark, paths, dialect=dialect, scratch=scratch)
-                target.append_once(type_bookings(raw), landing.load_id(batch_id))
+                paths = [files.literal(file.path) for file in landed]
+                bookings = type_bookings(csv_scan(landing.spark, paths, dialect=dialect, scratch=scratch))
+                if first_load_no is not None:
+                    began = F.timestamp_millis(F.lit(landed[0].began_ms))
+                    bookings = as_load(bookings, first_load_no + batch_id, began)
+                target.append_once(bookings, landing.load_id(batch_id))
 
     target.widen(BOOKING_SCHEMA)
-    return landing.for_each_batch(landing.rows(), load)
+    return landing.for_each_batch(with_batch_time(landing.rows()), load)

@@ -18,7 +18,7 @@ from staylake.tables.partitions import regrouped
 
 ROWS_IN = "rows_in"
 ROWS_OUT = "rows_out"
-POLL_SECONDS = 5
+POLL_SECONDS = 2
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -55,6 +55,7 @@ class Subscription:
 
     @property
     def spark(self) -> SparkSession:
+        """The session in which the stream runs."""
         return self.source.spark
 
     def rows(self) -> DataFrame:
@@ -133,6 +134,11 @@ class Subscription:
             )
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """A stream with ``began_ms``, when each batch first began. Spark keeps that for its replays."""
+    return rows.withColumn("began_ms", F.unix_millis(F.current_timestamp()))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that several actions read, so that it is computed once."""

@@ -81,11 +81,13 @@ class Table(ABC):
 
     @property
     def history(self) -> History:
+        """The record of writes that lies with the table."""
         if self._history is None or self._history.table_location != self.location:
             self._history = History(self.spark, self.location)
         return self._history
 
     def read_partitions(self, keys: Iterable[Key]) -> DataFrame:
+        """The rows of the given partitions. No file of another is opened."""
         return self.read().where(in_keys(self.partition_column, keys))
 
     def is_written(self) -> bool:

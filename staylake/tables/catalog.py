@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from staylake import files
 from staylake.tables.base import DYNAMIC, Table, Written
 from staylake.tables.manifest import write_manifest
-from staylake.tables.partitions import NULL_PARTITION, Key, sql_literal, sql_name
+from staylake.tables.partitions import NULL_PARTITION, Key, distinct_keys, sql_literal, sql_name
 
 AUTO_MANIFEST_PROPERTY = "staylake.manifest.auto_refresh"
 
@@ -37,6 +37,7 @@ class CatalogTable(Table):
 
     @property
     def location(self) -> str:
+        """The folder that the catalog names for the table."""
         return self._details["location"]
 
     def exists(self) -> bool:
@@ -100,6 +101,7 @@ class CatalogTable(Table):
             self.history.record("ADD COLUMNS", "alter", 0, self._recorded_size(), self.schema())
 
     def is_managed(self) -> bool:
+        """Whether the catalog owns the files, so that they go when the table is dropped."""
         return self._details["type"] == "MANAGED"
 
     def require_managed(self) -> None:
@@ -109,6 +111,7 @@ class CatalogTable(Table):
         self._require_no_sink_log()
 
     def auto_manifest(self) -> bool:
+        """Whether the table asks for its manifest to be refreshed after each write."""
         return self._details.get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"
 
     def set_auto_manifest(self, enabled: bool) -> None:
@@ -141,13 +144,15 @@ class CatalogTable(Table):
     ) -> Written:
         """Make ``rows`` the whole content of the partitions ``keys``; those left empty disappear.
 
+        An external table, which cannot lose partitions, refuses that case before anything is written.
         The rows are written by the tasks that hold them, so the caller regroups those that need it.
         A caller that knows by how many rows the table grows or shrinks says so for the history.
         """
-        self.require_managed()
-        size = self._recorded_size()
+        keys, size = set(keys), self._recorded_size()
+        if not self.is_managed() and keys - distinct_keys(rows, self.partition_column):
+            self.require_managed()
         written = self._write(self._conform(rows), "overwrite", DYNAMIC, regroup=False)
-        emptied = set(keys) - written.keys
+        emptied = keys - written.keys
         self._drop_partitions(emptied)
         size = None if size is None or row_change is None else size + row_change
         self._finish(operation, "replace", written, size, None if emptied else written.keys)

@@ -42,6 +42,7 @@ class Entry:
 
     @property
     def schema(self) -> T.StructType:
+        """The table's columns after this write."""
         return T.StructType.fromJson(json.loads(self.columns))
 
 

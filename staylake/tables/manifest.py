@@ -19,10 +19,12 @@ from staylake.tables.partitions import NULL_PARTITION, Key
 
 
 def manifest_folder(table: Table) -> str:
+    """The location to give to other engines as that of the table."""
     return files.join(table.location, "_symlink_format_manifest")
 
 
 def has_manifest(table: Table) -> bool:
+    """Whether a manifest was ever written, however outdated it may be."""
     return files.exists(table.spark, manifest_folder(table))
 
 

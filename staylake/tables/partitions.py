@@ -20,6 +20,7 @@ _SHUFFLE_GROUPS = 2000
 
 
 def sql_literal(value: Key) -> str:
+    """A key or a location as Spark SQL text."""
     if value is None:
         return "NULL"
     if isinstance(value, int):
@@ -53,6 +54,7 @@ def key_set(column: str) -> Column:
 
 
 def parse_key_set(gathered: str) -> set[Key]:
+    """The keys that :func:`key_set` gathered, null included."""
     return set(json.loads(gathered))
 
 

@@ -6,6 +6,7 @@ import subprocess
 import sys
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -183,6 +184,13 @@ def test_plans_run_by_name(run, odd_extract, capsys):
     assert "travel_code" in capsys.readouterr().out
 
 
+def test_plans_are_listed_and_explained_without_a_session(capsys):
+    with mock.patch("staylake.cli.main.build_session", side_effect=AssertionError):
+        assert main(["plans"]) == main(["plans", "--name", "guest_trips"]) == 0
+    shown = capsys.readouterr().out
+    assert "daily_revenue" in shown and "one row per trip" in shown
+
+
 def test_failures_show_in_the_exit_status(spark, source, namespace, tmp_path):
     source.append(bookings(booking()))
     no_database = f"--jdbc-url jdbc:derby:{tmp_path}/missing --rejects {namespace}.long"

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from staylake.plans import audits, guests, reading, revenue, snapshots, times
+from staylake.scratch import materialize
+from staylake.sources.scans import has_rows
 from tests.helpers import physical_plan
 
 # Plan -> the columns that it may read of its large table, and its number of shuffles.
@@ -49,3 +51,15 @@ def test_top_hotels_read_the_bookings_once_and_drop_losers_early(spark, small_ex
     result.collect()
     final = physical_plan(result).partition("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "row_number(), 3, Partial" in final
+
+
+def test_looking_for_any_row_takes_one_task(spark):
+    rows, context = materialize(spark.range(0, 1000, 1, 20)), spark.sparkContext
+    context.setJobGroup("any row", "looking for any row")
+    try:
+        assert has_rows(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    [job] = tracker.getJobIdsForGroup("any row")
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [1]

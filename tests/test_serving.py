@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from staylake.plans.revenue import SERVING_REVENUE_SQL
 from staylake.plans.streams import SERVED_BOOKINGS_SQL
 from staylake.serving.current_revenue import CurrentRevenue
 from staylake.serving.database import Database, table_name
-from staylake.serving.dialects import PostgreSql
+from staylake.serving.dialects import PostgreSql, column_list
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.streaming import finish
@@ -194,6 +195,20 @@ def test_postgresql_partitions_cover_calendar_days():
     ]
 
 
+def test_the_postgresql_upsert_runs_on_an_engine_with_the_same_syntax():
+    dialect, key = PostgreSql(), ["hotel_name", "booking_date"]
+    columns = column_list(dialect.revenue_columns())
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE TABLE figures ({columns}, PRIMARY KEY ({', '.join(key)}))")
+        for names, total in ((["Inn", "Lodge"], 1), (["Inn"], 2)):
+            rows = f"SELECT unnest({names}) hotel_name, DATE '2021-01-05' booking_date, {total} total"
+            connection.execute(f"CREATE OR REPLACE TABLE staged AS {rows}")
+            connection.execute(dialect.upsert("figures", "staged", key, ["total"]))
+        day = dialect.day_of_month.format("booking_date")
+        stored = connection.sql(f"SELECT hotel_name, {day}, total FROM figures ORDER BY 1").fetchall()
+    assert stored == [("Inn", 5, 2), ("Lodge", 5, 1)]
+
+
 def test_unusable_names_and_urls_are_refused(spark):
     with pytest.raises(ValueError):
         table_name("serving", "two words")

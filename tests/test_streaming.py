@@ -84,6 +84,19 @@ def test_each_landed_file_is_loaded_once(spark, table, tmp_path):
     assert codes(table.read()) == [1, 1, 2]
 
 
+def test_a_replayed_batch_keeps_its_load_number_and_arrival_time(spark, table, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    subscription = Subscription(LandingFolder(spark, str(landing)), str(tmp_path / "checkpoint"))
+    (landing / "first.csv").write_text("travelCode\n1\n")
+    with outage(table, "append_once"):
+        finish(start_csv_ingest(subscription, table, first_load_no=10))
+    (landing / "second.csv").write_text("travelCode\n2\n")
+    finish(start_csv_ingest(subscription, table, first_load_no=99))
+    first, second = table.read().orderBy("travel_code").collect()
+    assert (first.load_no, second.load_no) == (10, 11) and first.received_at < second.received_at
+
+
 def test_each_area_can_be_read_on_its_own_after_a_replay(spark, source, subscription, folder):
     areas = "SELECT 'Natal (RN)' place, 'Coast / North' area_name UNION ALL SELECT 'Ilha', 'coast north'"
     places, outputs = spark.sql(areas), folder("areas", routing.AREA_PARTITION)

@@ -282,3 +282,15 @@ def test_compaction_spreads_a_large_day_of_identical_rows(spark, folder):
     day_bytes = sum(file.stat().st_size for file in stored_files(table))
     compact(table, target_bytes=day_bytes // 3 + 1)
     assert (len(stored_files(table)), table.read().count()) == (3, 12_000)
+
+
+def test_a_few_late_files_do_not_get_a_large_day_rewritten(spark, folder):
+    def monday(rows, tasks):
+        return spark.range(0, rows, 1, tasks).selectExpr("xxhash64(id) AS code", f"{MONDAY} AS day_key")
+
+    table = folder("bookings")
+    table.append(monday(80_000, 8), regroup=False)
+    full_file = max(file.stat().st_size for file in stored_files(table))
+    for compacted in (set(), {MONDAY}):
+        table.append(monday(3, 3), regroup=False)
+        assert compact(table, full_file) == compacted
