@@ -1,6 +1,7 @@
 """Options that several commands share, and what their values stand for."""
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ CREDENTIALS = {"user": "STAYLAKE_DB_USER", "password": "STAYLAKE_DB_PASSWORD"}
 
 HELP = {
     "after_day": "keep only later days; yyyyMMdd",
+    "aggregate": "the query aggregates; replace the target with its whole result after each batch",
     "cents": "the milestones",
     "change_log": "the table in which the stream keeps the changes that it has applied",
     "changes": "the table of corrections, cancellations and erasure requests",
@@ -33,9 +35,12 @@ HELP = {
     "learn_to": "the last date to learn from; yyyy-MM-dd",
     "ledger": "the table that records which files were handled",
     "load_no": "stamp the rows with this load number and the time of arrival",
+    "model": "a folder from which to take the model, or in which to keep it if there is none yet",
     "multi_line": "quoted fields can hold line breaks; each file is then read by one task",
     "new_columns": "further header names to load, as text",
+    "now_ms": "the epoch time to count back from instead of the clock's",
     "output": "write the whole result to this new folder as Parquet instead of printing its start",
+    "partition_by": "the column by which to partition the target",
     "progress": "a table in which to record each batch",
     "rejects": "the table for what the database cannot take",
     "repair": "also read unmistakable other formats, like 120,50 or 2021-09-06",
@@ -96,7 +101,13 @@ def any_table(
     partition_column: str | None = "day_key",
     database_location: str | None = None,
 ) -> Table:
-    """The table at a location if ``address`` has a slash in it, or else the one of that name."""
+    """The table at a location if ``address`` has a slash in it, or else the one of that name.
+
+    A location that does not hold Parquet is given with its format, as in ``orc@/lake/bookings``.
+    """
+    if with_format := re.fullmatch(r"([a-z]+)@(.*/.*)", address):
+        file_format, location = with_format.groups()
+        return FolderTable(spark, location, partition_column, file_format)
     if "/" in address:
         return FolderTable(spark, address, partition_column)
     return named_table(spark, address, partition_column, database_location)
@@ -114,6 +125,14 @@ def named_table(
     return CatalogTable(spark, name, partition_column, database_location=database_location)
 
 
+def as_partitioned[T: Table](table: T) -> T:
+    """An existing table with the partition column that it has, be that a day, a month or an area."""
+    table.partition_column = table.stored_partition_column()
+    if table.partition_column is None:
+        raise ValueError(f"{table.address} is not partitioned by one column")
+    return table
+
+
 def emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

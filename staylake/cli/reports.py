@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.cli.options import Report, any_table
 from staylake.models import cancellations, forecast, recommendations, segments
 from staylake.models.prices import fit_price_model, predict_prices
+from staylake.models.rating import stored_model
 from staylake.operators import comparison, guests, hotel_names, prices, quality, revenue, snapshots
 from staylake.operators.changes import rebooking_roots
 from staylake.operators.places import arrivals_per_local_day, unknown_spellings
@@ -150,18 +152,23 @@ def predict_revenue(
     report.emit(forecast.forecast_revenue(report.read(spark), learn_from, learn_to, days))
 
 
-def predict_price(spark: SparkSession, report: Report, learn_to: date) -> None:
+def predict_price(spark: SparkSession, report: Report, learn_to: date, model: str | None = None) -> None:
     """Give the later bookings the nightly price that the earlier ones suggest."""
     bookings, known = report.read(spark), F.col("booking_date") <= learn_to
-    report.emit(predict_prices(fit_price_model(bookings.where(known)), bookings.where(~known)))
+    fit = partial(fit_price_model, bookings.where(known))
+    rating = stored_model(spark, model, fit) if model else fit()
+    report.emit(predict_prices(rating, bookings.where(~known)))
 
 
-def predict_cancellations(spark: SparkSession, report: Report, changes: str, through_load: int) -> None:
+def predict_cancellations(
+    spark: SparkSession, report: Report, changes: str, through_load: int, model: str | None = None
+) -> None:
     """Give the bookings of later loads their risk of being cancelled, learned from the earlier ones."""
     labelled = cancellations.labelled_bookings(report.read(spark), any_table(spark, changes).read())
     labelled, known = materialize(labelled), F.col("load_no") <= through_load
-    model = cancellations.fit_risk_model(labelled.where(known))
-    report.emit(cancellations.predict_risk(model, labelled.where(~known)))
+    fit = partial(cancellations.fit_risk_model, labelled.where(known))
+    rating = stored_model(spark, model, fit) if model else fit()
+    report.emit(cancellations.predict_risk(rating, labelled.where(~known)))
 
 
 def predict_segments(spark: SparkSession, report: Report, count: int = 5) -> None:

@@ -1,5 +1,6 @@
 """Commands that run streams, into tables and into the serving database."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from staylake.serving.days import RETENTION_HOURS
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.sources.csv_files import CsvDialect
+from staylake.sources.scans import sql_over_view
 from staylake.streaming import feeds, finish, ingest, merging, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
@@ -43,6 +45,25 @@ def stream_filter(
     finish(routing.start_place_filter(bookings, named_table(spark, target), places))
 
 
+def stream_sql(
+    spark: SparkSession,
+    source: str,
+    query: str,
+    target: str,
+    schedule: Schedule,
+    view: str = "bookings",
+    partition_by: str | None = None,
+    aggregate: bool = False,
+) -> None:
+    """Run SQL over a table as a stream, and keep its result in another table."""
+    bookings = schedule.follow(any_table(spark, source))
+    result = sql_over_view(bookings.rows(), view, query)
+    if aggregate:
+        finish(revenue.start_replacing(bookings, result, any_table(spark, target, partition_by)))
+    else:
+        finish(bookings.append_to(result, named_table(spark, target, partition_by)))
+
+
 def stream_areas(spark: SparkSession, source: str, places: str, target: str, schedule: Schedule) -> None:
     """Append each booking to the folder of its sales area, by a table of places."""
     bookings, areas = schedule.follow(any_table(spark, source)), any_table(spark, places).read()
@@ -116,6 +137,19 @@ def stream_heavy_hotels(
     finish(watching.start_heavy_hotels(bookings, any_table(spark, target, None), share, share / 10))
 
 
+def stream_snapshots(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schedule: Schedule,
+    retention_hours: int = RETENTION_HOURS,
+    start_ms: int | None = None,
+) -> None:
+    """Publish running revenue as stamped snapshots to a lake table, which takes any size."""
+    store = SnapshotTable(spark, target, retention_hours)
+    finish(feeds.start_snapshot_feed(schedule.follow(any_table(spark, source)), store, start_ms))
+
+
 def serve_snapshots(
     spark: SparkSession,
     source: str,
@@ -150,6 +184,14 @@ def archive_snapshots(spark: SparkSession, serving: Serving, target: str) -> Non
     store.archive_to(any_table(spark, target, "update_day"))
 
 
+def expire_snapshots(
+    spark: SparkSession, serving: Serving, retention_hours: int = RETENTION_HOURS, now_ms: int | None = None
+) -> None:
+    """Drop the database's expired days. A feed does so itself, but only when it has a batch."""
+    store = SnapshotDatabase(serving.database(spark), schema=serving.schema, retention_hours=retention_hours)
+    store.expire(time.time_ns() // 1_000_000 if now_ms is None else now_ms)
+
+
 def chain(
     spark: SparkSession,
     database: str,

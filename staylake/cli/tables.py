@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from staylake.cli.options import any_table, emit, named_table
+from staylake.cli.options import any_table, as_partitioned, emit, named_table
 from staylake.jobs import reading, summaries, upkeep
 from staylake.operators.bookings import in_places
 from staylake.operators.quality import reconcile
@@ -79,8 +79,8 @@ def merge(spark: SparkSession, table: str, changes: str) -> None:
 
 
 def erase(spark: SparkSession, table: str, changes: str) -> None:
-    """Remove all bookings of the guests who asked to be forgotten."""
-    upkeep.erase_forgotten(named_table(spark, table), any_table(spark, changes).read())
+    """Remove all bookings of the guests who asked to be forgotten, from a live table or an archive."""
+    upkeep.erase_forgotten(as_partitioned(named_table(spark, table)), any_table(spark, changes).read())
 
 
 def roll_back(spark: SparkSession, table: str, load: str, column: str = "load_no") -> None:
@@ -94,8 +94,8 @@ def dedupe(spark: SparkSession, source: str, target: str) -> None:
 
 
 def compact(spark: SparkSession, table: str, file_megabytes: int = 128) -> None:
-    """Rewrite each day's small files into few large ones."""
-    rewrites.compact(any_table(spark, table), file_megabytes * 2**20)
+    """Rewrite each partition's small files into few large ones."""
+    rewrites.compact(as_partitioned(any_table(spark, table)), file_megabytes * 2**20)
 
 
 def archive(spark: SparkSession, table: str, target: str, through_day: int) -> None:

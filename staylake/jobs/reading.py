@@ -30,5 +30,5 @@ def copy_after_day(source: Table, target: Table, day: int) -> Written:
     Between tables that are partitioned alike, the rows go from file to file without a shuffle.
     """
     target.require_other_than(source)
-    grouped = source.is_partitioned_by(target.partition_column)
+    grouped = source.stored_partition_column() == target.partition_column
     return target.overwrite(after_day(source.read(), day), regroup=not grouped)

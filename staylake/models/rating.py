@@ -4,14 +4,18 @@ This is how insurers price risks. It needs only sums and joins, takes factors wi
 levels, and each relativity can be read and explained on its own.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake import files
 from staylake.operators.joins import look_up
 from staylake.scratch import Scratch
+from staylake.sources.scans import store_scan
 
 Factor = Sequence[str]
 
@@ -60,3 +64,22 @@ class RatingModel:
             rated = look_up(rated, levels, factor, "left", nulls_match=True, distributed_like=rows)
             rated = rated.withColumn(name, scaled).drop("relativity")
         return rated
+
+
+def stored_model(spark: SparkSession, folder: str, fit: Callable[[], RatingModel]) -> RatingModel:
+    """The model in ``folder``, which ``fit`` supplies if there is none yet.
+
+    New bookings can then be rated without reading the past again. The description is written last,
+    so a run that is cut short leaves no model.
+    """
+    description = files.join(folder, "model.json")
+    if not files.exists(spark, description):
+        model, tables = fit(), []
+        for factor, levels in model.relativities:
+            name = uuid.uuid4().hex
+            levels.write.parquet(files.join(folder, name))
+            tables.append({"factor": factor, "name": name})
+        files.create_text(spark, description, json.dumps({"base": model.base, "tables": tables}))
+    stored = json.loads(files.read_text(spark, description))
+    relativities = [(table["factor"], store_scan(spark, folder, table["name"])) for table in stored["tables"]]
+    return RatingModel(stored["base"], relativities)

@@ -16,6 +16,7 @@ from staylake.tables.history import History
 from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set, regrouped
 
 LOAD_ID = "load_id"
+PARQUET = "parquet"
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 STATIC = {"partitionOverwriteMode": "static"}
@@ -31,7 +32,7 @@ class Written:
 
 
 class Table(ABC):
-    """Parquet files, partitioned by ``partition_column`` unless that is ``None``.
+    """Data files, partitioned by ``partition_column`` unless that is ``None``.
 
     Before a write, rows are regrouped by partition, so a load leaves a few files per day and not
     one per task and day; Spark splits a day that is too large for one task. A write with
@@ -40,6 +41,7 @@ class Table(ABC):
     """
 
     location: str
+    file_format: str = PARQUET
 
     def __init__(self, spark: SparkSession, address: str, partition_column: str | None):
         self.spark = spark
@@ -56,8 +58,8 @@ class Table(ABC):
         """The stored columns, found without listing the data where that is possible."""
 
     @abstractmethod
-    def is_partitioned_by(self, column: str | None) -> bool:
-        """Whether the stored files are laid out by ``column``, or with ``None`` by no column."""
+    def stored_partition_column(self) -> str | None:
+        """The column by which the stored files really are laid out, if there is one."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -46,8 +46,9 @@ class CatalogTable(Table):
     def schema(self) -> T.StructType:
         return self.read().schema
 
-    def is_partitioned_by(self, column: str | None) -> bool:
-        return self._details.get("partition_columns", [None]) == [column]
+    def stored_partition_column(self) -> str | None:
+        first, *others = self._details.get("partition_columns", [None])
+        return None if others else first
 
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
@@ -163,7 +164,7 @@ class CatalogTable(Table):
         if not self.is_managed():
             return super()._replace_all(self._conform(rows), regroup)
         same_columns = dict(rows.dtypes) == dict(self.read().dtypes)
-        if not (same_columns and self.is_partitioned_by(self.partition_column)):
+        if not same_columns or self.stored_partition_column() != self.partition_column:
             with self.history.preserved():
                 self.drop()
                 self.create(rows.schema)
@@ -178,7 +179,7 @@ class CatalogTable(Table):
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)
         self._forget_details()
-        if not self.is_partitioned_by(self.partition_column):
+        if self.stored_partition_column() != self.partition_column:
             raise ValueError(f"{self.name} is not partitioned by {self.partition_column}")
         verb = "INTO" if mode == "append" else "OVERWRITE"
         pairs = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())

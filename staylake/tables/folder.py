@@ -1,22 +1,31 @@
 """A table that is known by its location alone."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from staylake import files
-from staylake.tables.base import Table
+from staylake.tables.base import PARQUET, Table
+from staylake.tables.partitions import Key, read_folders
 
 
 class FolderTable(Table):
-    """A folder of Parquet files that no catalog needs to know.
+    """A folder of files that no catalog needs to know.
 
     Its schema is stored with its history, so that an empty or widened table still reads correctly.
-    A folder written by others is read with the schema of its files.
+    A folder written by others is read with the schema of its files. ``file_format`` can name another
+    of Spark's file formats, such as ORC; manifests and compaction need Parquet.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_column: str | None = "day_key"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_column: str | None = "day_key",
+        file_format: str = PARQUET,
+    ):
+        self.file_format = file_format
         self.location = files.qualified(spark, location)
         super().__init__(spark, self.location, partition_column)
 
@@ -27,18 +36,25 @@ class FolderTable(Table):
         latest = self.history.latest()
         return latest.schema if latest else self.read().schema
 
-    def is_partitioned_by(self, column: str | None) -> bool:
+    def stored_partition_column(self) -> str | None:
         folder = files.last_match(self.spark, self.location, "*=*")
-        return column == (folder and folder.rpartition("/")[2].partition("=")[0])
+        return folder and folder.rpartition("/")[2].partition("=")[0]
 
     def read(self) -> DataFrame:
         latest = self.history.latest()
         reader = self.spark.read.schema(latest.schema) if latest else self.spark.read
-        return reader.parquet(files.literal(self.location))
+        return reader.load(files.literal(self.location), self.file_format)
+
+    def read_partitions(self, keys: Iterable[Key]) -> DataFrame:
+        """Does not even list the other partitions, which a stream would otherwise do in every batch."""
+        column = self.partition_column
+        if not self.is_written() or self.stored_partition_column() != column:
+            return super().read_partitions(keys)
+        return read_folders(self.spark, self.location, self.file_format, self.schema(), column, keys)
 
     def stream(self, **options: str | int) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema()).options(**options)
-        return reader.parquet(files.literal(self.location))
+        return reader.load(files.literal(self.location), self.file_format)
 
     def refresh(self) -> None:
         """Nothing to do: every read lists the folder anew."""
@@ -49,4 +65,4 @@ class FolderTable(Table):
             self.history.record("ADD COLUMNS", "alter", 0, self._recorded_size(), wider)
 
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
-        rows.write.options(**options).parquet(self.location, mode, self.partition_column)
+        rows.write.options(**options).save(self.location, self.file_format, mode, self.partition_column)

@@ -5,7 +5,6 @@ in ``_symlink_format_manifest/<partition>/``.
 """
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +12,9 @@ from pyspark.sql import types as T
 
 from staylake import files
 from staylake.session import parallelism
-from staylake.sources.scans import FILE_LISTING_COLUMNS, local_rows
-from staylake.tables.base import Table
-from staylake.tables.partitions import NULL_PARTITION, Key
+from staylake.sources.scans import FILE_LISTING_COLUMNS
+from staylake.tables.base import PARQUET, Table
+from staylake.tables.partitions import Key, read_folders
 
 
 def manifest_folder(table: Table) -> str:
@@ -30,6 +29,8 @@ def has_manifest(table: Table) -> bool:
 
 def data_files(table: Table, keys: Iterable[Key] | None = None) -> DataFrame:
     """One row per data file: its partition, ``path`` and size in ``bytes``. No file is opened."""
+    if table.file_format != PARQUET:
+        raise ValueError(f"{table.address} is stored as {table.file_format}; this job needs Parquet")
     listing = _read_partition_folders(table, table.location, "binaryFile", FILE_LISTING_COLUMNS, keys)
     return listing.select(table.partition_column, "path", F.col("length").alias("bytes"))
 
@@ -87,13 +88,6 @@ def read_through_manifest(table: Table) -> DataFrame:
 def _read_partition_folders(
     table: Table, root: str, file_format: str, columns: str, keys: Iterable[Key] | None = None
 ) -> DataFrame:
-    """Read all partition folders below ``root``, or those of ``keys`` without listing the others."""
     key = table.schema()[table.partition_column]
     schema = T.StructType.fromDDL(columns).add(key)
-    folders = files.all_matches(table.spark, root, f"{key.name}=*")
-    if keys is not None:
-        wanted = {NULL_PARTITION if value is None else str(value) for value in keys}
-        folders = [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
-    if not folders:
-        return local_rows(table.spark, [], schema.toDDL())
-    return table.spark.read.load(list(map(files.literal, folders)), file_format, schema, basePath=root)
+    return read_folders(table.spark, root, file_format, schema, key.name, keys)

@@ -1,13 +1,18 @@
-"""Partition keys, and the SQL text that names them.
+"""Partition keys, and the SQL text and the folders that name them.
 
 A list of keys is as long as a table has partitions, however many rows those hold.
 """
 
 import json
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from staylake import files
+from staylake.sources.scans import local_rows
 
 Key = int | str | None
 
@@ -61,3 +66,22 @@ def parse_key_set(gathered: str) -> set[Key]:
 def distinct_keys(rows: DataFrame, column: str) -> set[Key]:
     """The partitions that ``rows`` belong to."""
     return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def read_folders(
+    spark: SparkSession,
+    root: str,
+    file_format: str,
+    schema: T.StructType,
+    column: str,
+    keys: Iterable[Key] | None = None,
+) -> DataFrame:
+    """Read the folders ``column=<key>`` below ``root``: all, or those of ``keys`` and list no other."""
+    schema = T.StructType([*(field for field in schema if field.name != column), schema[column]])
+    folders = files.all_matches(spark, root, f"{column}=*")
+    if keys is not None:
+        wanted = {NULL_PARTITION if key is None else str(key) for key in keys}
+        folders = [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
+    if not folders:
+        return local_rows(spark, [], schema.toNullable().toDDL())
+    return spark.read.load(list(map(files.literal, folders)), file_format, schema, basePath=root)

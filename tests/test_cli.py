@@ -16,7 +16,7 @@ from staylake.schemas import BOOKING_SCHEMA
 from staylake.serving.current_revenue import CurrentRevenue
 from staylake.serving.snapshot_database import SnapshotDatabase
 from tests.extracts import HEADER, booking, change
-from tests.helpers import bag, bookings, changes, codes, frame
+from tests.helpers import bag, bookings, changes, codes, frame, stored_files
 
 
 @pytest.fixture
@@ -72,6 +72,14 @@ def test_adopting_a_table_of_another_format(run, named, tmp_path):
     assert (named("new").schema(), codes(named("new").read())) == (BOOKING_SCHEMA, [1])
 
 
+def test_a_folder_of_another_format_is_loaded_read_and_followed(spark, run, csv, named, tmp_path):
+    load = f"load-append --csv {csv} --table orc@~/bookings"
+    run(load, load, "stream-filter --source orc@~/bookings --target db.served --checkpoint ~/1")
+    assert codes(spark.read.orc(str(tmp_path / "bookings"))) == [1, 1, 2, 2, 3, 3]
+    assert codes(named("served").read()) == [1, 1]
+    assert main(["write-manifest", "--table", f"orc@{tmp_path}/bookings"], spark) == 1
+
+
 def test_a_numbered_load_can_be_taken_back(run, csv, named):
     load = f"load-append --csv {csv} --table db.bookings"
     run(load, f"{load} --load-no 1", f"{load} --load-no 2", "roll-back --table db.bookings --load 1")
@@ -98,6 +106,16 @@ def test_upkeep(run, named, folder):
     assert bag(named("revenue").read(), "total") == Counter([(200,)])
 
 
+def test_an_archive_can_be_compacted_and_erased_from(run, named, folder):
+    named("bookings").append(bookings(booking(1, 20210104), booking(2), booking(3, user_code=9)))
+    folder("changes", None).append(changes(change(1, "forget", None, user_code=9)))
+    move = "archive --table db.bookings --target db.archive --through-day"
+    run(f"{move} 20210104", f"{move} 20210105", "compact --table db.archive")
+    run("erase --table db.archive --changes ~/changes")
+    archive = named("archive", "month_key")
+    assert (codes(archive.read()), len(stored_files(archive))) == ([1, 2], 1)
+
+
 def test_streams(run, source, named, folder):
     source.append(bookings(booking(1), booking(2)))
     folder("changes", None).append(changes(change(1, "delete", 1)))
@@ -113,12 +131,35 @@ def test_streams(run, source, named, folder):
         "stream-backfilled --source db.source --target db.backfilled --checkpoint ~/7",
         "stream-milestones --source db.source --outbox db.outbox --checkpoint ~/8 --cents 5 99999",
         "stream-heavy-hotels --source db.source --target db.heavy --checkpoint ~/9",
+        "copy --source db.source --target db.merged --after-day 0",
+        "stream-merge --changes ~/changes --change-log ~/merged_log --table db.merged --checkpoint ~/10",
     )
     assert codes(named("areas").read()) == [1, 2]
-    for name in ("days", "weeks", "once", "net", "backfilled", "outbox", "heavy"):
+    for name in ("days", "weeks", "once", "net", "backfilled", "outbox", "heavy", "merged"):
         assert named(name).read().count() == 1
 
 
+def test_sql_streams_feed_each_other(run, source, named):
+    for total in (100, 200):
+        source.append(bookings(booking(1), booking(2, place="Ilha")))
+        run(
+            "stream-sql --source db.source --target db.first --partition-by day_key --checkpoint ~/1"
+            " --query 'SELECT * FROM bookings WHERE travel_code = 1'",
+            "stream-sql --source db.first --target db.sums --aggregate --checkpoint ~/2"
+            " --view stays --query 'SELECT place, sum(total) AS total FROM stays GROUP BY place'",
+            "stream-snapshots --source db.first --target db.snapshots --checkpoint ~/3",
+        )
+        assert bag(named("sums").read()) == Counter([("Natal (RN)", total)])
+    assert bag(named("snapshots").read(), "total") == Counter([(100,), (200,)])
+
+
+def test_a_stored_model_is_used_again_without_learning(spark, run, source, tmp_path):
+    for price in (100, 900):
+        source.append(bookings(booking(price=price), booking(day=20210205, price=None)))
+        run(f"predict-price --table db.source --learn-to 2021-01-31 --model ~/model --output ~/{price}")
+        assert set(bag(spark.read.parquet(str(tmp_path / str(price))), "predicted_price")) == {(100,)}
+
+
 def test_serving(spark, run, csv, database, namespace, named, tmp_path):
     served = f"--jdbc-url '{database.url}' --schema {namespace}"
     run(
@@ -138,6 +179,9 @@ def test_serving(spark, run, csv, database, namespace, named, tmp_path):
     ):
         assert bag(result, "hotel_name", "total") == Counter([("Aurora", 20)])
     assert bag(spark.read.parquet(str(tmp_path / "stages")), "status") == Counter([("ok",)])
+    for retention, days in (("", 1), ("--retention-hours 0", 0)):
+        run(f"expire-snapshots {served} {retention}")
+        assert len(SnapshotDatabase(database, schema=namespace).days()) == days
 
 
 REPORTS = {

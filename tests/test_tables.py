@@ -182,6 +182,19 @@ def test_reading_after_a_day_opens_no_file_of_other_days(table, capsys):
     assert len(writes(table)) == 1
 
 
+def test_some_partitions_read_like_the_whole_table(table):
+    table.append(bookings(booking(1, MONDAY), booking(2, TUESDAY), booking(3, None)))
+    for keys, expected in (([None, TUESDAY, 19990101], [2, 3]), ([19990101], []), ([], [])):
+        rows = table.read_partitions(keys)
+        assert (rows.dtypes, codes(rows)) == (table.read().dtypes, expected)
+
+
+def test_a_folder_lists_only_the_partitions_that_are_asked_for(folder):
+    table = folder("bookings")
+    table.append(three_days())
+    assert len(table.read_partitions([MONDAY]).inputFiles()) == 1
+
+
 def test_copying_replaces_the_target_and_spares_the_source(named):
     source, target = named("source"), named("target")
     for table in (source, target):
