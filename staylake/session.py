@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whether a write splits a large day by its rows and not only by its compressed bytes.
+SPLIT_BY_ROWS = "spark.staylake.splitByRows"
+
 MIN_PARALLELISM = 8
 MIN_TASK_BYTES = 2**20
 MIN_SCAN_BYTES = 4 * 2**20
@@ -70,6 +73,7 @@ def split_sizes(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     if share >= DEFAULT_TASK_BYTES:
         return {}
     sizes = {
+        SPLIT_BY_ROWS: "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * share),
         # Many small day files must not make a few large ones look like a fair share for one task.

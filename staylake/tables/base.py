@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from staylake import files
 from staylake.operators.joins import except_by_key
+from staylake.scratch import Scratch
 from staylake.tables.history import History
 from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set, regrouped
 
@@ -164,8 +165,14 @@ class Table(ABC):
         return written
 
     def _replace_all(self, rows: DataFrame, regroup: bool) -> Written:
-        with self.history.preserved():
-            return self._write(rows, "overwrite", STATIC, regroup)
+        # Spark empties the folder just before the last stage. Rows that no shuffle has computed by
+        # then are stored first, so that an error in them does not cost the old table.
+        is_shuffled = regroup and self.partition_column
+        with Scratch(self.spark) as scratch:
+            if self.exists() and not is_shuffled:
+                rows = scratch.keep(rows)
+            with self.history.preserved():
+                return self._write(rows, "overwrite", STATIC, regroup)
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool) -> Written:
         self._require_no_sink_log()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from staylake import files
-from staylake.tables.base import DYNAMIC, Table, Written
+from staylake.scratch import Scratch
+from staylake.tables.base import DYNAMIC, STATIC, Table, Written
 from staylake.tables.manifest import write_manifest
 from staylake.tables.partitions import NULL_PARTITION, Key, distinct_keys, sql_literal, sql_name
 
@@ -165,9 +166,7 @@ class CatalogTable(Table):
             return super()._replace_all(self._conform(rows), regroup)
         same_columns = dict(rows.dtypes) == dict(self.read().dtypes)
         if not same_columns or self.stored_partition_column() != self.partition_column:
-            with self.history.preserved():
-                self.drop()
-                self.create(rows.schema)
+            return self._recreate(rows, regroup)
         if not self.partition_column:
             return super()._replace_all(rows, regroup)
         # Swapping partitions keeps the old rows readable meanwhile, and for good if the job fails.
@@ -176,6 +175,14 @@ class CatalogTable(Table):
         self._drop_partitions(before - written.keys)
         return written
 
+    def _recreate(self, rows: DataFrame, regroup: bool) -> Written:
+        # The rows are stored first, so that an error in them does not cost the old table.
+        with Scratch(self.spark) as scratch:
+            kept = scratch.keep(rows)
+            with self.history.preserved():
+                self.drop()
+                return self._write(kept, "overwrite", STATIC, regroup)
+
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)
         self._forget_details()

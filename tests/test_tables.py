@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from staylake.jobs.reading import copy_after_day, show_after_day
 from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA
-from staylake.session import settings
-from staylake.tables import CatalogTable, FolderTable, ensure_database
+from staylake.session import SPLIT_BY_ROWS, settings
+from staylake.tables import FolderTable, ensure_database
 from staylake.tables.manifest import manifest_folder, read_through_manifest, write_manifest
 from staylake.tables.partitions import NULL_PARTITION
 from staylake.tables.rewrites import compact, delete_where
@@ -87,8 +87,17 @@ def test_a_failed_write_records_nothing(table, write):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         getattr(table, write)(failing)
     assert writes(table) == [(0, "append", 3, 3)]
-    if isinstance(table, CatalogTable) or write != "overwrite":
-        assert codes(table.read()) == [1, 2, 3]
+    assert codes(table.read()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("column", ["day_key", None])
+@pytest.mark.parametrize("kind", ["named", "folder"])
+def test_unreadable_rows_of_another_shape_do_not_cost_the_old_table(request, kind, column):
+    table = request.getfixturevalue(kind)("bookings", column)
+    table.append(three_days())
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.overwrite(tuesday(5).repartition(1).withColumn("note", F.raise_error("no").cast("string")))
+    assert (codes(table.read()), len(writes(table))) == ([1, 2, 3], 1)
 
 
 def test_another_session_continues_the_history_even_if_its_clock_is_behind(spark, folder):
@@ -172,6 +181,14 @@ def test_a_load_makes_one_file_per_small_day_and_splits_a_hot_one(spark, table):
     assert len(stored_files(table) - stored_files(table, MONDAY)) == 30
 
 
+def test_a_day_of_identical_rows_can_be_split_by_its_rows(spark, table):
+    copies = spark.range(0, 100_000, 1, 16).selectExpr("1 AS code", f"{MONDAY} AS day_key")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k", SPLIT_BY_ROWS: "true"}):
+        table.append(copies)
+    assert len(stored_files(table)) > 3
+    assert bag(table.read()) == {(1, MONDAY): 100_000}
+
+
 def test_reading_after_a_day_opens_no_file_of_other_days(table, capsys):
     table.append(three_days())
     for excluded in stored_files(table, MONDAY) | stored_files(table, NULL_PARTITION):
