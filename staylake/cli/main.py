@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from staylake.cli import loading, reports, streams, tables
-from staylake.cli.options import HELP
+from staylake.cli.help_texts import HELP
 from staylake.session import build_session
 
 DESCRIPTION = """Load, stream, serve and maintain hotel bookings. A table is given as database.table,
@@ -79,7 +79,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             _add_options(command, kind)
         elif kind is not SparkSession:
             required = parameter.default is parameter.empty
-            hint = HELP.get(parameter.name, "")
+            hint = HELP[parameter.name]
             if parameter.default and not required:
                 hint += " (default: %(default)s)"
             command.add_argument(

@@ -14,47 +14,6 @@ from staylake.tables import CatalogTable, FolderTable, Table
 # Connection property -> the environment variable that holds it, so that it shows in no process list.
 CREDENTIALS = {"user": "STAYLAKE_DB_USER", "password": "STAYLAKE_DB_PASSWORD"}
 
-HELP = {
-    "after_day": "keep only later days; yyyyMMdd",
-    "aggregate": "the query aggregates; replace the target with its whole result after each batch",
-    "cents": "the milestones",
-    "change_log": "the table in which the stream keeps the changes that it has applied",
-    "changes": "the table of corrections, cancellations and erasure requests",
-    "checkpoint": "a folder of this stream's own, from which it resumes",
-    "columns": "the columns to compare besides day_key",
-    "connections": "how many tasks may talk to the database at once",
-    "copy": "the table that should hold the same rows",
-    "csv": "a CSV file, or a folder of them",
-    "data_dir": "a folder with one <name>.parquet for each table",
-    "database_location": "where to create the catalog database if it is missing",
-    "every_ms": "keep running and look for new rows at this interval",
-    "files_per_batch": "work off a backlog in batches of at most this many files",
-    "first_load_no": "stamp each batch as a load, numbered from this on, with its time of arrival",
-    "jdbc_url": f"the serving database; credentials come from {' and '.join(CREDENTIALS.values())}",
-    "learn_from": "the first date to learn from; yyyy-MM-dd",
-    "learn_to": "the last date to learn from; yyyy-MM-dd",
-    "ledger": "the table that records which files were handled",
-    "load_no": "stamp the rows with this load number and the time of arrival",
-    "model": "a folder from which to take the model, or in which to keep it if there is none yet",
-    "multi_line": "quoted fields can hold line breaks; each file is then read by one task",
-    "new_columns": "further header names to load, as text",
-    "now_ms": "the epoch time to count back from instead of the clock's",
-    "output": "write the whole result to this new folder as Parquet instead of printing its start",
-    "partition_by": "the column by which to partition the target",
-    "progress": "a table in which to record each batch",
-    "rejects": "the table for what the database cannot take",
-    "repair": "also read unmistakable other formats, like 120,50 or 2021-09-06",
-    "same_header": "all files start with the same header, which saves a pass over them",
-    "seen": "the table in which the stream keeps the bookings that it has met",
-    "source": "the table to read: database.table, or a location",
-    "spreads": "how many median absolute deviations count as far",
-    "start_ms": "stamp batch n with this epoch time plus n times 200 ms instead of the clock's",
-    "table": "database.table, or a location",
-    "target": "the table to write: database.table, or a location",
-    "through_day": "the last day to move; yyyyMMdd",
-    "through_load": "the last load that counts as the past",
-}
-
 
 @dataclass(frozen=True)
 class Schedule:

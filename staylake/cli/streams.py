@@ -14,7 +14,7 @@ from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.sources.csv_files import CsvDialect
 from staylake.sources.scans import sql_over_view
-from staylake.streaming import feeds, finish, ingest, merging, revenue, routing, watching
+from staylake.streaming import corrections, feeds, finish, ingest, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.tables import ensure_database
@@ -99,14 +99,14 @@ def stream_changes(
     """Keep the revenue of a booking table right while a table of changes grows."""
     arriving, known = schedule.follow(any_table(spark, changes, None)), any_table(spark, bookings).read()
     tables = any_table(spark, change_log, None), named_table(spark, target, MONTH)
-    finish(revenue.start_net_revenue(arriving, known, *tables))
+    finish(corrections.start_net_revenue(arriving, known, *tables))
 
 
 def stream_merge(spark: SparkSession, changes: str, change_log: str, table: str, schedule: Schedule) -> None:
     """Merge corrections and cancellations into the booking table as they come, in any order."""
     arriving = schedule.follow(any_table(spark, changes, None))
     tables = any_table(spark, change_log, None), named_table(spark, table)
-    finish(merging.start_change_merge(arriving, *tables))
+    finish(corrections.start_change_merge(arriving, *tables))
 
 
 def stream_backfilled(

@@ -38,8 +38,8 @@ def plans(name: str | None = None) -> None:
     if name:
         print(inspect.getdoc(find_plan(name)))
     else:
-        for known, function in all_plans().items():
-            print(f"{known:30}{inspect.getdoc(function).splitlines()[0]}")
+        summaries = {known: inspect.getdoc(plan).splitlines()[0] for known, plan in all_plans().items()}
+        print("\n".join(f"{known:30}{summary}" for known, summary in summaries.items()))
 
 
 def plan(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

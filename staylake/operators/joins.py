@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake import jvm
@@ -73,13 +73,18 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_siz
     This thins out a large table ahead of a shuffle, by broadcasting a digest of each of the batch's
     keys. If the batch is too large for that, all rows stay. Rows with equal keys stay or go together.
     """
-    if batch_size * _FIELD_BYTES > jvm.broadcast_limit(rows.sparkSession):
+    if not can_narrow(rows.sparkSession, batch_size):
         return rows
     digest = F.xxhash64(*key)
     digests = F.broadcast(batch.select(digest.alias("_digest")))
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
 
 
+def can_narrow(spark: SparkSession, batch_size: int) -> bool:
+    """Whether the digests of so many keys are within the session's broadcast limit."""
+    return batch_size * _FIELD_BYTES <= jvm.broadcast_limit(spark)
+
+
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``known`` lacks.
 

@@ -17,7 +17,7 @@ from staylake.plans.shared_sql import (
 )
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, earlier_and_later, past_and_new
 from staylake.schemas import BOOKING_COLUMNS, REVENUE_COLUMNS, REVENUE_KEY
-from staylake.streaming import finish, revenue, routing, watching
+from staylake.streaming import corrections, finish, revenue, routing, watching
 from staylake.streaming.revenue import DATE, MONTH
 
 SERVED_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE {IS_SERVED}"
@@ -89,7 +89,7 @@ def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         bookings, change_log = work.extract("bookings"), work.folder("change_log", None)
         target = work.table("net_revenue", MONTH)
         for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
-            finish(revenue.start_net_revenue(changes, bookings, change_log, target))
+            finish(corrections.start_net_revenue(changes, bookings, change_log, target))
         return target.read().drop(MONTH)
 
 

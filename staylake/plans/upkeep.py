@@ -11,7 +11,7 @@ from staylake.plans.shared_sql import BOOKING_FIELDS, CORRECTED_BOOKINGS, RECEIV
 from staylake.plans.workspace import Workspace, earlier_and_later, loads_in_order
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.streaming import finish
-from staylake.streaming.merging import start_change_merge
+from staylake.streaming.corrections import start_change_merge
 from staylake.tables import Table
 from staylake.tables.manifest import data_files
 from staylake.tables.rewrites import compact

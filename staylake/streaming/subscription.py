@@ -93,9 +93,10 @@ class Subscription:
         """Append through Spark's file sink, which commits each batch at once.
 
         The target then belongs to this stream: Spark reads only the files that the sink has logged.
+        Columns that the source has gained since the last start are added to it.
         """
         column = target.partition_column
-        target.create(rows.schema)
+        target.widen(rows.schema)
         rows = self._count(regrouped(rows, column) if column else rows, ROWS_OUT)
         writer = self._writer(rows, "append")
         return writer.toTable(target.sql_name, format="parquet", partitionBy=column)

@@ -10,10 +10,11 @@ from functools import partial
 import pytest
 
 from staylake.schemas import BOOKING_COLUMNS
+from staylake.session import settings
 from staylake.streaming import Subscription, finish, revenue, routing, watching
 from staylake.streaming.carried import CarriedState
 from staylake.streaming.ingest import LandingFolder, start_csv_ingest
-from staylake.streaming.merging import start_change_merge
+from staylake.streaming.corrections import start_change_merge, start_net_revenue
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
@@ -45,6 +46,17 @@ def test_a_stream_target_shows_new_rows_after_it_has_been_read(source, subscript
         assert codes(target.read()) == expected
 
 
+def test_a_column_that_the_source_gains_reaches_the_target_after_a_restart(table, named, tmp_path):
+    subscription, target = Subscription(table, str(tmp_path / "checkpoint")), named("served")
+    for load in (bookings(booking(1)), bookings(booking(2)).selectExpr("*", "'web' AS channel")):
+        table.widen(load.schema)
+        table.append(load)
+        finish(routing.start_place_filter(subscription, target))
+    assert bag(target.read(), "travel_code", "channel", "day_key") == Counter(
+        [(1, None, JANUARY), (2, "web", JANUARY)]
+    )
+
+
 def test_a_stream_refuses_a_source_whose_files_were_rewritten(table, named, tmp_path):
     subscription, target = Subscription(table, str(tmp_path / "checkpoint")), named("revenue")
     for code in (1, 2):
@@ -139,7 +151,7 @@ def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named)
 
     def apply(*arriving):
         source.append(changes(*arriving))
-        finish(revenue.start_net_revenue(subscription, known, change_log, target))
+        finish(start_net_revenue(subscription, known, change_log, target))
         return bag(target.read(), MONTH, "row_count", "total")
 
     moved = change(1, "upsert", 1, sent=20, day=FEBRUARY, total=5)
@@ -150,6 +162,21 @@ def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named)
     assert target.partition_keys() == {202101}
 
 
+def test_a_small_batch_finds_its_figures_earlier_changes_in_a_long_log(spark, source, subscription, named):
+    change_log, target = named("log", None), named("revenue", MONTH)
+    known = bookings(*(booking(code) for code in (1, 2, 3)))
+    elsewhere = [change(code, "upsert", code, day=FEBRUARY) for code in range(100, 400)]
+    passing_through = [change(2, "upsert", 8), change(3, "upsert", 8, day=None)]
+    first = [*elsewhere, *passing_through, change(1, "delete", 1), change(4, "upsert", 9, total=9)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        for batch in (first, [change(5, "upsert", 2, total=2), change(0, "upsert", 8)]):
+            source.append(changes(*batch))
+            finish(start_net_revenue(subscription, known, change_log, target))
+    assert bag(target.read(), MONTH, "row_count", "total") == Counter(
+        [(202101, 3, 111), (202102, 300, 30_000), (None, 1, 100)]
+    )
+
+
 def test_an_old_correction_that_comes_late_revives_no_booking(source, subscription, named):
     change_log, table = named("log", None), named("bookings")
     table.append(bookings(booking(1), booking(2), booking(3, FEBRUARY)))
