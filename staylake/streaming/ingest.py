@@ -45,6 +45,9 @@ class LandingFolder:
         """Always 0: a file that is replaced keeps its name and is not loaded again."""
         return 0
 
+    def stored_partition_column(self) -> None:
+        """Landed files are in no order."""
+
 
 def start_csv_ingest(
     landing: Subscription,

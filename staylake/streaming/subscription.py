@@ -32,6 +32,8 @@ class Source(Protocol):
 
     def rewrites(self) -> int: ...
 
+    def stored_partition_column(self) -> str | None: ...
+
 
 class SourceRewritten(RuntimeError):
     """The followed table has had files replaced, whose rows the stream would count again."""
@@ -89,7 +91,7 @@ class Subscription:
         stream_id = self.remember("stream_id", lambda: uuid.uuid4().hex)
         return f"{stream_id}-{batch_id}"
 
-    def append_to(self, rows: DataFrame, target: CatalogTable) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, target: CatalogTable, regroup: bool = True) -> StreamingQuery:
         """Append through Spark's file sink, which commits each batch at once.
 
         The target then belongs to this stream: Spark reads only the files that the sink has logged.
@@ -97,7 +99,7 @@ class Subscription:
         """
         column = target.partition_column
         target.widen(rows.schema)
-        rows = self._count(regrouped(rows, column) if column else rows, ROWS_OUT)
+        rows = self._count(regrouped(rows, column) if column and regroup else rows, ROWS_OUT)
         writer = self._writer(rows, "append")
         return writer.toTable(target.sql_name, format="parquet", partitionBy=column)
 

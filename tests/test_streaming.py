@@ -20,7 +20,7 @@ from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
 from staylake.tables.rewrites import compact
 from tests.extracts import INFINITY, booking, change
-from tests.helpers import bag, bookings, changes, codes, local_path, outage, stored_files
+from tests.helpers import bag, bookings, changes, codes, local_path, outage, shuffles_into, stored_files
 
 JANUARY, FEBRUARY = 20210105, 20210205
 
@@ -38,6 +38,16 @@ def test_the_filter_follows_a_partitioned_table_across_restarts(table, named, tm
         target.drop_partitions([JANUARY])
 
 
+def test_the_filter_shuffles_only_what_is_not_grouped_by_day(table, source, named, tmp_path, capsys):
+    for name, followed in (("grouped", table), ("mixed", source)):
+        followed.append(bookings(booking(1), booking(2, FEBRUARY)))
+        query = routing.start_place_filter(Subscription(followed, str(tmp_path / name)), named(name))
+        finish(query)
+        query.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (followed is source)
+        assert codes(named(name).read()) == [1, 2]
+
+
 def test_a_stream_target_shows_new_rows_after_it_has_been_read(source, subscription, named):
     target = named("served")
     for expected in ([1], [1, 2]):
@@ -116,9 +126,13 @@ def test_each_area_can_be_read_on_its_own_after_a_replay(spark, source, subscrip
     with outage(outputs, "append_once"):
         finish(routing.start_area_routing(subscription, places, outputs))
     finish(routing.start_area_routing(subscription, places, outputs))
+    source.append(bookings(booking(4)))
+    with shuffles_into(outputs) as shuffles:
+        finish(routing.start_area_routing(subscription, places, outputs))
+    assert shuffles == [0]
 
     folders = local_path(outputs.location).glob("area=*")
-    assert sorted(codes(spark.read.parquet(str(area))) for area in folders) == [[1], [2], [3]]
+    assert sorted(codes(spark.read.parquet(str(area))) for area in folders) == [[1, 4], [2], [3]]
     assert codes(routing.read_area(outputs, "unrouted")) == [3]
 
 
