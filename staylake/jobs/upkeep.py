@@ -27,11 +27,12 @@ def merge_changes(table: CatalogTable, changes: DataFrame) -> None:
 def erase_forgotten(table: CatalogTable, changes: DataFrame) -> int:
     """Remove every booking of the guests who asked for it, and return how many there were.
 
-    A manifest is brought up to date even if the table does not ask for that after each write.
+    A manifest is brought up to date even if the table does not ask for that after each write, or if
+    a run that was cut short has removed the rows already.
     """
     with Scratch(table.spark) as scratch:
         erased = delete_codes(table, scratch.keep(forgotten_guests(changes)), "ERASE")
-    if has_manifest(table) and not table.auto_manifest():
+    if has_manifest(table) and not (erased and table.auto_manifest()):
         write_manifest(table)
     return erased
 

@@ -58,11 +58,15 @@ class CatalogTable(Table):
         return self.spark.readStream.options(**options).table(self.sql_name)
 
     def refresh(self) -> None:
+        self.sync_partitions()
+        if self.auto_manifest():
+            write_manifest(self)
+
+    def sync_partitions(self) -> None:
+        """Make the catalog know exactly the partitions that are in storage."""
         if self.partition_column:
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.sql_name)
-        if self.auto_manifest():
-            write_manifest(self)
 
     def create(self, schema: T.StructType, location: str | None = None) -> None:
         """Create the table if it is missing; with a ``location`` it is an external one."""
@@ -142,22 +146,21 @@ class CatalogTable(Table):
             self._finish(operation, "alter", nothing, table_rows=None, changed=None)
 
     def rewrite_partitions(
-        self, keys: Iterable[Key], rows: DataFrame, operation: str, row_change: int | None = None
+        self, keys: Iterable[Key], rows: DataFrame, operation: str, table_rows: int | None = None
     ) -> Written:
         """Make ``rows`` the whole content of the partitions ``keys``; those left empty disappear.
 
         An external table, which cannot lose partitions, refuses that case before anything is written.
         The rows are written by the tasks that hold them, so the caller regroups those that need it.
-        A caller that knows by how many rows the table grows or shrinks says so for the history.
+        A caller that knows how many rows the table will have says so for the history.
         """
-        keys, size = set(keys), self._recorded_size()
+        keys = set(keys)
         if not self.is_managed() and keys - distinct_keys(rows, self.partition_column):
             self.require_managed()
         written = self._write(self._conform(rows), "overwrite", DYNAMIC, regroup=False)
         emptied = keys - written.keys
         self._drop_partitions(emptied)
-        size = None if size is None or row_change is None else size + row_change
-        self._finish(operation, "replace", written, size, None if emptied else written.keys)
+        self._finish(operation, "replace", written, table_rows, None if emptied else written.keys)
         return written
 
     def _replace_all(self, rows: DataFrame, regroup: bool) -> Written:
