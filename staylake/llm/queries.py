@@ -10,11 +10,27 @@ from pyspark.sql import functions as F
 from staylake.llm.chat import format_conversations, masked_texts, parse_turns
 from staylake.llm.decontamination import find_contamination
 from staylake.llm.expressions import with_fields
+from staylake.llm.minhash import Similarity
+from staylake.llm.near_duplicates import group_near_duplicates
+from staylake.llm.personal_data import IDENTIFIERS
+from staylake.llm.pieces import default_model_path, round_trip_pieces
+from staylake.llm.quality_model import fit_quality_model, score_quality
 from staylake.llm.quality_rules import apply_quality_rules
 from staylake.llm.repeated_passages import remove_repeated_passages
+from staylake.llm.sanitisation import TERM, sanitise
+from staylake.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    calibrate_thresholds,
+    fit_toxicity_model,
+    flag_toxic,
+    score_toxicity,
+)
+from staylake.llm.training import in_fold
 from staylake.llm.url_rules import judge_urls
+from staylake.scratch import materialize
 from staylake.sources.scans import local_rows, read_extract
 
+GOOD_QUALITY = 0.7
 # The crawl's policy: host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -24,6 +40,59 @@ URL_RULES = (
 )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the labels of a held-out quarter."""
+    documents, held_out = _texts(spark, data_dir), in_fold(4, 2)
+    model = fit_quality_model(documents, _labels(spark, data_dir, "quality").where(~held_out))
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(GOOD_QUALITY)
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is flagged by the threshold of its language.
+
+    Neither the model nor the thresholds see the labels of a held-out fifth.
+    """
+    documents, held_out = read_extract(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = _labels(spark, data_dir, "toxic").where(~held_out)
+    model = fit_toxicity_model(documents, labels)
+    scored = materialize(score_toxicity(documents, model).select("doc_id", "lang", "score"))
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(DEFAULT_THRESHOLD), "threshold", "flagged"
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    return round_trip_pieces(_texts(spark, data_dir), default_model_path()).select(
+        "doc_id", "n_tokens", _sha256("token_bytes").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, and its spans with and without the terms that disclose them."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return sanitise(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind.name) for kind in IDENTIFIERS),
+        _sha256(listed(F.filter("spans", lambda span: span.kind != TERM.name))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(TERM.name),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by 85% of their three-word shingles."""
+    return group_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, what line cleaning takes, and whether it stays."""
     return apply_quality_rules(_texts(spark, data_dir)).select(
@@ -97,5 +166,13 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_extract(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
