@@ -66,7 +66,7 @@ def format_instant(instant: Column, pattern: str, zone: Column | None = None) ->
 
 def format_iso(instant: Column, zone: Column | None = None) -> Column:
     """Text like ``2021-12-26T22:02:03.456-0300``, with the offset in force at the instant."""
-    minutes = F.timestamp_diff("MINUTE", wall_clock(instant), wall_clock(instant, zone))
+    minutes = ((_clock_seconds(wall_clock(instant, zone)) - F.unix_seconds(instant)) / 60).cast("int")
     digits = F.floor(F.abs(minutes) / 60) * 100 + F.abs(minutes) % 60
     return F.concat(
         format_instant(instant, _ISO_PATTERN, zone),
@@ -93,3 +93,9 @@ def is_iana_zone(spark: SparkSession, name: Column) -> Column:
     listed = java_class(spark, "java.time.ZoneId").getAvailableZoneIds().toString()
     zones = [zone for zone in listed.strip("[]").split(", ") if not zone.startswith("SystemV/")]
     return F.array_contains(F.split(F.lit(" ".join([*zones, *_FIXED_ZONES])), " "), name)
+
+
+def _clock_seconds(clock: Column) -> Column:
+    """A wall-clock time as whole seconds since 1970. A cast would pass through the session's zone."""
+    hours = F.unix_date(clock.cast("date")).cast("bigint") * 24 + F.hour(clock)
+    return (hours * 60 + F.minute(clock)) * 60 + F.second(clock)

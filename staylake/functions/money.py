@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Below this size an amount's cents fit 64 bits.
-_CENTS_LIMIT = 1e16
+_CENTS_LIMIT = 9e16
 
 
 def is_finite(amount: Column) -> Column:
@@ -12,13 +12,21 @@ def is_finite(amount: Column) -> Column:
     return F.abs(amount) < float("inf")
 
 
+def is_countable(amount: Column) -> Column:
+    """Whether an amount is finite and small enough to be counted in cents."""
+    return F.abs(amount) < _CENTS_LIMIT
+
+
 def cents(amount: Column) -> Column:
     """A finite 32-bit amount in whole cents, halves away from zero; otherwise null.
 
-    Such an amount times 100 is exact in double precision, so adding a half and cutting is too.
+    Such an amount times 100 is exact in double precision, so adding a half and cutting is too. One
+    that is too large to count stops the job with an error that names it.
     """
     scaled = amount.cast("double") * 100
-    return F.when(is_finite(amount), (scaled + F.signum(scaled) * 0.5).cast("bigint"))
+    complaint = F.format_string("the amount %s is too large to count in cents; correct its booking", amount)
+    whole = (scaled + F.signum(scaled) * 0.5).cast("bigint")
+    return F.when(is_countable(amount), whole).when(is_finite(amount), F.raise_error(complaint))
 
 
 def sum_or_zero(amount: Column) -> Column:
@@ -30,4 +38,4 @@ def format_amount(amount: Column) -> Column:
     """Plain digits with exactly two decimals; null for an amount that is not finite."""
     exact = cents(amount).cast("decimal(19,0)") * F.expr("0.01BD")
     huge = F.format_string("%.2f", amount.cast("double"))
-    return F.when(F.abs(amount) < _CENTS_LIMIT, exact.cast("string")).when(is_finite(amount), huge)
+    return F.when(is_countable(amount), exact.cast("string")).when(is_finite(amount), huge)

@@ -54,6 +54,11 @@ def folder_name(label: Column) -> Column:
     return F.concat(words, F.lit("-"), F.substring(F.sha2(label, 256), 1, 16))
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file's name or URI without the percent escapes with which Spark reports it."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces."""
     return F.trim(line) == ""

@@ -7,33 +7,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylake.functions.money import cents, is_finite
+from staylake.functions.money import cents, is_countable, is_finite
 from staylake.operators.bookings import with_values
 from staylake.operators.sketches import frequent_values
-from staylake.sources.scans import local_rows
+from staylake.sources.scans import has_rows, local_rows
 from staylake.streaming.carried import CarriedState
 from staylake.streaming.subscription import Subscription, cached
-from staylake.tables import Table
+from staylake.tables import FolderTable, Table
 
 MILESTONES_CENTS = (1_000_000, 10_000_000, 100_000_000)
 
 
 def start_milestones(
-    bookings: Subscription, outbox: Table, milestones: Sequence[int] = MILESTONES_CENTS
+    bookings: Subscription,
+    outbox: Table,
+    milestones: Sequence[int] = MILESTONES_CENTS,
+    rejects: Table | None = None,
 ) -> StreamingQuery:
     """Append one notification when a hotel's running revenue first reaches each milestone.
 
     Revenue is checked after each load, so loads have to come whole and in order; a batch may hold
-    any number of them.
+    any number of them. A total that is too large to count in cents goes to ``rejects``, by default
+    the folder of that name in the checkpoint.
     """
     if bookings.files_per_batch:
         raise ValueError("a limit on files per batch would cut loads in two")
     state = CarriedState(bookings, "hotel_name string, cents bigint, peak_cents bigint")
     running, milestone = F.col("running_cents"), F.col("milestone_cents")
-    peak = F.coalesce("peak_cents", running)
+    peak, total = F.coalesce("peak_cents", running), F.col("total")
+    rejects = rejects or FolderTable(bookings.spark, bookings.branch("rejects").checkpoint, None)
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        loads = batch.groupBy("hotel_name", "load_no").agg(F.sum("cents").alias("cents"))
+        if has_rows(uncountable := batch.where(~is_countable(total))):
+            rejects.append_once(uncountable, bookings.load_id(batch_id))
+        by_load = batch.where(is_countable(total)).groupBy("hotel_name", "load_no")
+        loads = by_load.agg(F.sum(cents(total)).alias("cents"))
         # The carried row has no load number and so comes before the hotel's new loads.
         in_order = Window.partitionBy("hotel_name").orderBy(F.asc_nulls_first("load_no"))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -55,9 +63,8 @@ def start_milestones(
             totals = [F.sum("cents").alias("cents"), F.max(peak).alias("peak_cents")]
             state.save(batch_id, steps.groupBy("hotel_name").agg(*totals))
 
-    billed = with_values(bookings.rows(), "hotel_name").where(is_finite(F.col("total")))
-    amounts = billed.select("hotel_name", "load_no", cents(F.col("total")).alias("cents"))
-    return bookings.for_each_batch(amounts, notify)
+    billed = with_values(bookings.rows(), "hotel_name").where(is_finite(total))
+    return bookings.for_each_batch(billed.select("hotel_name", "load_no", total), notify)
 
 
 def start_heavy_hotels(

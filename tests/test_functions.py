@@ -1,6 +1,7 @@
 """Column expressions at their edges. The corrupted texts are made up for these tests."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.functions import dates, instants, money, parsing, repairs, text
 from staylake.operators.bookings import type_bookings
 from staylake.operators.revenue import daily_revenue
+from staylake.session import settings
 from tests.extracts import INFINITY, NAN
 from tests.helpers import frame
 
@@ -146,3 +148,20 @@ def test_records_split_around_quotes(check):
         '"' + long_field.replace('"', '""') + '",z': [long_field, "z"],
     }
     check(text.header_names, cases)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "America/Santiago"])
+def test_the_offset_is_right_while_either_clock_shows_an_hour_that_the_session_skips(spark, session_zone):
+    zone = ZoneInfo("America/Sao_Paulo")
+    moments = [
+        datetime(2021, month, day, hour, 47, tzinfo=UTC) for month, day in ((3, 14), (9, 5)) for hour in range(8)
+    ]
+    texts = [instants.format_iso(F.timestamp_seconds(F.lit(at.timestamp())), F.lit(zone.key)) for at in moments]
+    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        found = list(spark.range(1).select(texts).first())
+    assert found == [at.astimezone(zone).strftime("%Y-%m-%dT%H:%M:%S.000%z") for at in moments]
+
+
+def test_an_amount_too_large_for_cents_is_named(spark):
+    with pytest.raises(Exception, match="too large to count in cents"):
+        spark.range(1).select(money.cents((F.col("id") + 1e18).cast("float"))).collect()
