@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylake import jvm
 from staylake.session import parallelism
@@ -17,9 +18,9 @@ _MIN_SAMPLED_ROWS = 10
 
 # A broadcast table may take this many times the session's limit once it is unpacked.
 _MAX_UNPACKING = 4
-_TINY_BYTES = 256 * 2**10
 _ROW_BYTES = 16
 _FIELD_BYTES = 8
+_OF_ANY_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def look_up(
@@ -122,15 +123,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough to send to every executor.
 
     Its files have to be within ``spark.sql.autoBroadcastJoinThreshold``. Repeated text can pack a
-    hundredfold, so a table with text is also measured as it would lie in memory, unless it is tiny.
+    thousandfold, so a table with text, bytes or nested values is also measured as it lies in memory.
     """
-    limit, packed = jvm.broadcast_limit(table.sparkSession), jvm.planned_bytes(table)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    if packed > limit:
+    limit = jvm.broadcast_limit(table.sparkSession)
+    if jvm.planned_bytes(table) > limit:
         return False
-    if packed <= _TINY_BYTES or not texts:
+    sizes = [
+        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if isinstance(field.dataType, _OF_ANY_SIZE)
+    ]
+    if not sizes:
         return True
-    row_bytes = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)))
+    row_bytes = sum(sizes, F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint"))
     [unpacked] = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
     return unpacked <= _MAX_UNPACKING * limit
 
