@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake import files
-from staylake.jvm import planned_bytes
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.scratch import Scratch
 from staylake.serving.database import Database
 from staylake.serving.snapshot_table import SnapshotTable
-from staylake.session import job_defaults, settings, split_sizes
+from staylake.session import job_defaults, settings
 from staylake.sources.scans import has_rows, read_extract
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table, ensure_database
@@ -47,8 +46,7 @@ def loads_in_order(bookings: DataFrame) -> list[DataFrame]:
 class Workspace:
     """Lies below the cluster's checkpoint folder and stays until the application ends.
 
-    Inside its ``with`` block the session has the library's default settings, and splits its work in
-    proportion to the largest table that is taken from the extract.
+    Inside its ``with`` block the session has the library's default settings.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -56,8 +54,6 @@ class Workspace:
         self._data_dir = data_dir
         self._scratch = Scratch(spark)
         self._settings = ExitStack()
-        self._sizing = ExitStack()
-        self._largest_input = 0
         self.name = self._scratch.name
 
     def __enter__(self) -> Self:
@@ -65,17 +61,11 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        self._sizing.close()
         self._settings.close()
 
     def extract(self, name: str) -> DataFrame:
         """One table of the extract."""
-        rows = read_extract(self.spark, self._data_dir, name)
-        if (size := planned_bytes(rows)) > self._largest_input:
-            self._largest_input = size
-            self._sizing.close()
-            self._sizing.enter_context(settings(self.spark, split_sizes(self.spark, size)))
-        return rows
+        return read_extract(self.spark, self._data_dir, name)
 
     def path(self, *names: str) -> str:
         """A location inside the workspace."""

@@ -5,13 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Whether a write splits a large day by its rows and not only by its compressed bytes.
-SPLIT_BY_ROWS = "spark.staylake.splitByRows"
-
 MIN_PARALLELISM = 8
-MIN_TASK_BYTES = 2**20
-MIN_SCAN_BYTES = 4 * 2**20
-DEFAULT_TASK_BYTES = 64 * 2**20
 
 # Shuffles start with this many partitions per core, and Spark merges those that turn out small.
 PARTITIONS_PER_CORE = 16
@@ -39,6 +33,8 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A small load that touches hundreds of days is bound by opening files, not by bytes.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Many small day files must not make a few large ones look like a fair share for one task.
+        "spark.sql.files.openCostInBytes": "512k",
         # Split a hot join key even where that costs another shuffle.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -63,26 +59,6 @@ def state_defaults(spark: SparkSession) -> dict[str, str]:
     return unset_only(spark, defaults)
 
 
-def split_sizes(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    """Settings that spread a hot day or key over the cores although the input is not large.
-
-    Spark splits nothing below fixed sizes. That suits an input of many tasks per core, which needs
-    no setting, but leaves most cores idle while one task works through a third of a smaller one.
-    """
-    share = max(input_bytes // parallelism(spark), MIN_TASK_BYTES)
-    if share >= DEFAULT_TASK_BYTES:
-        return {}
-    sizes = {
-        SPLIT_BY_ROWS: "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * share),
-        # Many small day files must not make a few large ones look like a fair share for one task.
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.files.maxPartitionBytes": str(max(share, MIN_SCAN_BYTES)),
-    }
-    return unset_only(spark, sizes)
-
-
 def unset_only(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
     """The entries of ``values`` for which the session has no setting of its own."""
     return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import files
-from staylake.session import SPLIT_BY_ROWS
 from staylake.sources.scans import local_rows
 
 Key = int | str | None
 
+PARQUET = "parquet"
+
 # The folder name under which Spark stores rows without a partition key.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -24,9 +25,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # rarely shares the group of a huge one, with which it would be split into many tiny files.
 _SHUFFLE_GROUPS = 2000
 
-# This many random numbers weigh about half as much as a compressed booking.
-_PADDING_NUMBERS = 2
-
 
 def sql_literal(value: Key) -> str:
     """A key or a location as Spark SQL text."""
@@ -55,17 +53,9 @@ def in_keys(column: str, keys: Iterable[Key]) -> Column:
 def regrouped(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` shuffled so that each partition is written by as few tasks as its size allows.
 
-    Spark measures that size in compressed bytes, so one task may get some 60 million copies of a row.
-    That is no matter among thousands of tasks, but it is most of a smaller job. With the setting
-    ``spark.staylake.splitByRows``, each row crosses the shuffle with padding that does not compress.
+    A hot partition gets a writer for each ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of it.
     """
-    if rows.sparkSession.conf.get(SPLIT_BY_ROWS, "false") != "true":
-        return rows.hint("rebalance", _SHUFFLE_GROUPS, column)
-    padding = {f"_padding_{seed}": F.rand(seed) for seed in range(_PADDING_NUMBERS)}
-    # Always true. As it depends on the task, Spark cannot drop the padding before the shuffle.
-    has_arrived = F.least(*padding) + F.spark_partition_id() >= 0
-    shuffled = rows.withColumns(padding).hint("rebalance", _SHUFFLE_GROUPS, column)
-    return shuffled.where(has_arrived).drop(*padding)
+    return rows.hint("rebalance", _SHUFFLE_GROUPS, column)
 
 
 def key_set(column: str) -> Column:

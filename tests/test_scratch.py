@@ -6,7 +6,7 @@ import pytest
 
 from staylake.plans.workspace import Workspace
 from staylake.scratch import Scratch, shared_root
-from staylake.session import job_defaults, settings, split_sizes, state_defaults
+from staylake.session import job_defaults, settings, state_defaults
 from tests.helpers import local_path
 
 
@@ -35,23 +35,11 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
-def test_split_sizes_leave_large_inputs_and_own_choices_alone(spark):
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    assert split_sizes(spark, 10**14) == {}
-    assert advisory in split_sizes(spark, 10**6)
-    with settings(spark, {advisory: "1g"}):
-        assert advisory not in split_sizes(spark, 10**6)
-
-
-def test_a_small_table_does_not_size_the_tasks_for_a_large_one(spark, odd_extract):
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    sizes = mock.patch("staylake.plans.workspace.planned_bytes", side_effect=[10**3, 10**14, 10**3])
-    with sizes, Workspace(spark, odd_extract) as work:
-        work.extract("places")
-        assert spark.conf.get(advisory, None)
+def test_no_setting_depends_on_the_size_of_the_input(spark, odd_extract):
+    with Workspace(spark, odd_extract) as work:
+        before = spark.conf.getAll
         work.extract("bookings")
-        work.extract("places")
-        assert not spark.conf.get(advisory, None)
+        assert spark.conf.getAll == before
 
 
 def test_shuffles_and_state_are_sized_for_executors_that_are_still_starting():

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from staylake.jobs.reading import copy_after_day, show_after_day
 from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA
-from staylake.session import SPLIT_BY_ROWS, settings
+from staylake.session import settings
 from staylake.tables import FolderTable, ensure_database
 from staylake.tables.manifest import manifest_folder, read_through_manifest, write_manifest
-from staylake.tables.partitions import NULL_PARTITION
+from staylake.tables.partitions import NULL_PARTITION, regrouped
 from staylake.tables.rewrites import compact, delete_where
 from tests.extracts import booking
-from tests.helpers import bag, bookings, codes, local_path, outage, stored_files
+from tests.helpers import bag, bookings, codes, local_path, outage, physical_plan, stored_files
 
 MONDAY, TUESDAY = 20210104, 20210105
 
@@ -181,12 +181,12 @@ def test_a_load_makes_one_file_per_small_day_and_splits_a_hot_one(spark, table):
     assert len(stored_files(table) - stored_files(table, MONDAY)) == 30
 
 
-def test_a_day_of_identical_rows_can_be_split_by_its_rows(spark, table):
-    copies = spark.range(0, 100_000, 1, 16).selectExpr("1 AS code", f"{MONDAY} AS day_key")
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k", SPLIT_BY_ROWS: "true"}):
+def test_a_hot_day_of_identical_rows_has_several_writers_without_padding(spark, table):
+    copies = spark.range(0, 1_500_000, 1, 16).selectExpr("1 AS code", f"{MONDAY} AS day_key")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
         table.append(copies)
-    assert len(stored_files(table)) > 3
-    assert bag(table.read()) == {(1, MONDAY): 100_000}
+    assert len(stored_files(table)) > 3 and "rand" not in physical_plan(regrouped(copies, "day_key"))
+    assert bag(table.read().groupBy("code", "day_key").count()) == {(1, MONDAY, 1_500_000): 1}
 
 
 def test_reading_after_a_day_opens_no_file_of_other_days(table, capsys):
