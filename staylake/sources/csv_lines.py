@@ -15,7 +15,7 @@ from staylake.operators.joins import look_up
 from staylake.schemas import CSV_HEADER
 from staylake.scratch import materialize
 from staylake.session import parallelism
-from staylake.sources.csv_files import CsvDialect, has_line_break, header_positions
+from staylake.sources.csv_files import CsvDialect, has_line_break, header_positions, quote_counts, spans_lines
 
 LINES_PER_PIECE = 100_000
 
@@ -34,7 +34,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at or below ``path``; a file's id is its location.
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the number of
-    lines in the blocks before.
+    lines in the blocks before. A file whose records span several lines is refused, as its lines would
+    be taken for broken records; :func:`~staylake.sources.csv_files.csv_scan` reads it.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -43,6 +44,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines = materialize(lines)
+    quoting = lines.groupBy("file_id").agg(*quote_counts(F.col("line_text")))
+    if refused := quoting.where(spans_lines("file_id")).first():
+        raise ValueError(f"{refused.file_id} has line breaks in quoted fields; this job needs a record per line")
     blocks = lines.groupBy("file_id", "block").agg(
         F.count("*").alias("size"), F.max("reading_order").alias("last_read")
     )
@@ -94,7 +98,7 @@ def restore_files(lines: DataFrame, folder: str, piece_lines: int = LINES_PER_PI
         .partitionBy("file_id", "piece")
         .text(folder)
     )
-    return CsvDialect(multi_line=seen.get["broken"] > 0)
+    return CsvDialect(single_line=not seen.get["broken"])
 
 
 def restored_file_id(source_file: Column | str) -> Column:

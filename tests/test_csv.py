@@ -4,13 +4,14 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from staylake.operators.deliveries import delivery_shapes, fingerprints
 from staylake.schemas import RAW_COLUMNS
 from staylake.scratch import Scratch
 from staylake.session import settings
 from staylake.sources.csv_files import CsvDialect, csv_scan, write_csv
-from staylake.sources.csv_lines import read_lines, restore_files, restored_file_id
+from staylake.sources.csv_lines import fields_by_header, read_lines, restore_files, restored_file_id
 from tests.extracts import HEADER
 from tests.helpers import bag, frame, lines
 
@@ -77,7 +78,7 @@ def test_written_text_comes_back_unchanged(spark, tmp_path, line_breaks):
     names = [" outer ", '"', '""', 'a"b', "a,b", "\\", 'a\\"', "#1", "NULL", " ", "海風 🌴", *line_breaks]
     raw = frame("bookings_raw", {}, *(dict.fromkeys(RAW_COLUMNS, name) for name in names))
     dialect = write_csv(raw, str(tmp_path / "out"))
-    assert dialect.multi_line == bool(line_breaks)
+    assert dialect.single_line != bool(line_breaks)
     assert bag(csv_scan(spark, str(tmp_path / "out"), dialect=dialect), *RAW_COLUMNS) == bag(raw)
     assert {path.read_text().split("\n")[0] for path in tmp_path.glob("out/*.csv")} == {HEADER}
 
@@ -104,3 +105,30 @@ def test_fingerprints_depend_on_order_but_not_on_numbering(spark):
         found = dict(list(bag(fingerprints(others.union(gappy), scratch), "file_id", "fingerprint")))
     assert found[1] == found[2]
     assert len(set(found.values())) == 3
+
+
+def test_only_the_file_with_a_quoted_line_break_is_read_in_one_piece(spark, tmp_path):
+    (tmp_path / "two lines 100%.csv").write_text('travelCode,name,total\n-1,"two\nlines",5\n')
+    (tmp_path / "large.csv").write_text("travelCode,name\n" + "".join(f'{i},"a,b"\n' for i in range(500)))
+    (tmp_path / "cut off.csv").write_text('travelCode,name\n-2,"cut off\n-3,5" screen\n')
+    with settings(spark, TINY_BLOCKS):
+        rows = csv_scan(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(row.travel_code) for row in rows) == list(range(-3, 500))
+    assert [(row.hotel_name, row.total) for row in rows if row.travel_code == "-1"] == [("two\nlines", "5")]
+    assert len({row.task for row in rows if row.hotel_name == "a,b"}) > 4
+    with pytest.raises(ValueError, match="line breaks in quoted fields"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_line_breaks_beside_an_unclosed_quote_fail_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('travelCode,name\n1,"cut off\n2,"two\nlines"\n')
+    with pytest.raises(Exception, match="never closed"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_both_readers_skip_the_same_blank_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("travelCode,name\n\n  \n\t\n \t \n1,Aurora\n")
+    by_line = bag(fields_by_header(read_lines(spark, str(tmp_path))), *RAW_COLUMNS)
+    assert by_line.total() == 3
+    for dialect in (CsvDialect(), CsvDialect(multi_line=True), CsvDialect(same_header=True)):
+        assert bag(csv_scan(spark, str(tmp_path), dialect=dialect), *RAW_COLUMNS) == by_line
