@@ -68,7 +68,7 @@ def refresh(spark: SparkSession, table: str) -> None:
 def write_manifest(spark: SparkSession, table: str, keep_current: bool = False) -> None:
     """List a table's data files for other engines, once or after every write from now on."""
     if keep_current:
-        named_table(spark, table).set_auto_manifest(True)
+        any_table(spark, table).set_auto_manifest(True)
     else:
         manifest.write_manifest(any_table(spark, table))
 

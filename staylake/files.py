@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from staylake.jvm import hadoop_configuration, java_class
@@ -77,3 +78,52 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, path):
         raise OSError(f"could not create {location}")
+
+
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder another name, which nothing has yet."""
+    (system, path), (_, new_path) = hadoop_path(spark, location), hadoop_path(spark, new_location)
+    system.mkdirs(new_path.getParent())
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise OSError(f"could not move {location} to {new_location}")
+
+
+class NumberedFiles:
+    """A folder of small files, of which a writer keeps only the last that it has made itself.
+
+    So a stream leaves one file behind, and not one for each batch. The new file is in place before
+    the old one goes, and a file of another run is never touched.
+    """
+
+    _READ_ATTEMPTS = 5
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str, digits: int):
+        self._spark, self._folder, self._suffix, self._digits = spark, folder, suffix, digits
+        self.own_number: int | None = None
+
+    def last_number(self) -> int | None:
+        """The highest number that any writer has used."""
+        last = last_match(self._spark, self._folder, f"[0-9]*{self._suffix}")
+        return int(last.rpartition("/")[2].removesuffix(self._suffix)) if last else None
+
+    def last_text(self) -> str | None:
+        """What the file with that number says. If it is replaced meanwhile, what its successor says."""
+        for attempts_left in reversed(range(self._READ_ATTEMPTS)):
+            if (number := self.last_number()) is None:
+                return None
+            try:
+                return read_text(self._spark, self._location(number))
+            except Py4JJavaError:
+                if not attempts_left or exists(self._spark, self._location(number)):
+                    raise
+
+    def add(self, number: int, text: str = "", replace_own: bool = True) -> None:
+        """Create the file with this number, by default in place of the one that this object made last."""
+        create_text(self._spark, self._location(number), text)
+        if replace_own and self.own_number not in (None, number):
+            system, own = hadoop_path(self._spark, self._location(self.own_number))
+            system.delete(own, False)
+        self.own_number = number
+
+    def _location(self, number: int) -> str:
+        return join(self._folder, f"{number:0{self._digits}d}{self._suffix}")

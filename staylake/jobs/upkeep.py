@@ -63,6 +63,7 @@ def archive_days(live: CatalogTable, archive: Table, through_day: int) -> None:
     interrupted one can thus tell what is copied already from identical rows that came in since.
     """
     live.require_managed()
+    live.sync_partitions()
     days = {day for day in live.partition_keys() if day is not None and day <= through_day}
     moving = live.read_partitions(days).withColumns(
         {

@@ -31,6 +31,9 @@ BOOKING_SCHEMA = T.StructType(
 )
 BOOKING_COLUMNS = BOOKING_SCHEMA.fieldNames()
 
+# Which load brought a booking, and when. In a table that has them, every write has to fill them.
+ARRIVAL_COLUMNS = ["load_no", "received_at"]
+
 # What identifies one revenue figure.
 REVENUE_KEY = ["hotel_name", "booking_date"]
 

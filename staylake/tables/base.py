@@ -1,23 +1,26 @@
 """What tables in a folder and tables in the catalog have in common."""
 
+import re
 import secrets
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import files
 from staylake.operators.joins import except_by_key
+from staylake.schemas import ARRIVAL_COLUMNS
 from staylake.scratch import Scratch
 from staylake.tables.history import History
-from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set, regrouped
+from staylake.tables.manifest import write_manifest
+from staylake.tables.partitions import PARQUET, Key, in_keys, key_set, parse_key_set, regrouped
 
 LOAD_ID = "load_id"
-PARQUET = "parquet"
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 STATIC = {"partitionOverwriteMode": "static"}
@@ -49,6 +52,7 @@ class Table(ABC):
         self.address = address
         self.partition_column = partition_column
         self._history: History | None = None
+        self._attempts: dict[str, files.NumberedFiles] = {}
 
     @abstractmethod
     def exists(self) -> bool:
@@ -107,6 +111,25 @@ class Table(ABC):
         latest = self.history.latest()
         return latest.rewrites if latest else 0
 
+    def rewritten_after(self, rewrites: int) -> Column:
+        """Whether a row's file was written by a rewrite after the first ``rewrites``. Its name tells."""
+        name = F.col("_metadata.file_name")
+        return name.startswith(self._rewrite_mark()) & (name >= self._rewrite_mark(rewrites + 1))
+
+    def auto_manifest(self) -> bool:
+        """Whether the table asks for its manifest to be refreshed after each write."""
+        latest = self.history.latest()
+        return bool(latest and latest.auto_manifest)
+
+    def set_auto_manifest(self, enabled: bool) -> None:
+        """Store with the table whether each write, by name or by location, refreshes its manifest.
+
+        A write lists only the days that it changed, so switching this on lists all of them first.
+        """
+        if enabled:
+            write_manifest(self)
+        self.history.record("SET MANIFEST", "alter", 0, self._recorded_size(), self.schema(), enabled)
+
     def require_other_than(self, source: "Table") -> None:
         """Overwriting a folder empties it first, so it must not be the source of the new rows."""
         if self.exists() and self.location == source.location:
@@ -122,14 +145,12 @@ class Table(ABC):
         """Add rows with a ``load_id`` column, so that trying again adds only what is still missing.
 
         Nothing is removed on the way, which keeps streams that follow the table exact. Stored rows
-        are recognised by ``key``; without one whole rows are compared, repeats counted.
+        are recognised by ``key``; without one whole rows are compared, repeats counted. Ids that
+        differ only in a rising number at their end, like those of a stream, share one marker file.
         """
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         self.widen(rows.schema)
-        attempted = files.join(self.location, "_loads", f"{quote(load_id, safe='')}.attempted")
-        if not files.exists(self.spark, attempted):
-            files.create_text(self.spark, attempted, "")
-        elif self.exists():
+        if not self._begin_first_attempt(load_id) and self.exists():
             self.refresh()
             stored = self.read().where(F.col(LOAD_ID) == load_id).select(rows.columns)
             missing = except_by_key(rows, stored, key) if key else rows.exceptAll(stored)
@@ -149,10 +170,30 @@ class Table(ABC):
 
         ``rows`` may be computed from this table: old files stay until all new ones are written.
         """
-        written = self._write(self._conform(rows), "overwrite", DYNAMIC, regroup)
+        options = self._rewriting(DYNAMIC) if self.exists() else DYNAMIC
+        written = self._write(self._conform(rows), "overwrite", options, regroup)
         self._finish(operation, "replace", written, table_rows=None, changed=written.keys)
         return written
 
+    def _begin_first_attempt(self, load_id: str) -> bool:
+        """Mark the load as attempted. False if it may have been before."""
+        series, digits = re.fullmatch(r"(.*?)([0-9]{0,18})", load_id, re.DOTALL).groups()
+        folder = files.join(self.location, "_loads", f"series-{quote(series, safe='')}")
+        markers = self._attempts.setdefault(folder, files.NumberedFiles(self.spark, folder, ".attempted", 18))
+        highest, number = markers.last_number(), int(digits or 0)
+        if is_first := highest is None or highest < number:
+            markers.add(number)
+        return is_first
+
+    def _rewrite_mark(self, number: int | None = None) -> str:
+        """How the names of the files of one rewrite, or of any, start. It differs from table to table."""
+        mark = f"part-{zlib.crc32(files.qualified(self.spark, self.location).encode()):08x}-rewrite"
+        return mark if number is None else f"{mark}{number:010d}"
+
+    def _rewriting(self, options: Mapping[str, str]) -> dict[str, str]:
+        """``options`` for the next rewrite, whose files a stream must not take for an append."""
+        return {**options, "mapreduce.output.basename": self._rewrite_mark(self.rewrites() + 1)}
+
     def _append(self, rows: DataFrame, operation: str, size_before: int | None, regroup: bool) -> Written:
         # A writer that was killed leaves finished tasks under its attempt number, and the next job
         # with that number would publish them along with its own.
@@ -167,12 +208,12 @@ class Table(ABC):
     def _replace_all(self, rows: DataFrame, regroup: bool) -> Written:
         # Spark empties the folder just before the last stage. Rows that no shuffle has computed by
         # then are stored first, so that an error in them does not cost the old table.
-        is_shuffled = regroup and self.partition_column
+        is_shuffled, options = regroup and self.partition_column, self._rewriting(STATIC)
         with Scratch(self.spark) as scratch:
             if self.exists() and not is_shuffled:
                 rows = scratch.keep(rows)
             with self.history.preserved():
-                return self._write(rows, "overwrite", STATIC, regroup)
+                return self._write(rows, "overwrite", options, regroup)
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool) -> Written:
         self._require_no_sink_log()
@@ -199,9 +240,12 @@ class Table(ABC):
         """``rows`` with the table's columns and types. Columns that they lack are null."""
         if not self.exists():
             return rows
-        if unknown := [field.name for field in self._new_fields(rows.schema)]:
+        schema = self.schema()
+        if unknown := [name for name in rows.columns if name not in schema.names]:
             raise ValueError(f"{self.address} has no columns {unknown}; widen it first")
-        return rows.to(self.schema().toNullable())
+        if missing := [name for name in ARRIVAL_COLUMNS if name in schema.names and name not in rows.columns]:
+            raise ValueError(f"the loads of {self.address} are numbered, so new rows need {missing}")
+        return rows.to(schema.toNullable())
 
     def _recorded_size(self) -> int | None:
         latest = self.history.latest()
@@ -217,3 +261,5 @@ class Table(ABC):
     ) -> None:
         """Record a successful write. ``changed`` is ``None`` if any partition may have changed."""
         self.history.record(operation, write_mode, written.rows, table_rows, written.schema)
+        if self.partition_column and self.auto_manifest():
+            write_manifest(self, changed)

@@ -12,7 +12,7 @@ from staylake import files
 from staylake.scratch import Scratch
 from staylake.tables.base import DYNAMIC, STATIC, Table, Written
 from staylake.tables.manifest import write_manifest
-from staylake.tables.partitions import NULL_PARTITION, Key, distinct_keys, sql_literal, sql_name
+from staylake.tables.partitions import NULL_PARTITION, PARQUET, Key, distinct_keys, sql_literal, sql_name
 
 AUTO_MANIFEST_PROPERTY = "staylake.manifest.auto_refresh"
 
@@ -21,7 +21,8 @@ class CatalogTable(Table):
     """The table ``database.table``.
 
     The first write creates it as a managed table, and its database too if that is missing: at
-    ``database_location``, or else in the warehouse.
+    ``database_location``, or else in the warehouse. It is created in ``file_format``, which can
+    be any of Spark's; manifests, compaction and archiving need Parquet.
     """
 
     def __init__(
@@ -30,11 +31,18 @@ class CatalogTable(Table):
         name: str,
         partition_column: str | None = "day_key",
         database_location: str | None = None,
+        file_format: str = PARQUET,
     ):
         super().__init__(spark, name, partition_column)
         self.name = name
         self.sql_name = sql_name(name)
         self.database_location = database_location
+        self._new_format = file_format
+
+    @property
+    def file_format(self) -> str:
+        """The format that the table has, or will have once it is created."""
+        return self._details["provider"].lower() if self.exists() else self._new_format
 
     @property
     def location(self) -> str:
@@ -63,7 +71,7 @@ class CatalogTable(Table):
             write_manifest(self)
 
     def sync_partitions(self) -> None:
-        """Make the catalog know exactly the partitions that are in storage."""
+        """Make the catalog know exactly the partitions in storage, also those of a load that died."""
         if self.partition_column:
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.sql_name)
@@ -75,7 +83,7 @@ class CatalogTable(Table):
         self._forget_details()
         if database := self.name.rpartition(".")[0]:
             ensure_database(self.spark, database, self.database_location)
-        clauses = [f"({schema.toNullable().toDDL()})", "USING parquet"]
+        clauses = [f"({schema.toNullable().toDDL()})", f"USING {sql_name(self._new_format)}"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({sql_name(self.partition_column)})")
         if location:
@@ -117,16 +125,15 @@ class CatalogTable(Table):
         self._require_no_sink_log()
 
     def auto_manifest(self) -> bool:
-        """Whether the table asks for its manifest to be refreshed after each write."""
-        return self._details.get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY) == "true"
+        in_catalog = self._details.get("table_properties", {}).get(AUTO_MANIFEST_PROPERTY)
+        return in_catalog == "true" or super().auto_manifest()
 
     def set_auto_manifest(self, enabled: bool) -> None:
-        """Store with the table whether each write, from any session, refreshes its manifest.
+        """The switch also becomes a property of the table in the catalog."""
+        super().set_auto_manifest(enabled)
+        self._set_manifest_property(enabled)
 
-        A write lists only the days that it changed, so switching this on lists all of them first.
-        """
-        if enabled:
-            write_manifest(self)
+    def _set_manifest_property(self, enabled: bool) -> None:
         self._alter(f"SET TBLPROPERTIES ('{AUTO_MANIFEST_PROPERTY}' = '{str(enabled).lower()}')")
 
     def partition_keys(self) -> set[Key]:
@@ -157,7 +164,7 @@ class CatalogTable(Table):
         keys = set(keys)
         if not self.is_managed() and keys - distinct_keys(rows, self.partition_column):
             self.require_managed()
-        written = self._write(self._conform(rows), "overwrite", DYNAMIC, regroup=False)
+        written = self._write(self._conform(rows), "overwrite", self._rewriting(DYNAMIC), regroup=False)
         emptied = keys - written.keys
         self._drop_partitions(emptied)
         self._finish(operation, "replace", written, table_rows, None if emptied else written.keys)
@@ -173,18 +180,23 @@ class CatalogTable(Table):
         if not self.partition_column:
             return super()._replace_all(rows, regroup)
         # Swapping partitions keeps the old rows readable meanwhile, and for good if the job fails.
+        self.sync_partitions()
         before = self.partition_keys()
-        written = self._write(rows, "overwrite", DYNAMIC, regroup)
+        written = self._write(rows, "overwrite", self._rewriting(DYNAMIC), regroup)
         self._drop_partitions(before - written.keys)
         return written
 
     def _recreate(self, rows: DataFrame, regroup: bool) -> Written:
+        auto_manifest, options = self.auto_manifest(), self._rewriting(STATIC)
+        self._new_format = self.file_format
         # The rows are stored first, so that an error in them does not cost the old table.
         with Scratch(self.spark) as scratch:
             kept = scratch.keep(rows)
             with self.history.preserved():
                 self.drop()
-                return self._write(kept, "overwrite", STATIC, regroup)
+                self.create(kept.schema)
+                self._set_manifest_property(auto_manifest)
+                return self._write(kept, "overwrite", options, regroup)
 
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)

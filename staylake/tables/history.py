@@ -1,23 +1,25 @@
-"""The audit trail of a table: one small JSON file per finished write, in its ``_history`` folder."""
+"""The audit trail of a table: a line of JSON per finished write, in its ``_history`` folder.
+
+Consecutive writes of one run share a file, so even a stream on a fast timer leaves few of them.
+"""
 
 import json
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import files
-from staylake.scratch import Scratch
 
 _ENTRY_SCHEMA = (
     "version bigint, written_ms bigint, operation string, write_mode string, "
-    "num_rows bigint, table_rows bigint, rewrites bigint, columns string"
+    "num_rows bigint, table_rows bigint"
 )
-_NUMBERED_ENTRY = "[0-9]*.json"
+_ENTRIES_PER_FILE = 1000
 _REWRITING_MODES = ("overwrite", "replace")
 
 
@@ -28,7 +30,8 @@ class Entry:
     ``write_mode`` is ``append``, ``overwrite``, ``replace`` (some partitions) or ``alter`` (no data
     written). ``num_rows`` counts the rows written and ``table_rows`` those in the table afterwards;
     the latter is unknown where partitions went away uncounted. ``rewrites`` counts the writes so
-    far that put new files in the place of old ones.
+    far that put new files in the place of old ones, and ``auto_manifest`` says whether every write
+    has to refresh the manifest.
     """
 
     version: int
@@ -39,6 +42,7 @@ class Entry:
     table_rows: int | None
     rewrites: int
     columns: str
+    auto_manifest: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -53,23 +57,24 @@ class History:
         self.spark = spark
         self.table_location = table_location
         self.folder = files.join(table_location, "_history")
-        self._seen_version: int | None = None
+        parent, _, name = table_location.rstrip("/").rpartition("/")
+        self._parked = files.join(parent, f".{name}.history")
+        self._files = files.NumberedFiles(spark, self.folder, ".json", digits=12)
+        self._own_lines: list[str] = []
+        self._own_last: Entry | None = None
 
     def read(self) -> DataFrame:
-        """One row per write, newest first; see :class:`Entry`."""
-        entries = self._entries().withColumn("written_at", F.timestamp_millis("written_ms"))
+        """One row per write so far, newest first, to be used before the next; see :class:`Entry`."""
+        paths = map(files.literal, files.all_matches(self.spark, self.folder, "*.json"))
+        entries = self.spark.read.schema(_ENTRY_SCHEMA).json(list(paths)).distinct()
+        entries = entries.withColumn("written_at", F.timestamp_millis("written_ms"))
         columns = ["version", "written_at", "operation", "write_mode", "num_rows", "table_rows"]
         return entries.select(columns).orderBy(F.desc("version"))
 
     def latest(self) -> Entry | None:
-        """The newest entry. A long history is listed only if someone else has added to it."""
-        if self._is_newest(self._seen_version):
-            newest = self._file(self._seen_version)
-        else:
-            newest = files.last_match(self.spark, self.folder, _NUMBERED_ENTRY)
-        entry = Entry(**json.loads(files.read_text(self.spark, newest))) if newest else None
-        self._seen_version = entry.version if entry else None
-        return entry
+        """The newest entry."""
+        text = self._files.last_text()
+        return Entry(**json.loads(text.splitlines()[-1])) if text else None
 
     def record(
         self,
@@ -78,8 +83,10 @@ class History:
         num_rows: int,
         table_rows: int | None,
         schema: T.StructType,
-    ) -> None:
+        auto_manifest: bool | None = None,
+    ) -> Entry:
         """Add the next version. Its time is never before the last one's, whatever the clock did."""
+        self._bring_back()
         last, now_ms = self.latest(), time.time_ns() // 1_000_000
         entry = Entry(
             version=last.version + 1 if last else 0,
@@ -90,39 +97,31 @@ class History:
             table_rows=table_rows,
             rewrites=(last.rewrites if last else 0) + (write_mode in _REWRITING_MODES),
             columns=schema.json(),
+            auto_manifest=bool(last and last.auto_manifest) if auto_manifest is None else auto_manifest,
         )
-        self._save(entry)
+        continues = last == self._own_last and len(self._own_lines) < _ENTRIES_PER_FILE
+        earlier = self._own_lines if continues else []
+        self._files.add(entry.version, "".join([*earlier, _line(entry)]), replace_own=continues)
+        # Only the newest entry's columns are ever asked for.
+        self._own_lines, self._own_last = [*earlier, _line(replace(entry, columns=""))], entry
+        return entry
 
     @contextmanager
     def preserved(self) -> Iterator[None]:
-        """Carry the history across a block that empties the table's folder, even if it fails."""
-        last = self.latest()
-        if last is None:
+        """Park the history beside the table during a block that empties its folder. Nothing is copied."""
+        self._bring_back()
+        if files.exists(self.spark, self.folder):
+            files.move(self.spark, self.folder, self._parked)
+        try:
             yield
-            return
-        with Scratch(self.spark) as scratch:
-            earlier = scratch.keep(self._entries().where(F.col("version") < last.version))
-            try:
-                yield
-            finally:
-                if self.latest() is None:
-                    earlier.write.mode("append").json(self.folder)
-                    self._save(last)
-
-    def _file(self, version: int) -> str:
-        return files.join(self.folder, f"{version:012d}.json")
-
-    def _is_newest(self, version: int | None) -> bool:
-        return (
-            version is not None
-            and files.exists(self.spark, self._file(version))
-            and not files.exists(self.spark, self._file(version + 1))
-        )
+        finally:
+            self._bring_back()
 
-    def _save(self, entry: Entry) -> None:
-        files.create_text(self.spark, self._file(entry.version), json.dumps(asdict(entry)) + "\n")
-        self._seen_version = entry.version
+    def _bring_back(self) -> None:
+        """Also finds the history that a writer left parked when it died."""
+        if files.exists(self.spark, self._parked):
+            files.move(self.spark, self._parked, self.folder)
 
-    def _entries(self) -> DataFrame:
-        paths = map(files.literal, files.all_matches(self.spark, self.folder, "*.json"))
-        return self.spark.read.schema(_ENTRY_SCHEMA).json(list(paths))
+
+def _line(entry: Entry) -> str:
+    return json.dumps(asdict(entry)) + "\n"

@@ -4,17 +4,25 @@ The layout is the one that Presto, Trino and Hive know: text files with one abso
 in ``_symlink_format_manifest/<partition>/``.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterable
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import files
+from staylake.functions.text import decoded_path
+from staylake.operators.joins import look_up
+from staylake.scratch import materialize
 from staylake.session import parallelism
 from staylake.sources.scans import FILE_LISTING_COLUMNS
-from staylake.tables.base import PARQUET, Table
-from staylake.tables.partitions import Key, read_folders
+from staylake.tables.partitions import PARQUET, Key, read_folders
+
+if TYPE_CHECKING:
+    from staylake.tables.base import Table
 
 
 def manifest_folder(table: Table) -> str:
@@ -78,11 +86,14 @@ def check_manifest(table: Table) -> DataFrame:
 
 
 def read_through_manifest(table: Table) -> DataFrame:
-    """The rows that another engine would see: those in the listed files, and no others."""
-    # Spark plans a scan from the names of its files, so these have to be fetched.
-    paths = [files.literal(entry.path) for entry in read_manifest(table).select("path").collect()]
-    reader = table.spark.read.schema(table.schema()).option("basePath", table.location)
-    return reader.parquet(*paths)
+    """The rows that another engine would see: those in the listed files, and no others.
+
+    That engine would fail on a listed file that is gone, which only :func:`check_manifest` shows.
+    """
+    column = table.partition_column
+    listed = read_manifest(table).select(F.xxhash64(column, F.substring_index("path", "/", -1)).alias("_file"))
+    rows = table.read().withColumn("_file", F.xxhash64(column, decoded_path(F.col("_metadata.file_name"))))
+    return look_up(rows, materialize(listed), ["_file"], "left_semi").drop("_file")
 
 
 def _read_partition_folders(
