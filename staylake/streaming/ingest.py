@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,12 +31,7 @@ class LandingFolder:
 
     def stream(self, **options: str | int) -> DataFrame:
         """The ``path`` of each file that is there, and then of each that lands."""
-        defaults = {
-            "maxFilesPerTrigger": FILES_PER_BATCH,
-            "recursiveFileLookup": "true",
-            # A moved file keeps its time, and by default Spark ignores files older than a week.
-            "maxFileAge": "36500d",
-        }
+        defaults = {"maxFilesPerTrigger": FILES_PER_BATCH, "recursiveFileLookup": "true"}
         reader = self.spark.readStream.format("binaryFile").schema(FILE_LISTING_COLUMNS)
         landed = reader.options(**defaults | options).load(files.literal(self.location))
         return landed.select("path")
@@ -45,6 +40,10 @@ class LandingFolder:
         """Always 0: a file that is replaced keeps its name and is not loaded again."""
         return 0
 
+    def rewritten_after(self, rewrites: int) -> Column:
+        """Never true, for the same reason."""
+        return F.lit(False)
+
     def stored_partition_column(self) -> None:
         """Landed files are in no order."""
 

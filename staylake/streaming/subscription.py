@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +20,9 @@ ROWS_IN = "rows_in"
 ROWS_OUT = "rows_out"
 POLL_SECONDS = 2
 
+# A file that is moved or copied in keeps its time, and by default Spark skips those over a week old.
+_ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -32,6 +35,8 @@ class Source(Protocol):
 
     def rewrites(self) -> int: ...
 
+    def rewritten_after(self, rewrites: int) -> Column: ...
+
     def stored_partition_column(self) -> str | None: ...
 
 
@@ -61,10 +66,12 @@ class Subscription:
         return self.source.spark
 
     def rows(self) -> DataFrame:
-        """The source's rows as a stream."""
-        self._check_source()
+        """The source's rows as a stream. A batch that meets a rewritten file fails before it commits."""
+        is_rewritten = self.source.rewritten_after(self._check_source())
+        failure = F.raise_error(f"{SourceRewritten.__name__}: {self._advice()}")
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._count(self.source.stream(**options), ROWS_IN)
+        appended = self.source.stream(**_ANY_FILE_AGE, **options)
+        return self._count(appended.where(F.when(is_rewritten, failure).otherwise(True)), ROWS_IN)
 
     def branch(self, name: str) -> "Subscription":
         """The same subscription for one of a job's several targets."""
@@ -101,7 +108,7 @@ class Subscription:
         target.widen(rows.schema)
         rows = self._count(regrouped(rows, column) if column and regroup else rows, ROWS_OUT)
         writer = self._writer(rows, "append")
-        return writer.toTable(target.sql_name, format="parquet", partitionBy=column)
+        return writer.toTable(target.sql_name, format=target.file_format, partitionBy=column)
 
     def for_each_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -128,13 +135,19 @@ class Subscription:
     def _count(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.observe(name, F.count("*").alias("rows")) if self.counted else rows
 
-    def _check_source(self) -> None:
+    def _check_source(self) -> int:
+        """The number of rewrites that the source had when the stream began, and still has."""
         rewrites = self.source.rewrites()
-        if self.remember("source_rewrites", lambda: rewrites) != rewrites:
-            raise SourceRewritten(
-                f"the source was rewritten after the stream at {self.checkpoint} began; "
-                "start again with a new checkpoint and an empty target"
-            )
+        at_first = self.remember("source_rewrites", lambda: rewrites)
+        if rewrites > at_first:
+            raise SourceRewritten(self._advice())
+        return at_first
+
+    def _advice(self) -> str:
+        return (
+            f"the source was rewritten after the stream at {self.checkpoint} began; "
+            "start again with a new checkpoint and an empty target"
+        )
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
