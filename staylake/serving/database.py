@@ -6,6 +6,7 @@ sends statements, and one transaction then makes a whole batch visible.
 
 import logging
 import re
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +31,13 @@ def table_name(schema: str, table: str) -> str:
     return f"{schema}.{table}"
 
 
+@contextmanager
+def _timed(purpose: str) -> Iterator[None]:
+    began = time.monotonic()
+    yield
+    _log.info("%d ms to %s", round(1000 * (time.monotonic() - began)), purpose)
+
+
 class Transaction:
     """Statements on one connection, which are committed together or not at all."""
 
@@ -104,8 +112,8 @@ class Database:
         return cls(spark, f"jdbc:derby:{path};create=true")
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commits at the end of the block. After an error it rolls back and raises."""
+    def transaction(self, purpose: str = "run statements") -> Iterator[Transaction]:
+        """Commits at the end of the block and logs its latency. After an error it rolls back and raises."""
         properties = java_class(self.spark, "java.util.Properties")()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
@@ -113,8 +121,9 @@ class Database:
         connection = connections.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield Transaction(connection)
-            connection.commit()
+            with _timed(purpose):
+                yield Transaction(connection)
+                connection.commit()
         finally:
             if not connection.isClosed():
                 connection.rollback()
@@ -128,13 +137,14 @@ class Database:
         """
         schema = table.partition(".")[0]
         for _ in range(STAGING_ATTEMPTS):
-            with self.transaction() as transaction:
+            with self.transaction("create the staging table") as transaction:
                 if table in transaction.tables(schema):
                     transaction.execute(f"DROP TABLE {table}")
                 kind = self.dialect.staging_table
                 transaction.execute(f"CREATE {kind} {table} ({column_list(columns)})")
-            self._insert(rows.select(*columns), table)
-            with self.transaction() as transaction:
+            with _timed(f"stage {row_count} rows"):
+                self._insert(rows.select(*columns), table)
+            with self.transaction("count the staged rows") as transaction:
                 [stored] = transaction.numbers(f"SELECT COUNT(*) FROM {table}")
             if stored == row_count:
                 return

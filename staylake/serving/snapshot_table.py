@@ -1,14 +1,31 @@
 """Revenue snapshots in a lake table, with one partition per UTC day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylake.functions.text import is_overlong
 from staylake.operators.snapshots import no_snapshots, stamp_snapshot, with_update_day
 from staylake.schemas import REVENUE_KEY
 from staylake.serving.days import RETENTION_HOURS, last_expired_day
+from staylake.sources.scans import has_rows
 from staylake.tables import CatalogTable
 from staylake.tables.base import LOAD_ID
 
 
+class SnapshotSize(NamedTuple):
+    """A snapshot's rows, and those of them whose name is too long for the serving database."""
+
+    rows: int
+    overlong: int
+
+    @staticmethod
+    def measures() -> list[Column]:
+        """The aggregates that give these numbers, for taking them in one pass with others."""
+        return [F.count("*"), F.count_if(is_overlong("hotel_name"))]
+
+
 class SnapshotTable:
     """Takes names of any length and snapshots of any size."""
 
@@ -16,8 +33,13 @@ class SnapshotTable:
         self.table = CatalogTable(spark, name, "update_day")
         self.retention_hours = retention_hours
 
-    def publish(self, revenue: DataFrame, update_ms: int) -> int:
-        """Add one snapshot, or what is missing of it, and return the number of rows added."""
+    def publish(self, revenue: DataFrame, update_ms: int, size: SnapshotSize | None = None) -> int:
+        """Add one snapshot, or what is missing of it, and return the number of rows added.
+
+        An empty snapshot leaves no trace. A caller that knows the ``size`` saves looking for a row.
+        """
+        if not (size.rows if size else has_rows(revenue)):
+            return 0
         served = with_update_day(stamp_snapshot(revenue, update_ms))
         # A snapshot lies in a single day, so regrouping by day could only narrow its write.
         return self.table.append_once(served, str(update_ms), key=REVENUE_KEY, regroup=False).rows
