@@ -7,6 +7,7 @@ HELP = {
     "aggregate": "the query aggregates; replace the target with its whole result after each batch",
     "as_intervals": "give validity intervals instead of changes",
     "bookings": "the booking table",
+    "buckets": "the partitions of the change log, fixed for good: one for every few million bookings",
     "cents": "the milestones",
     "change_log": "the table in which the stream keeps the changes that it has applied",
     "changed_days_only": "rewrite only each batch's own days",
@@ -44,7 +45,7 @@ HELP = {
     "load": "the number or id of the load",
     "load_no": "stamp the rows with this load number and the time of arrival",
     "model": "a folder from which to take the model, or in which to keep it if there is none yet",
-    "multi_line": "quoted fields can hold line breaks; each file is then read by one task",
+    "multi_line": "read every file in one piece, not only those in which quoted line breaks are found",
     "name": "the name of the stored table, or of the plan",
     "new_columns": "further header names to load, as text",
     "now_ms": "the epoch time to count back from instead of the clock's",
@@ -60,12 +61,13 @@ HELP = {
     "repair": "also read unmistakable other formats, like 120,50 or 2021-09-06",
     "retention_hours": "a day is dropped once the time this long ago lies in it",
     "root": "the bucket, container or folder that holds the table",
-    "same_header": "all files start with the same header, which saves a pass over them",
+    "same_header": "all files start with the same header; one that does not fails the job",
     "schema": "the schema in the serving database",
     "seen": "the table in which the stream keeps the bookings that it has met",
     "separator": "the character between fields",
     "served_bookings": "the table that the place filter writes",
     "share": "the least share of all bookings that is reported",
+    "single_line": "no field holds a line break; with --same-header this saves a pass over the files",
     "source": "the table to read: database.table, or a location",
     "spreads": "how many median absolute deviations count as far",
     "start_ms": "stamp batch n with this epoch time plus n times 200 ms instead of the clock's",

@@ -94,19 +94,32 @@ def stream_distinct(spark: SparkSession, source: str, seen: str, target: str, sc
 
 
 def stream_changes(
-    spark: SparkSession, changes: str, bookings: str, change_log: str, target: str, schedule: Schedule
+    spark: SparkSession,
+    changes: str,
+    bookings: str,
+    change_log: str,
+    target: str,
+    schedule: Schedule,
+    buckets: int = corrections.CODE_BUCKETS,
 ) -> None:
     """Keep the revenue of a booking table right while a table of changes grows."""
     arriving, known = schedule.follow(any_table(spark, changes, None)), any_table(spark, bookings).read()
-    tables = any_table(spark, change_log, None), named_table(spark, target, MONTH)
-    finish(corrections.start_net_revenue(arriving, known, *tables))
+    tables = any_table(spark, change_log, corrections.CODE_BUCKET), named_table(spark, target, MONTH)
+    finish(corrections.start_net_revenue(arriving, known, *tables, buckets))
 
 
-def stream_merge(spark: SparkSession, changes: str, change_log: str, table: str, schedule: Schedule) -> None:
+def stream_merge(
+    spark: SparkSession,
+    changes: str,
+    change_log: str,
+    table: str,
+    schedule: Schedule,
+    buckets: int = corrections.CODE_BUCKETS,
+) -> None:
     """Merge corrections and cancellations into the booking table as they come, in any order."""
     arriving = schedule.follow(any_table(spark, changes, None))
-    tables = any_table(spark, change_log, None), named_table(spark, table)
-    finish(corrections.start_change_merge(arriving, *tables))
+    tables = any_table(spark, change_log, corrections.CODE_BUCKET), named_table(spark, table)
+    finish(corrections.start_change_merge(arriving, *tables, buckets))
 
 
 def stream_backfilled(

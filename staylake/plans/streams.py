@@ -70,7 +70,7 @@ def stream_dedupe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         seen, target = work.folder("seen", DATE), work.table("revenue", MONTH)
         for bookings in work.two_arrivals(work.extract("bookings"), BOOKING_COLUMNS):
             finish(revenue.start_distinct_revenue(bookings, seen, target))
-        return target.read().drop(MONTH)
+        return target.read().select(*REVENUE_KEY, "booking_count", "total")
 
 
 NET_REVENUE_SQL = f"""
@@ -86,11 +86,11 @@ def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     and revenue of each hotel and date that still has bookings.
     """
     with Workspace(spark, data_dir) as work:
-        bookings, change_log = work.extract("bookings"), work.folder("change_log", None)
+        bookings, change_log = work.extract("bookings"), work.folder("change_log", corrections.CODE_BUCKET)
         target = work.table("net_revenue", MONTH)
         for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
             finish(corrections.start_net_revenue(changes, bookings, change_log, target))
-        return target.read().drop(MONTH)
+        return target.read().select(*REVENUE_KEY, "row_count", "total")
 
 
 WEEKLY_REVENUE_SQL = f"""

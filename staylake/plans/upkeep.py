@@ -11,7 +11,7 @@ from staylake.plans.shared_sql import BOOKING_FIELDS, CORRECTED_BOOKINGS, RECEIV
 from staylake.plans.workspace import Workspace, earlier_and_later, loads_in_order
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.streaming import finish
-from staylake.streaming.corrections import start_change_merge
+from staylake.streaming.corrections import CODE_BUCKET, start_change_merge
 from staylake.tables import Table
 from staylake.tables.manifest import data_files
 from staylake.tables.rewrites import compact
@@ -60,7 +60,8 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     all of them had been merged at once.
     """
     with Workspace(spark, data_dir) as work:
-        table, change_log = work.holding_bookings(work.table("bookings")), work.folder("change_log", None)
+        table = work.holding_bookings(work.table("bookings"))
+        change_log = work.folder("change_log", CODE_BUCKET)
         for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
             finish(start_change_merge(changes, change_log, table))
         return work.result(table)

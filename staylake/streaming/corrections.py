@@ -1,84 +1,111 @@
 """Streams of corrections and cancellations, applied to the booking table or only to its revenue.
 
-Changes come at least once and in any order, so both streams keep those that they have met in a log.
+Changes come at least once and in any order, so both streams keep the latest one of each travel code
+in a log that is partitioned by ``code_bucket``. A batch reads and rewrites only its own buckets. It
+takes effect before it is logged, so a replay finishes whatever a failed attempt left undone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.jobs.upkeep import merge_changes
 from staylake.operators.changes import latest_changes, upserted_bookings
-from staylake.operators.joins import can_narrow, fits_broadcast, having_codes, look_up, narrowed_to, semi_join
-from staylake.operators.revenue import counted_revenue
-from staylake.schemas import BOOKING_COLUMNS, REVENUE_KEY
+from staylake.operators.joins import having_codes, look_up
 from staylake.scratch import Scratch
-from staylake.streaming.revenue import with_month
+from staylake.streaming.running_revenue import RunningRevenue, contributions, taken_back
 from staylake.streaming.subscription import Subscription
-from staylake.tables import CatalogTable, Table
-from staylake.tables.partitions import distinct_keys, in_keys
-from staylake.tables.rewrites import upsert
+from staylake.tables import CatalogTable, FolderTable, Table
+from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set
+
+CODE_BUCKET = "code_bucket"
+CODE_BUCKETS = 32
 
+# Codes rise with time and recent bookings change most, so this many neighbours share a bucket.
+_NEIGHBOURING_CODES = 1024
 _CODE = ["travel_code"]
 
+# Gets the changes that are now the latest, those that they displace, their buckets and the load id.
+Effect = Callable[[DataFrame, DataFrame, set[Key], str], None]
 
-def start_change_merge(changes: Subscription, change_log: Table, bookings: CatalogTable) -> StreamingQuery:
+
+def start_change_merge(
+    changes: Subscription, change_log: Table, bookings: CatalogTable, buckets: int = CODE_BUCKETS
+) -> StreamingQuery:
     """Merge each batch of corrections and cancellations into ``bookings``, rewriting only their days.
 
-    A batch is merged together with what ``change_log`` holds for its travel codes. An old correction
-    that arrives late can thus neither undo a newer one nor bring back a cancelled booking.
+    Only a change that is later than the logged one is merged. An old correction that arrives late can
+    thus neither undo a newer one nor bring back a cancelled booking. A log keeps its number of
+    ``buckets`` for good; allow one for every few million changed bookings.
     """
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with Scratch(changes.spark) as scratch:
-            arrived = scratch.keep(latest_changes(batch))
-            change_log.append(arrived)
-            merge_changes(bookings, having_codes(change_log.read(), arrived.select(_CODE)))
-
-    return changes.for_each_batch(changes.rows(), merge)
+    buckets = changes.remember("code_buckets", lambda: buckets)
+    return _follow(changes, change_log, buckets, lambda winners, *_: merge_changes(bookings, winners))
 
 
 def start_net_revenue(
-    changes: Subscription, bookings: DataFrame, change_log: Table, target: CatalogTable
+    changes: Subscription,
+    bookings: DataFrame,
+    change_log: Table,
+    target: CatalogTable,
+    buckets: int = CODE_BUCKETS,
 ) -> StreamingQuery:
     """Keep the revenue of ``bookings`` right while corrections and cancellations stream in.
 
-    A batch recomputes the figures to which its travel codes ever contributed. Subtracting old
-    values instead would let rounding errors pile up and could never take back an infinite total.
+    ``bookings`` is read once, at the first start, and what each code contributes is stored with the
+    checkpoint. A batch takes back what its codes contributed so far and adds what they do now. Allow
+    one of the ``buckets`` for every few million bookings.
     """
-    bookings = bookings.select(BOOKING_COLUMNS)
+    buckets = changes.remember("code_buckets", lambda: buckets)
+    booked = FolderTable(changes.spark, changes.branch("booked").checkpoint, CODE_BUCKET)
+    revenue = RunningRevenue(target)
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def current(originals: DataFrame, logged: DataFrame) -> DataFrame:
+        unchanged = look_up(originals, logged.select(_CODE), _CODE, "left_anti")
+        return unchanged.drop(*_CODE, CODE_BUCKET).unionByName(contributions(upserted_bookings(logged)))
+
+    def start() -> None:
+        booked.overwrite(_with_bucket(contributions(bookings, *_CODE), buckets))
+        revenue.reset(current(booked.read(), change_log.read()) if change_log.exists() else booked.read())
+
+    def apply(winners: DataFrame, displaced: DataFrame, touched: set[Key], load_id: str) -> None:
+        before = current(having_codes(booked.read_partitions(touched), winners.select(_CODE)), displaced)
+        revenue.add(contributions(upserted_bookings(winners)).unionByName(taken_back(before)), load_id)
+
+    changes.once("starting_revenue", start)
+    return _follow(changes, change_log, buckets, apply)
+
+
+def _follow(changes: Subscription, change_log: Table, buckets: int, take_effect: Effect) -> StreamingQuery:
+    if change_log.partition_column != CODE_BUCKET:
+        raise ValueError(f"{change_log.address} has to be partitioned by {CODE_BUCKET}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(changes.spark) as scratch:
-            arrived = scratch.keep(latest_changes(batch))
-            change_log.append(arrived)
-            logged = change_log.read()
-            versions = having_codes(upserted_bookings(logged).union(bookings), arrived.select(_CODE))
-            touched, size = scratch.keep_counted(versions.select(REVENUE_KEY).distinct())
-            figures = _net_figures(bookings, logged, touched, size, scratch)
-            upsert(target, with_month(figures), REVENUE_KEY, replacing=with_month(touched))
-
-    changes.once("starting_revenue", lambda: target.overwrite(with_month(counted_revenue(bookings))))
-    return changes.for_each_batch(changes.rows(), apply)
-
-
-def _net_figures(
-    bookings: DataFrame, logged: DataFrame, wanted: DataFrame, size: int, scratch: Scratch
-) -> DataFrame:
-    """Those of the ``size`` figures in ``wanted`` that have rows left after the ``logged`` changes."""
-
-    def in_wanted(rows: DataFrame) -> DataFrame:
-        return narrowed_to(rows, wanted, REVENUE_KEY, size)
-
-    # As literals, the dates let the scan skip the files of all other days.
-    dates = distinct_keys(wanted.select(F.col("booking_date").cast("string")), "booking_date")
-    booked = in_wanted(bookings.where(in_keys("booking_date", dates)))
-    if can_narrow(logged.sparkSession, size) and not fits_broadcast(logged.select(_CODE)):
-        # A small batch need not shuffle a long log, but only the changes to its figures' bookings.
-        versions = booked.union(in_wanted(upserted_bookings(logged)))
-        codes, count = scratch.keep_counted(versions.select(_CODE).distinct())
-        logged = narrowed_to(logged, codes, _CODE, count)
-    latest = scratch.keep(latest_changes(logged))
-    unchanged = look_up(booked, latest.select(_CODE), _CODE, "left_anti")
-    current = unchanged.unionByName(in_wanted(upserted_bookings(latest)))
-    return semi_join(counted_revenue(current), wanted, REVENUE_KEY)
+
+            def keep(rows: DataFrame) -> tuple[DataFrame, set[Key]]:
+                kept, found = scratch.keep_measured(_with_bucket(rows, buckets), buckets=key_set(CODE_BUCKET))
+                return kept, parse_key_set(found["buckets"])
+
+            winners, touched = keep(latest_changes(batch))
+            displaced = staying = winners.limit(0)
+            if change_log.exists():
+                logged = change_log.read_partitions(touched)
+                rivals = scratch.keep(logged.join(winners, _CODE, "left_semi"))
+                latest = latest_changes(winners.unionByName(rivals))
+                winners, touched = keep(latest.join(rivals, [*_CODE, "change_id"], "left_anti"))
+                displaced = rivals.join(winners, _CODE, "left_semi")
+                staying = logged.where(in_keys(CODE_BUCKET, touched)).join(winners, _CODE, "left_anti")
+            if touched:
+                take_effect(winners, displaced, touched, changes.load_id(batch_id))
+                change_log.replace_partitions(winners.unionByName(staying), "LOG")
+
+    if change_log.exists():
+        change_log.refresh()
+    return changes.for_each_batch(changes.rows(), handle)
+
+
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    neighbourhood = F.call_function("div", F.col("travel_code"), F.lit(_NEIGHBOURING_CODES))
+    return rows.withColumn(CODE_BUCKET, F.pmod(F.hash(neighbourhood), buckets))

@@ -14,7 +14,7 @@ from staylake.session import settings
 from staylake.streaming import Subscription, finish, revenue, routing, watching
 from staylake.streaming.carried import CarriedState
 from staylake.streaming.ingest import LandingFolder, start_csv_ingest
-from staylake.streaming.corrections import start_change_merge, start_net_revenue
+from staylake.streaming.corrections import CODE_BUCKET, start_change_merge, start_net_revenue
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
@@ -160,7 +160,7 @@ def test_resent_bookings_count_once_although_a_batch_failed_halfway(source, subs
 
 
 def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named):
-    change_log, target = named("log", None), named("revenue", MONTH)
+    change_log, target = named("log", CODE_BUCKET), named("revenue", MONTH)
     known = bookings(booking(1, total=INFINITY), booking(2), booking(3, None))
 
     def apply(*arriving):
@@ -177,7 +177,7 @@ def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named)
 
 
 def test_a_small_batch_finds_its_figures_earlier_changes_in_a_long_log(spark, source, subscription, named):
-    change_log, target = named("log", None), named("revenue", MONTH)
+    change_log, target = named("log", CODE_BUCKET), named("revenue", MONTH)
     known = bookings(*(booking(code) for code in (1, 2, 3)))
     elsewhere = [change(code, "upsert", code, day=FEBRUARY) for code in range(100, 400)]
     passing_through = [change(2, "upsert", 8), change(3, "upsert", 8, day=None)]
@@ -192,7 +192,7 @@ def test_a_small_batch_finds_its_figures_earlier_changes_in_a_long_log(spark, so
 
 
 def test_an_old_correction_that_comes_late_revives_no_booking(source, subscription, named):
-    change_log, table = named("log", None), named("bookings")
+    change_log, table = named("log", CODE_BUCKET), named("bookings")
     table.append(bookings(booking(1), booking(2), booking(3, FEBRUARY)))
     february = stored_files(table, FEBRUARY)
     source.append(changes(change(1, "delete", 1, sent=20), change(2, "upsert", 2, sent=20, total=5)))
@@ -265,7 +265,7 @@ def test_progress_shows_the_backlog_shrink_across_restarts(table, named, folder,
     for days in ([JANUARY, FEBRUARY], [JANUARY]):
         table.append(bookings(*(booking(day=day) for day in days * 3)).select(BOOKING_COLUMNS))
         query = revenue.start_daily_revenue(subscription, target)
-        finish(query, meanwhile=partial(log.record, "sums", query, table))
+        finish(query, meanwhile=partial(log.record, "sums", query, subscription))
     assert bag(log.read(), "batch_id", "rows_in", "rows_out", "state_rows", "backlog_rows") == Counter(
         [(0, 3, 1, 1, 3), (1, 3, 2, 2, 0), (2, 3, 2, 2, 0)]
     )
