@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.functions.text import is_overlong
 from staylake.operators import prices, revenue
 from staylake.operators.bookings import in_places, type_bookings
 from staylake.operators.hotel_names import canonical_revenue
-from staylake.plans.shared_sql import CENTS, EXPORTED_BOOKINGS, IS_SERVED, MONTH_START, TOTAL
+from staylake.plans.shared_sql import CENTS, EXPORTED_BOOKINGS, IS_SERVED, MONTH_START, NAME_FITS, TOTAL
 from staylake.plans.workspace import SETTLED_LOAD
 from staylake.sources.scans import read_extract
 
@@ -42,7 +43,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERVING_REVENUE_SQL = f"""
-SELECT hotel_name, booking_date, {TOTAL} AS total
+SELECT hotel_name, booking_date, {TOTAL} AS total, {NAME_FITS} AS in_database
 FROM bookings WHERE {IS_SERVED} GROUP BY hotel_name, booking_date, day_key
 """
 
@@ -50,9 +51,11 @@ FROM bookings WHERE {IS_SERVED} GROUP BY hotel_name, booking_date, day_key
 def serving_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute as a batch what the snapshot feed has to publish once it has caught up.
 
-    Returns the revenue per hotel and date in the served places, to check a snapshot against.
+    Returns the revenue per hotel and date in the served places. The rows that are ``in_database`` are
+    exactly its newest snapshot; the others have names too long for it and go to the reject table.
     """
-    return revenue.serving_revenue(in_places(read_extract(spark, data_dir, "bookings")))
+    figures = revenue.serving_revenue(in_places(read_extract(spark, data_dir, "bookings")))
+    return figures.withColumn("in_database", ~is_overlong("hotel_name"))
 
 
 RESTATEMENTS_SQL = f"""
