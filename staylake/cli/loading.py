@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from staylake.cli.options import any_table, emit, named_table
+from staylake.cli.options import announce_load, any_table, emit, named_table, show_first_rows
 from staylake.jobs import loading
 from staylake.operators.deliveries import delivery_shapes
 from staylake.operators.quality import column_profile
@@ -25,7 +25,7 @@ def load_append(
 ) -> None:
     """Append CSV deliveries to the booking table."""
     target = any_table(spark, table, database_location=database_location)
-    loading.append_csv(csv, target, dialect, new_columns, load_no)
+    announce_load(loading.append_csv(csv, target, dialect, new_columns, load_no, show_first_rows).rows, table)
 
 
 def load_overwrite(
@@ -35,10 +35,17 @@ def load_overwrite(
     dialect: CsvDialect,
     database_location: str | None = None,
     delivered_days_only: bool = False,
+    load_no: int | None = None,
 ) -> None:
     """Replace the booking table, or only the days that the files hold, with a CSV export."""
-    job = loading.reload_delivered_days if delivered_days_only else loading.overwrite_from_csv
-    job(csv, any_table(spark, table, database_location=database_location), dialect)
+    target = any_table(spark, table, database_location=database_location)
+    if delivered_days_only:
+        written = loading.reload_delivered_days(csv, target, dialect, show_first_rows, load_no)
+    elif load_no is None:
+        written = loading.overwrite_from_csv(csv, target, dialect, show_first_rows)
+    else:
+        raise ValueError("--load-no goes with --delivered-days-only")
+    announce_load(written.rows, table)
 
 
 def load_publish(
@@ -51,7 +58,8 @@ def load_publish(
 ) -> None:
     """Load a CSV export into a folder and publish it as an external table with a manifest."""
     published = named_table(spark, table, database_location=database_location)
-    loading.publish_external(csv, FolderTable(spark, folder), published, dialect)
+    written = loading.publish_external(csv, FolderTable(spark, folder), published, dialect, show_first_rows)
+    announce_load(written.rows, table)
 
 
 def load_stored(
@@ -64,7 +72,8 @@ def load_stored(
 ) -> None:
     """Replace the booking table with one stored in any format, renaming columns as OLD=NEW."""
     new_names = dict(pair.split("=") for pair in rename)
-    loading.adopt(store_scan(spark, root, name, file_format), any_table(spark, table), new_names)
+    written = loading.adopt(store_scan(spark, root, name, file_format), any_table(spark, table), new_names)
+    announce_load(written.rows, table)
 
 
 def load_readable(
@@ -72,17 +81,21 @@ def load_readable(
 ) -> None:
     """Append the fully readable bookings and quarantine the others with their reasons."""
     raw = csv_scan(spark, csv, dialect=dialect)
-    loading.load_readable(raw, any_table(spark, table), any_table(spark, quarantine, None), repair)
+    tables = any_table(spark, table), any_table(spark, quarantine, None)
+    announce_load(loading.load_readable(raw, *tables, repair, show_first_rows).rows, table)
 
 
 def load_once(spark: SparkSession, csv: str, table: str, ledger: str) -> None:
     """Append the files that the ledger knows neither by name nor by content."""
-    loading.load_once(read_lines(spark, csv), any_table(spark, table), any_table(spark, ledger, None))
+    tables = any_table(spark, table), any_table(spark, ledger, None)
+    announce_load(loading.load_once(read_lines(spark, csv), *tables, show_first_rows), table)
 
 
 def load_new_codes(spark: SparkSession, csv: str, table: str) -> None:
     """Append only the bookings whose travel code the table lacks."""
-    loading.append_new_codes(read_lines(spark, csv), any_table(spark, table))
+    added = loading.append_new_codes(read_lines(spark, csv), any_table(spark, table))
+    show_first_rows(added)
+    announce_load(added.count(), table)
 
 
 def check_deliveries(spark: SparkSession, csv: str, output: str | None = None) -> None:

@@ -10,10 +10,13 @@ from staylake.serving.database import Database
 from staylake.serving.snapshot_database import SERVING_SCHEMA
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table
+from staylake.tables.partitions import PARQUET
 
 # Connection property -> the environment variable that holds it, so that it shows in no process list.
 CREDENTIALS = {"user": "STAYLAKE_DB_USER", "password": "STAYLAKE_DB_PASSWORD"}
 
+PREVIEW_ROWS = 10
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -62,13 +65,11 @@ def any_table(
 ) -> Table:
     """The table at a location if ``address`` has a slash in it, or else the one of that name.
 
-    A location that does not hold Parquet is given with its format, as in ``orc@/lake/bookings``.
+    A table that is not Parquet is given with its format, as in ``orc@/lake/bookings``.
     """
-    if with_format := re.fullmatch(r"([a-z]+)@(.*/.*)", address):
-        file_format, location = with_format.groups()
+    file_format, location = _split_format(address)
+    if "/" in location:
         return FolderTable(spark, location, partition_column, file_format)
-    if "/" in address:
-        return FolderTable(spark, address, partition_column)
     return named_table(spark, address, partition_column, database_location)
 
 
@@ -81,7 +82,13 @@ def named_table(
     """The catalog table of that name, for a job that cannot work on a bare folder."""
     if "/" in name:
         raise ValueError(f"this job needs a catalog table, not the location {name}")
-    return CatalogTable(spark, name, partition_column, database_location=database_location)
+    file_format, name = _split_format(name)
+    return CatalogTable(spark, name, partition_column, database_location, file_format)
+
+
+def _split_format(address: str) -> tuple[str, str]:
+    with_format = re.fullmatch(r"([a-z]+)@(.+)", address)
+    return with_format.groups() if with_format else (PARQUET, address)
 
 
 def as_partitioned[T: Table](table: T) -> T:
@@ -97,3 +104,11 @@ def emit(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
     else:
         result.show(50, truncate=40)
+
+
+def show_first_rows(bookings: DataFrame) -> None:
+    bookings.show(PREVIEW_ROWS)
+
+
+def announce_load(rows: int, table: str) -> None:
+    print(f"{rows} rows loaded into {table}")

@@ -261,3 +261,19 @@ def test_separate_processes_share_the_catalog(csv, tmp_path, monkeypatch):
     assert (loaded.returncode, shown.returncode) == (0, 0), loaded.stderr + shown.stderr
     assert "Ilha" in shown.stdout and "Natal" not in shown.stdout
     assert (tmp_path / "lake.db" / "bookings" / "day_key=20210105").is_dir()
+
+
+def test_an_exported_line_break_is_restored_or_the_load_fails(spark, run, named, namespace, tmp_path, capsys):
+    named("bookings").append(bookings(booking(1, hotel_name="two\nlines")))
+    run(
+        "export --table db.bookings --folder ~/export",
+        f"load-append --csv ~/export --table orc@{namespace}.appended",
+        "load-overwrite --csv ~/export --table db.overwritten",
+        "load-readable --csv ~/export --table db.readable --quarantine ~/quarantine",
+    )
+    for name in ("appended", "overwritten", "readable"):
+        assert bag(named(name).read(), "hotel_name", "total") == {("two\nlines", 100): 1}
+    shown = capsys.readouterr().out
+    assert shown.count("1 rows loaded into") == shown.count("Natal (RN)") == 3
+    assert named("appended").file_format == "orc"
+    assert main(["load-new-codes", "--csv", f"{tmp_path}/export", "--table", f"{namespace}.new"], spark) == 1
