@@ -77,23 +77,29 @@ def load_stored(
 
 
 def load_readable(
-    spark: SparkSession, csv: str, table: str, quarantine: str, dialect: CsvDialect, repair: bool = False
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    quarantine: str,
+    dialect: CsvDialect,
+    repair: bool = False,
+    load_no: int | None = None,
 ) -> None:
     """Append the fully readable bookings and quarantine the others with their reasons."""
     raw = csv_scan(spark, csv, dialect=dialect)
     tables = any_table(spark, table), any_table(spark, quarantine, None)
-    announce_load(loading.load_readable(raw, *tables, repair, show_first_rows).rows, table)
+    announce_load(loading.load_readable(raw, *tables, repair, show_first_rows, load_no).rows, table)
 
 
-def load_once(spark: SparkSession, csv: str, table: str, ledger: str) -> None:
+def load_once(spark: SparkSession, csv: str, table: str, ledger: str, load_no: int | None = None) -> None:
     """Append the files that the ledger knows neither by name nor by content."""
     tables = any_table(spark, table), any_table(spark, ledger, None)
-    announce_load(loading.load_once(read_lines(spark, csv), *tables, show_first_rows), table)
+    announce_load(loading.load_once(read_lines(spark, csv), *tables, show_first_rows, load_no), table)
 
 
-def load_new_codes(spark: SparkSession, csv: str, table: str) -> None:
+def load_new_codes(spark: SparkSession, csv: str, table: str, load_no: int | None = None) -> None:
     """Append only the bookings whose travel code the table lacks."""
-    added = loading.append_new_codes(read_lines(spark, csv), any_table(spark, table))
+    added = loading.append_new_codes(read_lines(spark, csv), any_table(spark, table), load_no)
     show_first_rows(added)
     announce_load(added.count(), table)
 

@@ -170,7 +170,7 @@ def test_changes_in_any_order_leave_no_empty_figure(source, subscription, named)
 
     moved = change(1, "upsert", 1, sent=20, day=FEBRUARY, total=5)
     assert apply(moved, change(2, "delete", 3)) == Counter([(202101, 1, 100), (202102, 1, 5)])
-    with outage(change_log, "append"):
+    with outage(change_log, "replace_partitions"):
         apply(change(3, "delete", 1, sent=30))
     assert apply(moved, change(4, "upsert", 1, sent=10)) == Counter([(202101, 1, 100)])
     assert target.partition_keys() == {202101}
