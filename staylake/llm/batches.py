@@ -41,14 +41,14 @@ def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], *in
     def typed(values, field: pa.Field) -> pa.Array:
         return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
 
-    def in_slices(batches):
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0]):
                 computed = compute(*(column[part] for column in columns))
                 yield pa.StructArray.from_arrays(list(map(typed, computed, fields)), fields=fields)
 
-    return with_fields(rows, F.arrow_udf(in_slices, result, F.ArrowUDFType.SCALAR_ITER)(*inputs))
+    return with_fields(rows, F.arrow_udf(in_slices, result)(*inputs))
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

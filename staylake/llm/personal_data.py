@@ -50,7 +50,11 @@ def _is_phone(match: Column) -> Column:
 # Matches start only where a run starts or the last match ended, and groups repeat possessively. That
 # changes no match, but keeps a long run from taking quadratic time or overflowing the stack.
 IDENTIFIERS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clue="@"),
+    Kind(
+        "email",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        clue="@",
+    ),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, clue="[0-9]"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits, clue="[0-9]"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits, clue="[0-9]"),
@@ -82,11 +86,13 @@ def reach_before(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with each of the sorted ``spans`` as its ``replacement``. Overlapping ones go as one."""
 
+    def gap(reached: Column, start: Column) -> Column:
+        return F.struct(reached.alias("start"), F.greatest(reached, start).alias("end"))
+
     def rewrite(reach: Column) -> Column:
-        starts = F.array_append(spans["start"], F.length(text))
-        gaps = F.zip_with(reach, starts, lambda low, high: F.struct(low.alias("start"), F.greatest(low, high).alias("end")))
+        gaps = substrings(text, F.zip_with(reach, F.array_append(spans["start"], F.length(text)), gap))
         shown = F.transform(spans, lambda span, at: F.when(span["start"] >= F.get(reach, at), span["replacement"]))
-        return F.array_join(F.zip_with(substrings(text, gaps), shown, lambda gap, new: F.concat_ws("", gap, new)), "")
+        return F.array_join(F.zip_with(gaps, shown, lambda kept, new: F.concat_ws("", kept, new)), "")
 
     return bind(reach_before(spans), rewrite)
 

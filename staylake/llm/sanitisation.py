@@ -73,14 +73,18 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _is_term(span: Column) -> Column:
+    return span["kind"] == TERM.name
+
+
 def _entities_and_terms(text: Column, policy: Policy) -> Column:
     """The spans of all entities, and of the terms that are not part of one, in order."""
 
     def outside_entities(spans: Column) -> Column:
-        return bind(
-            reach_before(spans),
-            lambda reach: F.filter(spans, lambda span, at: (span["kind"] != TERM.name) | (span["end"] > F.get(reach, at))),
-        )
+        def without_inner_terms(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: ~_is_term(span) | (span["end"] > F.get(reach, at)))
+
+        return bind(reach_before(spans), without_inner_terms)
 
     return bind(find_spans(text, [*policy.protected, TERM]), outside_entities)
 
@@ -92,58 +96,65 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         def around(span: Column, at: Column) -> Column:
             first = F.greatest(at - policy.context, F.lit(0))
             near = F.slice(spans, first + 1, at + policy.context - first + 1)
-            terms = F.filter(near, lambda other: other["kind"] == TERM.name)["value"]
+            terms = F.array_append(F.filter(near, _is_term)["value"], F.lit(None).cast("string"))
             entity = F.concat_ws(":", span["kind"], span["value"])
-            context = F.struct(entity.alias("entity"), F.array_append(terms, F.lit(None).cast("string")).alias("terms"))
-            return F.when(span["kind"] != TERM.name, context)
+            return F.when(~_is_term(span), F.struct(entity.alias("entity"), terms.alias("terms")))
 
         return F.array_compact(F.transform(spans, around))
 
     text = F.col("text")
     exposed = texts.where(has_span(text, policy.protected)).groupBy("text").agg(F.count("*").alias("copies"))
+    around_entities = bind(_entities_and_terms(text, policy), contexts)
     return (
-        exposed.select(_text_key(text).alias("text_key"), "copies", F.inline(bind(_entities_and_terms(text, policy), contexts)))
+        exposed.select(_text_key(text).alias("text_key"), "copies", F.inline(around_entities))
         .select("text_key", "copies", "entity", F.explode("terms").alias("term"))
         .distinct()
     )
 
 
-def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each text that has any, by its key: a map from its disclosing terms to their replacements."""
+def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
+    """``entity, term, share`` for the pairs that co-occur in enough different texts."""
     term = F.col("term")
     terms_of_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), 0))
+    term_counts = scratch.keep(
+        texts.select(F.explode(terms_of_text).alias("term")).groupBy(term).agg(F.count("*").alias("with_term"))
+    )
+    counts = scratch.keep(
+        mentions.groupBy("entity", term)
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
+    entity_counts = counts.where(term.isNull()).select("entity", F.col("together").alias("with_entity"))
+    pairs = counts.where(term.isNotNull())
+    measured = look_up(look_up(pairs, entity_counts, ["entity"]), term_counts, ["term"], distributed_like=pairs)
+    share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
+    return measured.select("entity", term, share.alias("share"))
+
+
+def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each text that has any, by its key: a map from its disclosing terms to their replacements."""
+    generalised = F.coalesce(*(F.when(F.col("term").rlike(pattern), name) for pattern, name in TERM_CLASSES))
+    replacement = F.when(F.max("share") >= policy.remove_at, REMOVED).otherwise(generalised)
     with Scratch(texts.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(texts, policy))
-        term_counts = scratch.keep(
-            texts.select(F.explode(terms_of_text).alias("term")).groupBy(term).agg(F.count("*").alias("with_term"))
-        )
-        counts = scratch.keep(
-            mentions.groupBy("entity", term)
-            .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= policy.min_texts)
-        )
-        entity_counts = counts.where(term.isNull()).select("entity", F.col("together").alias("with_entity"))
-        pairs = counts.where(term.isNotNull())
-        measured = look_up(look_up(pairs, entity_counts, ["entity"]), term_counts, ["term"], distributed_like=pairs)
-        share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
-        risky = scratch.keep(measured.select("entity", term, share.alias("share")).where(F.col("share") >= policy.generalise_at))
-
-        generalised = F.coalesce(*(F.when(term.rlike(pattern), name) for pattern, name in TERM_CLASSES))
-        replacement = F.when(F.max("share") >= policy.remove_at, REMOVED).otherwise(generalised)
+        disclosures = _disclosures(texts, mentions, policy, scratch)
+        risky = scratch.keep(disclosures.where(F.col("share") >= policy.generalise_at))
         return materialize(
             look_up(mentions, risky, ["entity", "term"])
-            .groupBy("text_key", term)
+            .groupBy("text_key", "term")
             .agg(replacement.alias("replacement"))
             .groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct(term, "replacement"))).alias("terms"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"))
         )
 
 
 def _spans_to_replace(text: Column, disclosing: Column, policy: Policy) -> Column:
     def replaced(span: Column) -> Column:
         by_kind = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        replacement = F.when(span["kind"] == TERM.name, F.try_element_at(disclosing, span["value"])).otherwise(by_kind)
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), replacement.alias("replacement"))
+        replacement = F.when(_is_term(span), F.try_element_at(disclosing, span["value"])).otherwise(by_kind)
+        place = [span[name].alias(name) for name in ("kind", "start", "end")]
+        return F.when(replacement.isNotNull(), F.struct(*place, replacement.alias("replacement")))
 
-    spans = F.when(disclosing.isNull(), find_spans(text, policy.protected)).otherwise(_entities_and_terms(text, policy))
-    return F.filter(F.transform(spans, replaced), lambda span: span["replacement"].isNotNull())
+    entities = find_spans(text, policy.protected)
+    spans = F.when(disclosing.isNull(), entities).otherwise(_entities_and_terms(text, policy))
+    return F.array_compact(F.transform(spans, replaced))

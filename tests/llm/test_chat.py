@@ -16,7 +16,8 @@ TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(
 
 
 def turns(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(TURNS.names, row, strict=True)) for row in rows], TURNS))
+    named = [dict(zip(TURNS.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, TURNS))
 
 
 def assert_digests(spark, rows):

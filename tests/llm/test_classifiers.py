@@ -66,9 +66,11 @@ def test_unseen_forms_of_an_insult_are_found_at_the_end_of_a_long_text(spark):
     for words in texts[::5]:
         for at in choose.sample(range(60), 3):
             words[at] = "wazzock" + choose.choice(["", "s", "ish"])
-    model = fit_toxicity_model(numbered(list(map(" ".join, texts))), labels_of(spark, ((at, int(at % 5 == 0)) for at in range(300))))
+    labels = labels_of(spark, ((at, int(at % 5 == 0)) for at in range(300)))
+    model = fit_toxicity_model(numbered(list(map(" ".join, texts))), labels)
     clean = sentence(100_000, 1000)
-    toxic, *others = in_order(score_toxicity(numbered([f"{clean} Wazzockery, you WAZZOCKING wazzocker!", clean, *ODD_TEXTS]), model))
+    unseen = numbered([f"{clean} Wazzockery, you WAZZOCKING wazzocker!", clean, *ODD_TEXTS])
+    toxic, *others = in_order(score_toxicity(unseen, model))
     assert toxic["score"] > 0.5 and all(0 <= row["score"] < 0.5 for row in others)
 
 
@@ -91,7 +93,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_without_labels_or_documents(spark):
     nothing = labels_of(spark, [(0, None), (None, 1), (99, 1)])
-    assert {row["score"] for row in in_order(score_quality(numbered(ODD_TEXTS), fit_quality_model(numbered(["a"]), nothing)))} == {0.5}
+    undecided = fit_quality_model(numbered(["a"]), nothing)
+    assert {row["score"] for row in in_order(score_quality(numbered(ODD_TEXTS), undecided))} == {0.5}
     untrained = fit_toxicity_model(documents([]), nothing)
     assert all(row["score"] < 0.5 for row in in_order(score_toxicity(numbered(ODD_TEXTS), untrained)))
 
@@ -109,7 +112,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     scores = {"de": (0.1, 0.305), "fr": (0.705, 0.9), None: (0.2, 1.0)}
     rows = [(lang, pair[at % 2], at % 2) for lang, pair in scores.items() for at in range(20)]
     rows += [("es", 0.2, 1), ("es", 0.1, 0)]
-    scored = local_rows(spark, [(at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    columns = "doc_id long, lang string, score double, label int"
+    scored = local_rows(spark, [(at, *row) for at, row in enumerate(rows)], columns)
     flagged = in_order(flag_toxic(scored.selectExpr("*", "9 AS threshold"), calibrate_thresholds(scored, scored)))
     assert {row["lang"]: row["threshold"] for row in flagged} == {"de": 0.3, "fr": 0.71, None: 0.5, "es": 0.5}
     assert all(row["flagged"] == row["label"] for row in flagged[:60])

@@ -68,7 +68,8 @@ def test_tangled_identifiers_equal_brute_force(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["1 " * 200_000, "a" * 500_000 + " @", "a@b" + ".c" * 100_000, " ".join(f"u{at}@x.example" for at in range(20_000))]
+    directory = " ".join(f"u{at}@x.example" for at in range(20_000))
+    texts = ["1 " * 200_000, "a" * 500_000 + " @", "a@b" + ".c" * 100_000, directory]
     rows = in_order(sanitise(numbered(texts)))
     assert [row["clean_text"] for row in rows] == [*texts[:2], "[EMAIL]", " ".join(["[EMAIL]"] * 20_000)]
 

@@ -26,7 +26,8 @@ def brute_force(url, rules):
 
 def judged(spark, urls, rules, **options):
     pages = local_rows(spark, list(enumerate(urls)), "page_id long, url string")
-    return in_order(judge_urls(pages, local_rows(spark, rules, "host string, path string, verdict string"), **options), "page_id")
+    listed = local_rows(spark, rules, "host string, path string, verdict string")
+    return in_order(judge_urls(pages, listed, **options), "page_id")
 
 
 def assert_judged_by(rules, rows, urls):
