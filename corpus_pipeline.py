@@ -3,8 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet``
 and ``benchmark.parquet``. All but the last return the columns that they were given, with ``n_chars``
 following the text. No rows give no rows, and other columns pass through whatever their names.
+
+As a script it takes that folder and a new one for the result.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,7 @@ from staylake.llm.pieces import default_model_path, encode_pieces
 from staylake.llm.quality_rules import apply_quality_rules
 from staylake.llm.sanitisation import sanitise
 from staylake.scratch import Scratch, materialize
+from staylake.session import build_session
 from staylake.sources.scans import read_extract
 
 
@@ -64,6 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the stages in a session of their own, and write the result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns but the text under names that no operator's result can replace."""
     return docs.toDF(*(name if name == "text" else f"_given_{nth}" for nth, name in enumerate(docs.columns)))
@@ -78,3 +92,7 @@ def _with_text(result: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in docs.columns:
         return rewritten
     return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
