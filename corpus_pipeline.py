@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.decontamination import find_contamination
+from staylake.llm.expressions import text_or_empty
 from staylake.llm.near_duplicates import drop_near_duplicates
-from staylake.llm.pieces import default_model_path, encode_pieces
+from staylake.llm.pieces import default_model_path, round_trip_pieces
 from staylake.llm.quality_rules import apply_quality_rules
 from staylake.llm.sanitisation import sanitise
 from staylake.scratch import Scratch, materialize
@@ -45,8 +46,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its ``token_ids`` and ``n_tokens``, in place of any columns of these names."""
-    return encode_pieces(docs, default_model_path()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``n_tokens``, the ids as ``token_bytes``, and whether they decode to the text (``lossless``).
+
+    A null text is encoded as an empty one. The results replace any columns of their names.
+    """
+    encoded = round_trip_pieces(docs, default_model_path())
+    return encoded.withColumn("lossless", F.col("decoded") == text_or_empty()).drop("decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
