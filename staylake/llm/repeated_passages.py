@@ -12,7 +12,6 @@ sends one entry per block to its buckets.
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.batches import annotate, lists, run_bounds, short_lived_shuffles, slices, sums_between
 from staylake.llm.expressions import spare_name, text_or_empty
+from staylake.llm.packed_shuffle import FAN_OUT, PACKED, PackedShuffle
 from staylake.llm.words import SPANS, Words, mix, rolling_hashes
 from staylake.scratch import materialize
 from staylake.session import parallelism
@@ -30,11 +30,12 @@ WINDOW_WORDS = 50
 BUCKET_BYTES = 4 * 2**20
 # A second, independent hash picks the bucket, so the chance of a false match does not grow with the corpus.
 _BUCKET_BASE = 0xD6E8FEB86659FD93
-_PACKED = "bucket long, settled boolean, entries binary"
+# A window that is known to be a repeat is ``settled``, and bound for the bucket of its document.
+_WINDOW = np.dtype([("hash", "i8"), ("doc_id", "i8"), ("bucket", "u4"), ("settled", "?")])
 
 
 def remove_repeated_passages(
-    documents: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """``documents`` with ``n_words``, ``n_removed``, the removed ``spans`` and the ``clean_text``.
 
@@ -50,13 +51,10 @@ def remove_repeated_passages(
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     [size] = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = math.ceil((size or 0) / bucket_bytes) + parallelism(documents.sparkSession)
-    repeats = (
-        texts.mapInArrow(partial(_deal_windows, width, buckets, bucket_bytes), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: _find_repeats(buckets, packed), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_list_by_document, "doc_id long, hashes array<long>")
-    )
+    shuffle = PackedShuffle(_WINDOW, buckets, fan_out)
+    windows = texts.mapInArrow(partial(_deal_windows, shuffle, width, bucket_bytes), PACKED)
+    repeats = shuffle.reduce(windows, partial(_find_repeats, shuffle), PACKED)
+    repeats = shuffle.reduce(repeats, _list_by_document, "doc_id long, hashes array<long>")
     hashes = spare_name(documents, "_repeated")
     with short_lived_shuffles(documents.sparkSession):
         repeats = materialize(repeats).toDF("doc_id", hashes)
@@ -66,60 +64,49 @@ def remove_repeated_passages(
 
 
 def _deal_windows(
-    width: int, buckets: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
+    shuffle: PackedShuffle, width: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in slices(batch["text"], block_bytes):
             words = Words(batch["text"][block])
             starts, hashes = words.windows(width)
-            doc_ids = batch["doc_id"][block].to_numpy()[words.owners[starts]]
-            entries = np.column_stack([hashes.view(np.int64), doc_ids])
-            first, later = _first_and_later(entries)
-            other_hashes = rolling_hashes(words.hashes, starts[first], starts[first] + width, _BUCKET_BASE)
-            yield _pack(entries[first], mix(other_hashes) % buckets, settled=False)
-            yield _pack(entries[later], mix(doc_ids[later]) % buckets, settled=True)
+            other_hashes = rolling_hashes(words.hashes, starts, starts + width, _BUCKET_BASE)
+            windows = np.zeros(len(starts), _WINDOW)
+            windows["hash"] = hashes.view(np.int64)
+            windows["doc_id"] = batch["doc_id"][block].to_numpy()[words.owners[starts]]
+            windows["bucket"] = mix(other_hashes) % shuffle.buckets
+            first, later = _first_and_later(windows)
+            yield shuffle.pack(np.concatenate([first, _settle(later, shuffle.buckets)]))
 
 
-def _find_repeats(buckets: int, packed: pa.Table) -> pa.Table:
-    settled = packed["settled"].to_numpy()
-    undecided = _unpack(packed.filter(~settled))
-    repeats = np.concatenate([undecided[_first_and_later(undecided)[1]], _unpack(packed.filter(settled))])
-    return pa.Table.from_batches([_pack(repeats, mix(repeats[:, 1]) % buckets, settled=True)])
+def _find_repeats(shuffle: PackedShuffle, windows: np.ndarray) -> pa.RecordBatch:
+    _, later = _first_and_later(windows.compress(~windows["settled"]))
+    repeats = np.concatenate([later, windows.compress(windows["settled"])])
+    return shuffle.pack(_settle(repeats, shuffle.buckets))
 
 
-def _list_by_document(packed: pa.Table) -> pa.Table:
-    entries = _unpack(packed)
-    order = np.argsort(entries[:, 1], kind="stable")
-    hashes, doc_ids = entries[order, 0], entries[order, 1]
-    bounds = run_bounds(doc_ids)
-    return pa.table({"doc_id": doc_ids[bounds[:-1]], "hashes": lists(bounds, hashes)})
+def _list_by_document(repeats: np.ndarray) -> pa.RecordBatch:
+    repeats = repeats.take(np.argsort(repeats["doc_id"], kind="stable"))
+    bounds = run_bounds(repeats["doc_id"])
+    return pa.record_batch({"doc_id": repeats["doc_id"][bounds[:-1]], "hashes": lists(bounds, repeats["hash"])})
 
 
-def _first_and_later(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of ``hash, doc_id`` rows: one per hash from its first document, and all from later documents."""
-    order = np.argsort(entries[:, 0])
-    hashes, doc_ids = entries[order, 0], entries[order, 1]
+def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the windows by hash: one of each from its first document, and all from later documents."""
+    order = np.argsort(windows["hash"])
+    hashes, doc_ids = windows["hash"][order], windows["doc_id"][order]
     bounds = run_bounds(hashes)
     in_first = doc_ids == np.repeat(np.minimum.reduceat(doc_ids, bounds[:-1]), np.diff(bounds))
-    first, later = np.zeros((2, len(entries)), bool)
-    first[order[in_first][run_bounds(hashes[in_first])[:-1]]] = True
-    later[order[~in_first]] = True
-    return first, later
+    first = order[in_first][run_bounds(hashes[in_first])[:-1]]
+    return windows.take(np.sort(first)), windows.take(np.sort(order[~in_first]))
 
 
-def _pack(entries: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """One row per bucket. Like bytes of all entries lie together, so the ids compress to little."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    entry_bytes, buckets = entries[order].view(np.uint8), buckets[order].astype(np.int64)
-    bounds = run_bounds(buckets)
-    planes = [entry_bytes[low:high].T.tobytes() for low, high in pairwise(bounds.tolist())]
-    columns = [buckets[bounds[:-1]], np.full(len(planes), settled), pa.array(planes, pa.binary())]
-    return pa.record_batch(columns, ["bucket", "settled", "entries"])
-
-
-def _unpack(packed: pa.Table) -> np.ndarray:
-    planes = [np.frombuffer(row, np.uint8).reshape(16, -1) for row in packed["entries"].to_pylist()]
-    return np.concatenate([np.empty((16, 0), np.uint8), *planes], axis=1).T.copy().view(np.int64)
+def _settle(repeats: np.ndarray, buckets: int) -> np.ndarray:
+    """The repeats, once for each document, addressed to its bucket."""
+    spread = mix(repeats["doc_id"])
+    repeats["bucket"], repeats["settled"] = spread % buckets, True
+    _, distinct = np.unique(repeats["hash"] + spread.view(np.int64), return_index=True)
+    return repeats.take(np.sort(distinct))
 
 
 def _remove(width: int, texts: pa.Array, repeated: pa.ListArray) -> list:

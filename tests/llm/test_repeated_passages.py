@@ -15,7 +15,9 @@ def surviving_words(rows, width):
 
     def survivors(doc_id, text):
         words = words_of(text)
-        repeats = [at for at, window in enumerate(windows(words, width)) if doc_id is not None and first[window] < doc_id]
+        if doc_id is None:
+            return words
+        repeats = [at for at, window in enumerate(windows(words, width)) if first[window] < doc_id]
         gone = {at + step for at in repeats for step in range(width)}
         return [word for at, word in enumerate(words) if at not in gone]
 
@@ -31,14 +33,14 @@ def test_the_extract_equals_brute_force(spark, medium_extract):
     assert any(0 < removed < words for _, words, removed, _ in expected)
 
 
-@pytest.mark.parametrize("bucket_bytes", [2000, 2**22])
-def test_odd_rows_equal_brute_force_however_the_work_is_cut(spark, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes, fan_out", [(2000, 4), (2**22, 4096)])
+def test_odd_rows_equal_brute_force_however_the_work_is_cut(spark, bucket_bytes, fan_out):
     choose = random.Random(0)
     texts = [*ODD_TEXTS * 2, *(" ".join(choose.choices(["a", "A", "é\n", "🌴"], k=40)) for _ in range(60))]
     rows = list(zip(choose.sample(range(-50, 50), len(texts)), texts, strict=True))
     rows += [rows[-1], (rows[-2][0], texts[-3]), (None, texts[-4]), (2**62, texts[-5]), (-(2**63), texts[-6])]
     expected = surviving_words(rows, 5)
-    result = in_order(remove_repeated_passages(documents(rows).repartition(3), 5, bucket_bytes))
+    result = in_order(remove_repeated_passages(documents(rows).repartition(3), 5, bucket_bytes, fan_out))
     assert len(result) == len(rows)
     for row in result:
         assert words_of(row["clean_text"]) == expected[row["doc_id"], row["text"]]
