@@ -106,7 +106,8 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     exposed = texts.where(has_span(text, policy.protected)).groupBy("text").agg(F.count("*").alias("copies"))
     around_entities = bind(_entities_and_terms(text, policy), contexts)
     return (
-        exposed.select(_text_key(text).alias("text_key"), "copies", F.inline(around_entities))
+        exposed.withColumn("text_key", _text_key(text))
+        .select("text_key", "copies", F.inline(around_entities))
         .select("text_key", "copies", "entity", F.explode("terms").alias("term"))
         .distinct()
     )
