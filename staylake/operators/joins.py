@@ -101,11 +101,6 @@ def left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFram
     return _join(left, right, key, "left", nulls_match=True)
 
 
-def semi_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The groups of ``left`` that ``right`` has too."""
-    return _join(left, right.select(*key), key, "left_semi", nulls_match=True)
-
-
 def anti_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The groups of ``left`` that ``right`` lacks."""
     return _join(left, right.select(*key), key, "left_anti", nulls_match=True)

@@ -23,7 +23,6 @@ class Dialect(ABC):
 
     instant_type: str
     name_type: str
-    text_type: str
     staging_table: str
     day_of_month: str
     connection_properties: Mapping[str, str] = {}
@@ -62,7 +61,6 @@ class PostgreSql(Dialect):
 
     instant_type = "TIMESTAMPTZ"
     name_type = f"VARCHAR({MAX_NAME_LENGTH})"
-    text_type = "TEXT"
     staging_table = "UNLOGGED TABLE"
     day_of_month = "CAST(EXTRACT(DAY FROM {}) AS INTEGER)"
     # Sends a batch of rows as one statement and not as one each.
@@ -104,8 +102,6 @@ class Derby(Dialect):
     instant_type = "TIMESTAMP"
     # Derby counts UTF-16 units, of which a code point can take two.
     name_type = f"VARCHAR({2 * MAX_NAME_LENGTH})"
-    # The only text type into which Spark can write a null here.
-    text_type = "CLOB"
     staging_table = "TABLE"
     day_of_month = "DAY({})"
 
