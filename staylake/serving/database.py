@@ -98,6 +98,8 @@ class Database:
         self.dialect = dialect_of(url)
         self.properties = {**self.dialect.connection_properties, **(properties or {})}
         self.connections = connections
+        for key, value in self.dialect.jvm_properties.items():
+            java_class(spark, "java.lang.System").getProperties().putIfAbsent(key, value)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":

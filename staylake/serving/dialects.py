@@ -26,6 +26,7 @@ class Dialect(ABC):
     staging_table: str
     day_of_month: str
     connection_properties: Mapping[str, str] = {}
+    jvm_properties: Mapping[str, str] = {}
 
     def revenue_columns(self) -> dict[str, str]:
         """The columns that :meth:`encode` gives a revenue figure."""
@@ -104,6 +105,15 @@ class Derby(Dialect):
     name_type = f"VARCHAR({2 * MAX_NAME_LENGTH})"
     staging_table = "TABLE"
     day_of_month = "DAY({})"
+    # Derby's defaults suit single rows. A snapshot would overrun its cache, sort buffer and log many times.
+    jvm_properties = {
+        "derby.storage.pageSize": "16384",
+        "derby.storage.pageCacheSize": "2000",
+        "derby.storage.sortBufferMax": "100000",
+        "derby.storage.logBufferSize": "524288",
+        "derby.storage.logSwitchInterval": "16000000",
+        "derby.storage.checkpointInterval": "128000000",
+    }
 
     def revenue_columns(self) -> dict[str, str]:
         return super().revenue_columns() | {"special_total": "VARCHAR(9)"}
