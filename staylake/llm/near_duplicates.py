@@ -166,7 +166,8 @@ def _for_each_tile(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, map(work, sorted_groups(batches, "tile")))
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+    # In a fixed order, so that a task that is run again after a lost executor chooses the same links.
+    return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(run, schema)
 
 
 def _close_pairs(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
