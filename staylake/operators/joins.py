@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake import jvm
+from staylake.names import spare_name
 from staylake.session import parallelism
 
 # A key with more than about a thousandth of the rows is among this many most frequent ones.
@@ -31,7 +32,7 @@ def look_up(
     nulls_match: bool = False,
     distributed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a stored ``table`` with a row per key.
+    """Join ``rows``, of which one key may hold any share, to a stored ``table`` with few rows per key.
 
     A table within the session's broadcast limit is broadcast. For a larger one, the rows of the
     most frequent keys are salted, and these keys' table rows repeated for each salt. Spark's own
@@ -43,13 +44,15 @@ def look_up(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how, nulls_match)
-    is_hot = _hot_key_test(rows if distributed_like is None else distributed_like, key)
-    salts = parallelism(rows.sparkSession)
+    # Equal numbers of different types hash differently, and both sides have to agree on what is hot.
+    digest = F.xxhash64(*(F.col(column).try_cast(table.schema[column].dataType) for column in key))
+    is_hot = _is_frequent(rows if distributed_like is None else distributed_like, digest)
+    salt, salts = spare_name(rows, "_salt", table), parallelism(rows.sparkSession)
     # The task's number tells identical rows apart, and is the same when the task is run again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
-    return _join(salted, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
+    repeated = table.withColumn(salt, F.explode(every_salt)).hint("merge")
+    return _join(salted, repeated, [*key, salt], how, nulls_match).drop(salt)
 
 
 def having_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -138,14 +141,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    renamed = {column: f"_other_{column}" for column in key}
+    renamed = {column: spare_name(left, f"_other_{column}", right) for column in key}
     pairs = [(F.col(column), F.col(other)) for column, other in renamed.items()]
     matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
-    digest = F.xxhash64(*key)
+def _is_frequent(rows: DataFrame, digest: Column) -> Column:
     counts = rows.select(digest.alias("digest")).sample(_SAMPLED_SHARE, 0).groupBy("digest").count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
     return digest.isin([row.digest for row in frequent.take(HOT_KEYS)])
