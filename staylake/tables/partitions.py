@@ -22,8 +22,10 @@ PARQUET = "parquet"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark merges small groups and splits large ones. With many more groups than days, a small day
-# rarely shares the group of a huge one, with which it would be split into many tiny files.
-_SHUFFLE_GROUPS = 2000
+# rarely shares the group of a huge one, with which it would be split into many tiny files. Beyond
+# the number in this setting, Spark knows only the average size of a group and overlooks a hot day.
+_MEASURED_GROUPS_SETTING = "spark.shuffle.minNumPartitionsToHighlyCompress"
+_DEFAULT_MEASURED_GROUPS = "2000"
 
 
 def sql_literal(value: Key) -> str:
@@ -55,7 +57,8 @@ def regrouped(rows: DataFrame, column: str) -> DataFrame:
 
     A hot partition gets a writer for each ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of it.
     """
-    return rows.hint("rebalance", _SHUFFLE_GROUPS, column)
+    groups = int(rows.sparkSession.conf.get(_MEASURED_GROUPS_SETTING, _DEFAULT_MEASURED_GROUPS))
+    return rows.hint("rebalance", groups, column)
 
 
 def key_set(column: str) -> Column:
