@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.expressions import bind, spare_name, text_or_empty, with_fields
+from staylake.llm.expressions import bind, text_or_empty, with_fields
 from staylake.llm.personal_data import IDENTIFIERS, Kind, find_spans, has_span, reach_before, replace_spans
+from staylake.names import spare_name
 from staylake.operators.joins import look_up
 from staylake.scratch import Scratch, materialize
 

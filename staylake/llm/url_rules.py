@@ -8,7 +8,8 @@ The rules may be of any number: they are broadcast only after a check of their s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.expressions import bind, spare_name, text_or_empty
+from staylake.llm.expressions import bind, text_or_empty
+from staylake.names import spare_name
 from staylake.operators.joins import look_up
 from staylake.scratch import Scratch, materialize
 
