@@ -5,7 +5,8 @@ After Sánchez and Batet, "C-sanitized: a privacy model for document redaction a
 ``PMI(c, t) = log p(c | t) - log p(c)``. Both are estimated from document counts over the whole corpus.
 A surname that appears only beside one address discloses all of it, and "the" discloses nothing.
 
-Everything here is a DataFrame expression. Only the texts that hold an entity are ever shuffled.
+Everything here is a DataFrame expression. Only the texts that hold an entity are ever shuffled,
+and the copies of a frequent one are spread over the tasks.
 """
 
 from dataclasses import dataclass
@@ -55,12 +56,14 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     key, terms = spare_name(documents, "_text_key"), spare_name(documents, "_terms")
     disclosing = _disclosing_terms(documents.select(text.alias("text")), policy).toDF(key, terms)
 
-    exposed = documents.where(has_span(text, policy.protected)).withColumn(key, _text_key(text))
+    keyed = documents.withColumn(key, _text_key(text))
+    exposed = keyed.where(has_span(text, policy.protected))
+    marked = look_up(exposed, disclosing, [key], "left", distributed_like=keyed)
     cleaned = bind(
         _spans_to_replace(text, F.col(terms), policy),
         lambda spans: F.struct(spans.alias("spans"), replace_spans(text, spans).alias("clean_text")),
     )
-    changed = with_fields(exposed.join(disclosing, key, "left"), cleaned).drop(key, terms)
+    changed = with_fields(marked, cleaned).drop(key, terms)
     unchanged = documents.where(~has_span(text, policy.protected))
     return unchanged.withColumns({"spans": F.array().cast(_SPANS), "clean_text": text}).union(changed)
 
