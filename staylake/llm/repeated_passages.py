@@ -23,6 +23,7 @@ from staylake.llm.expressions import text_or_empty
 from staylake.llm.packed_shuffle import FAN_OUT, PACKED, PackedShuffle
 from staylake.llm.words import SPANS, Words, mix, rolling_hashes
 from staylake.names import spare_name
+from staylake.operators.joins import look_up
 from staylake.scratch import materialize
 from staylake.session import parallelism
 
@@ -59,7 +60,7 @@ def remove_repeated_passages(
     hashes = spare_name(documents, "_repeated")
     with short_lived_shuffles(documents.sparkSession):
         repeats = materialize(repeats).toDF("doc_id", hashes)
-    marked = documents.join(repeats, "doc_id", "left")
+    marked = look_up(documents, repeats, ["doc_id"], "left")
     schema = f"n_words long, n_removed long, spans {SPANS}, clean_text string"
     return annotate(marked, schema, partial(_remove, width), text_or_empty(), F.col(hashes)).drop(hashes)
 
