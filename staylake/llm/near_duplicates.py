@@ -3,8 +3,10 @@
 1. Documents with the same shingle set collapse into one.
 2. MinHash bands put the others into buckets, and each is compared with its bucket's leader. That
    links a group of close copies, however large, in linear work.
-3. A bucket that still holds several components is cut into tiles of bounded size, in which every
-   document outside its largest component meets all the others. So no link within a bucket is lost.
+3. A shared passage or template can crowd a bucket with documents that are not alike. Counting which
+   of their shingles another component has at all proves that of most, again in linear work.
+4. What is left of a bucket is cut into tiles of bounded size, in which any two documents meet that
+   could still link. So no link within a bucket is lost.
 
 Every comparison first takes the odd sketches, and only if these are close the whole sets.
 """
@@ -55,14 +57,16 @@ def group_near_duplicates(
         pairs = scratch.keep(followers.select("node", "leader").distinct())
         candidates = scratch.keep(_with_sets(texts, distinct, pairs, similarity))
 
-        stars = connected_components(_links_to_leaders(pairs, candidates, similarity))
+        stars = connected_components(_links_to_leaders(pairs, candidates, similarity, scratch))
         labelled = scratch.keep(
             distinct.join(stars, "node", "left").select(
                 "fingerprint", "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("component")
             )
         )
-        tiles = _tiles(followers, labelled, block_documents, scratch)
-        merged = connected_components(_links_in_tiles(tiles, candidates, similarity)).toDF("component", "root")
+        members = followers.drop("leader").join(labelled.drop("fingerprint"), "node")
+        tiles = _tiles(_open_members(members, candidates, similarity, block_documents, scratch))
+        links = _links_in_tiles(tiles, candidates, similarity, scratch)
+        merged = connected_components(links).toDF("component", "root")
 
         classes = look_up(labelled, merged, ["component"], "left").select(
             "fingerprint", F.coalesce("root", "component").alias("component")
@@ -80,15 +84,20 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of :func:`group_near_duplicates` with all its columns, and all without an id."""
-    kept = group_near_duplicates(documents, similarity).where("kept").select("doc_id")
-    nth = spare_name(documents, "_nth")
-    firsts = (
-        documents.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
-        .withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-        .where(F.col(nth) == 1)
-    )
-    return documents.where(F.isnull("doc_id")).unionByName(firsts.drop(nth))
+    """One row of each group of :func:`group_near_duplicates` with all its columns, and all without an id.
+
+    Of the rows that share a kept id, that with the smallest text stays.
+    """
+    groups = group_near_duplicates(documents, similarity).dropna(subset="doc_id")
+    ids = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    surplus = materialize(ids.where(~F.col("kept") | (F.col("copies") > 1)))
+    single = look_up(documents, surplus.select("doc_id"), ["doc_id"], "left_anti")
+    shared_ids = surplus.where("kept").select("doc_id")
+    if shared_ids.isEmpty():
+        return single
+    nth, place = spare_name(documents, "_nth"), F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    numbered = look_up(documents, shared_ids, ["doc_id"], "left_semi").withColumn(nth, place)
+    return single.union(numbered.where(F.col(nth) == 1).drop(nth))
 
 
 def _bucket_followers(distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -107,56 +116,101 @@ def _with_sets(texts: DataFrame, distinct: DataFrame, pairs: DataFrame, similari
     return with_shingles(chosen, similarity).drop("text")
 
 
-def _links_to_leaders(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(pairs: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     def of_both(rows: DataFrame, name: str) -> DataFrame:
-        own = rows.select("node", "leader").join(candidates.select("node", F.col(name).alias("own")), "node")
+        own = look_up(candidates.select("node", F.col(name).alias("own")), rows, ["node"])
         leaders = candidates.select("node", name).toDF("leader", "other")
         return look_up(own, leaders, ["leader"], distributed_like=pairs)
 
     own, other = F.col("own"), F.col("other")
-    close = of_both(pairs, "sketch").where(sketch_distance(own, other) <= similarity.max_distance)
+    is_close = sketch_distance(own, other) <= similarity.max_distance
+    close = scratch.keep(of_both(pairs, "sketch").where(is_close).select("node", "leader"))
     sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect(own, other), own, other))
     return of_both(close, "shingles").where(similarity.reached(*sizes)).select("node", "leader").toDF("a", "b")
 
 
-def _tiles(followers: DataFrame, labelled: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
-    """The members of unsettled buckets, once for each tile that their block is part of.
+def _unsettled(members: DataFrame, block_documents: int) -> DataFrame:
+    """``bucket, main, inner, outer`` for the buckets in which further links are possible.
 
-    The blocks outside a bucket's main component are numbered first. Each meets every later block,
-    and also itself in the tile that it shares with the first block of the main component.
+    The ``inner`` blocks hold the most members that need not meet each other: those of the ``main``
+    component or, where that is null, the distinctive ones. The ``outer`` blocks hold the rest.
     """
-    members = followers.drop("leader").join(labelled.drop("fingerprint"), "node")
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT)
-    unsettled = scratch.keep(
-        members.groupBy("bucket", "component")
-        .agg(F.sum(weight).alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("main"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_documents).alias("outer"),
-            F.ceil(F.max("weight") / block_documents).alias("inner"),
-        )
-        .where(F.col("outer") > 0)
+    components = members.groupBy("bucket", "component").agg(
+        F.sum(weight).alias("weight"), F.sum(weight * F.col("distinctive").cast("int")).alias("distinctive")
+    )
+    linked, distinctive = F.max("weight"), F.sum("distinctive")
+    inner = F.greatest(linked, distinctive)
+    buckets = components.groupBy("bucket").agg(
+        F.when(linked >= distinctive, F.max(F.struct("weight", "component"))["component"]).alias("main"),
+        F.ceil(inner / block_documents).alias("inner"),
+        F.ceil((F.sum("weight") - inner) / block_documents).alias("outer"),
+    )
+    return buckets.where(F.col("outer") > 0)
+
+
+def _prospects(crowd: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """``node, linkable, distinctive`` for each of the stored ``node, component`` rows of ``crowd``.
+
+    A link between components rests on shingles that several of them have. A document is ``linkable``
+    if it is like the set of just those among its own. It is ``distinctive`` if it is unlike a
+    document that has all those and as many others as itself. Two distinctive documents cannot link:
+    the one with fewer shingles of its own would be like such a partner too.
+    """
+    occurrences = look_up(candidates, crowd, ["node"]).select(
+        *("node", "component", F.xxhash64("shingles").alias("set"), F.size("shingles").cast("long").alias("size")),
+        F.explode("shingles").alias("shingle"),
     )
+    spread = occurrences.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = scratch.keep(spread.where("is_common"))
+    marked = look_up(occurrences, common, ["shingle"], "left")
+    sets = marked.groupBy("node", "set", "size").agg(F.count("is_common").alias("shared"))
+    shared, size = F.col("shared"), F.col("size")
+    return sets.groupBy("node").agg(
+        F.bool_or(similarity.reached(shared, size, shared)).alias("linkable"),
+        F.bool_and(~similarity.reached(shared, size, size)).alias("distinctive"),
+    )
+
+
+def _open_members(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_documents: int, scratch: Scratch
+) -> DataFrame:
+    """The ``members`` that may still gain a link in their bucket, with its ``main, inner, outer``."""
+    unknown = members.withColumn("distinctive", F.lit(False))
+    unsettled = scratch.keep(_unsettled(unknown, block_documents))
+    is_crowded = F.col("outer") > 1
+    placed, counts = scratch.keep_measured(look_up(unknown, unsettled, ["bucket"]), crowded=F.count_if(is_crowded))
+    if not counts["crowded"]:
+        return placed
+    crowded = placed.where(is_crowded).select(members.columns)
+    crowd = scratch.keep(crowded.select("node", "component").distinct())
+    prospects = scratch.keep(_prospects(crowd, candidates, similarity, scratch))
+    thinned = scratch.keep(crowded.join(prospects, "node").where("linkable").drop("linkable"))
+    still_unsettled = scratch.keep(_unsettled(thinned, block_documents))
+    return placed.where(~is_crowded).unionByName(look_up(thinned, still_unsettled, ["bucket"]))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The open members, once for each tile that their block is part of.
+
+    The outer blocks are numbered first. Each meets every later block, and also itself in the tile
+    that it shares with the first inner block.
+    """
     outer, inner, partner = F.col("outer"), F.col("inner"), F.col("partner")
-    in_main, spread = F.col("component") == F.col("main"), F.xxhash64("node")
-    block = F.when(in_main, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
-    return (
-        look_up(members, unsettled, ["bucket"], distributed_like=followers)
-        .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .select(
-            F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
-            F.when(F.greatest(block, partner) == outer, F.col("node")).otherwise(block).alias("side"),
-            *("node", "component", "sketch"),
-        )
+    is_inner, spread = F.coalesce(F.col("component") == F.col("main"), "distinctive"), F.xxhash64("node")
+    block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    return members.withColumn("partner", F.explode(F.array_remove(partners, block))).select(
+        F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+        F.when(F.greatest(block, partner) == outer, F.col("node")).otherwise(block).alias("side"),
+        *("node", "component", "sketch"),
     )
 
 
-def _links_in_tiles(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Links ``a, b`` between components: for each tile, just enough to connect what is alike in it."""
-    close = _for_each_tile(tiles, partial(_with_close_partner, similarity), tiles.schema)
-    with_sets = close.join(candidates.drop("sketch"), "node")
+    close = scratch.keep(_for_each_tile(tiles, partial(_with_close_partner, similarity), tiles.schema))
+    with_sets = look_up(candidates.drop("sketch"), close, ["node"])
     return _for_each_tile(with_sets, partial(_spanning_links, similarity), T.StructType.fromDDL("a long, b long"))
 
 

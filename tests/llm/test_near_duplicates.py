@@ -1,10 +1,11 @@
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from staylake.llm import queries
+from staylake.llm import near_duplicates, queries
 from staylake.llm.minhash import SAMPLES, Similarity, estimate_similarity, with_signatures
 from staylake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, fold, in_order, numbered, prose, stored, windows, words_of
@@ -55,6 +56,25 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, block_documents)
     assert as_tuples(result) == brute_force(rows, Similarity(3, 85))
 
 
+def test_a_shared_passage_or_template_does_not_make_everyone_meet(spark):
+    passage, template = prose(100, 0), prose(100, 1)
+    quoting = [passage + prose(25, seed) for seed in range(100, 400)]
+    # These are unlike each other, but like the bare template, whose id is too large to lead a bucket.
+    filled_in = [template + prose(12, seed) for seed in range(400, 700)]
+    rows = list(enumerate(map(" ".join, [*quoting, *filled_in, template, quoting[200][:-2]])))
+    meetings, in_tiles = [], near_duplicates._links_in_tiles
+
+    def counting(tiles, *args):
+        meetings.append(tiles.count())
+        return in_tiles(tiles, *args)
+
+    similarity = Similarity(3, 85)
+    with mock.patch.object(near_duplicates, "_links_in_tiles", counting):
+        result = group_near_duplicates(documents(rows), similarity, block_documents=8)
+    assert as_tuples(result) == brute_force(rows, similarity)
+    assert meetings[0] < similarity.banding[0] * len(filled_in)
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words, others = prose(104, 0), prose(104, 1)
     texts = [" ".join(part) for part in (words, words[:84], others, others[:83])]
