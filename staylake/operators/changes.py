@@ -16,6 +16,18 @@ UPSERT = "upsert"
 DELETE = "delete"
 FORGET = "forget"
 
+CODE_BUCKET = "code_bucket"
+CODE_BUCKETS = 32
+
+# Codes rise with time and recent bookings change most, so this many neighbours share a bucket.
+_NEIGHBOURING_CODES = 1024
+
+
+def with_code_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with the ``code_bucket`` by which tables that are looked up by travel code are partitioned."""
+    neighbourhood = F.call_function("div", F.col("travel_code"), F.lit(_NEIGHBOURING_CODES))
+    return rows.withColumn(CODE_BUCKET, F.pmod(F.hash(neighbourhood), buckets))
+
 
 def of_type(changes: DataFrame, *change_types: str) -> DataFrame:
     """The changes of exactly these types; another spelling is an unknown type."""

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from staylake.jobs import upkeep
 from staylake.operators.bookings import collapse_copies
+from staylake.operators.changes import CODE_BUCKET
 from staylake.operators.joins import left_join
 from staylake.operators.revenue import partition_totals
 from staylake.plans.shared_sql import BOOKING_FIELDS, CORRECTED_BOOKINGS, RECEIVED_UTC, TOTAL
 from staylake.plans.workspace import Workspace, earlier_and_later, loads_in_order
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.streaming import finish
-from staylake.streaming.corrections import CODE_BUCKET, start_change_merge
+from staylake.streaming.corrections import start_change_merge
 from staylake.tables import Table
 from staylake.tables.manifest import data_files
 from staylake.tables.rewrites import compact

@@ -8,11 +8,10 @@ takes effect before it is logged, so a replay finishes whatever a failed attempt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.jobs.upkeep import merge_changes
-from staylake.operators.changes import latest_changes, upserted_bookings
+from staylake.operators.changes import CODE_BUCKET, CODE_BUCKETS, latest_changes, upserted_bookings, with_code_bucket
 from staylake.operators.joins import having_codes, look_up
 from staylake.scratch import Scratch
 from staylake.streaming.running_revenue import RunningRevenue, contributions, taken_back
@@ -20,11 +19,6 @@ from staylake.streaming.subscription import Subscription
 from staylake.tables import CatalogTable, FolderTable, Table
 from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set
 
-CODE_BUCKET = "code_bucket"
-CODE_BUCKETS = 32
-
-# Codes rise with time and recent bookings change most, so this many neighbours share a bucket.
-_NEIGHBOURING_CODES = 1024
 _CODE = ["travel_code"]
 
 # Gets the changes that are now the latest, those that they displace, their buckets and the load id.
@@ -66,7 +60,7 @@ def start_net_revenue(
         return unchanged.drop(*_CODE, CODE_BUCKET).unionByName(contributions(upserted_bookings(logged)))
 
     def start() -> None:
-        booked.overwrite(_with_bucket(contributions(bookings, *_CODE), buckets))
+        booked.overwrite(with_code_bucket(contributions(bookings, *_CODE), buckets))
         revenue.reset(current(booked.read(), change_log.read()) if change_log.exists() else booked.read())
 
     def apply(winners: DataFrame, displaced: DataFrame, touched: set[Key], load_id: str) -> None:
@@ -85,7 +79,7 @@ def _follow(changes: Subscription, change_log: Table, buckets: int, take_effect:
         with Scratch(changes.spark) as scratch:
 
             def keep(rows: DataFrame) -> tuple[DataFrame, set[Key]]:
-                kept, found = scratch.keep_measured(_with_bucket(rows, buckets), buckets=key_set(CODE_BUCKET))
+                kept, found = scratch.keep_measured(with_code_bucket(rows, buckets), buckets=key_set(CODE_BUCKET))
                 return kept, parse_key_set(found["buckets"])
 
             winners, touched = keep(latest_changes(batch))
@@ -104,8 +98,3 @@ def _follow(changes: Subscription, change_log: Table, buckets: int, take_effect:
     if change_log.exists():
         change_log.refresh()
     return changes.for_each_batch(changes.rows(), handle)
-
-
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    neighbourhood = F.call_function("div", F.col("travel_code"), F.lit(_NEIGHBOURING_CODES))
-    return rows.withColumn(CODE_BUCKET, F.pmod(F.hash(neighbourhood), buckets))

@@ -7,12 +7,13 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from staylake.operators.changes import CODE_BUCKET
 from staylake.operators.revenue import serving_revenue
 from staylake.plans import streams
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.streaming import finish, revenue
-from staylake.streaming.corrections import CODE_BUCKET, start_net_revenue
+from staylake.streaming.corrections import start_net_revenue
 from staylake.streaming.revenue import DATE, MONTH
 from tests.extracts import INFINITY, NAN, booking, change, write_extract
 from tests.helpers import assert_same_rows, bag, bookings, changes, local_path, outage, run_sql, stored_files

@@ -9,12 +9,13 @@ from functools import partial
 
 import pytest
 
+from staylake.operators.changes import CODE_BUCKET
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.session import settings
 from staylake.streaming import Subscription, finish, revenue, routing, watching
 from staylake.streaming.carried import CarriedState
 from staylake.streaming.ingest import LandingFolder, start_csv_ingest
-from staylake.streaming.corrections import CODE_BUCKET, start_change_merge, start_net_revenue
+from staylake.streaming.corrections import start_change_merge, start_net_revenue
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.streaming.subscription import SourceRewritten
