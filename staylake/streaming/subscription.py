@@ -67,7 +67,7 @@ class Subscription:
 
     def rows(self) -> DataFrame:
         """The source's rows as a stream. A batch that meets a rewritten file fails before it commits."""
-        is_rewritten = self.source.rewritten_after(self._check_source())
+        is_rewritten = self.source.rewritten_after(self.check_source())
         failure = F.raise_error(f"{SourceRewritten.__name__}: {self._advice()}")
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         appended = self.source.stream(**_ANY_FILE_AGE, **options)
@@ -116,7 +116,7 @@ class Subscription:
         """Call ``handle`` with each batch and its number. After a failure it gets the last again."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            self._check_source()
+            self.check_source()
             # Spark plans stateful streams without adaptive execution. The batch is planned by now,
             # and what follows needs it to split hot keys and partitions.
             with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
@@ -135,8 +135,8 @@ class Subscription:
     def _count(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.observe(name, F.count("*").alias("rows")) if self.counted else rows
 
-    def _check_source(self) -> int:
-        """The number of rewrites that the source had when the stream began, and still has."""
+    def check_source(self) -> int:
+        """The number of rewrites that the source had when the stream began. Fails if it has more now."""
         rewrites = self.source.rewrites()
         at_first = self.remember("source_rewrites", lambda: rewrites)
         if rewrites > at_first:

@@ -1,7 +1,8 @@
 """Tables that are known by name: managed ones, and external ones over an existing folder."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -108,6 +109,26 @@ class CatalogTable(Table):
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
         self._forget_details()
 
+    def renamed(self, name: str) -> "CatalogTable":
+        """Give the table another name in its database, and return it under that."""
+        self._alter(f"RENAME TO {sql_name(name)}")
+        moved = CatalogTable(self.spark, name, self.partition_column, self.database_location)
+        # The folder has moved, but the catalog may still look for the partitions in the old one.
+        moved.sync_partitions()
+        return moved
+
+    def clear(self) -> None:
+        """Take all rows out of a managed table, also one that a stream wrote. The history goes on."""
+        if not self.exists():
+            return
+        if not self.is_managed():
+            raise ValueError(f"{self.name} is external; only a managed table can be cleared")
+        schema = self.schema()
+        with self._made_anew(schema):
+            nothing = Written(0, set(), schema)
+        # The size stays unknown, because the appends of a stream's file sink are not recorded.
+        self._finish("CLEAR", "overwrite", nothing, table_rows=None, changed=None)
+
     def widen(self, schema: T.StructType) -> None:
         self.create(schema)
         if added := self._new_fields(schema):
@@ -187,17 +208,23 @@ class CatalogTable(Table):
         return written
 
     def _recreate(self, rows: DataFrame, regroup: bool) -> Written:
-        auto_manifest, options = self.auto_manifest(), self._rewriting(STATIC)
-        self._new_format = self.file_format
+        options = self._rewriting(STATIC)
         # The rows are stored first, so that an error in them does not cost the old table.
         with Scratch(self.spark) as scratch:
             kept = scratch.keep(rows)
-            with self.history.preserved():
-                self.drop()
-                self.create(kept.schema)
-                self._set_manifest_property(auto_manifest)
+            with self._made_anew(kept.schema):
                 return self._write(kept, "overwrite", options, regroup)
 
+    @contextmanager
+    def _made_anew(self, schema: T.StructType) -> Iterator[None]:
+        """Replace the table by an empty one with its format and settings. Its history returns after the block."""
+        auto_manifest, self._new_format = self.auto_manifest(), self.file_format
+        with self.history.preserved():
+            self.drop()
+            self.create(schema)
+            self._set_manifest_property(auto_manifest)
+            yield
+
     def _store(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         self.create(rows.schema)
         self._forget_details()
@@ -215,18 +242,6 @@ class CatalogTable(Table):
         if specs := [f"PARTITION ({column} = {sql_literal(key)})" for key in keys]:
             self._alter(f"DROP IF EXISTS {', '.join(specs)} PURGE")
 
-    def _finish(
-        self,
-        operation: str,
-        write_mode: str,
-        written: Written,
-        table_rows: int | None,
-        changed: set[Key] | None,
-    ) -> None:
-        super()._finish(operation, write_mode, written, table_rows, changed)
-        if self.auto_manifest():
-            write_manifest(self, changed)
-
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
         self._forget_details()

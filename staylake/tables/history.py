@@ -106,6 +106,12 @@ class History:
         self._own_lines, self._own_last = [*earlier, _line(replace(entry, columns=""))], entry
         return entry
 
+    def copy_to(self, successor: "History") -> None:
+        """Hand all entries to a table that has none yet and is going to take this one's place."""
+        for path in files.all_matches(self.spark, self.folder, "*.json"):
+            copy = files.join(successor.folder, path.rpartition("/")[2])
+            files.create_text(self.spark, copy, files.read_text(self.spark, path))
+
     @contextmanager
     def preserved(self) -> Iterator[None]:
         """Park the history beside the table during a block that empties its folder. Nothing is copied."""
