@@ -17,6 +17,7 @@ from staylake.session import job_defaults, settings
 from staylake.sources.scans import has_rows, read_extract
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table, ensure_database
+from staylake.tables.partitions import PARQUET
 
 JDBC_URL_SETTING = "spark.staylake.jdbc.url"
 
@@ -85,10 +86,10 @@ class Workspace:
         has_rows(rows)
         return rows
 
-    def table(self, name: str, partition_column: str | None = "day_key") -> CatalogTable:
+    def table(self, name: str, partition_column: str | None = "day_key", file_format: str = PARQUET) -> CatalogTable:
         """A managed table in the workspace's catalog database. Its first write creates it."""
         name, location = f"{self.name}.{name}", self.path("warehouse.db")
-        return CatalogTable(self.spark, name, partition_column, database_location=location)
+        return CatalogTable(self.spark, name, partition_column, location, file_format)
 
     def snapshot_table(self, name: str) -> SnapshotTable:
         """A table of snapshots in the workspace's catalog database."""
