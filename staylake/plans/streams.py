@@ -7,6 +7,7 @@ second from its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators.bookings import in_places
+from staylake.operators.changes import CODE_BUCKET
 from staylake.plans.shared_sql import (
     BOOKING_FIELDS,
     CENTS,
@@ -18,6 +19,7 @@ from staylake.plans.shared_sql import (
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, earlier_and_later, past_and_new
 from staylake.schemas import BOOKING_COLUMNS, REVENUE_COLUMNS, REVENUE_KEY
 from staylake.streaming import corrections, finish, revenue, routing, watching
+from staylake.streaming.cancellations import start_cancellation_matching
 from staylake.streaming.revenue import DATE, MONTH
 
 SERVED_BOOKINGS_SQL = f"SELECT {BOOKING_FIELDS} FROM bookings WHERE {IS_SERVED}"
@@ -86,7 +88,7 @@ def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     and revenue of each hotel and date that still has bookings.
     """
     with Workspace(spark, data_dir) as work:
-        bookings, change_log = work.extract("bookings"), work.folder("change_log", corrections.CODE_BUCKET)
+        bookings, change_log = work.extract("bookings"), work.folder("change_log", CODE_BUCKET)
         target = work.table("net_revenue", MONTH)
         for changes in work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id")):
             finish(corrections.start_net_revenue(changes, bookings, change_log, target))
@@ -195,3 +197,29 @@ def approx_heavy_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
         for bookings in work.two_arrivals(work.extract("bookings"), ["hotel_name"]):
             finish(watching.start_heavy_hotels(bookings, report))
         return report.read()
+
+
+MATCHED_CANCELLATIONS_SQL = f"""
+WITH cancelled AS (
+    SELECT travel_code, count(DISTINCT change_id) AS cancellations FROM booking_changes
+    WHERE change_type = 'delete' AND travel_code IS NOT NULL GROUP BY travel_code)
+SELECT travel_code, CASE WHEN count(load_no) > 0 THEN 'matched' ELSE 'waiting' END AS status, cancellations,
+       count(load_no) AS matched_rows, min(received_at) AS first_received_at, {TOTAL} AS total
+FROM cancelled LEFT JOIN bookings USING (travel_code)
+GROUP BY travel_code, cancellations
+"""
+
+
+def stream_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match cancellations with their bookings while both stream in, whichever of them comes first.
+
+    Both arrive in two parts with a restart between. Returns per cancelled code the rows and the amount
+    that it cancels, or that it is still ``waiting`` for its booking.
+    """
+    with Workspace(spark, data_dir) as work:
+        bookings, matches = work.table("bookings", None), work.table("matches", CODE_BUCKET)
+        deliveries = work.arrivals(earlier_and_later(work.extract("booking_changes"), "change_id"))
+        for changes, loads in zip(deliveries, past_and_new(work.extract("bookings")), strict=True):
+            bookings.append(loads.select("travel_code", "received_at", "total"))
+            finish(start_cancellation_matching(changes, bookings, matches))
+        return work.result(matches).drop(CODE_BUCKET)
