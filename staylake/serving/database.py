@@ -55,10 +55,18 @@ class Transaction:
         values = _column(self._statement.executeQuery(query), 1)
         return [int(value) for value in values if value is not None]
 
-    def ensure_schema(self, schema: str) -> None:
-        """Create the schema if it is missing."""
-        if self._stored_name(schema) is None:
+    def ensure_schema(self, schema: str) -> bool:
+        """Create the schema if it is missing, and say whether it was."""
+        if missing := self._stored_name(schema) is None:
             self.execute(f"CREATE SCHEMA {schema}")
+        return missing
+
+    def indexed_columns(self, table: str) -> set[str]:
+        """The columns that are part of any index on ``schema.table``."""
+        catalog = self._connection.getMetaData()
+        schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table).partition(".")
+        listed = catalog.getIndexInfo(None, schema, name, False, True)
+        return {column.lower() for column in _column(listed, "COLUMN_NAME") if column}
 
     def tables(self, schema: str) -> set[str]:
         """The qualified names of the tables and views in ``schema``."""

@@ -48,6 +48,14 @@ class Dialect(ABC):
     def create_snapshot_table(self, table: str) -> list[str]:
         """The statements that create the table of snapshots, without any partition."""
 
+    @abstractmethod
+    def create_snapshot_index(self, table: str) -> list[str]:
+        """The statements that index the table of snapshots by hotel and descending date."""
+
+    def parent_table(self, table: str) -> str:
+        """The table that holds no snapshot itself, but the columns and the index that each partition gets."""
+        return table
+
     @abstractmethod
     def change_partitions(self, table: str, before: set[int], after: set[int]) -> list[str]:
         """The statements that take the table from one set of daily partitions to another."""
@@ -68,10 +76,12 @@ class PostgreSql(Dialect):
     connection_properties = {"reWriteBatchedInserts": "true"}
 
     def create_snapshot_table(self, table: str) -> list[str]:
-        index = f"idx_{table.partition('.')[2]}"
         columns = column_list(self.snapshot_columns())
+        return [f"CREATE TABLE IF NOT EXISTS {table} ({columns}) PARTITION BY RANGE (update_time)"]
+
+    def create_snapshot_index(self, table: str) -> list[str]:
+        index = f"idx_{table.partition('.')[2]}"
         return [
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) PARTITION BY RANGE (update_time)",
             f"CREATE INDEX IF NOT EXISTS {index} ON {table} {_DASHBOARD_INDEX}",
             f"CREATE INDEX IF NOT EXISTS {index}_time ON {table} USING BRIN (update_time)",
         ]
@@ -95,7 +105,7 @@ class PostgreSql(Dialect):
 
 
 class Derby(Dialect):
-    """Has no partitioning, so each day is a table and a view joins them.
+    """Has no partitioning, so each day is a table and a view joins them; without days it shows an empty parent.
 
     It cannot store NaN or infinity either; such a total is kept as text in ``special_total``.
     """
@@ -127,8 +137,15 @@ class Derby(Dialect):
         special = F.nullif("special_total", F.lit("")).cast("double")
         return stored.withColumn("total", F.coalesce("total", special)).drop("special_total")
 
+    def parent_table(self, table: str) -> str:
+        return f"{table}_parent"
+
     def create_snapshot_table(self, table: str) -> list[str]:
-        return []
+        parent = self.parent_table(table)
+        return [self._create_table(parent), f"CREATE VIEW {table} AS SELECT * FROM {parent}"]
+
+    def create_snapshot_index(self, table: str) -> list[str]:
+        return [self._create_index(self.parent_table(table))]
 
     def change_partitions(self, table: str, before: set[int], after: set[int]) -> list[str]:
         def names(days: set[int]) -> list[str]:
@@ -136,15 +153,12 @@ class Derby(Dialect):
 
         if before == after:
             return []
-        statements = [f"DROP VIEW {table}"] if before else []
+        statements = [f"DROP VIEW {table}"]
         statements += [f"DROP TABLE {name}" for name in names(before - after)]
         for name in names(after - before):
-            statements.append(f"CREATE TABLE {name} ({column_list(self.snapshot_columns())})")
-            statements.append(f"CREATE INDEX {name}_idx ON {name} {_DASHBOARD_INDEX}")
-        if after:
-            days = " UNION ALL ".join(f"SELECT * FROM {name}" for name in names(after))
-            statements.append(f"CREATE VIEW {table} AS {days}")
-        return statements
+            statements += [self._create_table(name), self._create_index(name)]
+        days = " UNION ALL ".join(f"SELECT * FROM {name}" for name in names(after) or [self.parent_table(table)])
+        return [*statements, f"CREATE VIEW {table} AS {days}"]
 
     def upsert(self, table: str, staging: str, key: Sequence[str], values: Sequence[str]) -> str:
         columns = [*key, *values]
@@ -156,6 +170,12 @@ class Derby(Dialect):
             f"VALUES ({', '.join(f's.{name}' for name in columns)})"
         )
 
+    def _create_table(self, name: str) -> str:
+        return f"CREATE TABLE {name} ({column_list(self.snapshot_columns())})"
+
+    def _create_index(self, name: str) -> str:
+        return f"CREATE INDEX {name}_idx ON {name} {_DASHBOARD_INDEX}"
+
 
 def dialect_of(url: str) -> Dialect:
     """The dialect of the database at a JDBC URL."""
