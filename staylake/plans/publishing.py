@@ -1,6 +1,9 @@
 """Plans that make a table known to others: catalog entries, manifests and the write history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import left_join
@@ -8,7 +11,10 @@ from staylake.operators.revenue import partition_totals
 from staylake.plans.shared_sql import TOTAL
 from staylake.plans.workspace import SETTLED_LOAD, Workspace, loads_in_order, past_and_new
 from staylake.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA
+from staylake.tables import Table
 from staylake.tables.manifest import read_manifest, read_through_manifest, write_manifest
+from staylake.tables.partitions import distinct_keys, in_keys
+from staylake.tables.rewrites import compact
 
 
 def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
@@ -116,3 +122,49 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
             write = table.append if table.exists() else table.overwrite
             write(load.select(BOOKING_COLUMNS))
         return table.history.read()
+
+
+# The overwrite of the published folder keeps only the days after this one.
+_LAST_DROPPED_DAY = 20210101
+
+PUBLISHED_TOTALS_SQL = f"""
+SELECT stage, day_key, count(*) AS row_count, {TOTAL} AS total
+FROM (SELECT *, unnest(['append', 'reload', 'compact', 'overwrite', 'refill']) AS stage FROM bookings)
+WHERE CASE stage WHEN 'append' THEN load_no <= {SETTLED_LOAD + 1}
+                 WHEN 'overwrite' THEN day_key > {_LAST_DROPPED_DAY} ELSE true END
+GROUP BY stage, day_key
+"""
+
+
+def maintain_published_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change a published folder in every way, by writers that know only its location.
+
+    They append a load, reload the days of newer ones, compact, overwrite with fewer days and columns,
+    and put the other days back. Each finds the refresh switch at the location and renews the manifest.
+    Returns per ``stage`` and day the rows and revenue in the files that the manifest then lists.
+    """
+    with Workspace(spark, data_dir) as work:
+        bookings, load = work.extract("bookings"), F.col("load_no")
+        reloaded = in_keys("day_key", distinct_keys(bookings.where(load > SETTLED_LOAD + 1), "day_key"))
+        recent = F.coalesce(F.col("day_key") > _LAST_DROPPED_DAY, F.lit(False))
+
+        def rows(condition: Column) -> DataFrame:
+            return bookings.where(condition).select(BOOKING_COLUMNS)
+
+        def listed_after(stage: str, write: Callable[[Table], object]) -> DataFrame:
+            write(writer := work.folder("bookings"))
+            days = partition_totals(read_through_manifest(writer), "day_key")
+            return work.keep(days.select(F.lit(stage).alias("stage"), "*"))
+
+        folder, published = work.folder("bookings"), work.table("bookings")
+        folder.append(rows(load <= SETTLED_LOAD))
+        published.register_external(BOOKING_SCHEMA, folder.location)
+        published.set_auto_manifest(True)
+        stages = [
+            listed_after("append", lambda table: table.append(rows(load == SETTLED_LOAD + 1))),
+            listed_after("reload", lambda table: table.replace_partitions(rows(reloaded))),
+            listed_after("compact", compact),
+            listed_after("overwrite", lambda table: table.overwrite(rows(recent).drop("price"))),
+            listed_after("refill", lambda table: table.append(rows(~recent).drop("price"))),
+        ]
+        return reduce(DataFrame.union, stages)
