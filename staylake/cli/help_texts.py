@@ -7,7 +7,8 @@ HELP = {
     "aggregate": "the query aggregates; replace the target with its whole result after each batch",
     "as_intervals": "give validity intervals instead of changes",
     "bookings": "the booking table",
-    "buckets": "the partitions of the change log, fixed for good: one for every few million bookings",
+    "buckets": "the partitions by travel code, fixed for good: one for every few million bookings",
+    "by": "the two columns by which rows will be looked up",
     "cents": "the milestones",
     "change_log": "the table in which the stream keeps the changes that it has applied",
     "changed_days_only": "rewrite only each batch's own days",
@@ -28,6 +29,7 @@ HELP = {
     "days": "how many days ahead",
     "delivered_days_only": "leave the days that the files do not hold as they are",
     "every_ms": "keep running and look for new rows at this interval",
+    "file_count": "the most files to write",
     "file_format": "any format for which the cluster has a connector",
     "file_megabytes": "the file size to aim for",
     "files_per_batch": "work off a backlog in batches of at most this many files",
@@ -56,6 +58,7 @@ HELP = {
     "progress": "a table in which to record each batch",
     "quarantine": "the table for the rows that cannot be read",
     "query": "the SQL text",
+    "rebuild": "first rebuild the served bookings and their revenue, after the booking table was rewritten",
     "rejects": "the table for what the database cannot take",
     "rename": "stored columns and their new names, as OLD=NEW",
     "repair": "also read unmistakable other formats, like 120,50 or 2021-09-06",

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from staylake.cli.options import announce_load, any_table, emit, named_table, show_first_rows
+from staylake.cli.options import any_table, emit, named_table
 from staylake.jobs import loading
+from staylake.jobs.loading import announce_load, show_first_rows
 from staylake.operators.deliveries import delivery_shapes
 from staylake.operators.quality import column_profile
 from staylake.sources.csv_files import CsvDialect, csv_scan

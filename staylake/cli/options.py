@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.serving.database import Database
-from staylake.serving.snapshot_database import SERVING_SCHEMA
+from staylake.serving.snapshot_database import SERVING_SCHEMA, SnapshotDatabase
+from staylake.serving.snapshot_table import SnapshotTable
 from staylake.streaming.subscription import Source, Subscription
 from staylake.tables import CatalogTable, FolderTable, Table
 from staylake.tables.partitions import PARQUET
@@ -15,8 +16,6 @@ from staylake.tables.partitions import PARQUET
 # Connection property -> the environment variable that holds it, so that it shows in no process list.
 CREDENTIALS = {"user": "STAYLAKE_DB_USER", "password": "STAYLAKE_DB_PASSWORD"}
 
-PREVIEW_ROWS = 10
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -56,6 +55,10 @@ class Serving:
         given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
         return Database(spark, self.jdbc_url, given, self.connections)
 
+    def snapshots(self, spark: SparkSession, rejects: str, retention_hours: int) -> SnapshotDatabase:
+        too_long = SnapshotTable(spark, rejects, retention_hours)
+        return SnapshotDatabase(self.database(spark), too_long, self.schema, retention_hours=retention_hours)
+
 
 def any_table(
     spark: SparkSession,
@@ -104,11 +107,3 @@ def emit(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
     else:
         result.show(50, truncate=40)
-
-
-def show_first_rows(bookings: DataFrame) -> None:
-    bookings.show(PREVIEW_ROWS)
-
-
-def announce_load(rows: int, table: str) -> None:
-    print(f"{rows} rows loaded into {table}")

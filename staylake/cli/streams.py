@@ -5,16 +5,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from staylake.cli.options import Schedule, Serving, any_table, named_table
+from staylake.cli.options import Schedule, Serving, any_table, emit, named_table
 from staylake.jobs.chain import RevenueChain
+from staylake.operators.changes import CODE_BUCKET, CODE_BUCKETS
 from staylake.schemas import SERVED_PLACES
+from staylake.serving import restore
 from staylake.serving.current_revenue import CurrentRevenue
 from staylake.serving.days import RETENTION_HOURS
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.sources.csv_files import CsvDialect
 from staylake.sources.scans import sql_over_view
-from staylake.streaming import corrections, feeds, finish, ingest, revenue, routing, watching
+from staylake.streaming import cancellations, corrections, feeds, finish, ingest, revenue, routing, watching
 from staylake.streaming.progress import ProgressLog
 from staylake.streaming.revenue import DATE, MONTH
 from staylake.tables import ensure_database
@@ -100,11 +102,11 @@ def stream_changes(
     change_log: str,
     target: str,
     schedule: Schedule,
-    buckets: int = corrections.CODE_BUCKETS,
+    buckets: int = CODE_BUCKETS,
 ) -> None:
     """Keep the revenue of a booking table right while a table of changes grows."""
     arriving, known = schedule.follow(any_table(spark, changes, None)), any_table(spark, bookings).read()
-    tables = any_table(spark, change_log, corrections.CODE_BUCKET), named_table(spark, target, MONTH)
+    tables = any_table(spark, change_log, CODE_BUCKET), named_table(spark, target, MONTH)
     finish(corrections.start_net_revenue(arriving, known, *tables, buckets))
 
 
@@ -114,14 +116,22 @@ def stream_merge(
     change_log: str,
     table: str,
     schedule: Schedule,
-    buckets: int = corrections.CODE_BUCKETS,
+    buckets: int = CODE_BUCKETS,
 ) -> None:
     """Merge corrections and cancellations into the booking table as they come, in any order."""
     arriving = schedule.follow(any_table(spark, changes, None))
-    tables = any_table(spark, change_log, corrections.CODE_BUCKET), named_table(spark, table)
+    tables = any_table(spark, change_log, CODE_BUCKET), named_table(spark, table)
     finish(corrections.start_change_merge(arriving, *tables, buckets))
 
 
+def stream_cancellations(
+    spark: SparkSession, changes: str, bookings: str, target: str, schedule: Schedule, buckets: int = CODE_BUCKETS
+) -> None:
+    """Match cancellations with their bookings while both tables grow, whichever comes first."""
+    arriving, matches = schedule.follow(any_table(spark, changes, None)), named_table(spark, target, CODE_BUCKET)
+    finish(cancellations.start_cancellation_matching(arriving, any_table(spark, bookings), matches, buckets))
+
+
 def stream_backfilled(
     spark: SparkSession, source: str, target: str, schedule: Schedule, through_load: int | None = None
 ) -> None:
@@ -173,15 +183,23 @@ def serve_snapshots(
     start_ms: int | None = None,
 ) -> None:
     """Publish running revenue to a database as stamped snapshots, with daily partitions."""
-    store = SnapshotDatabase(
-        serving.database(spark),
-        rejects=SnapshotTable(spark, rejects, retention_hours),
-        schema=serving.schema,
-        retention_hours=retention_hours,
-    )
+    store = serving.snapshots(spark, rejects, retention_hours)
     finish(feeds.start_snapshot_feed(schedule.follow(any_table(spark, source)), store, start_ms))
 
 
+def restore_snapshots(
+    spark: SparkSession,
+    source: str,
+    serving: Serving,
+    rejects: str,
+    retention_hours: int = RETENTION_HOURS,
+    output: str | None = None,
+) -> None:
+    """Refill a database from a table of snapshots with their update_ms, and report the statements' times."""
+    store = serving.snapshots(spark, rejects, retention_hours)
+    emit(restore.restore_snapshots(any_table(spark, source).read(), store), output)
+
+
 def serve_current(
     spark: SparkSession, source: str, serving: Serving, rejects: str, schedule: Schedule
 ) -> None:
@@ -217,6 +235,7 @@ def chain(
     every_ms: int | None = None,
     files_per_batch: int | None = None,
     progress: str | None = None,
+    rebuild: bool = False,
 ) -> None:
     """Load CSV deliveries and take them all the way to the revenue table and the serving database."""
     ensure_database(spark, database, database_location)
@@ -229,6 +248,8 @@ def chain(
         checkpoints=checkpoints,
         places=tuple(places),
     )
+    if rebuild:
+        stages.start_over()
     for delivery in csv:
         stages.load(delivery, dialect)
     log = ProgressLog(any_table(spark, progress, None)) if progress else None

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from staylake.cli.options import any_table, as_partitioned, emit, named_table
-from staylake.jobs import reading, summaries, upkeep
+from staylake.jobs import conversion, reading, summaries, upkeep
+from staylake.jobs.star_schema import StarSchema
+from staylake.jobs.versions import VersionHistory
 from staylake.operators.bookings import in_places
+from staylake.operators.changes import CODE_BUCKET, CODE_BUCKETS
 from staylake.operators.quality import reconcile
 from staylake.operators.sketches import monthly_guests
 from staylake.plans.index import all_plans, find_plan
 from staylake.schemas import BOOKING_SCHEMA, SERVED_PLACES
 from staylake.sources.scans import sql_over_view
-from staylake.tables import manifest, rewrites
+from staylake.tables import clustering, manifest, rewrites
 
 
 def show(spark: SparkSession, table: str, after_day: int, history: bool = False) -> None:
@@ -103,6 +106,42 @@ def archive(spark: SparkSession, table: str, target: str, through_day: int) -> N
     upkeep.archive_days(named_table(spark, table), any_table(spark, target, "month_key"), through_day)
 
 
+def convert(spark: SparkSession, table: str, file_format: str) -> None:
+    """Store a managed table in another file format under the same name, after checking the copy."""
+    if old := conversion.convert_format(named_table(spark, table), file_format):
+        print(f"{table} is now stored as {file_format}; drop {old.name} to free the old files")
+
+
+def cluster(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    by: Sequence[str] = ("user_code", "hotel_name"),
+    file_count: int = clustering.CLUSTERED_FILES,
+    output: str | None = None,
+) -> None:
+    """Write a new copy in which lookups by either of two columns skip most files, and report their ranges."""
+    if len(by) != 2:
+        raise ValueError("--by takes exactly two columns")
+    clustered = any_table(spark, target, None)
+    clustering.write_clustered(any_table(spark, source), clustered, *by, file_count)
+    emit(clustering.file_ranges(clustered, *by), output)
+
+
+def keep_versions(spark: SparkSession, bookings: str, changes: str, target: str, buckets: int = CODE_BUCKETS) -> None:
+    """Fit changes into a table of all versions of each booking. The first run starts it from the bookings."""
+    history = VersionHistory(any_table(spark, target, CODE_BUCKET))
+    if not history.is_started():
+        history.start(any_table(spark, bookings).read(), buckets)
+    history.apply(any_table(spark, changes).read())
+
+
+def extend_star(spark: SparkSession, source: str, places: str, root: str, from_load: int = 0) -> None:
+    """Add loads to the hotel and guest dimensions and the booking facts below a storage root."""
+    bookings = any_table(spark, source).read()
+    StarSchema(spark, root).extend(bookings.where(bookings.load_no >= from_load), any_table(spark, places).read())
+
+
 def refresh_revenue(spark: SparkSession, source: str, target: str, load: int) -> None:
     """Recompute the days of the revenue table that one load has touched."""
     bookings = any_table(spark, source).read()

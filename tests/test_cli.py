@@ -277,3 +277,29 @@ def test_an_exported_line_break_is_restored_or_the_load_fails(spark, run, named,
     assert shown.count("1 rows loaded into") == shown.count("Natal (RN)") == 3
     assert named("appended").file_format == "orc"
     assert main(["load-new-codes", "--csv", f"{tmp_path}/export", "--table", f"{namespace}.new"], spark) == 1
+
+
+def test_other_shapes_of_the_bookings(run, named, folder):
+    named("bookings").append(bookings(booking(1), booking(2)))
+    folder("changes", None).append(changes(change(1, "delete", 2)))
+    folder("places", None).append(frame("places", {"place": "Natal (RN)"}))
+    run(
+        *["keep-versions --bookings db.bookings --changes ~/changes --target ~/versions"] * 2,
+        "extend-star --source db.bookings --places ~/places --root ~/star",
+        "stream-cancellations --changes ~/changes --bookings db.bookings --target db.matches --checkpoint ~/matching",
+        "convert --table db.bookings --file-format orc",
+        "cluster --source db.bookings --target ~/clustered --by travel_code place --file-count 4",
+    )
+    assert bag(folder("versions").read().where("version = 0"), "ended_by") == Counter([(None,), ("delete",)])
+    assert codes(folder("star/facts").read()) == codes(folder("clustered").read()) == [1, 2]
+    assert codes(named("matches").read()) == [2]
+
+
+def test_a_restore_can_be_repeated(spark, run, folder, named, database, namespace):
+    rows = [{"update_ms": 5, "hotel_name": name, "total": 1.0} for name in ("Aurora", "Aurora", None, "x" * 101)]
+    folder("snapshots", None).append(frame("revenue_snapshots", *rows))
+    serving = f"--jdbc-url '{database.url}' --schema {namespace}"
+    run(*[f"restore-snapshots --source ~/snapshots --rejects db.rejects {serving}"] * 2)
+    restored = SnapshotDatabase(database, schema=namespace).newest()
+    assert bag(restored, "hotel_name") == Counter([("Aurora",), ("Aurora",), (None,)])
+    assert bag(named("rejects").read(), "hotel_name") == Counter([("x" * 101,)])

@@ -15,7 +15,9 @@ from staylake.plans import (
     snapshots,
     streams,
     times,
+    transitions,
     upkeep,
+    warehouse,
 )
 from staylake.plans.index import all_plans
 from tests.helpers import assert_same_rows, physical_plan, run_sql
@@ -91,14 +93,22 @@ WHOLE_RESULT = {
     guests.guest_cohorts: guests.COHORTS_SQL,
     guests.guest_trips: guests.TRIPS_SQL,
     guests.rebooking_chains: guests.REBOOKING_ROOTS_SQL,
+    warehouse.booking_version_history: warehouse.VERSIONS_SQL,
+    publishing.maintain_published_folder: publishing.PUBLISHED_TOTALS_SQL,
+    transitions.migrate_table_format: transitions.MIGRATED_TOTALS_SQL,
+    transitions.stream_rebuild_after_rewrite: transitions.REBUILT_TOTALS_SQL,
+    streams.stream_match_cancellations: streams.MATCHED_CANCELLATIONS_SQL,
 }
 
-# These plans also return clock times or file counts, which the SQL leaves out.
+# These plans also return clock times, file counts or arbitrary numbers, which the SQL leaves out.
 FIXED_COLUMNS = {
     publishing.file_manifest: publishing.DAY_TOTALS_SQL,
     publishing.load_history: publishing.WRITES_SQL,
     upkeep.compact_day_partitions: publishing.DAY_TOTALS_SQL,
     serving.csv_to_database_end_to_end: serving.SERVED_FROM_EXPORT_SQL,
+    serving.restore_serving_database: serving.RESTORE_EFFECTS_SQL,
+    warehouse.build_star_schema: warehouse.FACTS_WITH_MEMBERS_SQL,
+    warehouse.cluster_for_lookups: warehouse.CLUSTERED_BOOKINGS_SQL,
 }
 
 STATED = WHOLE_RESULT | FIXED_COLUMNS
