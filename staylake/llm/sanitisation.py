@@ -31,14 +31,15 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity if at most ``context`` terms or entities away from it, and counts
-    once it does so in ``min_texts`` different texts. From a share ``generalise_at`` of the entity's
-    information it gives way to its class, and from ``remove_at`` even that is withheld.
+    A term co-occurs with an entity if at most ``context`` terms or entities away from it. From a
+    share ``generalise_at`` of the entity's information it gives way to its class, and from ``remove_at``
+    even that is withheld. A pair found in fewer than ``min_texts_to_remove`` different texts may have
+    met by chance, so its term is generalised rather than removed.
     """
 
     protected: tuple[Kind, ...] = IDENTIFIERS
     context: int = 12
-    min_texts: int = 2
+    min_texts_to_remove: int = 2
     generalise_at: float = 0.9
     remove_at: float = 1.0
 
@@ -118,28 +119,27 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """``entity, term, share`` for the pairs that co-occur in enough different texts."""
+    """``entity, term, share`` for every pair that co-occurs, with its number of different ``texts``."""
     term = F.col("term")
     terms_of_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), 0))
     term_counts = scratch.keep(
         texts.select(F.explode(terms_of_text).alias("term")).groupBy(term).agg(F.count("*").alias("with_term"))
     )
     counts = scratch.keep(
-        mentions.groupBy("entity", term)
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        mentions.groupBy("entity", term).agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
     )
     entity_counts = counts.where(term.isNull()).select("entity", F.col("together").alias("with_entity"))
     pairs = counts.where(term.isNotNull())
     measured = look_up(look_up(pairs, entity_counts, ["entity"]), term_counts, ["term"], distributed_like=pairs)
     share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
-    return measured.select("entity", term, share.alias("share"))
+    return measured.select("entity", term, share.alias("share"), "texts")
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """For each text that has any, by its key: a map from its disclosing terms to their replacements."""
     generalised = F.coalesce(*(F.when(F.col("term").rlike(pattern), name) for pattern, name in TERM_CLASSES))
-    replacement = F.when(F.max("share") >= policy.remove_at, REMOVED).otherwise(generalised)
+    withheld = (F.col("share") >= policy.remove_at) & (F.col("texts") >= policy.min_texts_to_remove)
+    replacement = F.when(F.bool_or(withheld), REMOVED).otherwise(generalised)
     with Scratch(texts.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(texts, policy))
         disclosures = _disclosures(texts, mentions, policy, scratch)

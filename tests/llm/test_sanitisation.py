@@ -84,10 +84,18 @@ def test_terms_go_by_how_much_of_an_entity_they_disclose(spark):
         *(f"the baker is in room {at}" for at in range(200)),
     ]
     first, second, unrelated, copy, *_ = in_order(sanitise(numbered(texts)))
-    assert first["clean_text"] == f"Ask the baker [REMOVED] at [EMAIL] in room [NUMBER], once. {far} Bye, [REMOVED]."
+    opening = "[WORD] the baker [REMOVED] [WORD] [EMAIL] in room [NUMBER], [WORD]."
+    assert first["clean_text"] == f"{opening} {far} Bye, [REMOVED]."
     assert spans_of(second) == [("term", 0, 7), ("email", 23, 41), ("term", 50, 54)]
     assert (unrelated["clean_text"], unrelated["spans"]) == (texts[2], [])
-    assert copy["clean_text"] == "Copies of [EMAIL] prove nothing about Quillon."
+    assert copy["clean_text"] == "[WORD] [WORD] [EMAIL] [WORD] [WORD] [WORD] [WORD]."
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_a_name_beside_an_address_in_a_single_text_is_generalised(spark, copies):
+    texts = ["Write to Quillon at lee@mill.example."] * copies + ["Write to us at noon."] * 2000
+    rows = in_order(sanitise(numbered(texts)))
+    assert [row["clean_text"] for row in rows] == ["Write to [WORD] at [EMAIL]."] * copies + texts[copies:]
 
 
 def test_other_entities_can_be_protected(spark):
