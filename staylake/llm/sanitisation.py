@@ -31,7 +31,8 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity if at most ``context`` terms or entities away from it. From a
+    A term is proposed for an entity if, in any text, it is at most ``context`` terms or entities away
+    from it. The two then co-occur in every text that holds both, however far apart. From a
     share ``generalise_at`` of the entity's information it gives way to its class, and from ``remove_at``
     even that is withheld. A pair found in fewer than ``min_texts_to_remove`` different texts may have
     met by chance, so its term is generalised rather than removed.
@@ -94,45 +95,68 @@ def _entities_and_terms(text: Column, policy: Policy) -> Column:
     return bind(find_spans(text, [*policy.protected, TERM]), outside_entities)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """``text_key, copies, entity, term`` for each co-occurrence, and with a null term for the entity itself."""
+def _terms_of(text: Column) -> Column:
+    """The different terms that a text holds, for joint and single counts alike."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM.pattern), 0), TERM.identity))
+
+
+def _exposed_texts(texts: DataFrame, policy: Policy) -> DataFrame:
+    """``text_key, copies, terms, n_terms`` for each text with an entity, and its ``contexts`` of ``entity, near``."""
 
     def contexts(spans: Column) -> Column:
         def around(span: Column, at: Column) -> Column:
             first = F.greatest(at - policy.context, F.lit(0))
-            near = F.slice(spans, first + 1, at + policy.context - first + 1)
-            terms = F.array_append(F.filter(near, _is_term)["value"], F.lit(None).cast("string"))
+            near = F.filter(F.slice(spans, first + 1, at + policy.context - first + 1), _is_term)["value"]
             entity = F.concat_ws(":", span["kind"], span["value"])
-            return F.when(~_is_term(span), F.struct(entity.alias("entity"), terms.alias("terms")))
+            return F.when(~_is_term(span), F.struct(entity.alias("entity"), near.alias("near")))
 
         return F.array_compact(F.transform(spans, around))
 
     text = F.col("text")
     exposed = texts.where(has_span(text, policy.protected)).groupBy("text").agg(F.count("*").alias("copies"))
-    around_entities = bind(_entities_and_terms(text, policy), contexts)
-    return (
-        exposed.withColumn("text_key", _text_key(text))
-        .select("text_key", "copies", F.inline(around_entities))
-        .select("text_key", "copies", "entity", F.explode("terms").alias("term"))
-        .distinct()
+    return exposed.select(
+        _text_key(text).alias("text_key"),
+        "copies",
+        _terms_of(text).alias("terms"),
+        bind(_entities_and_terms(text, policy), contexts).alias("contexts"),
+    ).withColumn("n_terms", F.size("terms"))
+
+
+def _mentions(exposed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``text_key, copies, entity, with_entity, term`` for each proposed pair and each text that holds both.
+
+    Of an entity's proposed terms and a text's own, the shorter list is looked up in the longer. That way
+    neither an address in every footer nor a directory of addresses multiplies the rows.
+    """
+    entity, term = F.explode(F.array_distinct("contexts.entity")).alias("entity"), F.explode("terms").alias("term")
+    holders = exposed.select("text_key", "copies", "n_terms", entity)
+    proposed = scratch.keep(
+        exposed.select(F.inline("contexts")).select("entity", F.explode("near").alias("term")).distinct()
     )
+    entity_counts = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    proposal_counts = proposed.groupBy("entity").agg(F.count("*").alias("n_proposed"))
+    entities = scratch.keep(entity_counts.join(proposal_counts.hint("merge"), "entity"))
+    sized = scratch.keep(look_up(holders, entities, ["entity"]))
+    few, many = sized.where("n_proposed <= n_terms"), sized.where("n_proposed > n_terms")
+    columns = ["text_key", "copies", "entity", "with_entity", term]
+
+    wanted = look_up(proposed, scratch.keep(few.select("entity").distinct()), ["entity"], "left_semi")
+    short_lists = scratch.keep(wanted.groupBy("entity").agg(F.collect_list("term").alias("terms")))
+    of_entities = look_up(few, short_lists, ["entity"]).select(columns)
+    held = of_entities.join(exposed.select("text_key", term).hint("merge"), ["text_key", "term"], "left_semi")
+
+    of_texts = many.join(exposed.select("text_key", "terms").hint("merge"), "text_key").select(columns)
+    return held.unionByName(look_up(of_texts, proposed, ["entity", "term"], "left_semi"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
+def _disclosures(texts: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """``entity, term, share`` for every pair that co-occurs, with its number of different ``texts``."""
-    term = F.col("term")
-    terms_of_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), 0))
-    term_counts = scratch.keep(
-        texts.select(F.explode(terms_of_text).alias("term")).groupBy(term).agg(F.count("*").alias("with_term"))
-    )
-    counts = scratch.keep(
-        mentions.groupBy("entity", term).agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-    )
-    entity_counts = counts.where(term.isNull()).select("entity", F.col("together").alias("with_entity"))
-    pairs = counts.where(term.isNotNull())
-    measured = look_up(look_up(pairs, entity_counts, ["entity"]), term_counts, ["term"], distributed_like=pairs)
+    terms = texts.select(F.explode(_terms_of(F.col("text"))).alias("term"))
+    term_counts = scratch.keep(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    joint_counts = [F.sum("copies").alias("together"), F.count("*").alias("texts")]
+    pairs = scratch.keep(mentions.groupBy("entity", "with_entity", "term").agg(*joint_counts))
     share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
-    return measured.select("entity", term, share.alias("share"), "texts")
+    return look_up(pairs, term_counts, ["term"]).select("entity", "term", share.alias("share"), "texts")
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -141,8 +165,8 @@ def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     withheld = (F.col("share") >= policy.remove_at) & (F.col("texts") >= policy.min_texts_to_remove)
     replacement = F.when(F.bool_or(withheld), REMOVED).otherwise(generalised)
     with Scratch(texts.sparkSession) as scratch:
-        mentions = scratch.keep(_mentions(texts, policy))
-        disclosures = _disclosures(texts, mentions, policy, scratch)
+        mentions = scratch.keep(_mentions(scratch.keep(_exposed_texts(texts, policy)), scratch))
+        disclosures = _disclosures(texts, mentions, scratch)
         risky = scratch.keep(disclosures.where(F.col("share") >= policy.generalise_at))
         return materialize(
             look_up(mentions, risky, ["entity", "term"])

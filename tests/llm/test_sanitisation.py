@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.llm import queries
 from staylake.llm.personal_data import IDENTIFIERS, Kind
 from staylake.llm.sanitisation import Policy, disclosure, sanitise
+from staylake.session import settings
 from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, sentence, sha256, stored
 
@@ -98,6 +99,20 @@ def test_a_name_beside_an_address_in_a_single_text_is_generalised(spark, copies)
     assert [row["clean_text"] for row in rows] == ["Write to [WORD] at [EMAIL]."] * copies + texts[copies:]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_pair_counts_in_every_text_that_holds_both(spark, broadcast_limit):
+    # The letters hold fewer terms than stand near the address, or more.
+    bodies = [*("the " * length for length in range(13, 17)), *(sentence(200, seed) for seed in range(4))]
+    near = ["Zorvath: kim@bakery.example", "kim@bakery.example (Zorvath)"]
+    letters = [f"Zorvath, {body} kim@bakery.example" for body in bodies]
+    texts = [*near, *letters, "the kim@bakery.example", *bodies * 25]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        cleaned = [row["clean_text"] for row in in_order(sanitise(numbered(texts)))]
+    assert cleaned[:2] == ["[REMOVED]: [EMAIL]", "[EMAIL] ([REMOVED])"]
+    assert cleaned[2:10] == [f"[REMOVED], {body} [EMAIL]" for body in bodies]
+    assert cleaned[10:] == ["the [EMAIL]", *bodies * 25]
+
+
 def test_other_entities_can_be_protected(spark):
     texts = ["takes fexolin for moonfever", "moonfever yields to fexolin", *["takes time for it"] * 20]
     policy = Policy(protected=(*IDENTIFIERS, Kind("illness", r"\bmoonfever\b")))
