@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_number, month_start
 from staylake.operators.bookings import plausible_stays, with_values
+from staylake.session import tasks_for
 
 
 def cohorts(bookings: DataFrame) -> DataFrame:
@@ -28,7 +29,10 @@ def cohorts(bookings: DataFrame) -> DataFrame:
 
 
 def trips(bookings: DataFrame) -> DataFrame:
-    """Each guest's stays joined into trips wherever they overlap or follow without a gap."""
+    """Each guest's stays joined into trips wherever they overlap or follow without a gap.
+
+    The bookings are counted first, so that more of them make more tasks and not larger ones.
+    """
     arrivals = (
         with_values(plausible_stays(bookings), "user_code", "booking_date")
         .groupBy("user_code", "booking_date", "place")
@@ -42,7 +46,8 @@ def trips(bookings: DataFrame) -> DataFrame:
     away_until = F.max("checkout").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     leaves_home = away_until.isNull() | (F.col("booking_date") > away_until)
     return (
-        arrivals.withColumn("departure", F.when(leaves_home, F.col("booking_date")))
+        arrivals.repartition(tasks_for(bookings.sparkSession, bookings.count()), "user_code")
+        .withColumn("departure", F.when(leaves_home, F.col("booking_date")))
         .withColumn("trip_start", F.max("departure").over(in_order))
         .groupBy("user_code", "trip_start")
         .agg(
