@@ -12,6 +12,7 @@ from staylake.functions.instants import utc_date
 from staylake.functions.money import cents, is_finite, sum_or_zero
 from staylake.operators.bookings import plausible_stays, with_values
 from staylake.schemas import REVENUE_KEY
+from staylake.session import tasks_for
 from staylake.sources.scans import has_rows
 
 WEEK_CLOSES_AFTER_DAYS = 14
@@ -160,7 +161,8 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
     """Rooms, arrivals and earnings per hotel and night.
 
     A stay earns the same whole cents every night, and the rest on its first. Stays of the same
-    hotel, date and length are added up before they are spread over their nights.
+    hotel, date and length are added up before they are spread over their nights. That happens after
+    the last shuffle, in as many tasks as the number of nights calls for.
     """
     billed, nights = F.zeroifnull(cents(F.col("total"))), F.col("staying_days")
     stays = (
@@ -173,8 +175,10 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
         )
     )
     on_arrival = (F.col("offset") == 0).cast("int")
+    [night_count] = plausible_stays(bookings).agg(F.zeroifnull(F.sum(nights))).first()
     return (
-        stays.withColumn("offset", F.explode(F.sequence(F.lit(0), nights - 1)))
+        stays.repartition(tasks_for(bookings.sparkSession, night_count), "hotel_name")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), nights - 1)))
         .groupBy("hotel_name", F.date_add("booking_date", "offset").alias("night"))
         .agg(
             F.sum("rooms").alias("rooms"),

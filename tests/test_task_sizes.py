@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from staylake.operators.guests import trips
+from staylake.operators.revenue import nightly_occupancy
 from tests.extracts import booking
-from tests.helpers import bag, bookings
+from tests.helpers import bag, bookings, physical_plan
 
 
 def many_bookings(spark, count, **columns):
@@ -20,3 +21,12 @@ def test_many_stays_are_joined_into_trips_by_many_tasks(spark):
     tasks = bag(found, F.spark_partition_id(), "trip_start", "trip_end", "stays", "place_count", "total")
     assert {trip[1:] for trip in tasks} == {(date(2021, 1, 5), date(2021, 1, 6), 2500, 1, 250_000)}
     assert tasks.total() == 4000 and max(tasks.values()) <= 300
+
+
+def test_stays_are_spread_over_their_nights_by_many_tasks_after_the_last_shuffle(spark):
+    nights = nightly_occupancy(many_bookings(spark, 4_000_000, hotel_name="string(id % 4000)", staying_days="3"))
+    assert "Generate explode" in physical_plan(nights).partition("- Exchange ")[0]
+    tasks = bag(nights, F.spark_partition_id(), F.day("night"), "rooms", "arrivals", "earned_cents")
+    figures = {(5, 1000, 1000, 3_334_000), (6, 1000, 0, 3_333_000), (7, 1000, 0, 3_333_000)}
+    assert {night[1:] for night in tasks} == figures
+    assert tasks.total() == 12_000 and max(tasks.values()) <= 300
