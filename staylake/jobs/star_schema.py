@@ -1,12 +1,13 @@
 """The reporting layer: booking facts that point to a hotel and a guest by lasting keys."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake import files
-from staylake.operators.joins import distinct_except, look_up
+from staylake.operators.joins import distinct_except, look_up, split_by_frequency
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.scratch import Scratch
 from staylake.session import parallelism
@@ -35,14 +36,24 @@ class Dimension:
                 [highest] = known.agg(F.zeroifnull(F.max(self.key))).first()
                 self.table.append(describe(self._numbered(new, after=highest)))
 
-    def with_key(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their member's key in place of its identity."""
-        keys = self.table.read().select(self.key, *self.identity)
-        return look_up(rows, keys, self.identity, nulls_match=True).drop(*self.identity)
-
-    def with_member(self, facts: DataFrame) -> DataFrame:
-        """``facts`` with the columns of the member that they point to."""
-        return look_up(facts, self.table.read(), [self.key])
+    def keys(self) -> DataFrame:
+        """The key and the identity of each member."""
+        return self.table.read().select(self.key, *self.identity)
+
+    def with_key(
+        self, rows: DataFrame, among: DataFrame | None = None, distributed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` with their member's key in place of its identity, found ``among`` some or all :meth:`keys`."""
+        keys = self.keys() if among is None else among
+        keyed = look_up(rows, keys, self.identity, nulls_match=True, distributed_like=distributed_like)
+        return keyed.drop(*self.identity)
+
+    def with_member(
+        self, facts: DataFrame, among: DataFrame | None = None, distributed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """``facts`` with the columns of the member that they point to, found ``among`` some or all members."""
+        members = self.table.read() if among is None else among
+        return look_up(facts, members, [self.key], distributed_like=distributed_like)
 
     def _numbered(self, members: DataFrame, after: int) -> DataFrame:
         # The lanes count side by side and take turns in the keys, which leaves only small gaps.
@@ -53,7 +64,11 @@ class Dimension:
 
 
 class StarSchema:
-    """The tables ``hotels``, ``guests`` and ``facts`` below ``root``. All three are only appended to."""
+    """The tables ``hotels``, ``guests`` and ``facts`` below ``root``. All three are only appended to.
+
+    The facts of the most booked hotels find theirs without a shuffle, however large that dimension is.
+    Guests are looked up while the facts hold the hotel's key and not its much longer texts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         hotels, guests = (FolderTable(spark, files.join(root, name), None) for name in ("hotels", "guests"))
@@ -70,7 +85,24 @@ class StarSchema:
         areas = places.select("place", "area_name")
         self.hotels.extend(bookings, lambda new: look_up(new, areas, ["place"], "left"))
         self.guests.extend(bookings)
-        facts = self.guests.with_key(self.hotels.with_key(bookings.select(*BOOKING_COLUMNS, "load_no")))
+        rows = bookings.select(*BOOKING_COLUMNS, "load_no")
+        with Scratch(self.facts.spark) as scratch:
+            parts = split_by_frequency(rows, self.hotels.keys(), self.hotels.identity, scratch)
+            keyed = reduce(DataFrame.union, [self.hotels.with_key(part, keys) for part, keys in parts])
+            return self._append_new(self.guests.with_key(keyed, distributed_like=bookings), bookings)
+
+    def read(self) -> DataFrame:
+        """The facts with the values of their members."""
+        scratch = Scratch(self.facts.spark)
+        parts = split_by_frequency(self.facts.read(), self.hotels.table.read(), [self.hotels.key], scratch)
+        described = [
+            self.hotels.with_member(self.guests.with_member(part), hotels, distributed_like=part)
+            for part, hotels in parts
+        ]
+        facts = reduce(DataFrame.union, described)
+        return facts.select(self.hotels.key, self.guests.key, *BOOKING_COLUMNS, "area_name")
+
+    def _append_new(self, facts: DataFrame, bookings: DataFrame) -> int:
         if self.facts.exists():
             days, loads = map(parse_key_set, bookings.agg(key_set("day_key"), key_set("load_no")).first())
             stored = self.facts.read_partitions(days).where(in_keys("load_no", loads))
@@ -78,11 +110,6 @@ class StarSchema:
                 return self._append_missing(facts.exceptAll(stored.select(facts.columns)))
         return self.facts.append(facts).rows
 
-    def read(self) -> DataFrame:
-        """The facts with the values of their members."""
-        facts = self.guests.with_member(self.hotels.with_member(self.facts.read()))
-        return facts.select(self.hotels.key, self.guests.key, *BOOKING_COLUMNS, "area_name")
-
     def _append_missing(self, missing: DataFrame) -> int:
         with Scratch(self.facts.spark) as scratch:
             kept, count = scratch.keep_counted(missing)

@@ -1,13 +1,17 @@
 """More rows make more tasks and not larger ones, and no step holds or moves rows that it does not need."""
 
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from staylake.jobs.star_schema import StarSchema
 from staylake.operators.guests import trips
 from staylake.operators.revenue import nightly_occupancy
+from staylake.schemas import BOOKING_COLUMNS
+from staylake.session import settings
 from tests.extracts import booking
-from tests.helpers import bag, bookings, physical_plan
+from tests.helpers import bag, bookings, frame, physical_plan
 
 
 def many_bookings(spark, count, **columns):
@@ -30,3 +34,20 @@ def test_stays_are_spread_over_their_nights_by_many_tasks_after_the_last_shuffle
     figures = {(5, 1000, 1000, 3_334_000), (6, 1000, 0, 3_333_000), (7, 1000, 0, 3_333_000)}
     assert {night[1:] for night in tasks} == figures
     assert tasks.total() == 12_000 and max(tasks.values()) <= 300
+
+
+def test_facts_of_much_booked_hotels_are_shuffled_once_when_no_dimension_fits_a_broadcast(spark, tmp_path):
+    name = "CASE WHEN id % 10 = 0 THEN concat('Hotel ', id) WHEN id % 10 > 1 THEN concat('Chain ', id % 50) END"
+    rows = many_bookings(spark, 60_000, travel_code="id", user_code="nullif(id % 9000, 0)", hotel_name=name)
+    star, places = StarSchema(spark, str(tmp_path)), frame("places", {"place": "Natal (RN)", "area_name": "North"})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "48k"}):
+        assert star.extend(rows, places) == 60_000
+        facts = star.read()
+        stored = facts.collect()
+    assert {tuple(fact[column] for column in BOOKING_COLUMNS) for fact in stored} == set(bag(rows, *BOOKING_COLUMNS))
+    assert len(stored) == 60_000 and {fact.area_name for fact in stored} == {"North"}
+
+    final = physical_plan(facts).partition("== Initial Plan ==")[0]
+    assert re.search(r"BroadcastHashJoin \[hotel_key", final)
+    assert re.search(r"Exchange hashpartitioning\(hotel_key", final)
+    assert re.findall(r"Join \[(hotel|guest)_key", final) == ["hotel", "guest"] * 2
