@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylake import files
+from staylake import files, jvm
 from staylake.operators.joins import except_by_key
 from staylake.schemas import ARRIVAL_COLUMNS
 from staylake.scratch import Scratch
+from staylake.session import settings
 from staylake.tables.history import History
 from staylake.tables.manifest import write_manifest
 from staylake.tables.partitions import PARQUET, Key, in_keys, key_set, parse_key_set, regrouped
@@ -25,6 +26,9 @@ LOAD_ID = "load_id"
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 STATIC = {"partitionOverwriteMode": "static"}
 
+# To regroup or to write its rows, a task sorts them all by partition, at about ten times their size in files.
+SORTED_FILE_BYTES_PER_TASK = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Written:
@@ -217,14 +221,17 @@ class Table(ABC):
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool) -> Written:
         self._require_no_sink_log()
-        measures = [F.count("*").alias("rows")]
+        measures, scans = [F.count("*").alias("rows")], {}
         if self.partition_column:
             measures.append(key_set(self.partition_column).alias("keys"))
             if regroup:
                 rows = regrouped(rows, self.partition_column)
+            if jvm.scan_limit(self.spark) > SORTED_FILE_BYTES_PER_TASK:
+                scans = {"spark.sql.files.maxPartitionBytes": str(SORTED_FILE_BYTES_PER_TASK)}
         # Measured after the last shuffle, where a task that ran twice still counts once.
         seen = Observation()
-        self._store(rows.observe(seen, *measures), mode, options)
+        with settings(self.spark, scans):
+            self._store(rows.observe(seen, *measures), mode, options)
         measured = seen.get
         return Written(measured["rows"], parse_key_set(measured.get("keys", "[]")), rows.schema)
 

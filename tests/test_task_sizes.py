@@ -1,17 +1,19 @@
 """More rows make more tasks and not larger ones, and no step holds or moves rows that it does not need."""
 
 import re
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from staylake.jobs.star_schema import StarSchema
+from staylake.jobs.upkeep import merge_changes
 from staylake.operators.guests import trips
 from staylake.operators.revenue import nightly_occupancy
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.session import settings
-from tests.extracts import booking
-from tests.helpers import bag, bookings, frame, physical_plan
+from tests.extracts import booking, change
+from tests.helpers import bag, bookings, changes, codes, frame, physical_plan, stored_files
 
 
 def many_bookings(spark, count, **columns):
@@ -51,3 +53,15 @@ def test_facts_of_much_booked_hotels_are_shuffled_once_when_no_dimension_fits_a_
     assert re.search(r"BroadcastHashJoin \[hotel_key", final)
     assert re.search(r"Exchange hashpartitioning\(hotel_key", final)
     assert re.findall(r"Join \[(hotel|guest)_key", final) == ["hotel", "guest"] * 2
+
+
+def test_a_merge_gives_each_task_few_files_to_sort_and_rewrite(spark, named):
+    table = named("bookings")
+    table.append(bookings(*(booking(code, 20210101 + code // 2) for code in range(60))))
+    # Each file counts as 4 MB, so by Spark's own limit one task would take all thirty.
+    with settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}):
+        merge_changes(table, changes(*(change(code, "delete", code) for code in range(0, 60, 2))))
+    files_per_task = Counter(re.search(r"rewrite\d+-(\d+)", file.name)[1] for file in stored_files(table))
+    assert files_per_task.total() == 30 and max(files_per_task.values()) <= 4
+    assert codes(table.read()) == list(range(1, 60, 2))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
