@@ -41,8 +41,12 @@ def write_clustered(
 def file_ranges(clustered: Table, *columns: str) -> DataFrame:
     """Per file: its ``row_count``, and the smallest and greatest value of each of the ``columns``."""
     ends = [end(name).alias(f"{label}_{name}") for name in columns for label, end in (("min", F.min), ("max", F.max))]
-    per_file = clustered.read().groupBy(FILE_NO, F.col("_metadata.file_path").alias("path"))
-    return per_file.agg(F.count("*").alias("row_count"), *ends).orderBy(FILE_NO)
+    # Gathering a file's one number in a set lets Spark keep a running result per file. With plain
+    # aggregates alone it would sort all rows, each with its path, to find the ends of a text column.
+    file_no = F.array_min(F.collect_set(FILE_NO)).alias(FILE_NO)
+    per_file = clustered.read().groupBy(F.col("_metadata.file_path").alias("path"))
+    ranges = per_file.agg(file_no, F.count("*").alias("row_count"), *ends)
+    return ranges.select(FILE_NO, *ranges.drop(FILE_NO).columns).orderBy(FILE_NO)
 
 
 def _slab(keys: DataFrame, row_count: int, slabs: int) -> Column:

@@ -12,6 +12,7 @@ from staylake.operators.guests import trips
 from staylake.operators.revenue import nightly_occupancy
 from staylake.schemas import BOOKING_COLUMNS
 from staylake.session import settings
+from staylake.tables.clustering import file_ranges, write_clustered
 from tests.extracts import booking, change
 from tests.helpers import bag, bookings, changes, codes, frame, physical_plan, stored_files
 
@@ -65,3 +66,15 @@ def test_a_merge_gives_each_task_few_files_to_sort_and_rewrite(spark, named):
     assert files_per_task.total() == 30 and max(files_per_task.values()) <= 4
     assert codes(table.read()) == list(range(1, 60, 2))
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_the_ranges_of_files_are_found_without_sorting_their_rows(spark, folder):
+    source, copy, columns = folder("source", None), folder("copy", None), ["user_code", "hotel_name"]
+    source.append(many_bookings(spark, 400, user_code="nullif(id % 37, 0)", hotel_name="string(nullif(id % 41, 0))"))
+    write_clustered(source, copy, *columns, file_count=4)
+    ranges = file_ranges(copy, *columns)
+    assert "Sort" not in physical_plan(ranges).rpartition("- Exchange ")[2]
+
+    ends = [end(name) for name in columns for end in (F.min, F.max)]
+    assert bag(ranges) == bag(copy.read().groupBy("file_no", "_metadata.file_path").agg(F.count("*"), *ends))
+    assert ranges.columns[:4] == ["file_no", "path", "row_count", "min_user_code"]
