stream_match_cancellations: write each state row once

Symptom: Matching cancellations took 2,522 CPU seconds per GB of input, nearly all of it in the state store.
Evidence: On 3 million bookings four stateful stages took 141 of 160 JVM CPU seconds. The upsert named the cached batch twice and the second use missed the cache, so every batch updated the state twice. After the restart both passes first replayed the whole changelog, and every write did a lookup only to count the state's rows.
Fix: The upsert gets the batch's codes as a stored table, so the batch is computed once. A run without a timer saves the state's files instead of a changelog. This stream no longer counts its state rows, so Spark's progress report shows no total for them. The session's own settings still win.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 525 s, shuffle 0.61 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.85 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 673 -> 638 MB; at 6 GB of input CPU 8659 -> 4255 s, shuffle 3.67 -> 3.67 GB, spill 18.60 -> 10.23 GB, read 5.26 -> 5.04 GB, longest task 183 -> 240 s, peak JVM execution memory of a task 2732 -> 2675 MB; with hot keys, at 1 GB of input CPU 2044 -> 901 s, shuffle 0.61 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.85 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 673 -> 638 MB.

@@ -16,6 +16,8 @@ MAX_SHUFFLE_PARTITIONS = 100_000
 # So many short rows take a task a few hundred megabytes to sort and to group.
 ROWS_PER_TASK = 500_000
 
+_STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks run at once when all the executors that were asked for have started."""
@@ -66,7 +68,18 @@ def state_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        _STATE_CHANGELOG: "true",
+    }
+    return unset_only(spark, defaults)
+
+
+def large_state_defaults(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """What a stream sets ahead of :func:`state_defaults` if its state gains a row for most rows that it reads."""
+    defaults = {
+        # Counting the state's rows for Spark's progress report takes a lookup before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # A start replays logged changes row by row, so a stream that stops after each load saves its files instead.
+        _STATE_CHANGELOG: str(keeps_running).lower(),
     }
     return unset_only(spark, defaults)
 

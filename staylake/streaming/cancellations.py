@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.operators.bookings import with_values
 from staylake.operators.changes import CODE_BUCKET, CODE_BUCKETS, DELETE, of_type, with_code_bucket
+from staylake.scratch import Scratch
+from staylake.session import large_state_defaults, settings
 from staylake.streaming.subscription import Source, Subscription, cached
 from staylake.tables import CatalogTable
 from staylake.tables.rewrites import upsert
@@ -50,9 +52,12 @@ def start_cancellation_matching(
     matches = with_code_bucket(matched_cancellations(changes.rows(), booked.rows()), buckets)
 
     def store(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            upsert(target, changed, ["travel_code"])
+        with cached(changed), Scratch(changes.spark) as scratch:
+            # A plan that names the batch twice finds it in the cache only once, and updates the state again.
+            codes = scratch.keep(changed.select("travel_code", CODE_BUCKET))
+            upsert(target, changed, ["travel_code"], replacing=codes)
 
     target.create(matches.schema)
     target.refresh()
-    return changes.for_each_batch(matches, store, "update")
+    with settings(changes.spark, large_state_defaults(changes.spark, keeps_running=changes.every_ms is not None)):
+        return changes.for_each_batch(matches, store, "update")

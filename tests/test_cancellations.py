@@ -1,12 +1,13 @@
 """Cancellations and bookings that arrive in either order."""
 
 from collections import Counter
+from dataclasses import replace
 
 from staylake.operators.changes import CODE_BUCKET
 from staylake.streaming import finish
 from staylake.streaming.cancellations import start_cancellation_matching
 from tests.extracts import booking, change
-from tests.helpers import bag, bookings, changes, outage
+from tests.helpers import bag, bookings, changes, local_path, outage
 
 MATCH = ["travel_code", "status", "cancellations", "matched_rows", "total"]
 
@@ -24,3 +25,37 @@ def test_either_side_waits_for_the_other_across_restarts_and_replays(source, sub
         finish(start_cancellation_matching(subscription, booked, matches))
     finish(start_cancellation_matching(subscription, booked, matches))
     assert bag(matches.read(), *MATCH) == Counter([(1, "matched", 2, 2, 200), (2, "matched", 1, 1, 5)])
+
+
+def test_a_batch_updates_the_state_of_each_code_once(source, subscription, named):
+    booked, matches = named("bookings", None), named("matches", CODE_BUCKET)
+    booked.append(bookings(booking(1), booking(1), booking(2, total=None), booking(3), booking(None)))
+    cancellations = [change(10, "delete", 1), change(11, "delete", 2), change(12, "delete", 4)]
+    source.append(changes(*cancellations * 2, change(13, "delete", None), change(14, None, 3)))
+    finish(query := start_cancellation_matching(subscription, booked, matches))
+    assert bag(matches.read(), *MATCH) == Counter(
+        [(1, "matched", 1, 2, 200), (2, "matched", 1, 1, None), (4, "waiting", 1, 0, None)]
+    )
+    updated = {state.operatorName: state.numRowsUpdated for state in query.recentProgress[0].stateOperators}
+    assert updated == {"dedupe": 3, "stateStoreSave": 4}
+
+
+def test_a_scheduled_run_leaves_nothing_to_replay_and_can_take_turns_with_a_timer(source, subscription, named):
+    booked, matches = named("bookings", None), named("matches", CODE_BUCKET)
+    state = local_path(subscription.checkpoint) / "state"
+    booked.append(bookings(booking(1)))
+    source.append(changes())
+    finish(start_cancellation_matching(subscription, booked, matches))
+    assert matches.read().isEmpty() and not any(state.rglob("*.changelog"))
+
+    source.append(changes(change(10, "delete", 1), change(11, "delete", 2)))
+    query = start_cancellation_matching(replace(subscription, every_ms=200), booked, matches)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert any(state.rglob("*.changelog"))
+
+    booked.append(bookings(booking(2, total=5)))
+    finish(start_cancellation_matching(subscription, booked, matches))
+    assert bag(matches.read(), *MATCH) == Counter([(1, "matched", 1, 1, 100), (2, "matched", 1, 1, 5)])
