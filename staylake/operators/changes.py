@@ -3,7 +3,7 @@
 Changes are delivered at least once and in any order; no result here depends on either.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import day_key
@@ -16,6 +16,8 @@ UPSERT = "upsert"
 DELETE = "delete"
 FORGET = "forget"
 
+SUPERSEDED = "superseded"
+
 CODE_BUCKET = "code_bucket"
 CODE_BUCKETS = 32
 
@@ -42,15 +44,29 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """
     details = [name for name in RAW_COLUMNS if name != "travel_code"]
     change = F.struct("change_id", "change_type", "sent_epoch", *details)
-    order = F.struct(epoch_millis(F.col("sent_epoch")), "change_id")
     return (
         with_values(of_type(changes, UPSERT, DELETE), "travel_code")
         .groupBy("travel_code")
-        .agg(F.max_by(change, order).alias("change"))
+        .agg(F.max_by(change, _sending_order()).alias("change"))
         .select("travel_code", "change.*")
     )
 
 
+def rival_changes(logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``logged`` changes of the codes in ``arrived``, and whether each is ``superseded`` by that one.
+
+    Both sides are :func:`latest_changes`. A change whose id merely comes again supersedes nothing.
+    """
+    challengers = arrived.select("travel_code", _sending_order().alias("challenger"))
+    is_repeat = F.coalesce(F.col("challenger.change_id") == F.col("change_id"), F.lit(False))
+    is_superseded = (F.col("challenger") > _sending_order()) & ~is_repeat
+    return logged.join(challengers, "travel_code").withColumn(SUPERSEDED, is_superseded).drop("challenger")
+
+
+def _sending_order() -> Column:
+    return F.struct(epoch_millis(F.col("sent_epoch")), "change_id")
+
+
 def upserted_bookings(changes: DataFrame) -> DataFrame:
     """The bookings that the upserts among ``changes`` carry."""
     upserts = of_type(changes, UPSERT).withColumn("day_key", day_key("booking_date"))

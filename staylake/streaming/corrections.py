@@ -8,21 +8,35 @@ takes effect before it is logged, so a replay finishes whatever a failed attempt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.jobs.upkeep import merge_changes
-from staylake.operators.changes import CODE_BUCKET, CODE_BUCKETS, latest_changes, upserted_bookings, with_code_bucket
+from staylake.operators.changes import (
+    CODE_BUCKET,
+    CODE_BUCKETS,
+    SUPERSEDED,
+    latest_changes,
+    rival_changes,
+    upserted_bookings,
+    with_code_bucket,
+)
 from staylake.operators.joins import having_codes, look_up
 from staylake.scratch import Scratch
 from staylake.streaming.running_revenue import RunningRevenue, contributions, taken_back
 from staylake.streaming.subscription import Subscription
 from staylake.tables import CatalogTable, FolderTable, Table
+from staylake.tables.manifest import data_files
 from staylake.tables.partitions import Key, in_keys, key_set, parse_key_set
 
 _CODE = ["travel_code"]
 
-# Gets the changes that are now the latest, those that they displace, their buckets and the load id.
-Effect = Callable[[DataFrame, DataFrame, set[Key], str], None]
+# A bucket that holds more than this many times its share is searched for hot codes.
+_CROWDED_SHARES = 2
+
+# Gets the changes that are now the latest, those that they displace, the codes that had no change
+# before, their buckets and the load id.
+Effect = Callable[[DataFrame, DataFrame, DataFrame, set[Key], str], None]
 
 
 def start_change_merge(
@@ -55,22 +69,34 @@ def start_net_revenue(
     booked = FolderTable(changes.spark, changes.branch("booked").checkpoint, CODE_BUCKET)
     revenue = RunningRevenue(target)
 
-    def current(originals: DataFrame, logged: DataFrame) -> DataFrame:
-        unchanged = look_up(originals, logged.select(_CODE), _CODE, "left_anti")
+    def current(unchanged: DataFrame, logged: DataFrame) -> DataFrame:
         return unchanged.drop(*_CODE, CODE_BUCKET).unionByName(contributions(upserted_bookings(logged)))
 
     def start() -> None:
         booked.overwrite(with_code_bucket(contributions(bookings, *_CODE), buckets))
-        revenue.reset(current(booked.read(), change_log.read()) if change_log.exists() else booked.read())
-
-    def apply(winners: DataFrame, displaced: DataFrame, touched: set[Key], load_id: str) -> None:
-        before = current(having_codes(booked.read_partitions(touched), winners.select(_CODE)), displaced)
+        contributed = booked.read()
+        if change_log.exists():
+            logged = change_log.read()
+            contributed = current(look_up(contributed, logged.select(_CODE), _CODE, "left_anti"), logged)
+        revenue.reset(contributed)
+
+    def apply(winners: DataFrame, displaced: DataFrame, new_codes: DataFrame, touched: set[Key], load_id: str) -> None:
+        hot_among = booked.read_partitions(touched & crowded)
+        before = current(having_codes(booked.read_partitions(touched), new_codes, hot_among), displaced)
         revenue.add(contributions(upserted_bookings(winners)).unionByName(taken_back(before)), load_id)
 
     changes.once("starting_revenue", start)
+    crowded = set(changes.remember("crowded_buckets", lambda: _crowded_buckets(booked, buckets)))
     return _follow(changes, change_log, buckets, apply)
 
 
+def _crowded_buckets(booked: Table, buckets: int) -> list[Key]:
+    """The buckets in which a hot code may lie. ``booked`` holds no copies, so the sizes of its files tell."""
+    sizes = dict(data_files(booked, range(buckets)).groupBy(CODE_BUCKET).sum("bytes").collect())
+    share = sum(sizes.values()) / buckets
+    return [bucket for bucket, size in sizes.items() if size > _CROWDED_SHARES * share]
+
+
 def _follow(changes: Subscription, change_log: Table, buckets: int, take_effect: Effect) -> StreamingQuery:
     if change_log.partition_column != CODE_BUCKET:
         raise ValueError(f"{change_log.address} has to be partitioned by {CODE_BUCKET}")
@@ -84,15 +110,17 @@ def _follow(changes: Subscription, change_log: Table, buckets: int, take_effect:
 
             winners, touched = keep(latest_changes(batch))
             displaced = staying = winners.limit(0)
+            new_codes = winners.select(_CODE)
             if change_log.exists():
                 logged = change_log.read_partitions(touched)
-                rivals = scratch.keep(logged.join(winners, _CODE, "left_semi"))
-                latest = latest_changes(winners.unionByName(rivals))
-                winners, touched = keep(latest.join(rivals, [*_CODE, "change_id"], "left_anti"))
-                displaced = rivals.join(winners, _CODE, "left_semi")
-                staying = logged.where(in_keys(CODE_BUCKET, touched)).join(winners, _CODE, "left_anti")
+                rivals = scratch.keep(rival_changes(logged, winners))
+                judged = winners.join(rivals.select(*_CODE, SUPERSEDED), _CODE, "left")
+                won, touched = keep(judged.where(F.isnull(SUPERSEDED) | F.col(SUPERSEDED)))
+                winners, new_codes = won.drop(SUPERSEDED), won.where(F.isnull(SUPERSEDED)).select(_CODE)
+                displaced = rivals.where(SUPERSEDED)
+                staying = logged.where(in_keys(CODE_BUCKET, touched)).join(displaced, _CODE, "left_anti")
             if touched:
-                take_effect(winners, displaced, touched, changes.load_id(batch_id))
+                take_effect(winners, displaced, new_codes, touched, changes.load_id(batch_id))
                 change_log.replace_partitions(winners.unionByName(staying), "LOG")
 
     if change_log.exists():

@@ -7,11 +7,13 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from staylake.operators import joins
 from staylake.operators.changes import CODE_BUCKET
 from staylake.operators.revenue import serving_revenue
 from staylake.plans import streams
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
+from staylake.session import settings
 from staylake.streaming import finish, revenue
 from staylake.streaming.corrections import start_net_revenue
 from staylake.streaming.revenue import DATE, MONTH
@@ -70,6 +72,39 @@ def test_a_batch_of_changes_reads_no_booking_and_rewrites_only_its_bucket(source
     assert len(before) > 5 and len(before - stored_files(change_log)) == 1 and change_log.read().count() == 10
 
 
+def test_a_large_batch_seeks_hot_codes_only_in_crowded_buckets(spark, source, subscription, named, folder):
+    hot = [booking(1024, hotel_name=f"Hotel {number}", total=number) for number in range(5000)]
+    known = bookings(*hot, *(booking(code * 1024) for code in range(2, 50)))
+    change_log, target = folder("log", CODE_BUCKET), named("revenue", MONTH)
+    source.append(changes(*(change(code, "delete", code * 1024) for code in range(1, 40))))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(joins, "_is_frequent", wraps=joins._is_frequent) as searches,
+    ):
+        finish(start_net_revenue(subscription, known, change_log, target, buckets=8))
+    [searched] = [call.args[0] for call in searches.call_args_list]
+    assert len(bag(searched, CODE_BUCKET)) == 1 and bag(searched, "travel_code")[(1024,)] == 5000
+    assert bag(target.read(), "row_count", "total") == {(10, 1000): 1}
+
+
+def test_codes_that_changed_before_are_not_looked_up_among_the_bookings(source, subscription, named, folder):
+    known = bookings(*(booking(code) for code in (None, 1, 1, 2, 3, 4, 5)))
+    change_log, target = folder("log", CODE_BUCKET), named("revenue", MONTH)
+    first = [change(10 + code, "upsert", code, sent=5, total=code) for code in (1, 2, 3, 4)]
+    source.append(changes(*first, change(15, "delete", 5, sent=None)))
+    finish(start_net_revenue(subscription, known, change_log, target))
+    for file in local_path(subscription.checkpoint).glob("booked/*/*.parquet"):
+        # This damage is made up for the test, so that any read of the file fails.
+        file.write_text("made unreadable on purpose")
+    winning = [change(21, "upsert", 1, sent=5, total=10), change(0, "upsert", 5, sent=-1, total=None)]
+    without_time, lower_id = change(22, "delete", 2, sent=None), change(1, "delete", 3, sent=5)
+    repeated_id, without_code = change(14, "delete", 4, sent=9), change(23, "delete", None)
+    source.append(changes(*winning * 2, without_time, lower_id, repeated_id, without_code))
+    finish(start_net_revenue(subscription, known, change_log, target))
+    assert bag(target.read(), "row_count", "total") == {(6, 119): 1}
+    assert bag(change_log.read(), "travel_code", "change_id") == Counter([(1, 21), (2, 12), (3, 13), (4, 14), (5, 0)])
+
+
 def test_net_revenue_stays_exact_through_failures_and_odd_amounts(source, subscription, named, tmp_path):
     choose = random.Random(1)
 
