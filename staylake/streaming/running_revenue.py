@@ -63,12 +63,13 @@ class RunningRevenue:
 
         Each figure that changes is marked with ``load_id``, so trying the load again skips it.
         """
+        if not self.table.exists():
+            self.table.append(self._figures(contributed.withColumn(LOAD_ID, F.lit(load_id))))
+            return
         with Scratch(self.table.spark) as scratch:
             parts, found = scratch.keep_measured(with_month(_merged(contributed)), months=key_set(MONTH))
             parts, months = parts.drop(MONTH).withColumn(LOAD_ID, F.lit(load_id)), parse_key_set(found["months"])
-            if not self.table.exists():
-                self.table.append(self._figures(parts))
-            elif months:
+            if months:
                 self.table.sync_partitions()
                 stored, is_done = self.table.read_partitions(months), F.col(LOAD_ID) == load_id
                 before = stored.select(*REVENUE_KEY, F.inline("parts"), F.when(is_done, load_id).alias(LOAD_ID))

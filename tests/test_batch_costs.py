@@ -3,6 +3,7 @@
 import logging
 import random
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from staylake.operators import joins
 from staylake.operators.changes import CODE_BUCKET
 from staylake.operators.revenue import serving_revenue
 from staylake.plans import streams
+from staylake.scratch import Scratch
 from staylake.serving.snapshot_database import SnapshotDatabase
 from staylake.serving.snapshot_table import SnapshotTable
 from staylake.session import settings
 from staylake.streaming import finish, revenue
 from staylake.streaming.corrections import start_net_revenue
 from staylake.streaming.revenue import DATE, MONTH
+from staylake.streaming.subscription import ROWS_IN
 from tests.extracts import INFINITY, NAN, booking, change, write_extract
 from tests.helpers import assert_same_rows, bag, bookings, changes, local_path, outage, run_sql, stored_files
 
@@ -142,3 +145,29 @@ def test_distinct_revenue_adds_a_replayed_batch_once(source, subscription, named
         finish(revenue.start_distinct_revenue(subscription, seen, target))
     reads.assert_called_once_with({JANUARY})
     assert bag(target.read(), F.col(MONTH), "booking_count", "total") == Counter([(202101, 2, 105), (202102, 1, 100)])
+
+
+def test_distinct_revenue_sets_aside_only_the_new_bookings_of_later_batches(source, subscription, named, folder):
+    seen, target = folder("seen", DATE), named("revenue", MONTH)
+
+    def copies_made(*arriving):
+        source.append(bookings(*arriving))
+        with mock.patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as kept:
+            finish(revenue.start_distinct_revenue(subscription, seen, target))
+        return sum("price" in call.args[1].columns for call in kept.call_args_list)
+
+    odd = [booking(None, None, hotel_name=None, total=None), booking(7, price=NAN), booking(8, total=-0.0)]
+    first = [*odd, *(booking(code) for code in (-50, -5, 20, 30, 40, 500, 10**12))]
+    assert copies_made(*first * 2) == 0
+    assert copies_made(*first, *[booking(30, total=1)] * 2) == 1
+    assert bag(target.read(), MONTH, "booking_count", "total") == Counter([(202101, 10, 801), (None, 1, None)])
+    assert seen.read().count() == 11
+
+
+def test_distinct_revenue_counts_its_input_once_after_an_empty_first_batch(source, subscription, named, folder):
+    seen, target, counted = folder("seen", DATE), named("revenue", MONTH), replace(subscription, counted=True)
+    for arriving in ([], [booking(1), booking(1), booking(2)]):
+        source.append(bookings(*arriving))
+        finish(query := revenue.start_distinct_revenue(counted, seen, target))
+    assert query.recentProgress[0].observedMetrics[ROWS_IN].rows == 3
+    assert bag(target.read(), "booking_count", "total") == {(2, 200): 1}
